@@ -85,9 +85,17 @@ def _update_buffer(
 
     offsets, amounts, pairs = buffer
     constant = amounts.min() == amounts.max()
-    moments = (amounts[0], 0.0) if constant else (amounts.mean(), amounts.std())
-    span = (len(offsets), offsets[0], offsets[-1])
-    yield pd.DataFrame([(*key, seen, *span, *moments, len(set(pairs) - {None}))], dtype=object)
+    baseline = {
+        "sender_id": key[0],
+        "seen_rows": seen,
+        "context_rows": len(offsets),
+        "first_offset": offsets[0],
+        "last_offset": offsets[-1],
+        "mean_amount": amounts[0] if constant else amounts.mean(),
+        "sd_amount": 0.0 if constant else amounts.std(),
+        "distinct_pairs": len(set(pairs) - {None}),
+    }
+    yield pd.DataFrame(np.array([list(baseline.values())], object), columns=list(baseline))
 
 
 def stream_sender_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
