@@ -5,20 +5,21 @@ the string ``"NaN"`` as a number, and cannot tell ``12.5`` from ``"12.5"`` in a
 every string and number is first tagged with its type, and the document is followed by an end
 marker that the parser only reaches if the document is exactly one value.
 
-``parse_object`` yields such *tagged values*; ``as_text``, ``as_number``, ``as_boolean`` and
-``json_type`` read them.
+``parse_object`` yields such *tagged values*; ``as_text``, ``as_type`` and ``json_type`` read them.
+Most messages need none of this, and ``parse_plain`` reads those directly with their schema.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
 # Prefixes of a parsed value. Booleans, arrays and objects arrive as their JSON text.
 _STRING_TAG = '"/'
 _NUMBER_TAG = "/"
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
 
 # "abc" becomes "\"/abc" and 12.5 becomes "\/12.5": JSON strings that start with the tags above.
@@ -29,6 +30,34 @@ _DROP_TAG = "$1$2$1"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The spellings that ``from_json`` reads exactly, by the type of the field.
+_SPACE = r"[ \t\r\n]*"
+_PLAIN_CHARACTERS = r'[^"\\\x00-\x1f]*'
+_PLAIN_STRING = rf'"{_PLAIN_CHARACTERS}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_PLAIN_CHARACTERS})*+"'
+_PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,17})"
+_PLAIN_SCALARS = {
+    "bigint": _PLAIN_INTEGER,
+    "double": rf"{_PLAIN_INTEGER}(?:\.\d{{1,20}})?(?:[eE][+-]?\d\d?)?",
+    "boolean": "true|false",
+}
+
+
+def parse_plain(text: Column, schema: StructType) -> Column:
+    """``text`` as a struct if it is one flat object whose values have the declared types.
+
+    Null for all other text, which only ``parse_object`` can judge.
+    """
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    scalars = {key: _PLAIN_SCALARS[kind] for key, kind in types.items() if kind != "string"}
+    any_other_key = "".join(f'(?!{key}")' for key in scalars) + r"\w*"
+    members = "|".join(
+        f'{key}"{_SPACE}:{_SPACE}(?:{value}|null)'
+        for key, value in {any_other_key: _PLAIN_STRING, **scalars}.items()
+    )
+    comma_or_end = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
+    plain = rf'\A{_SPACE}\{{{_SPACE}(?:"(?:{members}){comma_or_end})*+\}}{_SPACE}\z'
+    return F.when(text.rlike(plain), F.from_json(text, schema))
+
 
 def _parse(text: Column, object_type: str) -> Column:
     """An array that holds the parsed object, or nothing if ``text`` is not exactly one object."""
@@ -80,14 +109,11 @@ def as_text(value: Column) -> Column:
     )
 
 
-def as_number(value: Column, number_type: str = "double") -> Column:
-    """A JSON number that ``number_type`` can hold; null for any other value."""
-    return _after(_NUMBER_TAG, value).try_cast(number_type)
-
-
-def as_boolean(value: Column) -> Column:
-    """A JSON boolean; null for any other value."""
-    return value.try_cast("boolean")
+def as_type(value: Column, kind: DataType) -> Column:
+    """The value as text, as a boolean or as a type of number; null if it is not of that type."""
+    if kind == StringType():
+        return as_text(value)
+    return (value if kind == BooleanType() else _after(_NUMBER_TAG, value)).try_cast(kind)
 
 
 def json_type(value: Column) -> Column:

@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.operators.lookup import lookup, measure_bytes
-from remitscope.sources.storage import scratch_table
+from remitscope.operators.lookup import lookup
+from remitscope.sources.scratch import scratch_table, snapshot
 
 _CELLS_PER_E_FOLD = 64
 
@@ -45,11 +45,10 @@ def clip_amounts(amounts: DataFrame, group: str, deviations: float, iterations:
     while True:
         outcome = scratch_table(_cells(pending, group).groupBy(group).applyInPandas(clip, schema))
         results.append(outcome.where("settled").drop("settled", "limits"))
-        unsettled = outcome.where("NOT settled").select(group, "limits")
-        size = measure_bytes(unsettled)
-        if size == 0:
+        unsettled = snapshot(outcome.where("NOT settled").select(group, "limits"))
+        if unsettled.count == 0:
             return reduce(DataFrame.unionByName, results)
-        pending = lookup(amounts, unsettled, [group], size).where("limits IS NOT NULL")
+        pending = lookup(amounts, unsettled, [group]).where("limits IS NOT NULL")
 
 
 def _cells(amounts: DataFrame, group: str) -> DataFrame:

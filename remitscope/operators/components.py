@@ -7,14 +7,15 @@ Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.operators.lookup import lookup, measure_bytes
-from remitscope.sources.storage import scratch_table
+from remitscope.operators.lookup import lookup
+from remitscope.sources.scratch import Snapshot, scratch_table, snapshot
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,18 +24,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes; which one is not defined.
     """
     elections = []
-    while not elections or not links.isEmpty():
-        leaders = scratch_table(_elect_leaders(links, step=len(elections)))
-        elections.append(leaders)
-        links = scratch_table(_contract(links, leaders))
-
-    components = elections.pop().toDF("node", "component")
-    for leaders in reversed(elections):
-        resolved = lookup(leaders, components.toDF("leader", "component"), ["leader"])
-        components = scratch_table(
-            resolved.select("node", F.coalesce("component", "leader").alias("component"))
+    while True:
+        elections.append(snapshot(_elect_leaders(links, step=len(elections)), scratch_table))
+        remaining = snapshot(_contract(links, elections[-1]), scratch_table)
+        if remaining.count == 0:
+            break
+        links = remaining.rows
+
+    final = elections.pop()
+    for earlier in reversed(elections):
+        resolved = _follow(earlier.rows, "leader", final)
+        final = snapshot(
+            resolved.selectExpr("node", "coalesce(leader_leader, leader) AS leader"), scratch_table
         )
-    return components
+    return final.rows.toDF("node", "component")
 
 
 def _elect_leaders(links: DataFrame, step: int) -> DataFrame:
@@ -66,13 +69,17 @@ def _local_leaders(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "leader": nodes[leader], "priority": priority[leader]})
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: Snapshot) -> DataFrame:
+    """Add the leader of the node in ``column``, as ``<column>_leader``."""
+    renamed = replace(leaders, rows=leaders.rows.toDF(column, f"{column}_leader"))
+    return lookup(rows, renamed, [column])
+
+
+def _contract(links: DataFrame, leaders: Snapshot) -> DataFrame:
     """The distinct links between different leaders."""
-    size = measure_bytes(leaders)
-    for end in "ab":
-        links = lookup(links, leaders.toDF(end, f"{end}_leader"), [end], size)
     return (
-        links.where("a_leader != b_leader")
+        _follow(_follow(links, "a", leaders), "b", leaders)
+        .where("a_leader != b_leader")
         .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
         .distinct()
     )

@@ -13,73 +13,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import filled
-from remitscope.operators.ordered import number_rows
+from remitscope.operators.ordered import top_rows_per_group
+from remitscope.operators.running import Total, running_totals
 from remitscope.schema import ARRIVAL_ORDER
+from remitscope.sources.scratch import snapshot
 
 # All that a model needs to know about an earlier payment.
 HISTORY_COLUMNS = [*ARRIVAL_ORDER, "amount", "currency_pair"]
 
 
-def is_own_row() -> Column:
-    """Whether a member of a context belongs to the batch being judged."""
-    return F.expr("batch_id = context_id")
-
+class RecordedBatches:
+    """The batches in which ``payments`` arrived, from which all contexts are built at once.
 
-def own_rows(payments: DataFrame) -> DataFrame:
-    """Every payment as a member of its own batch's context."""
-    return payments.withColumn("context_id", F.col("batch_id"))
-
-
-def number_arrivals(payments: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
-    """``columns`` of the payments with their ``position`` in arrival order."""
-    return number_rows(payments.select(*columns), ARRIVAL_ORDER)
+    ``history`` holds payments of earlier batches; they fill contexts but get none. ``spans`` has a
+    row per batch with its ``batch_rows``, the ``rows_before`` it and the ``previous_id``. Who
+    borrows from whom is worked out there, so the payments are never sorted as a whole.
+    """
 
+    def __init__(self, payments: DataFrame, history: DataFrame | None = None) -> None:
+        self.own_rows = payments.withColumn("context_id", F.col("batch_id"))
+        self._lenders = self.own_rows
+        if history is not None:
+            self._lenders = self.own_rows.unionByName(history, allowMissingColumns=True)
+        sizes = self._lenders.groupBy("batch_id", "context_id").agg(F.expr("count(*) batch_rows"))
+        totals = {"rows_before": Total("sum", "batch_rows"), "previous_id": Total("max", "batch_id")}
+        self.spans = snapshot(running_totals(snapshot(sizes), [], ["batch_id"], totals))
+
+    def context_sizes(self, size: int) -> DataFrame:
+        """``context_id`` with the ``count`` of its members, for a context size of ``size``."""
+        count = f"greatest(batch_rows, least(rows_before + batch_rows, {size})) AS count"
+        return self.spans.rows.where("context_id IS NOT NULL").selectExpr("context_id", count)
+
+    def contexts(self, size: int, borrowed_columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
+        """The context table. Borrowed rows carry ``borrowed_columns`` and are null elsewhere."""
+        if size <= 1:
+            return self.own_rows
+        lenders = self._lenders.select(*borrowed_columns)
+        tails = top_rows_per_group(lenders, ["batch_id"], [F.desc("arrival_seq")], size - 1, "age")
+        borrowed = tails.join(self._loans(size), "batch_id").where("age <= oldest")
+        return self.own_rows.unionByName(borrowed.drop("age", "oldest"), allowMissingColumns=True)
+
+    def _loans(self, size: int) -> DataFrame:
+        """Which batch lends to which context, and the ``oldest`` row lent, counted from its end.
+
+        A context borrows a range of fewer than ``size`` positions, which touches at most two blocks
+        of ``size`` positions. That turns the range join into an equi-join without hot keys.
+        """
+        wanted = (
+            self.spans.rows.where("context_id IS NOT NULL")
+            .selectExpr(
+                "context_id",
+                f"greatest(rows_before + batch_rows - {size}, 0) AS first",
+                "rows_before - 1 AS last",
+            )
+            .where("first <= last")
+            .selectExpr("*", f"explode(sequence(first div {size}, last div {size})) AS block")
+        )
+        offered = self.spans.rows.selectExpr(
+            "batch_id", "rows_before + batch_rows - 1 AS newest", f"newest div {size} AS block"
+        )
+        return (
+            offered.join(wanted, "block")
+            .where("newest BETWEEN first AND last")
+            .selectExpr("batch_id", "context_id", "newest - first + 1 AS oldest")
+        )
 
-def borrowed_rows(arrivals: DataFrame, size: int) -> DataFrame:
-    """The earlier rows that fill up each batch's context, out of ``number_arrivals``.
 
-    A batch borrows a range of fewer than ``size`` positions, which touches at most two blocks of
-    ``size`` positions. That makes the range join an equi-join on keys that all hold equally many
-    rows.
-    """
-    wanted = (
-        arrivals.groupBy(F.col("batch_id").alias("context_id"))
-        .agg(
-            F.expr(f"greatest(max(position) - {size} + 1, 0) AS _first"),
-            F.expr("min(position) - 1 AS _last"),
-        )
-        .where("_first <= _last")
-    )
-    block = max(size, 1)
-    blocks = F.explode(F.expr(f"sequence(_first div {block}, _last div {block})"))
-    return (
-        arrivals.withColumn("_block", F.expr(f"position div {block}"))
-        .join(wanted.withColumn("_block", blocks), "_block")
-        .where("position BETWEEN _first AND _last")
-        .drop("_block", "_first", "_last", "position")
-    )
-
-
-def batch_contexts(
-    payments: DataFrame,
-    size: int,
-    history: DataFrame | None = None,
-    borrowed_columns: Sequence[str] = HISTORY_COLUMNS,
-) -> DataFrame:
-    """The context table of all recorded batches in ``payments`` at once.
-
-    ``history`` holds payments that arrived before them; they fill contexts but get none.
-    Borrowed rows carry ``borrowed_columns`` and are null elsewhere.
-    """
-    lenders = payments.select(*borrowed_columns)
-    is_judged = F.lit(True)
-    if history is not None:
-        lenders = lenders.unionByName(history)
-        last_earlier = history.agg(F.max("batch_id")).first()[0]
-        if last_earlier is not None:
-            is_judged = F.col("context_id") > last_earlier
-    borrowed = borrowed_rows(number_arrivals(lenders, borrowed_columns), size).where(is_judged)
-    return own_rows(payments).unionByName(borrowed, allowMissingColumns=True)
+def is_own_row() -> Column:
+    """Whether a member of a context belongs to the batch being judged."""
+    return F.expr("batch_id = context_id")
 
 
 def latest_arrivals(payments: DataFrame, count: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from remitscope.functions.amounts import filled
 from remitscope.functions.verdicts import verdict
 from remitscope.operators.contexts import (
-    batch_contexts,
+    RecordedBatches,
     context_summary,
     is_own_row,
     latest_arrivals,
@@ -27,7 +27,7 @@ from remitscope.operators.isolation_trees import Leaves
 from remitscope.operators.lookup import lookup
 from remitscope.operators.percentiles import percentiles, tally
 from remitscope.policy import CONTEXT_ROWS
-from remitscope.sources.storage import checkpoint
+from remitscope.sources.scratch import Snapshot, checkpoint, scratch_table, snapshot
 
 # Groups up to this size are judged in one task. Larger ones get the same verdicts from many.
 TASK_GROUP_ROWS = 50_000
@@ -38,24 +38,21 @@ class TrainingSet:
     """A whole table of payments with its features, on which several forests can be tried."""
 
     features: DataFrame
-    vocabulary: DataFrame
-    rows: int
+    vocabulary: Snapshot
 
     @classmethod
     def of(cls, payments: DataFrame) -> "TrainingSet":
         """Encode payments, whose ``arrival_seq`` must be unique, with their own vocabulary."""
         vocabulary = pair_vocabulary(payments)
-        rows = vocabulary.agg(F.sum("pair_rows")).first()[0] or 0
-        share = F.try_divide("pair_rows", F.lit(rows))
-        features = with_features(payments, vocabulary).withColumn("pair_share", share)
-        return cls(features, vocabulary, rows)
+        share = F.expr("pair_rows / population")
+        return cls(with_features(payments, vocabulary).withColumn("pair_share", share), vocabulary)
 
     def grow(
         self, params: ForestParams, seeds: Sequence[int] = (), pair_feature: str = "pair_code"
     ) -> DataFrame:
         """The nodes of a forest for each of ``seeds``, which become the ``forest_id``."""
         seeded = self.features.withColumn("seed", F.explode(F.lit(list(seeds or [params.seed]))))
-        tagged = seeded.withColumns({"forest_id": F.col("seed"), "population": F.lit(self.rows)})
+        tagged = seeded.withColumn("forest_id", F.col("seed"))
         return grow_forests(tagged, params, pair_feature).drop("population")
 
     def thresholds(self, scores: Sequence[Column], params: ForestParams) -> list[float | None]:
@@ -71,7 +68,7 @@ class Detector:
     """One trained forest with the vocabulary and threshold it needs to judge any payment."""
 
     params: ForestParams
-    vocabulary: DataFrame
+    vocabulary: Snapshot
     nodes: DataFrame
     leaves: Leaves | None
     threshold: float | None
@@ -89,7 +86,8 @@ class Detector:
         """Add the features, ``score``, ``threshold`` and the verdict ``prediction_ml``."""
         threshold = F.lit(self.threshold).cast("double")
         return (
-            with_features(payments, self.vocabulary.drop("pair_rows"))
+            with_features(payments, self.vocabulary)
+            .select(*payments.columns, "amount_filled", "pair_code")
             .withColumns({"score": score_column(self.leaves), "threshold": threshold})
             .withColumn("prediction_ml", verdict())
         )
@@ -127,10 +125,8 @@ def judge_batches(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every recorded batch against its own context, all batches in parallel."""
-    contexts = batch_contexts(payments, context_rows, history)
-    sizes = payments.groupBy(F.col("batch_id").alias("context_id")).agg(
-        F.greatest(F.count("*"), F.lit(context_rows)).alias("count")
-    )
+    batches = RecordedBatches(payments, history)
+    contexts, sizes = batches.contexts(context_rows), batches.context_sizes(context_rows)
     judged = judge_groups(contexts, ["context_id"], params, context_summary(), sizes)
     return judged.where(is_own_row()).drop("context_id")
 
@@ -144,20 +140,20 @@ def judge_groups(
 ) -> DataFrame:
     """Judge every payment against its group, which gets its own vocabulary, forest and threshold.
 
-    ``summary`` names aggregates of the group to add to each row. ``sizes`` may give an upper bound
-    ``count`` for every group, where that is cheaper to get than counting ``payments``.
+    ``summary`` names aggregates of the group to add to each row. ``sizes`` may give the ``count``
+    of every group, where that is cheaper to get than by counting ``payments``.
     """
     if sizes is None:
         sizes = payments.groupBy(*groups).count()
-    large = checkpoint(sizes.where(F.col("count") > TASK_GROUP_ROWS))
-    if large.isEmpty():
+    too_large = sizes.where(F.col("count") > TASK_GROUP_ROWS)
+    forests = snapshot(too_large.select(*groups, F.monotonically_increasing_id().alias("forest_id")))
+    if forests.count == 0:
         return judge_small_groups(payments, groups, params, summary)
-    marked = lookup(payments, large.withColumnRenamed("count", "_large"), groups)
-    in_small = marked.where("_large IS NULL").drop("_large")
-    in_large = checkpoint(marked.where("_large IS NOT NULL").drop("_large"))
-    return judge_small_groups(in_small, groups, params, summary).unionByName(
-        _judge_large_groups(in_large, groups, params, summary)
-    )
+    marked = lookup(payments, forests, groups)
+    in_small = marked.where("forest_id IS NULL").drop("forest_id")
+    in_large = scratch_table(marked.where("forest_id IS NOT NULL"))
+    judged = judge_small_groups(in_small, groups, params, summary)
+    return judged.union(_judge_large_groups(in_large, params, summary).select(judged.columns))
 
 
 def judge_small_groups(
@@ -177,23 +173,15 @@ def judge_small_groups(
 
 
 def _judge_large_groups(
-    payments: DataFrame, groups: Sequence[str], params: ForestParams, summary: Mapping[str, Column]
+    payments: DataFrame, params: ForestParams, summary: Mapping[str, Column]
 ) -> DataFrame:
-    aggregates = {"population": F.count("*"), **summary}
-    forests = checkpoint(
-        payments.groupBy(*groups)
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .withColumn("forest_id", F.monotonically_increasing_id())
-    )
+    """Judge the payments of each ``forest_id`` without ever bringing them together."""
     by_forest = ["forest_id"]
-    tagged = lookup(payments, forests, groups)
-    features = with_features(tagged, pair_vocabulary(tagged, by_forest), by_forest)
-    nodes = checkpoint(grow_forests(features.withColumn("seed", F.lit(params.seed)), params))
-    scored = checkpoint(score_by_forest(features, nodes))
+    features = with_features(payments, pair_vocabulary(payments, by_forest), by_forest)
+    nodes = grow_forests(features.withColumn("seed", F.lit(params.seed)), params)
+    scored = score_by_forest(features, nodes)
     tallied = tally(scored, "score", by_forest)
     thresholds = percentiles(tallied, "score", {"threshold": params.quantile}, by_forest)
-    return (
-        lookup(scored, checkpoint(thresholds), by_forest)
-        .withColumn("prediction_ml", verdict())
-        .drop("forest_id", "population", "pair_rows")
-    )
+    summaries = payments.groupBy(by_forest).agg(*(each.alias(n) for n, each in summary.items()))
+    per_forest = snapshot(summaries.join(thresholds, by_forest))
+    return lookup(scored, per_forest, by_forest).withColumn("prediction_ml", verdict())

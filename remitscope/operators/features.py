@@ -7,47 +7,70 @@ from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import deviation, filled, mean, z_score
 from remitscope.operators.lookup import lookup
-from remitscope.operators.ordered import Total, running_totals
-from remitscope.sources.storage import checkpoint
+from remitscope.operators.running import Total, running_totals
+from remitscope.sources.scratch import Snapshot, snapshot
 
 # The code of a null pair, and of a pair that the vocabulary lacks.
 NO_PAIR_CODE = -1
 
 
-def pair_vocabulary(payments: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """One checkpointed row per group and pair, with its ``pair_rows`` and its ``pair_code``.
+def pair_vocabulary(payments: DataFrame, groups: Sequence[str] = ()) -> Snapshot:
+    """One row per group and pair, which is all that encoding and scaling need to know.
 
-    Codes count the group's non-null pairs from 0 in code-point order.
+    ``pair_code`` counts the group's non-null pairs from 0 in code-point order. ``pair_rows`` and
+    ``population`` count the rows of the pair and of its group. ``pair_amount_mean`` and
+    ``pair_amount_sd`` describe the pair's amounts.
     """
-    pairs = checkpoint(
-        payments.groupBy(*groups, "currency_pair").agg(F.count("*").alias("pair_rows"))
+    pairs = payments.groupBy(*groups, "currency_pair").agg(
+        F.count("*").alias("pair_rows"),
+        mean(filled()).alias("pair_amount_mean"),
+        deviation(filled()).alias("pair_amount_sd"),
     )
     ranked = running_totals(
-        pairs.withColumn("_named", F.isnotnull("currency_pair").cast("int")),
+        snapshot(pairs).with_numbers(_named="int(currency_pair IS NOT NULL)"),
         groups,
         ["currency_pair"],
-        before={"_rank": Total("sum", "_named")},
+        {"_rank": Total("sum", "_named"), "population": Total("sum", "pair_rows", "group")},
     )
-    code = f"if(currency_pair IS NULL, {NO_PAIR_CODE}, int(_rank)) AS pair_code"
-    return checkpoint(ranked.selectExpr(*pairs.columns, code))
+    code = F.expr(f"if(currency_pair IS NULL, {NO_PAIR_CODE}, int(_rank))")
+    return snapshot(ranked.withColumn("pair_code", code).drop("_named", "_rank"))
 
 
 def with_features(
-    payments: DataFrame, vocabulary: DataFrame, groups: Sequence[str] = ()
+    payments: DataFrame, vocabulary: Snapshot, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``amount_filled``, ``pair_code`` and the vocabulary's ``pair_rows``."""
+    """Add ``amount_filled``, ``pair_code`` and the vocabulary's other columns."""
     return lookup(payments, vocabulary, [*groups, "currency_pair"]).withColumns(
-        {"amount_filled": filled(), "pair_code": F.coalesce("pair_code", F.lit(NO_PAIR_CODE))}
+        {"amount_filled": filled(), "pair_code": F.expr(f"coalesce(pair_code, {NO_PAIR_CODE})")}
     )
 
 
-def fit_scaler(features: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The mean and population deviation of both features, per group."""
-    return features.groupBy(*groups).agg(
-        mean("amount_filled").alias("amount_mean"),
-        deviation("amount_filled").alias("amount_sd"),
-        mean("pair_code").alias("pair_mean"),
-        deviation("pair_code").alias("pair_sd"),
+def fit_scaler(vocabulary: Snapshot, groups: Sequence[str] = ()) -> DataFrame:
+    """The mean and population deviation of both features per group, pooled over its pairs."""
+
+    def pooled(feature: str, centre: str, spread: str) -> list[Column]:
+        constant = f"min({centre}) = max({centre}) AND max({spread}) = 0"
+        average = f"{feature}_sum / population"
+        squares = f"pair_rows * (pow({spread}, 2) + pow({centre} - {average}, 2))"
+        return [
+            F.expr(f"if({constant}, min({centre}), max({average})) AS {feature}_mean"),
+            F.expr(f"if({constant}, 0D, sqrt(sum({squares}) / sum(pair_rows))) AS {feature}_sd"),
+        ]
+
+    weighted = vocabulary.with_numbers(
+        amounts="pair_rows * pair_amount_mean", codes="pair_rows * double(pair_code)"
+    )
+    sums = {
+        "amount_sum": Total("sum", "amounts", "group"),
+        "pair_sum": Total("sum", "codes", "group"),
+    }
+    return (
+        running_totals(weighted, groups, ["currency_pair"], sums)
+        .groupBy(*groups)
+        .agg(
+            *pooled("amount", "pair_amount_mean", "pair_amount_sd"),
+            *pooled("pair", "pair_code", "0"),
+        )
     )
 
 

@@ -25,6 +25,8 @@ from remitscope.operators.isolation_trees import (
     draw_samples,
     expected_depth,
 )
+from remitscope.operators.lookup import fits_broadcast
+from remitscope.sources.scratch import scratch_table, snapshot
 
 SCORING_SHARD_ROWS = 200_000
 
@@ -112,8 +114,29 @@ def score_column(leaves: Leaves | None, pair_feature: str = "pair_code") -> Colu
 def score_by_forest(features: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add each row's ``score`` under the forest of its ``forest_id``, for any number of forests.
 
-    A forest's rows are spread over shards of bounded size, and each shard gets a copy of it.
+    As long as all forests together are small they travel to the rows. Else the rows travel.
     """
+    forests = snapshot(nodes.select("forest_id", "population", *_SHAPE_COLUMNS))
+    if not fits_broadcast(forests):
+        return scratch_table(_score_in_shards(features, forests.rows))
+
+    table = forests.rows.toArrow()
+    owners = table["forest_id"].to_numpy()
+    leaves = {each: _to_trees(table.filter(owners == each)).leaves() for each in np.unique(owners)}
+
+    @F.arrow_udf("double")
+    def anomaly_score(forest_ids: pa.Array, amounts: pa.Array, pairs: pa.Array) -> pa.Array:
+        points, scores = np.array([amounts, pairs], dtype=float), np.empty(len(forest_ids))
+        for forest_id in np.unique(forest_ids):
+            own = forest_ids.to_numpy() == forest_id
+            scores[own] = leaves[forest_id].scores(points[:, own])
+        return pa.array(scores)
+
+    return features.withColumn("score", anomaly_score("forest_id", "amount_filled", "pair_code"))
+
+
+def _score_in_shards(features: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Spread each forest's rows over shards of bounded size, and give each shard a copy of it."""
     shards = F.ceil(F.col("population") / SCORING_SHARD_ROWS)
     sharded = features.withColumn("_shard", F.pmod(F.xxhash64("arrival_seq"), shards))
     copies = nodes.select(
@@ -177,7 +200,7 @@ def _fit(
     order = np.lexsort((rows["arrival_seq"].to_numpy(), draws))
     random = np.random.default_rng([seed, int(draws.min() * 2**53)])
     drawn = order[draw_samples(population, params.trees, params.sample_rows, random)]
-    return Trees.grow(points[:, drawn], random), drawn
+    return Trees.grow(points, drawn, random), drawn
 
 
 def _to_nodes(trees: Trees, leaves: np.ndarray, ids: np.ndarray, pair_feature: str) -> pa.Table:

@@ -41,6 +41,21 @@ def draw_samples(
     return places
 
 
+def _draw_splits(
+    low: np.ndarray, high: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node a feature that varies there, and a value from its low to below its high."""
+    feature, split = np.full(low.shape[1], NO_SPLIT), np.full(low.shape[1], np.nan)
+    varies = low < high
+    inner = np.flatnonzero(varies[AMOUNT] | varies[PAIR])
+    coin, share = random.random((2, len(inner)))
+    chosen = np.where(varies[PAIR, inner] & (~varies[AMOUNT, inner] | (coin < 0.5)), PAIR, AMOUNT)
+    low, high = low[chosen, inner], high[chosen, inner]
+    feature[inner] = chosen
+    split[inner] = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
+    return feature, split
+
+
 @dataclass(frozen=True)
 class Trees:
     """Per tree and node: its sample rows (0 if there is no such node), and how it splits them."""
@@ -53,38 +68,48 @@ class Trees:
     def blank(cls, trees: int, depth: int) -> "Trees":
         """Room for trees that reach down to ``depth``."""
         shape = (trees, 2 << depth)
-        return cls(np.zeros(shape, np.int32), np.full(shape, NO_SPLIT), np.full(shape, np.nan))
+        feature = np.full(shape, NO_SPLIT, np.int8)
+        return cls(np.zeros(shape, np.int32), feature, np.full(shape, np.nan))
 
     @classmethod
-    def grow(cls, samples: np.ndarray, random: np.random.Generator) -> "Trees":
-        """Grow all trees together, level by level, from samples of shape (2, trees, rows)."""
-        _, count, size = samples.shape
+    def grow(cls, points: np.ndarray, drawn: np.ndarray, random: np.random.Generator) -> "Trees":
+        """Grow all trees together, level by level, each on the points in its row of ``drawn``.
+
+        Samples are sorted by pair and amount. A node then holds one run of neighbours per pair, so
+        a split only has to cut runs in two and never visits single points.
+        """
+        count, size = drawn.shape
         depth_limit = (size - 1).bit_length()
         trees = cls.blank(count, depth_limit)
         trees.rows[:, 1] = size
-        amounts, pairs = samples.reshape(2, -1)
-        cell = np.repeat(np.arange(count), size)
-        for depth in range(depth_limit):
-            width = 1 << depth
-            cells = count * width
-            low, high = np.full((2, cells), np.inf), np.full((2, cells), -np.inf)
-            for feature, values in ((AMOUNT, amounts), (PAIR, pairs)):
-                np.minimum.at(low[feature], cell, values)
-                np.maximum.at(high[feature], cell, values)
-            varies = low < high
-            inner = varies.any(axis=0)
-            by_pair = varies[PAIR] & (~varies[AMOUNT] | (random.random(cells) < 0.5))
-            low, high = (np.where(inner, np.choose(by_pair, end), np.nan) for end in (low, high))
-            share = random.random(cells)
-            split = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
-            feature = np.where(inner, by_pair, NO_SPLIT)
+
+        order = np.lexsort(points)
+        samples = points[:, order].take(np.sort(order.argsort()[drawn]).ravel(), axis=1)
+        opens_run = np.diff(samples[PAIR], prepend=np.nan) != 0
+        opens_run[::size] = True
+        # Complex numbers sort by their real part first: here by run, then by amount.
+        keys = opens_run.cumsum() + 1j * samples[AMOUNT]
+        start = np.flatnonzero(opens_run)
+        end, cell = np.append(start[1:], count * size), start // size
+
+        for width in (1 << depth for depth in range(depth_limit)):
+            low, high = (np.full((2, count * width), bound) for bound in (np.inf, -np.inf))
+            for axis in (AMOUNT, PAIR):
+                np.minimum.at(low[axis], cell, samples[axis][start])
+                np.maximum.at(high[axis], cell, samples[axis][end - 1])
+            feature, split = _draw_splits(low, high, random)
             trees.feature[:, width : 2 * width] = feature.reshape(count, width)
             trees.split[:, width : 2 * width] = split.reshape(count, width)
 
-            descends = inner[cell]
-            amounts, pairs, cell = amounts[descends], pairs[descends], cell[descends]
-            cell = 2 * cell + (np.where(by_pair[cell], pairs, amounts) > split[cell])
-            children = np.bincount(cell, minlength=2 * cells)
+            descends = np.flatnonzero(feature[cell] != NO_SPLIT)
+            start, end, cell = start[descends], end[descends], cell[descends]
+            middle = np.where(samples[PAIR][start] > split[cell], start, end)
+            cut = np.flatnonzero(feature[cell] == AMOUNT)
+            middle[cut] = keys.searchsorted(keys[start[cut]].real + 1j * split[cell[cut]], "right")
+
+            halves = np.hstack([(start, middle, 2 * cell), (middle, end, 2 * cell + 1)])
+            start, end, cell = halves.compress(halves[0] < halves[1], axis=1)
+            children = np.bincount(cell, end - start, minlength=2 * count * width)
             trees.rows[:, 2 * width : 4 * width] = children.reshape(count, 2 * width)
         return trees
 
@@ -107,12 +132,12 @@ class Trees:
         while len(node):
             rows, inner = self.rows[tree, node], self.feature[tree, node] != NO_SPLIT
             lengths.append(len(found) + expected_depth(rows[~inner]))
-            found.append(boxes[:, :, ~inner])
+            found.append(boxes.compress(~inner, axis=2))
 
             parent = np.repeat(np.flatnonzero(inner), 2)
             child = np.arange(len(parent))
-            tree, node, boxes, right = tree[parent], node[parent], boxes[:, :, parent], child & 1
-            feature = self.feature[tree, node]
+            tree, node, boxes = tree[parent], node[parent], boxes.take(parent, axis=2)
+            feature, right = self.feature[tree, node], child & 1
             boxes[1 - right, feature, child] = self.split[tree, node]
             node = 2 * node + right
             boxes[2, feature, child] *= self.rows[tree, node] / rows[parent]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.sources.storage import checkpoint
+from remitscope.sources.scratch import Snapshot, checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 SHARD_ROWS = 250_000
@@ -15,40 +15,29 @@ _SALTED_KEYS = 1000
 _SAMPLES_PER_SHARD = 100
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int | None = None
-) -> DataFrame:
+def fits_broadcast(table: Snapshot) -> bool:
+    """Whether every executor can hold its own copy of ``table``."""
+    return table.bytes <= BROADCAST_BYTES
+
+
+def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str]) -> DataFrame:
     """Left-join ``table``, which has at most one row per key. Null keys match each other.
 
-    The table is measured unless ``table_bytes`` is known, so pass a stored or checkpointed one.
     A small table is broadcast. A large one is joined by shuffle, with the hot keys salted.
     """
-    if table_bytes is None:
-        table_bytes = measure_bytes(table)
-    if table_bytes <= BROADCAST_BYTES:
-        return _left_join(rows, F.broadcast(table), keys)
+    if fits_broadcast(table):
+        return _left_join(rows, F.broadcast(table.rows), keys)
 
     hot_keys = F.broadcast(checkpoint(_hot_keys(rows, keys)))
     shards = F.coalesce("_shards", F.lit(1))
     salted = _left_join(rows, hot_keys, keys).withColumn("_salt", F.spark_partition_id() % shards)
-    copied = _left_join(table, hot_keys, keys).withColumn(
+    copied = _left_join(table.rows, hot_keys, keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), shards - 1))
     )
     joined = _left_join(salted.drop("_shards"), copied.drop("_shards"), [*keys, "_salt"])
     return joined.drop("_salt")
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """The size of a table in Spark's row format, from one scan; 0 exactly if it is empty."""
-    sizes = [str(16 + 8 * len(table.columns))]
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif kind.startswith("array"):
-            sizes.append(f"8 * coalesce(array_size({name}), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys too frequent for one task, with the number of shards each needs."""
     fraction = min(1.0, _SAMPLES_PER_SHARD / SHARD_ROWS)

@@ -1,39 +1,47 @@
 """Payments to and from JSON messages. Both directions work on tables and on streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from remitscope.functions.amounts import finite
-from remitscope.functions.json_values import as_boolean, as_number, as_text, member, parse_object
-from remitscope.schema import JSON_KEYS
+from remitscope.functions.json_values import as_type, member, parse_object, parse_plain
+from remitscope.schema import JSON_KEYS, PAYLOAD_SCHEMA
 
 _ONLY_JSON_SPACE = r"\A[ \t\r\n]*+\z"
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the payment fields held in ``payload``, and a ``defect``. No message is dropped.
+def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add the fields of ``schema`` from the JSON object in ``text``, and a ``defect``.
 
-    ``defect`` is ``empty`` for a null or blank payload and ``malformed`` for any other that is not
-    a JSON object; all fields are then null. It is ``wrong_type`` if the amount is no number or the
-    label no boolean, which makes only that field null. Otherwise it is null.
+    ``defect`` is ``empty`` for null or blank text and ``malformed`` for any other that is not a
+    JSON object; all fields are then null. It is ``wrong_type`` if a number or boolean field holds
+    something else, which makes only that field null. Otherwise it is null. No row is dropped.
     """
-    text = F.col("payload").cast("string")
-    parsed = F.col("_parsed")
-    values = {name: member(parsed, key) for name, key in JSON_KEYS.items()}
-    amount, label = values.pop("amount"), values.pop("is_synthetic_fraud")
-    number, boolean = as_number(amount), as_boolean(label)
-    defect = (
-        F.when(text.isNull() | (parsed.isNull() & text.rlike(_ONLY_JSON_SPACE)), "empty")
-        .when(parsed.isNull(), "malformed")
-        .when(amount.isNotNull() & number.isNull(), "wrong_type")
-        .when(label.isNotNull() & boolean.isNull(), "wrong_type")
+    plain, strict = F.col("_plain"), F.col("_strict")
+    unread = F.expr("_plain IS NULL AND _strict IS NULL")
+    blank = text.isNull() | text.rlike(_ONLY_JSON_SPACE)
+    fields, defect = {}, F.when(unread & blank, "empty").when(unread, "malformed")
+    for field in schema:
+        tagged = member(strict, field.name)
+        value = as_type(tagged, field.dataType)
+        fields[field.name] = F.coalesce(plain[field.name], value)
+        if field.dataType != StringType():
+            defect = defect.when(tagged.isNotNull() & value.isNull(), "wrong_type")
+    return (
+        rows.withColumn("_plain", parse_plain(text, schema))
+        .withColumn("_strict", parse_object(F.when(plain.isNull(), text), schema.names))
+        .withColumns(fields | {"defect": defect})
+        .drop("_plain", "_strict")
     )
-    fields = {name: as_text(value) for name, value in values.items()}
-    fields |= {"amount": finite(number), "is_synthetic_fraud": boolean, "defect": defect}
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Add the payment fields held in ``payload``, and the ``defect`` of ``with_json_fields``."""
     return (
-        messages.withColumn("_parsed", parse_object(text, JSON_KEYS.values()))
-        .withColumns(fields)
-        .drop("_parsed")
+        with_json_fields(messages, F.col("payload").cast("string"), PAYLOAD_SCHEMA)
+        .withColumnsRenamed({key: name for name, key in JSON_KEYS.items()})
+        .withColumn("amount", finite())
     )
 
 

@@ -1,53 +1,26 @@
-"""Row numbers, running totals and top rows that never put a whole table or group in one task.
+"""Row numbers and top rows that never put a whole table or group in one task."""
 
-A plain window function sorts each partition in a single task. Here the order is cut into slices
-of similar size instead. Slices are processed independently, and a summary with a fixed number
-of rows per slice carries the results across the cuts.
-"""
-
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
-from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from remitscope.functions import ColumnOrName
-from remitscope.sources.storage import checkpoint
-
-MIN_SLICE_ROWS = 10_000
-
-_SLICES_PER_PARTITION = 8
-_MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 16
+from remitscope.sources.scratch import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
-
-class Total(NamedTuple):
-    """An aggregate of one column whose partial results can be merged. An empty sum is 0."""
-
-    kind: Literal["sum", "min", "max"]
-    column: str
-
-    def aggregate(self, column: str | None = None) -> Column:
-        """The aggregate over its own column, or over a column of partial results."""
-        return F.expr(f"{self.kind}({column or self.column})")
-
-    def merge(self, *parts: str) -> Column:
-        """Combine columns of partial results, any of which may be null."""
-        if self.kind == "sum":
-            return F.expr(" + ".join(f"coalesce({part}, 0)" for part in parts))
-        return F.expr(f"{'least' if self.kind == 'min' else 'greatest'}(NULL, {', '.join(parts)})")
+# Up to this limit Spark cuts every group in each input partition, before the shuffle.
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``position``, counting from 0 without gaps in the given order.
 
-    The result rests on a checkpoint, so it can be read repeatedly at no further cost.
+    Ranges of the order are numbered independently, then shifted by the sizes of the ranges before
+    them. The result rests on a checkpoint, so no retry can change it.
     """
     # The input partition breaks ties, so that masses of equal rows still spread over many ranges.
     ranged = checkpoint(
@@ -64,101 +37,6 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return ranged.withColumn("position", start + F.expr(f"position & {2**_PLACE_BITS - 1}"))
 
 
-def running_totals(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    before: Mapping[str, Total] | None = None,
-    after: Mapping[str, Total] | None = None,
-) -> DataFrame:
-    """Add totals over the rows of the same group that come ``before`` or ``after`` each row.
-
-    The row itself is in neither. ``order`` is ascending and should tell the rows of a group apart.
-    ``rows`` is shuffled once but read several times, so checkpoint it if it is costly to compute.
-    """
-    before, after = before or {}, after or {}
-    totals = {**before, **after}
-
-    def frame(name: str, partition: Sequence[str], by: Sequence[str]):
-        direction = F.asc if name in before else F.desc
-        window = Window.partitionBy(*partition).orderBy(*map(direction, by))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    group = F.struct(*groups) if groups else F.lit(0)
-    place = F.struct(group.alias("_group"), *order)
-    cuts, cut_count = _choose_cuts(rows.select(place.alias("place")))
-    sliced = rows.withColumn("_slice", _cuts_passed(place, cuts, cut_count))
-    result = sliced.withColumns(
-        {
-            name: total.aggregate().over(frame(name, [*groups, "_slice"], order))
-            for name, total in totals.items()
-        }
-    )
-    if not cut_count:
-        return result.withColumns({n: total.merge(n) for n, total in totals.items()}).drop("_slice")
-
-    # Only the groups at the two ends of a slice can go on in another one. All others are lumped
-    # under null, which bounds the broadcast summary at three rows per slice.
-    ends = [F.get(cuts, F.col("_slice") - back)["_group"] for back in (0, 1)]
-    cut_group = F.when((group == ends[0]) | (group == ends[1]), group)
-    summary = sliced.groupBy(cut_group.alias("_cut_group"), F.col("_slice").alias("_cut_slice")).agg(
-        *(total.aggregate().alias(name) for name, total in totals.items())
-    )
-    carried = summary.select(
-        "_cut_group",
-        "_cut_slice",
-        *(
-            F.when(
-                F.isnotnull("_cut_group"),
-                total.aggregate(name).over(frame(name, ["_cut_group"], ["_cut_slice"])),
-            ).alias(f"_carried_{name}")
-            for name, total in totals.items()
-        ),
-    )
-    same_slice = cut_group.eqNullSafe(F.col("_cut_group")) & F.expr("_slice <=> _cut_slice")
-    return (
-        result.join(F.broadcast(carried), same_slice, "left")
-        .withColumns({n: total.merge(n, f"_carried_{n}") for n, total in totals.items()})
-        .drop("_slice", *carried.columns)
-    )
-
-
-def _choose_cuts(places: DataFrame) -> tuple[Column, int]:
-    """A literal array of ascending places that cut the rows evenly, and its length.
-
-    The sample only decides how even the slices are; any cuts give the same totals.
-    """
-    spark = places.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    row_count = places.count()
-    slices = min(
-        math.ceil(row_count / MIN_SLICE_ROWS), partitions * _SLICES_PER_PARTITION, _MAX_SLICES
-    )
-    text, cut_count = "[]", 0
-    if slices > 1:
-        step = min(_SAMPLES_PER_SLICE, row_count // slices)
-        text, cut_count = (
-            places.sample(step * slices / row_count, seed=0)
-            .selectExpr(f"filter(sort_array(collect_list(place)), (p, i) -> (i + 1) % {step} = 0) c")
-            .selectExpr("to_json(c)", "size(c)")
-            .first()
-        )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema[0].dataType))), cut_count
-
-
-def _cuts_passed(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the ascending ``cuts`` are at or before ``place``, by binary search."""
-    steps = [2**power for power in reversed(range(max(cut_count, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: passed
-        + F.when(F.get(cuts, passed + step - 1) <= place, step).otherwise(0),
-    )
-
-
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int, number: str) -> DataFrame:
     """The first ``limit`` rows in ascending ``order``, numbered from 1 in the column ``number``."""
     entry = F.struct(F.struct(*order).alias("place"), F.struct("*").alias("row"))
@@ -175,8 +53,15 @@ def top_rows_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of every group, numbered from 1 in the column ``number``.
 
-    For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark applies the
-    limit in every input partition before the shuffle, so a hot group sends few rows.
+    Every input partition sends at most ``limit`` rows of a group, however hot it is. Spark sees to
+    that for small limits; larger ones get a pass of their own.
     """
-    window = Window.partitionBy(*groups).orderBy(*order)
-    return rows.withColumn(number, F.row_number().over(window)).where(F.col(number) <= limit)
+
+    def first_rows(candidates: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return candidates.withColumn(number, rank).where(F.col(number) <= limit)
+
+    if limit > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        by_source = rows.withColumn("_source", F.spark_partition_id())
+        rows = first_rows(by_source, *groups, "_source").drop("_source", number)
+    return first_rows(rows, *groups)

@@ -10,42 +10,41 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.operators.ordered import Total, running_totals
-from remitscope.sources.storage import checkpoint
+from remitscope.operators.running import Total, running_totals
+from remitscope.sources.scratch import Snapshot, snapshot
 
 
-def tally(rows: DataFrame, value: str, groups: Sequence[str] = (), *more: Column) -> DataFrame:
-    """One checkpointed row per group and non-null value, with ``occurrences`` and ``more``."""
+def tally(rows: DataFrame, value: str, groups: Sequence[str] = (), *more: Column) -> Snapshot:
+    """One row per group and non-null value, with its ``occurrences`` and ``more`` aggregates."""
     present = rows.where(F.isnotnull(value))
-    return checkpoint(present.groupBy(*groups, value).agg(F.count("*").alias("occurrences"), *more))
+    return snapshot(present.groupBy(*groups, value).agg(F.count("*").alias("occurrences"), *more))
 
 
-def with_ranks(tallied: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+def with_ranks(tallied: Snapshot, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """Add to a tally ``rows_below`` each value in its group, and the group's ``value_rows``."""
-    occurrences = Total("sum", "occurrences")
-    ranked = running_totals(
-        tallied, groups, [value], before={"rows_below": occurrences}, after={"_above": occurrences}
-    )
-    total = F.expr("rows_below + occurrences + _above")
-    return ranked.withColumn("value_rows", total).drop("_above")
+    totals = {
+        "rows_below": Total("sum", "occurrences", "before"),
+        "value_rows": Total("sum", "occurrences", "group"),
+    }
+    return running_totals(tallied, groups, [value], totals)
 
 
-def value_at(value: str, rank: Column) -> Column:
-    """Aggregate over ``with_ranks``: the value at an ascending ``rank``, counted from 0."""
-    covers = rank.between(F.col("rows_below"), F.expr("rows_below + occurrences - 1"))
-    return F.max(F.when(covers, F.col(value)))
+def value_at(value: str, rank: str) -> Column:
+    """Aggregate over ``with_ranks``: the value at the SQL expression ``rank``, counted from 0."""
+    covers = f"{rank} BETWEEN rows_below AND rows_below + occurrences - 1"
+    return F.expr(f"max(if({covers}, {value}, NULL))")
 
 
 def percentiles(
-    tallied: DataFrame, value: str, quantiles: Mapping[str, Fraction], groups: Sequence[str] = ()
+    tallied: Snapshot, value: str, quantiles: Mapping[str, Fraction], groups: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group of a tally, with a linearly interpolated percentile per named quantile."""
 
     def interpolated(quantile: Fraction) -> Column:
         # In whole numbers, so that a rank that is whole on paper is whole here too.
         scaled, unit = f"(value_rows - 1) * {quantile.numerator}", quantile.denominator
-        lower = value_at(value, F.expr(f"{scaled} div {unit}"))
-        upper = value_at(value, F.expr(f"({scaled} + {unit - 1}) div {unit}"))
+        lower = value_at(value, f"{scaled} div {unit}")
+        upper = value_at(value, f"({scaled} + {unit - 1}) div {unit}")
         return lower + (upper - lower) * F.expr(f"max({scaled} % {unit}) / {unit}")
 
     return (

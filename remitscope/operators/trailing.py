@@ -7,12 +7,14 @@ a huge one leaves no rounding residue after it has left the window.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope.functions.times import floor_to
-from remitscope.operators.ordered import Total, running_totals
+from remitscope.operators.running import Total, running_totals
+from remitscope.sources.scratch import Snapshot
 
 
 def trailing_moments(
@@ -69,52 +71,62 @@ def trailing_moments(
     )
 
 
+class Trailing(NamedTuple):
+    """An aggregate of one column over ``span`` microseconds, with their end but not their start."""
+
+    kind: Literal["sum", "min", "max"]
+    column: str
+    span: int
+
+
 def trailing_totals(
-    probes: DataFrame, facts: DataFrame, key: str, totals: Mapping[str, tuple[Total, int]]
+    probes: Snapshot, facts: Snapshot, keys: Sequence[str], totals: Mapping[str, Trailing]
 ) -> DataFrame:
-    """Add to each probe the totals over the facts with its key in the span that ends at its time.
+    """Add to each probe the totals over the facts with its keys in the span that ends at its time.
 
-    Both sides have ``key``, a time ``micros`` and an ``arrival_seq`` that tells equal times apart.
-    ``totals`` maps each new column to an aggregate and a span; a span includes its end but not its
-    start. Blocks are as long as the longest span, so a shorter span can end within a block and is
-    then undone by subtraction: use it for counts only.
+    Both sides have ``keys``, a time ``micros`` and an ``arrival_seq`` that tells equal times apart.
+    Blocks are as long as the longest span, so a shorter span can end within a block and is then
+    undone by subtraction: use it for counts only.
     """
-    spans = sorted({span for _, span in totals.values()})
-    if any(span < spans[-1] and total.kind != "sum" for total, span in totals.values()):
+    spans = sorted({total.span for total in totals.values()})
+    block = spans[-1]
+    if any(total.span < block and total.kind != "sum" for total in totals.values()):
         raise ValueError("only a sum can have a shorter span than the other totals")
 
     def mark(delay: int) -> Column:
         """A fact where it enters the windows (no delay) or leaves those of one span."""
-        next_block = f"pmod(micros, {spans[-1]}) + {delay} >= {spans[-1]}"
+        next_block = f"pmod(micros, {block}) + {delay} >= {block}"
         fields = [f"micros + {delay} AS micros"]
-        for name, (total, span) in totals.items():
+        for name, total in totals.items():
             head = tail = "NULL"
             if delay == 0:
                 head = total.column
-            elif delay == span:
+            elif delay == total.span == block:
+                tail = total.column
+            elif delay == total.span:
                 head = f"if({next_block}, NULL, -{total.column})"
                 tail = f"if({next_block}, {total.column}, NULL)"
             fields += [f"{head} AS _head_{name}", f"{tail} AS _tail_{name}"]
         return F.expr(f"struct({', '.join(fields)})")
 
-    marks = (
-        facts.select(key, "arrival_seq", F.inline(F.array(*map(mark, [0, *spans]))))
+    delays = [0, *spans]
+    marks = Snapshot(
+        facts.rows.select(*keys, "arrival_seq", F.inline(F.array(*map(mark, delays))))
         .withColumn("_probe", F.lit(False))
-        .unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True)
-        .withColumn("_block", floor_to("micros", spans[-1]))
-    )
-    kinds = {name: total.kind for name, (total, _) in totals.items()}
-    scanned = running_totals(
-        marks,
-        [key, "_block"],
-        ["micros", "_probe", "arrival_seq"],
-        before={f"_entered_{name}": Total(kind, f"_head_{name}") for name, kind in kinds.items()},
-        after={f"_staying_{name}": Total(kind, f"_tail_{name}") for name, kind in kinds.items()},
+        .unionByName(probes.rows.withColumn("_probe", F.lit(True)), allowMissingColumns=True)
+        .withColumn("_block", floor_to("micros", block)),
+        count=len(delays) * facts.count + probes.count,
+        bytes=len(delays) * facts.bytes + probes.bytes,
     )
+    halves = {}
+    for name, total in totals.items():
+        halves[f"_entered_{name}"] = Total(total.kind, f"_head_{name}", "before")
+        halves[f"_staying_{name}"] = Total(total.kind, f"_tail_{name}", "after")
+    scanned = running_totals(marks, [*keys, "_block"], ["micros", "_probe", "arrival_seq"], halves)
     return scanned.where("_probe").select(
-        *probes.columns,
+        *probes.rows.columns,
         *(
-            total.merge(f"_entered_{name}", f"_staying_{name}").alias(name)
-            for name, (total, _) in totals.items()
+            Total(total.kind, total.column).merge(f"_entered_{name}", f"_staying_{name}").alias(name)
+            for name, total in totals.items()
         ),
     )

@@ -33,6 +33,9 @@ PAYMENT_DDL = ", ".join(f"{each.name} {each.dataType.simpleString()}" for each i
 
 # Column name -> key in a JSON message. Only the time is named differently.
 JSON_KEYS = {name: name for name in PAYMENT_FIELDS} | {"tx_timestamp": "timestamp"}
+PAYLOAD_SCHEMA = StructType(
+    [StructField(JSON_KEYS[each.name], each.dataType) for each in PAYMENT_SCHEMA]
+)
 
 MESSAGE_SCHEMA = StructType(
     [

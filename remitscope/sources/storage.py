@@ -1,13 +1,16 @@
-"""Parquet folders and intermediate results on storage that every executor can reach."""
+"""Folders and Parquet tables on any file system that Hadoop can reach."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as that file system takes it."""
@@ -21,12 +24,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends; fails if ``path`` is taken."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, path)
@@ -35,62 +53,23 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-class OwnFolders:
-    """Writes Parquet folders, and removes again only those that it created itself."""
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a ``sealed_writer`` has finished writing ``folder``."""
+    return exists(spark, f"{folder}/_SUCCESS")
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._created: set[str] = set()
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write ``rows`` to a new folder, ``_SUCCESS`` last; fails if ``path`` is taken."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("errorifexists").parquet(path)
-        self._created.add(path)
+def sealed_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as complete at the very end, whatever the cluster's default."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
-    def keep_only(self, needed: set[str]) -> None:
-        """Remove the folders written through this object that are not in ``needed``."""
-        for path in self._created - needed:
-            file_system, location = _locate(self._spark, path)
-            file_system.delete(location, True)
-        self._created &= needed
 
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write a Parquet folder unless an earlier attempt has completed it.
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="remitscope-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new folder on shared storage that lasts until the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet.
-
-    Loops use this: a checkpoint inherits its plan's size estimate, which every join multiplies
-    until planning itself becomes slow.
+    A replay then leaves the files as they are, so a stream that follows them sees no row twice.
     """
-    return save_table(rows, scratch_folder(rows.sparkSession, "table"), "rows")
+    if not is_complete(rows.sparkSession, folder):
+        sealed_writer(rows).mode("overwrite").parquet(folder)
 
 
 def save_table(
@@ -98,27 +77,25 @@ def save_table(
 ) -> DataFrame:
     """Write the table ``name`` into ``folder`` in place of its predecessor, and read it back."""
     path = f"{folder}/{name}"
-    _write(rows, path, partition_by, "static")
+    writer = clustered(rows, partition_by).write.option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def save_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write the partitions that ``rows`` has and leave all others, so a retry adds nothing."""
-    _write(rows, path, partition_by, "dynamic")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
-    if partition_by:
-        # Few files for small partitions, many writers for large ones.
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(*partition_by).parquet(path)
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows for writing: few files for small partitions, many writers for large ones."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer recognises as such."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -128,6 +105,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once, so that none leaves the cluster idle.
+
+    All of them run to their end. The first error, if any, is raised then.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(each)) for each in actions]
+    return [each.result() for each in running]
+
+
 def remembered(spark: SparkSession, folder: str, name: str, decide: Callable[[], int]) -> int:
     """A number that is decided at a job's first start and holds for all its restarts.
 
