@@ -13,6 +13,7 @@ from remitscope.policy import (
     PLANTED_MASSIVE_AMOUNTS,
     PLANTED_SHARE,
 )
+from remitscope.sources.scratch import measured
 
 
 def apply_rules(
@@ -23,7 +24,7 @@ def apply_rules(
     The kind is ``massive``, ``exotic``, ``both`` or ``none``. Pairs must match the list exactly.
     """
     return (
-        lookup(payments, currency_pairs, ["currency_pair"])
+        lookup(payments, measured(currency_pairs), ["currency_pair"])
         .withColumns(
             {
                 "massive_amount": F.coalesce(finite() >= amount_limit, F.lit(False)),
@@ -75,7 +76,7 @@ def plant_anomalies(
         amount_between(*PLANTED_MASSIVE_AMOUNTS), amount_between(*PLANTED_EXOTIC_AMOUNTS)
     )
     return (
-        lookup(payments.withColumn("_choice", choice), choices, ["_choice"])
+        lookup(payments.withColumn("_choice", choice), measured(choices), ["_choice"])
         .withColumns(
             {
                 "planted_kind": F.coalesce(kind, F.lit("none")),

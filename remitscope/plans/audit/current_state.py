@@ -12,7 +12,7 @@ from remitscope.functions.verdicts import severity_order
 from remitscope.operators.messages import decode_messages
 from remitscope.schema import PAYMENT_DDL, PAYMENT_FIELDS
 from remitscope.sources import tables
-from remitscope.sources.storage import scratch_folder
+from remitscope.sources.scratch import scratch_folder
 from remitscope.sources.versioned import VersionedTable
 
 STATE_DDL = f"{PAYMENT_DDL}, prediction_ml int, last_action string"

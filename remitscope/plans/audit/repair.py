@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitscope.operators.ordered import Total, running_totals
 from remitscope.operators.payments import one_row_per_message, typed
+from remitscope.operators.running import Total, running_totals
 from remitscope.schema import AUDIT_SCHEMA, PAYMENT_FIELDS
 from remitscope.sources import tables
-from remitscope.sources.storage import checkpoint, save_table, scratch_folder
+from remitscope.sources.scratch import scratch_folder, snapshot
+from remitscope.sources.storage import save_table
 
 
 def compact(audit: DataFrame) -> DataFrame:
@@ -32,17 +33,12 @@ def compact_audit_table(
 
 def find_lost_ranges(audit: DataFrame) -> DataFrame:
     """The gaps between stored offsets, each with the batches on its two sides."""
-    offsets = checkpoint(
-        audit.groupBy("arrival_seq").agg(
-            F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
-        )
-    )
-    neighbours = running_totals(
-        offsets.withColumn("stored", F.struct("arrival_seq", "last_batch")),
-        [],
-        ["arrival_seq"],
-        before={"previous": Total("max", "stored")},
+    offsets = audit.groupBy("arrival_seq").agg(
+        F.min("batch_id").alias("first_batch"),
+        F.struct("arrival_seq", F.max("batch_id").alias("last_batch")).alias("stored"),
     )
+    previous = {"previous": Total("max", "stored")}
+    neighbours = running_totals(snapshot(offsets), [], ["arrival_seq"], previous)
     return neighbours.where("previous.arrival_seq + 1 < arrival_seq").selectExpr(
         "previous.arrival_seq + 1 AS first_missing",
         "arrival_seq - 1 AS last_missing",

@@ -12,7 +12,7 @@ from remitscope.operators.lookup import lookup
 from remitscope.operators.payments import typed
 from remitscope.operators.percentiles import percentiles, tally, value_at, with_ranks
 from remitscope.sources import tables
-from remitscope.sources.storage import checkpoint
+from remitscope.sources.scratch import snapshot
 
 _BY_PAIR = ["currency_pair"]
 
@@ -29,9 +29,9 @@ def pair_thresholds(payments: DataFrame, quantile: Fraction = Fraction(95, 100))
     frauds = F.count_if("is_synthetic_fraud").alias("frauds")
     amounts = tally(_with_amount(payments), "amount", _BY_PAIR, frauds)
     wanted = {"median_amount": Fraction(1, 2), "threshold": quantile}
-    cut_offs = checkpoint(percentiles(amounts, "amount", wanted, _BY_PAIR))
+    cut_offs = snapshot(percentiles(amounts, "amount", wanted, _BY_PAIR))
     return (
-        lookup(amounts, cut_offs, _BY_PAIR)
+        lookup(amounts.rows, cut_offs, _BY_PAIR)
         .groupBy("currency_pair")
         .agg(
             F.sum("occurrences").alias("amount_rows"),
@@ -66,10 +66,10 @@ def measure_drift(payments: DataFrame, history: DataFrame, bins: int = 10) -> Da
     Amounts are binned at the exact quantiles of ``history``.
     """
     baseline = tally(_with_amount(history), "amount")
-    ranks = (F.expr(f"({k} * value_rows + {bins - 1}) div {bins} - 1") for k in range(1, bins))
+    ranks = (f"({k} * value_rows + {bins - 1}) div {bins} - 1" for k in range(1, bins))
     edges = with_ranks(baseline, "amount").agg(*(value_at("amount", r) for r in ranks)).first()
     bin_no = sum((F.col("amount") > edge).cast("int") for edge in edges)
-    expected = dict(baseline.groupBy(bin_no).sum("occurrences").collect())
+    expected = dict(baseline.rows.groupBy(bin_no).sum("occurrences").collect())
 
     counts = [f"bin_{no}" for no in range(bins)]
     by_pair = (

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitscope.operators.contexts import batch_contexts, context_summary, is_own_row, own_rows
+from remitscope.operators.contexts import RecordedBatches, context_summary, is_own_row
 from remitscope.operators.features import fit_scaler, pair_vocabulary, standardised, with_features
 from remitscope.operators.lookup import lookup
 from remitscope.operators.messages import decode_messages
-from remitscope.operators.ordered import Total, running_totals
 from remitscope.operators.payments import typed
 from remitscope.policy import CONTEXT_ROWS
 from remitscope.schema import ARRIVAL_ORDER
 from remitscope.sources import tables
 from remitscope.sources.models import ModelFolder
-from remitscope.sources.storage import checkpoint, scratch_folder
+from remitscope.sources.scratch import scratch_folder, snapshot
 
 _BY_CONTEXT = ["context_id"]
 
@@ -21,9 +20,8 @@ _BY_CONTEXT = ["context_id"]
 def describe_contexts(payments: DataFrame, context_rows: int = CONTEXT_ROWS) -> DataFrame:
     """Per batch: its size, and the size, first row, batches and time span of its context."""
     summary = context_summary()
-    contexts = batch_contexts(
-        typed(payments), context_rows, borrowed_columns=[*ARRIVAL_ORDER, "event_time"]
-    )
+    batches = RecordedBatches(typed(payments))
+    contexts = batches.contexts(context_rows, [*ARRIVAL_ORDER, "event_time"])
     return (
         contexts.groupBy("context_id")
         .agg(
@@ -48,19 +46,14 @@ def track_pair_codes(payments: DataFrame, context_rows: int = CONTEXT_ROWS) -> D
 
     A code is a rank within one context, so it shifts whenever a rare pair comes or goes.
     """
-    vocabulary = pair_vocabulary(batch_contexts(payments, context_rows), _BY_CONTEXT)
-    predecessors = running_totals(
-        checkpoint(vocabulary.select("context_id").distinct()),
-        [],
-        _BY_CONTEXT,
-        before={"previous_id": Total("max", "context_id")},
-    )
+    batches = RecordedBatches(payments)
+    vocabulary = pair_vocabulary(batches.contexts(context_rows), _BY_CONTEXT).rows
     earlier = vocabulary.selectExpr(
         "context_id AS earlier_id", "currency_pair AS earlier_pair", "pair_code AS previous_code"
     )
     same_pair = F.expr("previous_id = earlier_id AND currency_pair <=> earlier_pair")
     return (
-        lookup(vocabulary, checkpoint(predecessors), _BY_CONTEXT)
+        lookup(vocabulary, batches.spans, _BY_CONTEXT)
         .join(earlier, same_pair, "left")
         .selectExpr(
             "context_id AS batch_id", "currency_pair", "pair_code", "pair_rows", "previous_code"
@@ -75,11 +68,11 @@ def context_pair_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_by_context(payments: DataFrame, context_rows: int = CONTEXT_ROWS) -> DataFrame:
     """Every payment's features, encoded and standardised over the context of its own batch."""
-    contexts = batch_contexts(payments, context_rows)
-    vocabulary = pair_vocabulary(contexts, _BY_CONTEXT)
-    scalers = fit_scaler(with_features(contexts, vocabulary, _BY_CONTEXT), _BY_CONTEXT)
-    features = with_features(own_rows(payments), vocabulary, _BY_CONTEXT)
-    return lookup(features, checkpoint(scalers), _BY_CONTEXT).select(
+    batches = RecordedBatches(payments)
+    vocabulary = pair_vocabulary(batches.contexts(context_rows), _BY_CONTEXT)
+    scalers = snapshot(fit_scaler(vocabulary, _BY_CONTEXT))
+    features = with_features(batches.own_rows, vocabulary, _BY_CONTEXT)
+    return lookup(features, scalers, _BY_CONTEXT).select(
         "arrival_seq", "batch_id", "amount_filled", "pair_code", *standardised()
     )
 
@@ -95,7 +88,7 @@ def apply_saved_scaler(
     """Store the archive's vocabulary and scaler, and encode the topic's messages with them."""
     archive = tables.payments(spark, data_dir)
     model = ModelFolder(spark, output_dir or scratch_folder(spark, "scaler"))
-    model.save_encoding(pair_vocabulary(archive), archive)
+    model.save_encoding(pair_vocabulary(archive))
     return model.encode(decode_messages(tables.messages(spark, data_dir))).select(
         "msg_offset", "amount_filled", "pair_code", "unseen_pair", "amount_z", "pair_z"
     )

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import filled, finite, z_score
 from remitscope.functions.times import DAY, HOUR
-from remitscope.operators.ordered import Total, number_rows
+from remitscope.operators.ordered import number_rows
 from remitscope.operators.payments import typed
-from remitscope.operators.trailing import trailing_moments, trailing_totals
+from remitscope.operators.trailing import Trailing, trailing_moments, trailing_totals
 from remitscope.policy import CONTEXT_ROWS
 from remitscope.schema import ARRIVAL_ORDER
 from remitscope.sources import tables
+from remitscope.sources.scratch import snapshot
 
 
 def compare_with_recent(payments: DataFrame, window_rows: int = CONTEXT_ROWS) -> DataFrame:
@@ -60,18 +61,17 @@ def measure_velocity(payments: DataFrame) -> DataFrame:
 
     A massive sum that was split into ordinary payments shows up in ``volume_24h``.
     """
-    sent = (
+    sent = snapshot(
         typed(payments)
         .where("sender_id IS NOT NULL AND event_time IS NOT NULL")
         .selectExpr("arrival_seq", "sender_id", "unix_micros(event_time) AS micros", "amount")
     )
     windows = {
-        "payments_1h": (Total("sum", "one"), HOUR),
-        "payments_24h": (Total("sum", "one"), DAY),
-        "volume_24h": (Total("sum", "amount"), DAY),
+        "payments_1h": Trailing("sum", "one", HOUR),
+        "payments_24h": Trailing("sum", "one", DAY),
+        "volume_24h": Trailing("sum", "amount", DAY),
     }
-    facts = sent.withColumn("one", F.lit(1))
-    return trailing_totals(sent.drop("amount"), facts, "sender_id", windows).selectExpr(
+    return trailing_totals(sent, sent.with_numbers(one="1"), ["sender_id"], windows).selectExpr(
         "arrival_seq", "sender_id", "timestamp_micros(micros) AS event_time", *windows
     )
 

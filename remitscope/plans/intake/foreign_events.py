@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from remitscope.functions.amounts import finite
-from remitscope.functions.json_values import as_number, member, parse_object
 from remitscope.functions.times import from_utc_clock, iso_text
+from remitscope.operators.messages import with_json_fields
 from remitscope.policy import HIGH_RISK_PAIRS, ORDINARY_PAIRS
 from remitscope.sources import tables
 
@@ -17,6 +17,8 @@ _COMPANY_PREFIX = "CMP-"
 _FIRST_COMPANY = 10_000
 _COMPANIES = 90_000
 
+_PROPS_SCHEMA = StructType([StructField("k", LongType())])
+
 
 def map_events(
     events: DataFrame, amount_limit: float = 200_000.0, risky_from: int = 97
@@ -34,13 +36,13 @@ def map_events(
     def pick(pairs: Sequence[str], number: Column) -> Column:
         return F.get(F.lit(list(pairs)), F.pmod(number, F.lit(len(pairs))).cast("int"))
 
-    k = as_number(member(F.col("parsed"), "k"), "bigint")
+    k = F.col("k")
     risky = k >= risky_from
     pair = F.when(risky, pick(HIGH_RISK_PAIRS, F.col("event_id")))
     receiver = f"pmod(7 * (user_id % {_COMPANIES}) + event_id % {_COMPANIES}, {_COMPANIES})"
     amount = F.round(finite(F.col("value") * 1000), 2)
     zoneless = isinstance(events.schema["ts"].dataType, TimestampNTZType)
-    return events.withColumn("parsed", parse_object(F.col("props"), ["k"])).select(
+    return with_json_fields(events, F.col("props"), _PROPS_SCHEMA).select(
         F.concat(F.lit("TX-"), "event_id").alias("transaction_id"),
         company(F.col("user_id")).alias("sender_id"),
         company(F.expr(receiver)).alias("receiver_id"),

@@ -8,7 +8,7 @@ from remitscope.functions.json_values import as_text, json_type, parse_members
 from remitscope.operators.messages import decode_messages, encode_payments
 from remitscope.schema import JSON_KEYS, PAYMENT_FIELDS
 from remitscope.sources import tables
-from remitscope.sources.storage import scratch_folder
+from remitscope.sources.scratch import scratch_folder
 from remitscope.sources.topic import FolderTopic
 
 

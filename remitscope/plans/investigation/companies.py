@@ -7,10 +7,10 @@ from remitscope.functions.amounts import finite, volume
 from remitscope.functions.times import parse_instant
 from remitscope.functions.verdicts import is_flagged, summed
 from remitscope.operators.lookup import lookup
-from remitscope.operators.ordered import Total, running_totals
 from remitscope.operators.rules import apply_rules
+from remitscope.operators.running import Total, running_totals
 from remitscope.sources import tables
-from remitscope.sources.storage import checkpoint
+from remitscope.sources.scratch import checkpoint, snapshot
 
 
 def rank_companies(audit: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def rank_companies(audit: DataFrame) -> DataFrame:
         .groupBy("company_id")
         .agg(*summed(figures), F.count("alert_partner").alias("alert_companies"))
     )
-    levels = checkpoint(companies.groupBy("alerts").count())
-    ranks = running_totals(levels, [], ["alerts"], after={"ahead": Total("sum", "count")})
-    ranks = checkpoint(ranks.selectExpr("alerts", "ahead + 1 AS risk_rank"))
+    levels = snapshot(companies.groupBy("alerts").count())
+    ranks = running_totals(levels, [], ["alerts"], {"ahead": Total("sum", "count", "after")})
+    ranks = snapshot(ranks.selectExpr("alerts", "ahead + 1 AS risk_rank"))
     return lookup(companies, ranks, ["alerts"])
 
 
@@ -50,7 +50,7 @@ def company_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_sender_history(audit: DataFrame) -> DataFrame:
     """Every flagged message with what was stored about its sender at lower offsets."""
     alert = F.when(is_flagged(), F.struct("receiver_id", "amount"))
-    messages = checkpoint(
+    messages = snapshot(
         audit.withColumn("amount", finite())
         .groupBy("sender_id", "arrival_seq")
         .agg(
@@ -65,7 +65,7 @@ def attach_sender_history(audit: DataFrame) -> DataFrame:
     sums = ("rows", "alerts", "amounts", "volume")
     history = {f"earlier_{name}": Total("sum", name) for name in sums}
     history["earlier_largest"] = Total("max", "largest")
-    alerts = running_totals(messages, ["sender_id"], ["arrival_seq"], before=history)
+    alerts = running_totals(messages, ["sender_id"], ["arrival_seq"], history)
 
     # An alert has a new receiver if it is the first message between the two companies.
     first_contacts = audit.groupBy("sender_id", "receiver_id").agg(

@@ -8,12 +8,11 @@ from remitscope.functions.times import DAY, floor_to
 from remitscope.functions.verdicts import is_flagged
 from remitscope.operators.components import connected_components
 from remitscope.operators.lookup import lookup
-from remitscope.operators.ordered import Total
 from remitscope.operators.payments import typed
-from remitscope.operators.trailing import trailing_totals
+from remitscope.operators.trailing import Trailing, trailing_totals
 from remitscope.policy import MASSIVE_AMOUNT
 from remitscope.sources import tables
-from remitscope.sources.storage import checkpoint, scratch_table
+from remitscope.sources.scratch import checkpoint, scratch_table, snapshot
 
 _PARTIES = ["sender_id", "receiver_id"]
 
@@ -43,7 +42,7 @@ def find_rings(audit: DataFrame) -> DataFrame:
             F.sum("volume").alias("ring_volume"),
         )
     )
-    members = lookup(companies, checkpoint(rings), ["component"])
+    members = lookup(companies, snapshot(rings), ["component"])
     return members.withColumnRenamed("node", "company_id").drop("component")
 
 
@@ -99,11 +98,12 @@ def _followers(transfers: DataFrame, frontier: DataFrame, max_delay: int) -> Dat
     periods = F.explode(F.array(period, period + max_delay)).alias("period")
     funded = funds.select("sender_id", periods, F.lit(True).alias("funded")).distinct()
     marked = lookup(
-        transfers.withColumn("period", period), checkpoint(funded), ["sender_id", "period"]
+        transfers.withColumn("period", period), snapshot(funded), ["sender_id", "period"]
     )
-    candidates = marked.where("funded").select(transfers.columns)
-    lowest = {"origin_seq": (Total("min", "origin"), max_delay)}
-    return trailing_totals(candidates, funds, "sender_id", lowest).dropna(subset="origin_seq")
+    candidates = snapshot(marked.where("funded").select(transfers.columns))
+    lowest = {"origin_seq": Trailing("min", "origin", max_delay)}
+    followers = trailing_totals(candidates, snapshot(funds), ["sender_id"], lowest)
+    return followers.dropna(subset="origin_seq")
 
 
 def trace_flagged_funds(spark: SparkSession, data_dir: str) -> DataFrame:

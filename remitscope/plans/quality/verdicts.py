@@ -14,13 +14,14 @@ from remitscope.functions.verdicts import (
     is_flagged,
     summed,
 )
-from remitscope.operators.ordered import Total, running_totals, top_rows_per_group
+from remitscope.operators.ordered import top_rows_per_group
 from remitscope.operators.payments import typed
 from remitscope.operators.rules import apply_rules
+from remitscope.operators.running import Total, running_totals
 from remitscope.policy import ALERT_LIST_ROWS
 from remitscope.schema import NORMAL
 from remitscope.sources import tables
-from remitscope.sources.storage import checkpoint
+from remitscope.sources.scratch import checkpoint, snapshot
 
 _WEEK_DAYS = 7
 
@@ -102,7 +103,7 @@ def largest_missed_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_alarm_episodes(audit: DataFrame) -> DataFrame:
     """The maximal runs of consecutive clock hours whose flagged rate is above the alarm level."""
-    hours = checkpoint(
+    hours = snapshot(
         typed(audit)
         .groupBy(floor_to(F.unix_micros("event_time"), HOUR).alias("hour"))
         .agg(
@@ -110,11 +111,11 @@ def find_alarm_episodes(audit: DataFrame) -> DataFrame:
             F.count_if(is_flagged()).alias("flagged_rows"),
             volume(is_flagged()).alias("flagged_volume"),
         )
-        .where(in_alarm())
+        .where(in_alarm() & F.isnotnull("hour"))
+        .withColumn("length", F.lit(HOUR))
     )
-    hours = hours.where("hour IS NOT NULL").withColumn("length", F.lit(HOUR))
     # Within an episode the clock and the time spent in alarm advance together.
-    timed = running_totals(hours, [], ["hour"], before={"time_in_alarm": Total("sum", "length")})
+    timed = running_totals(hours, [], ["hour"], {"time_in_alarm": Total("sum", "length")})
     return (
         timed.groupBy(F.expr("hour - time_in_alarm AS episode"))
         .agg(

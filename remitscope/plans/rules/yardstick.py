@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import finite
 from remitscope.functions.verdicts import CONFUSION_COLUMNS, hit_rate, summed
-from remitscope.operators.ordered import Total, running_totals
 from remitscope.operators.rules import apply_rules, plant_anomalies
+from remitscope.operators.running import Total, running_totals
 from remitscope.sources import tables
-from remitscope.sources.storage import checkpoint
+from remitscope.sources.scratch import snapshot
 
 
 def label_by_rules(payments: DataFrame, currency_pairs: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def limit_curve(payments: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     The route rule flags the same rows at every limit. The rest are counted per amount, and a
     running total gives those at or above each limit.
     """
-    amounts = checkpoint(
+    amounts = snapshot(
         apply_rules(payments.where("is_synthetic_fraud IS NOT NULL"), currency_pairs)
         .groupBy(finite().alias("amount_limit"))
         .agg(
@@ -43,10 +43,11 @@ def limit_curve(payments: DataFrame, currency_pairs: DataFrame) -> DataFrame:
             F.expr("count_if(NOT is_synthetic_fraud AND NOT high_risk_route) AS normal"),
         )
     )
-    overall = amounts.agg(*summed(["risky_fraud", "risky_normal", "fraud", "normal"])).first()
-    above = {"fraud_above": Total("sum", "fraud"), "normal_above": Total("sum", "normal")}
+    overall = amounts.rows.agg(*summed(["risky_fraud", "risky_normal", "fraud", "normal"])).first()
+    above = {f"{name}_above": Total("sum", name, "after") for name in ("fraud", "normal")}
     return (
-        running_totals(amounts.where("amount_limit IS NOT NULL"), [], ["amount_limit"], after=above)
+        running_totals(amounts, [], ["amount_limit"], above)
+        .where("amount_limit IS NOT NULL")
         .withColumns(
             {
                 "tp": overall.risky_fraud + F.expr("fraud + fraud_above"),

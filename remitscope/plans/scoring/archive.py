@@ -12,7 +12,8 @@ from remitscope.schema import ARCHIVE_SCHEMA, PAYMENT_FIELDS
 from remitscope.sources import tables
 from remitscope.sources.audit import AuditFolder
 from remitscope.sources.models import ModelFolder
-from remitscope.sources.storage import save_table, scratch_folder, scratch_table
+from remitscope.sources.scratch import scratch_folder, scratch_table
+from remitscope.sources.storage import save_table
 
 _VERDICT = ["pair_code", "score", "threshold", "prediction_ml"]
 
@@ -38,7 +39,7 @@ def train_and_save(
 ) -> ModelFolder:
     """Train one detector on all payments and store it in ``folder``."""
     model = ModelFolder(payments.sparkSession, folder)
-    model.save_detector(Detector.train(payments, params), payments)
+    model.save_detector(Detector.train(payments, params))
     return model
 
 

@@ -1,6 +1,6 @@
 """How much the detector's choices matter: contamination, context size, encoding and seed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -14,20 +14,15 @@ from remitscope.functions.verdicts import (
     label_counts,
     verdict,
 )
-from remitscope.operators.contexts import (
-    HISTORY_COLUMNS,
-    borrowed_rows,
-    is_own_row,
-    number_arrivals,
-    own_rows,
-)
+from remitscope.operators.contexts import HISTORY_COLUMNS, RecordedBatches, is_own_row
 from remitscope.operators.detector import TrainingSet, judge_groups, judge_table
 from remitscope.operators.forest import ForestParams, collect_leaves, score_column
 from remitscope.operators.percentiles import percentiles, tally
 from remitscope.operators.rules import plant_anomalies
 from remitscope.policy import CONTEXT_ROWS
 from remitscope.sources import tables
-from remitscope.sources.storage import checkpoint, save_table, scratch_folder
+from remitscope.sources.scratch import checkpoint, scratch_folder
+from remitscope.sources.storage import save_table
 
 
 def sweep_contamination(
@@ -64,7 +59,7 @@ def sweep_contamination(
             total("fraud_rows", ~above).alias("fn"),
         )
 
-    return scores.select(F.inline(F.array(*map(outcome, percents))))
+    return scores.rows.select(F.inline(F.array(*map(outcome, percents))))
 
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,25 +73,18 @@ def backtest_context_sizes(
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Every payment's verdict under each context size; 0 judges each batch on its own."""
-    payments = payments.select(*HISTORY_COLUMNS, "is_synthetic_fraud")
-    own, arrivals = own_rows(payments), number_arrivals(payments)
-
-    def contexts(size: int) -> DataFrame:
-        members = own.unionByName(borrowed_rows(arrivals, size), allowMissingColumns=True)
-        return members.withColumn("context_size", F.lit(size))
-
-    upper_bounds = (
-        own.groupBy("context_id")
-        .count()
-        .withColumn("context_size", F.explode(F.lit(list(sizes))))
-        .withColumn("count", F.greatest("count", "context_size"))
-    )
+    batches = RecordedBatches(payments.select(*HISTORY_COLUMNS, "is_synthetic_fraud"))
+
+    def for_all_sizes(table: Callable[[int], DataFrame]) -> DataFrame:
+        parts = (table(size).withColumn("context_size", F.lit(size)) for size in sizes)
+        return reduce(DataFrame.unionByName, parts)
+
     judged = judge_groups(
-        reduce(DataFrame.unionByName, map(contexts, sizes)),
+        for_all_sizes(batches.contexts),
         ["context_size", "context_id"],
         params,
         {"context_rows": F.count("*")},
-        upper_bounds,
+        for_all_sizes(batches.context_sizes),
     )
     return judged.where(is_own_row()).select(
         "context_size",

@@ -9,7 +9,8 @@ from remitscope.functions.amounts import filled
 from remitscope.functions.verdicts import confusion_counts, verdict
 from remitscope.operators.lookup import lookup
 from remitscope.sources import tables
-from remitscope.sources.storage import checkpoint, save_table, scratch_folder
+from remitscope.sources.scratch import checkpoint, scratch_folder, snapshot
+from remitscope.sources.storage import save_table
 
 _BANDS_PER_DOUBLING = 8
 
@@ -41,7 +42,7 @@ def predict_fraud(history: DataFrame, payments: DataFrame, max_depth: int = 4) -
         return payments.withColumn("fraud_probability", F.lit(base_rate))
 
     pair_rate = (frauds + _PRIOR_ROWS * base_rate) / (rows + _PRIOR_ROWS)
-    pair_rates = checkpoint(cells.groupBy("currency_pair").agg(pair_rate.alias("pair_rate")))
+    pair_rates = snapshot(cells.groupBy("currency_pair").agg(pair_rate.alias("pair_rate")))
 
     def with_inputs(banded: DataFrame) -> DataFrame:
         inputs = array_to_vector(F.array("band", F.coalesce("pair_rate", F.lit(base_rate))))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from remitscope.operators.payments import typed
 from remitscope.sources import tables
-from remitscope.sources.storage import save_table, scratch_folder
+from remitscope.sources.scratch import scratch_folder
+from remitscope.sources.storage import save_table
 
 # Estimate -> the column whose distinct values it counts.
 _DISTINCT_COUNTS = {

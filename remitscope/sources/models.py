@@ -1,14 +1,17 @@
 """Trained models as plain Parquet tables in one folder, open to audit and to any later job."""
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from remitscope.operators.detector import Detector
 from remitscope.operators.features import fit_scaler, standardised, with_features
 from remitscope.operators.forest import NODE_DDL, ForestParams, collect_leaves
-from remitscope.sources.storage import save_table
+from remitscope.sources.scratch import Snapshot, measured
+from remitscope.sources.storage import concurrently, save_table
 
 _TABLES = {
     "vocabulary": "currency_pair string, pair_rows bigint, pair_code int",
@@ -29,35 +32,42 @@ class ModelFolder:
         """One of the stored tables."""
         return self._spark.read.schema(_TABLES[name]).parquet(f"{self._folder}/{name}")
 
-    def save_encoding(self, vocabulary: DataFrame, payments: DataFrame) -> None:
-        """Store a vocabulary, and the scaler of the features that it gives ``payments``."""
-        save_table(vocabulary, self._folder, "vocabulary")
-        save_table(fit_scaler(with_features(payments, vocabulary)), self._folder, "scaler")
+    def save_encoding(self, vocabulary: Snapshot) -> None:
+        """Store a vocabulary, and the scaler of the payments that it was built from."""
+        self._save(vocabulary=vocabulary.rows, scaler=fit_scaler(vocabulary))
 
     def encode(self, payments: DataFrame) -> DataFrame:
         """Add the features, their standardised forms and ``unseen_pair``, from stored values."""
         scaler = self.table("scaler").first().asDict()
         return (
-            with_features(payments, self.table("vocabulary"))
+            with_features(payments, measured(self.table("vocabulary")))
             .withColumns({name: F.lit(value).cast("double") for name, value in scaler.items()})
             .withColumn("unseen_pair", F.expr("currency_pair IS NOT NULL AND pair_rows IS NULL"))
             .select("*", *standardised())
             .drop("pair_rows", *scaler)
         )
 
-    def save_detector(self, detector: Detector, payments: DataFrame) -> None:
-        """Store a detector that was trained on ``payments``."""
-        self.save_encoding(detector.vocabulary, payments)
-        save_table(detector.nodes, self._folder, "nodes")
+    def save_detector(self, detector: Detector) -> None:
+        """Store a trained detector."""
         values = asdict(detector.params) | {"threshold": detector.threshold}
-        parameters = self._spark.createDataFrame([values], _TABLES["parameters"])
-        save_table(parameters.repartition(1), self._folder, "parameters")
+        columns = [
+            F.lit(values[field.name]).cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(_TABLES["parameters"])
+        ]
+        self._save(
+            vocabulary=detector.vocabulary.rows,
+            scaler=fit_scaler(detector.vocabulary),
+            nodes=detector.nodes,
+            parameters=self._spark.range(1, numPartitions=1).select(columns),
+        )
 
     def load_detector(self) -> Detector:
         """The stored detector, ready to judge payments."""
         values = self.table("parameters").first().asDict()
         threshold = values.pop("threshold")
-        nodes = self.table("nodes")
-        return Detector(
-            ForestParams(**values), self.table("vocabulary"), nodes, collect_leaves(nodes), threshold
-        )
+        nodes, vocabulary = self.table("nodes"), measured(self.table("vocabulary"))
+        return Detector(ForestParams(**values), vocabulary, nodes, collect_leaves(nodes), threshold)
+
+    def _save(self, **tables: DataFrame) -> None:
+        writes = (partial(save_table, rows, self._folder, name) for name, rows in tables.items())
+        concurrently(self._spark, *writes)

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -70,12 +70,20 @@ class Snapshot:
 def snapshot(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint) -> Snapshot:
     """Compute ``rows`` once, and measure them while ``keep`` stores them."""
     size = Observation()
-    row_bytes = _fields_bytes(rows.schema)
-    measures = (F.expr("count(*) AS count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"))
-    kept = keep(rows.observe(size, *measures))
+    kept = keep(rows.observe(size, *_measures(rows.schema)))
     return Snapshot(kept, **size.get)
 
 
+def measured(stored: DataFrame) -> Snapshot:
+    """The snapshot of a table that is stored already, from one scan and without a copy."""
+    return Snapshot(stored, *stored.agg(*_measures(stored.schema)).first())
+
+
+def _measures(schema: StructType) -> list[Column]:
+    total_bytes = f"coalesce(sum({_fields_bytes(schema)}), 0)"
+    return [F.expr("count(*) AS count"), F.expr(f"{total_bytes} AS bytes")]
+
+
 def _fields_bytes(schema: StructType, parent: str = "") -> str:
     """SQL for the size of a row or struct in Spark's format: a word per field, then the contents."""
     contents = (_content_bytes(f"{parent}`{field.name}`", field.dataType) for field in schema)

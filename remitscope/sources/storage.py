@@ -1,6 +1,6 @@
 """Folders and Parquet tables on any file system that Hadoop can reach."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+TRIGGER_BYTES_PER_CORE = 256 * 2**20
+
 Result = TypeVar("Result")
 
 
@@ -24,18 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
-    file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder unless it is there."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends; fails if ``path`` is taken."""
     file_system, location = _locate(spark, path)
@@ -54,12 +44,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a ``sealed_writer`` has finished writing ``folder``."""
+    """Whether ``write_once`` or ``OwnFolders.write`` has finished writing ``folder``."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def sealed_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that marks its folder as complete at the very end, whatever the cluster's default."""
+def _sealed_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as complete at the end, whatever the cluster's default."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
@@ -69,7 +59,27 @@ def write_once(rows: DataFrame, folder: str) -> None:
     A replay then leaves the files as they are, so a stream that follows them sees no row twice.
     """
     if not is_complete(rows.sparkSession, folder):
-        sealed_writer(rows).mode("overwrite").parquet(folder)
+        _sealed_writer(rows).mode("overwrite").parquet(folder)
+
+
+class OwnFolders:
+    """Writes Parquet folders, and removes again only those that it created itself."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._created: set[str] = set()
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows`` to a new folder; fails if ``folder`` is taken."""
+        _sealed_writer(rows).mode("errorifexists").parquet(folder)
+        self._created.add(folder)
+
+    def keep_only(self, needed: set[str]) -> None:
+        """Remove the folders written through this object that are not in ``needed``."""
+        for folder in self._created - needed:
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)
+        self._created &= needed
 
 
 def save_table(
@@ -105,6 +115,27 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Follow a Parquet file or folder as a stream. An absent folder is created empty.
+
+    ``options`` go to Spark's file source. Unless they limit a trigger themselves, a backlog is
+    worked off in triggers of ``TRIGGER_BYTES_PER_CORE``.
+    """
+    options = dict(options or {})
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
+        cores = spark.sparkContext.defaultParallelism
+        options["maxBytesPerTrigger"] = str(TRIGGER_BYTES_PER_CORE * cores)
+    file_system, location = _locate(spark, path)
+    if file_system.isFile(location):
+        # The file source takes only folders and patterns, so a file is named by a pattern.
+        path = f"{location.getParent().toString()}/{{{location.getName()}}}"
+    elif not file_system.exists(location):
+        file_system.mkdirs(location)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that none leaves the cluster idle.
 

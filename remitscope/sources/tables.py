@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitscope.schema import ARCHIVE_SCHEMA, AUDIT_SCHEMA, CURRENCY_PAIR_SCHEMA, MESSAGE_SCHEMA
+from remitscope.sources.storage import stream_table
 
 
 def path(data_dir: str, name: str) -> str:
@@ -20,11 +21,21 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path(data_dir, "payment_messages"))
 
 
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of ``messages`` as a stream."""
+    return stream_table(spark, path(data_dir, "payment_messages"), MESSAGE_SCHEMA)
+
+
 def audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with stored verdicts. Restarts may have stored a message more than once."""
     return spark.read.schema(AUDIT_SCHEMA).parquet(path(data_dir, "audited_payments"))
 
 
+def audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of ``audit`` as a stream."""
+    return stream_table(spark, path(data_dir, "audited_payments"), AUDIT_SCHEMA)
+
+
 def currency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed currency pairs, each once, and whether they are high-risk routes."""
     return spark.read.schema(CURRENCY_PAIR_SCHEMA).parquet(path(data_dir, "currency_pairs"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from remitscope.sources.storage import OwnFolders, empty_table, exists, list_folder
+from remitscope.sources.storage import OwnFolders, empty_table, is_complete, list_folder
 
 # After this many folders of changes the table is written whole again, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 16
@@ -74,7 +74,7 @@ class VersionedTable:
                 continue
             version, folder = int(match["version"]), f"{self.path}/{name}"
             wanted = version not in live and (before is None or version < before)
-            if wanted and exists(self._spark, f"{folder}/_SUCCESS"):
+            if wanted and is_complete(self._spark, folder):
                 live[version] = folder
                 if match["kind"] == "whole":
                     break

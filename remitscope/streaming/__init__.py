@@ -1,5 +1,6 @@
 """Structured Streaming jobs. Each keeps its progress, state and output in one folder.
 
-A job's class runs it on any stream. The function of ``(spark, data_dir)`` beside it replays an
-archived table through it, stopping and resuming on the way, and returns the stored result.
+A job's class runs it on any stream. The function of ``(spark, data_dir)`` beside it follows the
+files of a table until it has caught up, and returns the stored result. Called again with the same
+``output_dir``, it resumes from its checkpoint and reads only the files that are new.
 """

@@ -1,9 +1,8 @@
-"""What all streaming jobs share: how they start, store, resume, and are fed from an archive."""
+"""What all streaming jobs share: how they start, store their triggers and resume."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from remitscope.sources.storage import read_table, save_partitions, scratch_folder
+from remitscope.sources.storage import read_table, save_partitions
 from remitscope.sources.versioned import VersionedTable
 
 
@@ -52,9 +51,10 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all input that has arrived since the last run, and return."""
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all input that has arrived since the last run, and return the ``result``."""
         self.start(stream).awaitTermination()
+        return self.result()
 
 
 class UpsertJob(StreamJob):
@@ -104,26 +104,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-def key_ranges(archive: DataFrame, key: str, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` ascending ranges of an integer column that is never null."""
-    low, high = (end or 0 for end in archive.agg(F.min(key), F.max(key)).first())
-    starts = [low + (high - low + 1) * step // count for step in range(count + 1)]
-    return [archive.where(F.col(key).between(start, end - 1)) for start, end in pairwise(starts)]
-
-
-def deliveries(archive: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
-    """Feed the ``key_ranges`` of an archive to a file stream, yielding the stream after each."""
-    spark = archive.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for delivery in key_ranges(archive, key, count):
-        delivery.write.mode("append").parquet(inbox)
-        yield spark.readStream.schema(archive.schema).parquet(inbox)
-
-
-def replay(job: StreamJob, archive: DataFrame, key: str, runs: int = 2) -> DataFrame:
-    """Stream a whole archive through a job, which stops and resumes between its ``runs``."""
-    for stream in deliveries(archive, key, runs):
-        job.catch_up(stream)
-    return job.result()

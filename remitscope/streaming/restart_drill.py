@@ -1,5 +1,8 @@
 """A drill that stops the scorer at its worst moment, to prove recovery on the storage in use."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +12,7 @@ from remitscope.functions.verdicts import is_flagged
 from remitscope.operators.contexts import context_summary
 from remitscope.operators.detector import judge_batches
 from remitscope.sources import tables
-from remitscope.sources.storage import scratch_folder
-from remitscope.streaming.job import deliveries
+from remitscope.sources.scratch import scratch_folder
 from remitscope.streaming.scorer import Scorer, folder_deployment
 
 _STOP_MESSAGE = "planned stop of the restart drill"
@@ -40,8 +42,19 @@ class _StoppingScorer(ArchiveScorer):
         raise RuntimeError(_STOP_MESSAGE)
 
 
+def _deliveries(payments: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Feed ``count`` ascending ranges of batches to a file stream, yielding it after each."""
+    spark = payments.sparkSession
+    inbox = scratch_folder(spark, "inbox")
+    low, high = (end or 0 for end in payments.agg(F.min("batch_id"), F.max("batch_id")).first())
+    starts = [low + (high - low + 1) * step // count for step in range(count + 1)]
+    for start, end in pairwise(starts):
+        payments.where(F.col("batch_id").between(start, end - 1)).write.parquet(inbox, "append")
+        yield spark.readStream.schema(payments.schema).parquet(inbox)
+
+
 def run_drill(
-    payments: DataFrame, settings: Settings, triggers: int = 4, stop_after: int = 2
+    payments: DataFrame, settings: Settings, triggers: int = 2, stop_after: int = 1
 ) -> DataFrame:
     """Score ``payments`` as a stream with one unacknowledged write; returns the audit table.
 
@@ -49,7 +62,7 @@ def run_drill(
     """
     spark = payments.sparkSession
     scorer = ArchiveScorer(spark, settings)
-    for trigger, stream in enumerate(deliveries(payments, "batch_id", triggers), start=1):
+    for trigger, stream in enumerate(_deliveries(payments, triggers), start=1):
         if trigger == stop_after:
             try:
                 _StoppingScorer(spark, settings).catch_up(stream)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from remitscope.operators.messages import decode_messages
 from remitscope.operators.payments import typed
 from remitscope.sources import tables
-from remitscope.sources.storage import scratch_folder
-from remitscope.streaming.job import UpsertJob, replay
+from remitscope.sources.scratch import scratch_folder
+from remitscope.streaming.job import UpsertJob
 
 
 class FirstDeliveries(UpsertJob):
@@ -42,7 +42,9 @@ class FirstDeliveries(UpsertJob):
         )
 
 
-def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored transactions after streaming the archived topic."""
-    job = FirstDeliveries(spark, scratch_folder(spark, "first-deliveries"))
-    return replay(job, tables.messages(spark, data_dir), "msg_offset")
+    job = FirstDeliveries(spark, output_dir or scratch_folder(spark, "first-deliveries"))
+    return job.catch_up(tables.message_stream(spark, data_dir))

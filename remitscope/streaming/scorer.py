@@ -1,5 +1,7 @@
 """The live scorer: judge each micro-batch against recent traffic and store every verdict once."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +16,11 @@ from remitscope.plans.dashboard.report import refresh_report
 from remitscope.schema import ARCHIVE_SCHEMA, PAYMENT_FIELDS
 from remitscope.sources import tables
 from remitscope.sources.audit import AuditFolder
-from remitscope.sources.storage import remembered, scratch_folder
+from remitscope.sources.scratch import scratch_folder
+from remitscope.sources.storage import remembered
 from remitscope.sources.topic import FolderTopic
 from remitscope.sources.versioned import VersionedTable
-from remitscope.streaming.job import StreamJob, cached, key_ranges
+from remitscope.streaming.job import StreamJob, cached
 
 _HISTORY_SCHEMA = StructType([ARCHIVE_SCHEMA[name] for name in HISTORY_COLUMNS])
 
@@ -89,12 +92,17 @@ def folder_deployment(folder: str) -> Settings:
     )
 
 
-def score_message_stream(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Play the archived topic to the scorer, restarting it between ``runs``; returns the audit."""
-    settings = folder_deployment(scratch_folder(spark, "scorer"))
-    for messages in key_ranges(tables.messages(spark, data_dir), "msg_offset", runs):
-        settings.topic.publish(messages)
-        start_scorer(spark, settings, live=False).awaitTermination()
+def _on_archived_topic(data_dir: str, folder: str) -> Settings:
+    topic = FolderTopic(tables.path(data_dir, "payment_messages"))
+    return replace(folder_deployment(folder), topic=topic)
+
+
+def score_message_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the archived topic from its oldest message, and return the audit table."""
+    settings = _on_archived_topic(data_dir, output_dir or scratch_folder(spark, "scorer"))
+    start_scorer(spark, settings, live=False).awaitTermination()
     return settings.audit.read(spark).selectExpr(
         "arrival_seq AS msg_offset",
         "batch_id",
@@ -106,10 +114,11 @@ def score_message_stream(spark: SparkSession, data_dir: str, runs: int = 2) -> D
     )
 
 
-def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole system on the archived topic, and return the stored headline figures."""
-    settings = folder_deployment(scratch_folder(spark, "system"))
-    settings.topic.publish(tables.messages(spark, data_dir))
+    settings = _on_archived_topic(data_dir, output_dir or scratch_folder(spark, "system"))
     return score_and_report(spark, settings)["figures"].select(
         "all_pairs",
         "currency_pair",

@@ -11,8 +11,8 @@ from remitscope.plans.scoring.archive import train_and_save
 from remitscope.schema import PAYMENT_DDL
 from remitscope.sources import tables
 from remitscope.sources.models import ModelFolder
-from remitscope.sources.storage import scratch_folder
-from remitscope.streaming.job import StreamJob, TriggerLog, cached, replay
+from remitscope.sources.scratch import scratch_folder
+from remitscope.streaming.job import StreamJob, TriggerLog, cached
 
 _REQUIRED_FIELDS = ["transaction_id", "sender_id", "receiver_id", "currency_pair", "amount"]
 
@@ -57,10 +57,12 @@ class Landing(StreamJob):
         )
 
 
-def land_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_message_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate the archived topic as a stream; returns what became of every message."""
-    job = Landing(spark, scratch_folder(spark, "landing"))
-    return replay(job, tables.messages(spark, data_dir), "msg_offset")
+    job = Landing(spark, output_dir or scratch_folder(spark, "landing"))
+    return job.catch_up(tables.message_stream(spark, data_dir))
 
 
 class RuleAlerts(StreamJob):
@@ -87,11 +89,13 @@ class RuleAlerts(StreamJob):
         return self.alerts.read()
 
 
-def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rule_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All rule alerts after streaming the archived topic."""
-    currency_pairs = tables.currency_pairs(spark, data_dir)
-    job = RuleAlerts(spark, scratch_folder(spark, "rule-alerts"), currency_pairs)
-    return replay(job, tables.messages(spark, data_dir), "msg_offset")
+    folder = output_dir or scratch_folder(spark, "rule-alerts")
+    job = RuleAlerts(spark, folder, tables.currency_pairs(spark, data_dir))
+    return job.catch_up(tables.message_stream(spark, data_dir))
 
 
 class SavedModelScorer(StreamJob):
@@ -117,11 +121,13 @@ class SavedModelScorer(StreamJob):
         return self.audit.read()
 
 
-def stream_score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_with_saved_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and store a detector on the archived payments, then stream the topic through it."""
-    folder = scratch_folder(spark, "saved-forest")
+    folder = output_dir or scratch_folder(spark, "saved-forest")
     model = train_and_save(tables.payments(spark, data_dir), f"{folder}/model")
     job = SavedModelScorer(spark, folder, model)
-    return replay(job, tables.messages(spark, data_dir), "msg_offset").select(
+    return job.catch_up(tables.message_stream(spark, data_dir)).select(
         "msg_offset", "amount_filled", "pair_code", "score", "threshold", "prediction_ml"
     )

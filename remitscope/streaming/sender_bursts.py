@@ -8,8 +8,8 @@ from remitscope.functions.times import MINUTE, floor_to
 from remitscope.operators.messages import decode_messages
 from remitscope.operators.payments import typed
 from remitscope.sources import tables
-from remitscope.sources.storage import scratch_folder
-from remitscope.streaming.job import TriggerLog, UpsertJob, replay
+from remitscope.sources.scratch import scratch_folder
+from remitscope.streaming.job import TriggerLog, UpsertJob
 
 
 class SenderBursts(UpsertJob):
@@ -83,7 +83,9 @@ class SenderBursts(UpsertJob):
         )
 
 
-def stream_sender_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sender_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored bursts after streaming the archived topic."""
-    job = SenderBursts(spark, scratch_folder(spark, "sender-bursts"))
-    return replay(job, tables.messages(spark, data_dir), "msg_offset")
+    job = SenderBursts(spark, output_dir or scratch_folder(spark, "sender-bursts"))
+    return job.catch_up(tables.message_stream(spark, data_dir))

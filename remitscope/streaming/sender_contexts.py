@@ -14,8 +14,8 @@ from remitscope.functions.amounts import filled
 from remitscope.operators.messages import decode_messages
 from remitscope.policy import CONTEXT_ROWS
 from remitscope.sources import tables
-from remitscope.sources.storage import scratch_folder
-from remitscope.streaming.job import UpsertJob, replay
+from remitscope.sources.scratch import scratch_folder
+from remitscope.streaming.job import UpsertJob
 
 _BUFFERED = ["msg_offset", "amount", "currency_pair"]
 _STATE_DDL = "seen bigint, offsets array<bigint>, amounts array<double>, pairs array<string>"
@@ -98,7 +98,9 @@ def _update_buffer(
     yield pd.DataFrame(np.array([list(baseline.values())], object), columns=list(baseline))
 
 
-def stream_sender_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sender_contexts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored baselines after streaming the archived topic."""
-    job = SenderContexts(spark, scratch_folder(spark, "sender-contexts"))
-    return replay(job, tables.messages(spark, data_dir), "msg_offset")
+    job = SenderContexts(spark, output_dir or scratch_folder(spark, "sender-contexts"))
+    return job.catch_up(tables.message_stream(spark, data_dir))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from remitscope.operators import detector, forest, lookup, ordered
+from remitscope.operators import detector, forest, lookup, running
 from tests.support import awkward
 
 
@@ -65,7 +65,7 @@ def shrink_limits(monkeypatch, session_conf):
     """Once called, small tables take the paths that are meant for huge ones."""
 
     def shrink() -> None:
-        monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 7)
+        monkeypatch.setattr(running, "MIN_SLICE_ROWS", 7)
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(lookup, "SHARD_ROWS", 40)
         monkeypatch.setattr(detector, "TASK_GROUP_ROWS", 1000)

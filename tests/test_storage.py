@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from remitscope.plans.audit import current_state, repair
 from remitscope.plans.dashboard import charts, figures, listings, report
 from remitscope.schema import AUDIT_SCHEMA
-from remitscope.sources import storage, tables, versioned
+from remitscope.sources import scratch, tables, versioned
 from remitscope.sources.audit import AuditFolder, embedded_database
 from remitscope.sources.topic import KafkaTopic
 from remitscope.sources.versioned import VersionedTable
@@ -149,7 +149,7 @@ def test_an_alert_is_one_line_of_utf8_text(spark, tmp_path):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
