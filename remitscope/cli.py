@@ -1,14 +1,17 @@
-"""The command line: ``remitscope COMMAND CONFIG``, or the same through ``spark-submit``."""
+"""The command line: ``remitscope COMMAND ...``, or the same through ``spark-submit``."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from remitscope.catalog import all_jobs
 from remitscope.config import ConfigError, Settings, load_settings
 from remitscope.plans.dashboard.report import refresh_report
 from remitscope.plans.intake.messages import publish
 from remitscope.plans.scoring.archive import backfill
+from remitscope.streaming.monitors import start_monitors
 from remitscope.streaming.scorer import score_and_report, start_scorer
 
 
@@ -17,9 +20,17 @@ def score(spark: SparkSession, settings: Settings) -> None:
     start_scorer(spark, settings).awaitTermination()
 
 
-COMMANDS = {
+def monitor(spark: SparkSession, settings: Settings) -> None:
+    """Keep the live figures, rate alarm and alert console current, until the process is stopped."""
+    start_monitors(spark, settings)
+    spark.streams.awaitAnyTermination()
+
+
+# The commands that run a part of a deployment, each on a settings file.
+SERVICES = {
     "publish": publish,
     "score": score,
+    "monitor": monitor,
     "report": refresh_report,
     "run": score_and_report,
     "backfill": backfill,
@@ -27,15 +38,66 @@ COMMANDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command with the settings of a TOML file."""
-    parser = argparse.ArgumentParser(prog="remitscope", description="Payment anomalies on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, job in COMMANDS.items():
-        commands.add_parser(name, help=job.__doc__).add_argument("config", help="a TOML file")
+    """Run one command."""
+    parser = _parser()
     chosen = parser.parse_args(arguments)
     try:
-        settings = load_settings(chosen.config)
-        spark = SparkSession.builder.appName(f"remitscope {chosen.command}").getOrCreate()
-        COMMANDS[chosen.command](spark, settings)
+        chosen.action(chosen)
     except ConfigError as error:
         parser.error(str(error))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="remitscope", description="Payment anomalies on Spark.")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, service in SERVICES.items():
+        command = commands.add_parser(name, help=_purpose(service))
+        command.add_argument("config", help="a TOML file")
+        command.set_defaults(action=_run_service)
+
+    commands.add_parser("jobs", help="List the jobs.").set_defaults(action=_list_jobs)
+    job = commands.add_parser("job", help="Run one job on the tables of a data folder.")
+    job.add_argument("name")
+    job.add_argument("data_dir")
+    job.add_argument("--output-dir", help="where the job keeps its own tables and checkpoints")
+    job.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    job.set_defaults(action=_run_job)
+    return parser
+
+
+def _run_service(chosen: argparse.Namespace) -> None:
+    settings = load_settings(chosen.config)
+    SERVICES[chosen.command](_session(chosen), settings)
+
+
+def _list_jobs(chosen: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:32}{_purpose(job)}")
+
+
+def _run_job(chosen: argparse.Namespace) -> None:
+    job = all_jobs().get(chosen.name)
+    if job is None:
+        raise ConfigError(f"there is no job '{chosen.name}'; see 'remitscope jobs'")
+    options = {"output_dir": chosen.output_dir} if chosen.output_dir else {}
+    if options and "output_dir" not in inspect.signature(job).parameters:
+        raise ConfigError(f"{chosen.name} keeps no tables of its own; use --save")
+    result = job(_session(chosen), chosen.data_dir, **options)
+    if chosen.save:
+        result.write.parquet(chosen.save)
+    else:
+        result.show()
+
+
+def _session(chosen: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(f"remitscope {chosen.command}")
+        .config("spark.ui.enabled", chosen.ui)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
+
+
+def _purpose(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

@@ -33,7 +33,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The spellings that ``from_json`` reads exactly, by the type of the field.
 _SPACE = r"[ \t\r\n]*"
 _PLAIN_CHARACTERS = r'[^"\\\x00-\x1f]*'
-_PLAIN_STRING = rf'"{_PLAIN_CHARACTERS}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_PLAIN_CHARACTERS})*+"'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_PLAIN_STRING = rf'"{_PLAIN_CHARACTERS}(?:{_ESCAPE}{_PLAIN_CHARACTERS})*+"'
 _PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,17})"
 _PLAIN_SCALARS = {
     "bigint": _PLAIN_INTEGER,

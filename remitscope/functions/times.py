@@ -32,12 +32,14 @@ def floor_to(number: ColumnOrName, step: int) -> Column:
 
 def utc_date(instant: ColumnOrName) -> Column:
     """The date of an instant."""
-    return F.date_from_unix_date((floor_to(F.unix_micros(instant), DAY) / DAY).cast("int"))
+    days = F.floor(F.unix_seconds(instant) / (DAY // SECOND))
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def utc_hour(instant: ColumnOrName) -> Column:
     """The start of the clock hour of an instant."""
-    return F.timestamp_micros(floor_to(F.unix_micros(instant), HOUR))
+    hours = F.floor(F.unix_seconds(instant) / (HOUR // SECOND))
+    return F.timestamp_micros(hours * HOUR)
 
 
 def from_utc_clock(reading: ColumnOrName) -> Column:

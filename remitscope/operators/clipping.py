@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.operators.lookup import lookup
-from remitscope.sources.scratch import scratch_table, snapshot
+from remitscope.operators.ordered import with_bucket
+from remitscope.sources.scratch import checkpoint, scratch_table, snapshot
 
 _CELLS_PER_E_FOLD = 64
 
@@ -37,33 +38,38 @@ def clip_amounts(amounts: DataFrame, group: str, deviations: float, iterations:
     """
 
     def clip(cells: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([{group: cells[group][0], **_clip_cells(cells, deviations, iterations)}])
+        clipped = _clip_cells(cells, deviations, iterations)
+        return pd.DataFrame([{group: cells[group][0], **clipped}])
 
     schema = f"{group} {amounts.schema[group].dataType.simpleString()}, {_RESULT_DDL}"
-    pending = amounts.withColumn("limits", F.lit([0.0]))
+    pending = amounts.withColumn("nearest", F.lit(0.0))
     results = []
     while True:
-        outcome = scratch_table(_cells(pending, group).groupBy(group).applyInPandas(clip, schema))
+        outcome = checkpoint(_cells(pending, group).groupBy(group).applyInPandas(clip, schema))
         results.append(outcome.where("settled").drop("settled", "limits"))
-        unsettled = snapshot(outcome.where("NOT settled").select(group, "limits"))
+        unsettled = snapshot(outcome.where("NOT settled").select(group, "limits"), scratch_table)
         if unsettled.count == 0:
             return reduce(DataFrame.unionByName, results)
-        pending = lookup(amounts, unsettled, [group]).where("limits IS NOT NULL")
+        with_limits = lookup(amounts, unsettled, [group]).where("limits IS NOT NULL")
+        pending = _with_nearest_limit(with_limits, most_limits=2 * iterations)
+
+
+def _with_nearest_limit(amounts: DataFrame, most_limits: int) -> DataFrame:
+    below, above = "get(limits, passed - 1)", "get(limits, passed)"
+    nearest = f"if({above} - amount < amount - {below}, {above}, coalesce({below}, {above}))"
+    placed = with_bucket(amounts, "passed", "amount", "limits", most_limits)
+    return placed.withColumn("nearest", F.expr(nearest))
 
 
 def _cells(amounts: DataFrame, group: str) -> DataFrame:
-    nearest = "aggregate(limits, limits[0], (a, b) -> if(abs(amount - b) < abs(amount - a), b, a))"
     distance = f"floor(ln(abs(amount - nearest)) * {_CELLS_PER_E_FOLD}) AS distance"
-    return (
-        amounts.withColumn("nearest", F.expr(nearest))
-        .groupBy(group, "nearest", F.expr("amount > nearest AS side"), F.expr(distance))
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg("amount").alias("centre"),
-            F.var_pop("amount").alias("variance"),
-            F.min("amount").alias("low"),
-            F.max("amount").alias("high"),
-        )
+    cell = ["nearest", F.expr("amount > nearest AS side"), F.expr(distance)]
+    return amounts.groupBy(group, *cell).agg(
+        F.count("*").alias("rows"),
+        F.avg("amount").alias("centre"),
+        F.var_pop("amount").alias("variance"),
+        F.min("amount").alias("low"),
+        F.max("amount").alias("high"),
     )
 
 
@@ -96,5 +102,5 @@ def _clip_cells(cells: pd.DataFrame, deviations: float, iterations: int) -> dict
         "kept_sd": spread,
         "kept_max": high.max(),
         "settled": settled,
-        "limits": limits,
+        "limits": sorted(limits),
     }

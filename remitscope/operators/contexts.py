@@ -8,19 +8,28 @@ so a row is one of that batch's own exactly if ``batch_id = context_id``.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import filled
+from remitscope.operators.lookup import lookup
 from remitscope.operators.ordered import top_rows_per_group
 from remitscope.operators.running import Total, running_totals
 from remitscope.schema import ARRIVAL_ORDER
+from remitscope.session import task_count
 from remitscope.sources.scratch import snapshot
 
 # All that a model needs to know about an earlier payment.
 HISTORY_COLUMNS = [*ARRIVAL_ORDER, "amount", "currency_pair"]
 
+BY_STRETCH = ["part", "stretch"]
+
+# A stretch is this many contexts long, so that about a quarter of its rows are borrowed.
+_STRETCH_CONTEXTS = 4
+_MIN_STRETCH_ROWS = 4000
+
 
 class RecordedBatches:
     """The batches in which ``payments`` arrived, from which all contexts are built at once.
@@ -36,23 +45,52 @@ class RecordedBatches:
         if history is not None:
             self._lenders = self.own_rows.unionByName(history, allowMissingColumns=True)
         sizes = self._lenders.groupBy("batch_id", "context_id").agg(F.expr("count(*) batch_rows"))
-        totals = {"rows_before": Total("sum", "batch_rows"), "previous_id": Total("max", "batch_id")}
+        totals = {
+            "rows_before": Total("sum", "batch_rows"),
+            "all_rows": Total("sum", "batch_rows", "group"),
+            "previous_id": Total("max", "batch_id"),
+        }
         self.spans = snapshot(running_totals(snapshot(sizes), [], ["batch_id"], totals))
 
     def context_sizes(self, size: int) -> DataFrame:
         """``context_id`` with the ``count`` of its members, for a context size of ``size``."""
-        count = f"greatest(batch_rows, least(rows_before + batch_rows, {size})) AS count"
-        return self.spans.rows.where("context_id IS NOT NULL").selectExpr("context_id", count)
+        judged = self.spans.rows.where("context_id IS NOT NULL")
+        return judged.select("context_id", _member_count(size).alias("count"))
 
     def contexts(self, size: int, borrowed_columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
         """The context table. Borrowed rows carry ``borrowed_columns`` and are null elsewhere."""
         if size <= 1:
             return self.own_rows
-        lenders = self._lenders.select(*borrowed_columns)
-        tails = top_rows_per_group(lenders, ["batch_id"], [F.desc("arrival_seq")], size - 1, "age")
+        tails = _tails(self._lenders.select(*borrowed_columns), size)
         borrowed = tails.join(self._loans(size), "batch_id").where("age <= oldest")
         return self.own_rows.unionByName(borrowed.drop("age", "oldest"), allowMissingColumns=True)
 
+    def stretches(self, size: int, max_members: int) -> DataFrame:
+        """All contexts of up to ``max_members`` rows, without a copy of each row per context.
+
+        Neighbouring contexts overlap, so consecutive batches are put together in a ``stretch`` of a
+        few thousand rows. Only the rows just before a stretch are copied into it, with a null
+        ``context_id``. In arrival order, every context is then a range of its stretch.
+
+        The result is partitioned for grouping ``BY_STRETCH``. Each ``part`` holds consecutive
+        stretches, so what is written from it stays in arrival order and needs few files.
+        """
+        length = min(max(_STRETCH_CONTEXTS * size, _MIN_STRETCH_ROWS), max_members)
+        spans = replace(self.spans, rows=self.spans.rows.drop("context_id", "previous_id"))
+        placed = lookup(self._lenders, spans, ["batch_id"]).withColumn(
+            "stretch", F.expr(f"rows_before div {length}")
+        )
+        members = placed.where(_member_count(size) <= max_members)
+        if size > 1:
+            borrowed = _lent_to_stretches(placed, min(size, max_members), length)
+            members = members.unionByName(borrowed, allowMissingColumns=True)
+        parts = max(min(task_count(members.sparkSession), spans.count), 1)
+        return (
+            members.withColumn("part", F.expr(f"int(stretch * {length * parts} div all_rows)"))
+            .select(*self._lenders.columns, *BY_STRETCH)
+            .repartitionById(parts, "part")
+        )
+
     def _loans(self, size: int) -> DataFrame:
         """Which batch lends to which context, and the ``oldest`` row lent, counted from its end.
 
@@ -79,6 +117,28 @@ class RecordedBatches:
         )
 
 
+def _member_count(size: int) -> Column:
+    return F.expr(f"greatest(batch_rows, least(rows_before + batch_rows, {size}))")
+
+
+def _tails(payments: DataFrame, size: int) -> DataFrame:
+    """The rows of each batch that a later context can borrow, with their ``age`` from 1."""
+    return top_rows_per_group(payments, ["batch_id"], [F.desc("arrival_seq")], size - 1, "age")
+
+
+def _lent_to_stretches(placed: DataFrame, size: int, length: int) -> DataFrame:
+    """The tail of each batch, once for every later stretch that starts within ``size`` rows."""
+    lenders = placed.selectExpr(
+        *HISTORY_COLUMNS,
+        "all_rows",
+        f"greatest(stretch + 1, (rows_before + batch_rows) div {length}) AS first",
+        f"(rows_before + batch_rows + {size - 2}) div {length} AS last",
+    )
+    return _tails(lenders.where("first <= last"), size).selectExpr(
+        *HISTORY_COLUMNS, "all_rows", "explode(sequence(first, last)) AS stretch"
+    )
+
+
 def is_own_row() -> Column:
     """Whether a member of a context belongs to the batch being judged."""
     return F.expr("batch_id = context_id")
@@ -89,10 +149,10 @@ def latest_arrivals(payments: DataFrame, count: int) -> DataFrame:
     return payments.select(*HISTORY_COLUMNS).orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(count)
 
 
-def context_summary() -> dict[str, Column]:
+def context_summary() -> list[Column]:
     """Aggregates that describe a context: its size, its earliest row and its mean amount."""
-    return {
-        "context_rows": F.count("*"),
-        "context_first_seq": F.min_by("arrival_seq", F.struct(*ARRIVAL_ORDER)),
-        "context_mean_amount": F.avg(filled()),
-    }
+    return [
+        F.count("*").alias("context_rows"),
+        F.min_by("arrival_seq", F.struct(*ARRIVAL_ORDER)).alias("context_first_seq"),
+        F.avg(filled()).alias("context_mean_amount"),
+    ]

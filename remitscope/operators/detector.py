@@ -1,24 +1,23 @@
 """From payments to verdicts, with one forest for a whole table or one for every group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.functions.amounts import filled
 from remitscope.functions.verdicts import verdict
 from remitscope.operators.contexts import (
+    BY_STRETCH,
     RecordedBatches,
     context_summary,
     is_own_row,
     latest_arrivals,
 )
-from remitscope.operators.features import NO_PAIR_CODE, pair_vocabulary, with_features
+from remitscope.operators.features import pair_vocabulary, with_features
 from remitscope.operators.forest import (
     ForestParams,
     collect_leaves,
-    fit_and_score_groups,
     grow_forests,
     score_by_forest,
     score_column,
@@ -26,7 +25,9 @@ from remitscope.operators.forest import (
 from remitscope.operators.isolation_trees import Leaves
 from remitscope.operators.lookup import lookup
 from remitscope.operators.percentiles import percentiles, tally
+from remitscope.operators.small_contexts import score_small_contexts
 from remitscope.policy import CONTEXT_ROWS
+from remitscope.schema import EVIDENCE_SCHEMA
 from remitscope.sources.scratch import Snapshot, checkpoint, scratch_table, snapshot
 
 # Groups up to this size are judged in one task. Larger ones get the same verdicts from many.
@@ -55,6 +56,11 @@ class TrainingSet:
         tagged = seeded.withColumn("forest_id", F.col("seed"))
         return grow_forests(tagged, params, pair_feature).drop("population")
 
+    def score(self, params: ForestParams, pair_feature: str = "pair_code") -> Column:
+        """Grow one forest, and return its score as a column over ``features``."""
+        nodes = self.grow(params, pair_feature=pair_feature)
+        return score_column(collect_leaves(nodes), pair_feature)
+
     def thresholds(self, scores: Sequence[Column], params: ForestParams) -> list[float | None]:
         """For each score column the exact percentile above which rows are flagged, in one pass."""
         scored = self.features.select(F.posexplode(F.array(*scores)).alias("forest", "score"))
@@ -107,15 +113,16 @@ def judge_batch(
 ) -> DataFrame:
     """Judge one batch of ``batch_rows`` payments, filling its context from earlier ``history``."""
     borrowed = latest_arrivals(history, max(context_rows - batch_rows, 0))
-    context = batch.withColumn("_own", F.lit(True)).unionByName(borrowed, allowMissingColumns=True)
-    summary = context_summary()
+    own = batch.withColumn("context_id", F.col("batch_id"))
+    context = own.unionByName(borrowed, allowMissingColumns=True)
     if max(batch_rows, context_rows) <= TASK_GROUP_ROWS:
-        grouped = context.withColumn("_context", F.lit(0))
-        judged = judge_small_groups(grouped, ["_context"], params, summary)
+        stretch = context.withColumn("stretch", F.lit(0))
+        scored = score_small_contexts(stretch, ["stretch"], params, context_rows)
     else:
-        values = context.agg(*summary.values()).first()
-        judged = judge_table(context, params).withColumns(dict(zip(summary, map(F.lit, values))))
-    return judged.where("_own").drop("_own", "_context")
+        summary = context.agg(*context_summary()).first().asDict()
+        scored = Detector.train(context, params).judge(batch)
+        scored = scored.withColumns({name: F.lit(value) for name, value in summary.items()})
+    return _verdicts(scored, batch.columns)
 
 
 def judge_batches(
@@ -125,63 +132,54 @@ def judge_batches(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every recorded batch against its own context, all batches in parallel."""
-    batches = RecordedBatches(payments, history)
-    contexts, sizes = batches.contexts(context_rows), batches.context_sizes(context_rows)
-    judged = judge_groups(contexts, ["context_id"], params, context_summary(), sizes)
-    return judged.where(is_own_row()).drop("context_id")
+    return judge_recorded(RecordedBatches(payments, history), params, context_rows)
+
+
+def judge_recorded(batches: RecordedBatches, params: ForestParams, context_rows: int) -> DataFrame:
+    """``judge_batches`` for batches that are counted already."""
+    columns = batches.own_rows.drop("context_id").columns
+    stretches = batches.stretches(context_rows, TASK_GROUP_ROWS)
+    judged = _verdicts(score_small_contexts(stretches, BY_STRETCH, params, context_rows), columns)
+
+    forests = _number_large_groups(batches.context_sizes(context_rows))
+    if forests.count == 0:
+        return judged
+    members = lookup(batches.contexts(context_rows), forests, ["context_id"])
+    in_large = _score_large_groups(members, params).where(is_own_row())
+    return judged.union(_verdicts(in_large, columns))
 
 
 def judge_groups(
-    payments: DataFrame,
-    groups: Sequence[str],
-    params: ForestParams,
-    summary: Mapping[str, Column],
-    sizes: DataFrame | None = None,
+    payments: DataFrame, groups: Sequence[str], params: ForestParams = ForestParams()
 ) -> DataFrame:
-    """Judge every payment against its group, which gets its own vocabulary, forest and threshold.
-
-    ``summary`` names aggregates of the group to add to each row. ``sizes`` may give the ``count``
-    of every group, where that is cheaper to get than by counting ``payments``.
-    """
-    if sizes is None:
-        sizes = payments.groupBy(*groups).count()
-    too_large = sizes.where(F.col("count") > TASK_GROUP_ROWS)
-    forests = snapshot(too_large.select(*groups, F.monotonically_increasing_id().alias("forest_id")))
+    """Judge every payment with its whole group as the context, however many or large groups are."""
+    forests = _number_large_groups(payments.groupBy(*groups).count())
+    members = lookup(payments, forests, groups)
+    in_small = members.where("forest_id IS NULL").withColumn("context_id", F.lit(0))
+    judged = _verdicts(score_small_contexts(in_small, groups, params), payments.columns)
     if forests.count == 0:
-        return judge_small_groups(payments, groups, params, summary)
-    marked = lookup(payments, forests, groups)
-    in_small = marked.where("forest_id IS NULL").drop("forest_id")
-    in_large = scratch_table(marked.where("forest_id IS NOT NULL"))
-    judged = judge_small_groups(in_small, groups, params, summary)
-    return judged.union(_judge_large_groups(in_large, params, summary).select(judged.columns))
+        return judged
+    return judged.union(_verdicts(_score_large_groups(members, params), payments.columns))
 
 
-def judge_small_groups(
-    payments: DataFrame, groups: Sequence[str], params: ForestParams, summary: Mapping[str, Column]
-) -> DataFrame:
-    """``judge_groups`` in a single shuffle, for groups of at most ``TASK_GROUP_ROWS`` rows."""
-    group = Window.partitionBy(*groups)
-    rank = F.dense_rank().over(group.orderBy(F.asc_nulls_last("currency_pair")))
-    features = payments.withColumns(
-        {
-            "amount_filled": filled(),
-            "pair_code": F.when(F.isnull("currency_pair"), NO_PAIR_CODE).otherwise(rank - 1),
-            **{name: aggregate.over(group) for name, aggregate in summary.items()},
-        }
-    )
-    return fit_and_score_groups(features, groups, params).withColumn("prediction_ml", verdict())
-
-
-def _judge_large_groups(
-    payments: DataFrame, params: ForestParams, summary: Mapping[str, Column]
-) -> DataFrame:
-    """Judge the payments of each ``forest_id`` without ever bringing them together."""
+def _verdicts(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return scored.select(*columns, verdict().alias("prediction_ml"), *EVIDENCE_SCHEMA.names)
+
+
+def _number_large_groups(sizes: DataFrame) -> Snapshot:
+    """A ``forest_id`` for each group whose ``count`` is too large for one task."""
+    too_large = sizes.where(F.col("count") > TASK_GROUP_ROWS).drop("count")
+    return snapshot(too_large.withColumn("forest_id", F.monotonically_increasing_id()))
+
+
+def _score_large_groups(members: DataFrame, params: ForestParams) -> DataFrame:
+    """Add the evidence to the members of each ``forest_id``, without bringing them together."""
     by_forest = ["forest_id"]
-    features = with_features(payments, pair_vocabulary(payments, by_forest), by_forest)
+    members = scratch_table(members.where("forest_id IS NOT NULL"))
+    features = with_features(members, pair_vocabulary(members, by_forest), by_forest)
     nodes = grow_forests(features.withColumn("seed", F.lit(params.seed)), params)
     scored = score_by_forest(features, nodes)
     tallied = tally(scored, "score", by_forest)
     thresholds = percentiles(tallied, "score", {"threshold": params.quantile}, by_forest)
-    summaries = payments.groupBy(by_forest).agg(*(each.alias(n) for n, each in summary.items()))
-    per_forest = snapshot(summaries.join(thresholds, by_forest))
-    return lookup(scored, per_forest, by_forest).withColumn("prediction_ml", verdict())
+    summaries = members.groupBy(by_forest).agg(*context_summary())
+    return lookup(scored, snapshot(summaries.join(thresholds, by_forest)), by_forest)

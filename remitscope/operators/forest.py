@@ -5,8 +5,7 @@ no score. Trees are therefore grown in the features' own units, which keeps them
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -74,12 +73,12 @@ def grow_forests(
     """
     pool = features.select(
         "forest_id", "seed", "population", "arrival_seq", "amount_filled", pair_feature
-    ).withColumn("_draw", _draw(F.col("seed")))
+    ).withColumn("_draw", sample_draw(F.col("seed")))
 
     def grow(rows: pa.Table) -> pa.Table:
         forest_id, seed, population = (rows[column][0] for column in range(3))
-        points = _points(rows, pair_feature)
-        trees, drawn = _fit(rows, points, population.as_py(), seed.as_py(), params)
+        points, seeded = _points(rows, pair_feature), replace(params, seed=seed.as_py())
+        trees, drawn = fit_trees(points, rows["_draw"].to_numpy(), population.as_py(), seeded)
         leaves = trees.leaf_numbers(points[:, drawn])
         nodes = _to_nodes(trees, leaves, rows["arrival_seq"].to_numpy()[drawn], pair_feature)
         nodes = nodes.append_column("forest_id", pa.repeat(forest_id, len(nodes)))
@@ -152,57 +151,33 @@ def _score_in_shards(features: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         sharded.groupBy("forest_id", "_shard")
         .cogroup(copies.groupBy("_forest", "_copy"))
-        .applyInArrow(score, _with_doubles(sharded, "score"))
+        .applyInArrow(score, StructType([*sharded.schema, StructField("score", DoubleType())]))
         .drop("_shard")
     )
 
 
-def fit_and_score_groups(
-    features: DataFrame, groups: Sequence[str], params: ForestParams
-) -> DataFrame:
-    """Add ``score`` and ``threshold`` from a forest per group, for groups known to fit in a task.
-
-    A forest is larger than a thousand rows, so for small groups it never leaves its task.
-    """
-    drawn = features.withColumn("_draw", _draw(params.seed))
-
-    def fit_and_score(rows: pa.Table) -> pa.Table:
-        points = _points(rows, "pair_code")
-        trees, _ = _fit(rows, points, len(rows), params.seed, params)
-        scores = trees.leaves().scores(points)
-        rank = params.quantile * (len(rows) - 1)
-        lower, upper = np.sort(scores)[[math.floor(rank), math.ceil(rank)]]
-        threshold = lower + (upper - lower) * float(rank % 1)
-        rows = rows.append_column("score", pa.array(scores))
-        return rows.append_column("threshold", pa.repeat(threshold, len(rows)))
-
-    schema = _with_doubles(drawn, "score", "threshold")
-    return drawn.groupBy(*groups).applyInArrow(fit_and_score, schema).drop("_draw")
-
-
-def _draw(seed: Column | int) -> Column:
+def sample_draw(seed: Column | int) -> Column:
+    """The random number by which a row competes for the samples of a forest."""
     return uniform_draw("arrival_seq", seed, "forest sample")
 
 
-def _with_doubles(rows: DataFrame, *names: str) -> StructType:
-    return StructType([*rows.schema, *(StructField(name, DoubleType()) for name in names)])
+def fit_trees(
+    points: np.ndarray, draws: np.ndarray, population: int, params: ForestParams
+) -> tuple[Trees, np.ndarray]:
+    """Grow a forest from the points with the lowest draws; also returns each tree's indexes.
+
+    The forest is the same whether a task holds the whole ``population`` or only its random pool.
+    """
+    order = np.lexsort((*points, draws))
+    random = np.random.default_rng([params.seed, int(draws.min() * 2**53)])
+    drawn = order[draw_samples(population, params.trees, params.sample_rows, random)]
+    return Trees.grow(points, drawn, random), drawn
 
 
 def _points(rows: pa.Table, pair_feature: str) -> np.ndarray:
     return np.array([rows["amount_filled"].to_numpy(), rows[pair_feature].to_numpy()], dtype=float)
 
 
-def _fit(
-    rows: pa.Table, points: np.ndarray, population: int, seed: int, params: ForestParams
-) -> tuple[Trees, np.ndarray]:
-    """Grow a forest from the rows with the lowest draws; also returns each tree's row indexes."""
-    draws = rows["_draw"].to_numpy()
-    order = np.lexsort((rows["arrival_seq"].to_numpy(), draws))
-    random = np.random.default_rng([seed, int(draws.min() * 2**53)])
-    drawn = order[draw_samples(population, params.trees, params.sample_rows, random)]
-    return Trees.grow(points, drawn, random), drawn
-
-
 def _to_nodes(trees: Trees, leaves: np.ndarray, ids: np.ndarray, pair_feature: str) -> pa.Table:
     """The node table of a forest whose sample rows ``ids`` ended in the nodes ``leaves``."""
     tree, node = np.nonzero(trees.rows)

@@ -35,7 +35,8 @@ def draw_samples(
     first ``trees * sample_rows`` rows are ever needed.
     """
     size = min(sample_rows, population)
-    places = np.stack([random.choice(population, size, replace=False) for _ in range(trees)])
+    samples = [random.choice(population, size, replace=False, shuffle=False) for _ in range(trees)]
+    places = np.stack(samples)
     if population > places.size:
         places = np.unique(places, return_inverse=True)[1].reshape(places.shape)
     return places

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.sources.scratch import Snapshot, checkpoint
+from remitscope.sources.scratch import Snapshot, checkpoint, snapshot
 
 BROADCAST_BYTES = 32 * 2**20
 SHARD_ROWS = 250_000
@@ -26,20 +26,36 @@ def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str]) -> DataFrame:
     A small table is broadcast. A large one is joined by shuffle, with the hot keys salted.
     """
     if fits_broadcast(table):
-        return _left_join(rows, F.broadcast(table.rows), keys)
+        return left_join(rows, F.broadcast(table.rows), keys)
 
     hot_keys = F.broadcast(checkpoint(_hot_keys(rows, keys)))
     shards = F.coalesce("_shards", F.lit(1))
-    salted = _left_join(rows, hot_keys, keys).withColumn("_salt", F.spark_partition_id() % shards)
-    copied = _left_join(table.rows, hot_keys, keys).withColumn(
+    salted = left_join(rows, hot_keys, keys).withColumn("_salt", F.spark_partition_id() % shards)
+    copied = left_join(table.rows, hot_keys, keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), shards - 1))
     )
-    joined = _left_join(salted.drop("_shards"), copied.drop("_shards"), [*keys, "_salt"])
+    joined = left_join(salted.drop("_shards"), copied.drop("_shards"), [*keys, "_salt"])
     return joined.drop("_salt")
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, a table of just the key columns."""
+    distinct = snapshot(wanted.distinct().withColumn("_wanted", F.lit(True)))
+    return lookup(rows, distinct, wanted.columns).where("_wanted").drop("_wanted")
+
+
+def left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A plain left join on equal ``keys``, in which null keys match each other."""
+    renamed = {key: f"_table_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too frequent for one task, with the number of shards each needs."""
+    """The keys too frequent for one task, with the number of shards each needs.
+
+    The sample only decides how the work is spread. Every row is joined in any case.
+    """
     fraction = min(1.0, _SAMPLES_PER_SHARD / SHARD_ROWS)
     return (
         rows.select(*keys)
@@ -50,9 +66,3 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .orderBy(F.desc("_shards"))
         .limit(_SALTED_KEYS)
     )
-
-
-def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())

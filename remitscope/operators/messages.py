@@ -8,6 +8,8 @@ from remitscope.functions.amounts import finite
 from remitscope.functions.json_values import as_type, member, parse_object, parse_plain
 from remitscope.schema import JSON_KEYS, PAYLOAD_SCHEMA
 
+DEFECTS = ("empty", "malformed", "wrong_type")
+
 _ONLY_JSON_SPACE = r"\A[ \t\r\n]*+\z"
 
 

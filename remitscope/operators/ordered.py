@@ -1,4 +1,4 @@
-"""Row numbers and top rows that never put a whole table or group in one task."""
+"""Row numbers, buckets and top rows that never put a whole table or group in one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -37,6 +37,18 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return ranged.withColumn("position", start + F.expr(f"position & {2**_PLACE_BITS - 1}"))
 
 
+def with_bucket(rows: DataFrame, name: str, value: str, edges: str, most_edges: int) -> DataFrame:
+    """Add ``name``: how many items of the ascending array ``edges`` are at or below ``value``.
+
+    The binary search is a projection per step, because a lambda would leave generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (2**power for power in reversed(range(most_edges.bit_length()))):
+        passed = f"get({edges}, {name} + {step - 1}) <= {value}"
+        rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {step}, 0)"))
+    return rows
+
+
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int, number: str) -> DataFrame:
     """The first ``limit`` rows in ascending ``order``, numbered from 1 in the column ``number``."""
     entry = F.struct(F.struct(*order).alias("place"), F.struct("*").alias("row"))

@@ -15,6 +15,20 @@ def typed(payments: DataFrame) -> DataFrame:
     ).withColumn("event_date", utc_date("event_time"))
 
 
+def timed(payments: DataFrame) -> DataFrame:
+    """The ``typed`` payments that have an event time, which they also get as ``micros``."""
+    # Spark moves a filter below a projection, where it would parse every time once more. It cannot
+    # move it below a generator.
+    parsed_once = F.explode(F.array(parse_instant("tx_timestamp")))
+    derived = {
+        "amount": finite(),
+        "event_date": utc_date("event_time"),
+        "micros": F.unix_micros("event_time"),
+    }
+    with_time = payments.withColumn("event_time", parsed_once).where("event_time IS NOT NULL")
+    return with_time.withColumns(derived)
+
+
 def typed_alerts(audit: DataFrame) -> DataFrame:
     """The flagged rows of an audit table, typed."""
     return typed(audit.where(is_flagged()))

@@ -4,15 +4,18 @@ Spark's ``percentile`` gathers all distinct values of a group in one aggregation
 equal values are counted first and ranked by a running total, which is spread over the cluster.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitscope.operators.lookup import lookup
 from remitscope.operators.running import Total, running_totals
 from remitscope.sources.scratch import Snapshot, snapshot
 
+_BANDS_PER_E_FOLD = 128
+
 
 def tally(rows: DataFrame, value: str, groups: Sequence[str] = (), *more: Column) -> Snapshot:
     """One row per group and non-null value, with its ``occurrences`` and ``more`` aggregates."""
@@ -20,6 +23,32 @@ def tally(rows: DataFrame, value: str, groups: Sequence[str] = (), *more: Column
     return snapshot(present.groupBy(*groups, value).agg(F.count("*").alias("occurrences"), *more))
 
 
+def tally_near(
+    rows: DataFrame,
+    value: str,
+    quantiles: Iterable[Fraction],
+    groups: Sequence[str] = (),
+    *more: Column,
+) -> Snapshot:
+    """A ``tally`` of finite values that keeps them apart only around the given quantiles.
+
+    A first scan counts bands of under 1% in width. In the second, every band that is well clear of
+    the quantiles counts as its lowest value. That moves no row across a quantile, and leaves only
+    a small part of the distinct values to be shuffled.
+    """
+    band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_BANDS_PER_E_FOLD})"
+    banded = rows.withColumn("_band", F.expr(band))
+    bands = tally(banded, "_band", groups, F.min(value).alias("_lowest"))
+    near = " OR ".join(
+        f"value_rows * {float(quantile)}D - rows_below BETWEEN -2 AND occurrences + 2"
+        for quantile in quantiles
+    )
+    clear = with_ranks(bands, "_band", groups).where(f"NOT ({near})")
+    keys = [*groups, "_band"]
+    merged = lookup(banded, snapshot(clear.select(*keys, "_lowest")), keys)
+    return tally(merged.withColumn(value, F.coalesce("_lowest", value)), value, groups, *more)
+
+
 def with_ranks(tallied: Snapshot, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """Add to a tally ``rows_below`` each value in its group, and the group's ``value_rows``."""
     totals = {

@@ -2,22 +2,25 @@
 
 A plain window function sorts each group in a single task. Here the order is cut into slices of
 similar size instead. Slices are processed independently, and a summary with a fixed number of rows
-per slice carries the totals across the cuts.
+per slice carries the totals across the cuts. Up to ``MIN_SLICE_ROWS`` rows form a single slice.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from remitscope.operators.lookup import left_join
+from remitscope.operators.ordered import with_bucket
+from remitscope.session import task_count
 from remitscope.sources.scratch import Snapshot
 
 MIN_SLICE_ROWS = 10_000
 
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
 
@@ -34,7 +37,7 @@ class Total(NamedTuple):
 
     def window(self, groups: Sequence[str], order: Sequence[str]) -> Column:
         """The total as a plain window function."""
-        frame = f"PARTITION BY {', '.join(groups)}"
+        frame = f"PARTITION BY {', '.join(groups)}" if groups else ""
         if self.over != "group":
             direction = "ASC" if self.over == "before" else "DESC"
             frame += f" ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
@@ -55,79 +58,69 @@ def running_totals(
 
     ``order`` should tell the rows of a group apart. The rows are shuffled once.
     """
-    group = f"struct({', '.join(groups)})" if groups else "0"
-    placed = table.rows.withColumn("_place", F.struct(F.expr(group).alias("group"), *order))
-    cuts, cut_count = _choose_cuts(placed.select("_place"), table.count)
-    sliced = _with_slice(placed, cuts, cut_count)
+    # Groups may come in any order, so a hash stands in for them. It is cheap to compare.
+    group = F.xxhash64(F.lit(0), *groups).alias("group")
+    placed = table.rows.withColumn("_place", F.struct(group, *order))
+    cuts = _choose_cuts(placed.select("_place"), table.count)
+    sliced = _with_slice(placed, cuts)
     local = sliced.withColumns(
         {name: total.window([*groups, "_slice"], order) for name, total in totals.items()}
     )
-    if not cut_count:
+    if not cuts:
         return local.select(*table.rows.columns, *(t.merge(n).alias(n) for n, t in totals.items()))
 
     def complete(name: str, total: Total) -> Column:
         if total.over == "group":
-            return total.merge(f"coalesce(_carried.{name}, {name})")
-        return total.merge(f"_carried.{name}", name)
+            return total.merge(f"coalesce(_carried_{name}, {name})")
+        return total.merge(f"_carried_{name}", name)
 
-    same_slice = F.expr("_cut_group <=> _carried.group AND _slice <=> _carried.slice")
-    return local.join(F.broadcast(_carried_totals(sliced, totals)), same_slice, "left").select(
+    carried = F.broadcast(_carried_totals(sliced, groups, totals))
+    return left_join(local, carried, [*groups, "_slice"]).select(
         *table.rows.columns, *(complete(name, total).alias(name) for name, total in totals.items())
     )
 
 
-def _choose_cuts(places: DataFrame, row_count: int) -> tuple[Column, int]:
-    """A literal array of ascending places that cut the rows evenly, and its length.
+def _choose_cuts(places: DataFrame, row_count: int) -> list[Row]:
+    """At most about ``_MAX_SLICES`` places that cut the rows evenly: their ``group`` and ``json``.
 
     The sample only decides how even the slices are; any cuts give the same totals.
     """
-    spark = places.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    wanted = task_count(places.sparkSession) * _SLICES_PER_TASK
+    slices = min(math.ceil(row_count / MIN_SLICE_ROWS), wanted, _MAX_SLICES)
+    if slices <= 1:
+        return []
+    step = min(_SAMPLES_PER_SLICE, row_count // slices)
+    return (
+        places.sample(step * slices / row_count, seed=0)
+        .selectExpr("posexplode(sort_array(collect_list(_place))) AS (number, place)")
+        .where(f"(number + 1) % {step} = 0")
+        .selectExpr("place.group", "to_json(place) AS json")
+        .collect()
     )
-    slices = min(
-        math.ceil(row_count / MIN_SLICE_ROWS), partitions * _SLICES_PER_PARTITION, _MAX_SLICES
-    )
-    text, cut_count = "[]", 0
-    if slices > 1:
-        step = min(_SAMPLES_PER_SLICE, row_count // slices)
-        every_step = f"filter(sort_array(collect_list(_place)), (place, i) -> (i + 1) % {step} = 0)"
-        text, cut_count = (
-            places.sample(step * slices / row_count, seed=0)
-            .selectExpr(f"{every_step} AS cuts")
-            .selectExpr("to_json(cuts)", "size(cuts)")
-            .first()
-        )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema[0].dataType))), cut_count
-
-
-def _with_slice(placed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to a row's place, found by binary search.
-
-    Only the groups at the two ends of a slice can go on in another one. Their rows get the group
-    as ``_cut_group``, all others null.
-    """
-    rows = placed.withColumns({"_cuts": cuts, "_slice": F.lit(0)})
-    # A projection per step rather than a lambda, which would leave Spark's generated code.
-    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
-        passed = f"get(_cuts, _slice + {step - 1}) <= _place"
-        rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-    at_an_end = " OR ".join(f"_place.group = get(_cuts, _slice - {back}).group" for back in (0, 1))
-    cut_group = F.expr(f"if({at_an_end}, _place.group, NULL)")
-    return rows.withColumn("_cut_group", cut_group).drop("_cuts", "_place")
-
-
-def _carried_totals(sliced: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
-    """What other slices add to each cut group of a slice: at most three rows for every slice."""
-    summary = sliced.groupBy("_cut_group", "_slice").agg(
-        *(F.expr(f"{total.kind}({total.column}) AS {name}") for name, total in totals.items())
+
+
+def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to a row's place, and whether its group is ``_cut``."""
+    if not cuts:
+        return placed.withColumn("_slice", F.lit(0))
+    text = f"[{','.join(cut.json for cut in cuts)}]"
+    edges = F.sort_array(F.from_json(F.lit(text), ArrayType(placed.schema["_place"].dataType)))
+    cut_groups = ", ".join(f"{group}L" for group in sorted({cut.group for cut in cuts}))
+    marked = placed.withColumns({"_cuts": edges, "_cut": F.expr(f"_place.group IN ({cut_groups})")})
+    return with_bucket(marked, "_slice", "_place", "_cuts", len(cuts)).drop("_cuts")
+
+
+def _carried_totals(
+    sliced: DataFrame, groups: Sequence[str], totals: Mapping[str, Total]
+) -> DataFrame:
+    """What its other slices add to each slice of a cut group: at most two rows for every cut."""
+    summary = (
+        sliced.where("_cut")
+        .groupBy(*groups, "_slice")
+        .agg(*(F.expr(f"{t.kind}({t.column}) AS {name}") for name, t in totals.items()))
     )
     carried = (
-        F.when(
-            F.isnotnull("_cut_group"),
-            total._replace(column=name).window(["_cut_group"], ["_slice"]),
-        ).alias(name)
+        total._replace(column=name).window(groups, ["_slice"]).alias(f"_carried_{name}")
         for name, total in totals.items()
     )
-    keys = (F.expr("_cut_group AS group"), F.expr("_slice AS slice"))
-    return summary.select(F.struct(*keys, *carried).alias("_carried"))
+    return summary.select(*groups, "_slice", *carried)

@@ -13,8 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope.functions.times import floor_to
+from remitscope.operators.lookup import lookup
 from remitscope.operators.running import Total, running_totals
-from remitscope.sources.scratch import Snapshot
+from remitscope.sources.scratch import Snapshot, snapshot
+
+BUSY_BLOCK_ROWS = 1000
+
+_SAMPLES_PER_BUSY_BLOCK = 10
 
 
 def trailing_moments(
@@ -80,18 +85,61 @@ class Trailing(NamedTuple):
 
 
 def trailing_totals(
-    probes: Snapshot, facts: Snapshot, keys: Sequence[str], totals: Mapping[str, Trailing]
+    events: Snapshot, keys: Sequence[str], totals: Mapping[str, Trailing]
 ) -> DataFrame:
-    """Add to each probe the totals over the facts with its keys in the span that ends at its time.
+    """Add to each event the totals over the events of its ``keys`` in the span up to its time.
 
-    Both sides have ``keys``, a time ``micros`` and an ``arrival_seq`` that tells equal times apart.
-    Blocks are as long as the longest span, so a shorter span can end within a block and is then
-    undone by subtraction: use it for counts only.
+    Events have a time ``micros``, and an ``arrival_seq`` by which masses of equal times are spread.
+    Most keys have few events in any span and get Spark's sliding frames. Busy keys go by blocks.
     """
-    spans = sorted({total.span for total in totals.values()})
-    block = spans[-1]
+    block = max(total.span for total in totals.values())
     if any(total.span < block and total.kind != "sum" for total in totals.values()):
         raise ValueError("only a sum can have a shorter span than the other totals")
+    if events.count <= BUSY_BLOCK_ROWS:
+        return _by_sliding_frames(events.rows, keys, totals)
+    busy_keys = snapshot(_busy_keys(events.rows, keys, block))
+    if busy_keys.count == 0:
+        return _by_sliding_frames(events.rows, keys, totals)
+    marked = lookup(events.rows, busy_keys, keys)
+    quiet, busy = (marked.where(which).drop("_busy") for which in ("_busy IS NULL", "_busy"))
+    return _by_sliding_frames(quiet, keys, totals).union(_by_blocks(snapshot(busy), keys, totals))
+
+
+def _busy_keys(events: DataFrame, keys: Sequence[str], block: int) -> DataFrame:
+    """The keys with about ``BUSY_BLOCK_ROWS`` or more events in some block.
+
+    The sample only decides which way a key takes; both give the same totals.
+    """
+    fraction = min(1.0, _SAMPLES_PER_BUSY_BLOCK / BUSY_BLOCK_ROWS)
+    return (
+        events.sample(fraction, seed=0)
+        .groupBy(*keys, floor_to("micros", block))
+        .count()
+        .where(F.col("count") >= fraction * BUSY_BLOCK_ROWS)
+        .select(*keys, F.lit(True).alias("_busy"))
+        .distinct()
+    )
+
+
+def _by_sliding_frames(
+    events: DataFrame, keys: Sequence[str], totals: Mapping[str, Trailing]
+) -> DataFrame:
+    def slide(total: Trailing) -> Column:
+        frame = Window.partitionBy(*keys).orderBy("micros").rangeBetween(1 - total.span, 0)
+        result = F.expr(f"{total.kind}({total.column})").over(frame)
+        return F.zeroifnull(result) if total.kind == "sum" else result
+
+    return events.withColumns({name: slide(total) for name, total in totals.items()})
+
+
+def _by_blocks(events: Snapshot, keys: Sequence[str], totals: Mapping[str, Trailing]) -> DataFrame:
+    """Every event is a probe that reads the totals, and a fact that enters and leaves them.
+
+    Blocks are as long as the longest span. A shorter span can end within a block and is then
+    undone by subtraction, which is exact for counts only.
+    """
+    spans = sorted({total.span for total in totals.values()})
+    block = spans[-1]
 
     def mark(delay: int) -> Column:
         """A fact where it enters the windows (no delay) or leaves those of one span."""
@@ -110,23 +158,24 @@ def trailing_totals(
         return F.expr(f"struct({', '.join(fields)})")
 
     delays = [0, *spans]
-    marks = Snapshot(
-        facts.rows.select(*keys, "arrival_seq", F.inline(F.array(*map(mark, delays))))
+    probes = events.rows.withColumn("_probe", F.lit(True))
+    marks = (
+        events.rows.dropna("all", subset=list({total.column for total in totals.values()}))
+        .select(*keys, "arrival_seq", F.inline(F.array(*map(mark, delays))))
         .withColumn("_probe", F.lit(False))
-        .unionByName(probes.rows.withColumn("_probe", F.lit(True)), allowMissingColumns=True)
-        .withColumn("_block", floor_to("micros", block)),
-        count=len(delays) * facts.count + probes.count,
-        bytes=len(delays) * facts.bytes + probes.bytes,
+        .unionByName(probes, allowMissingColumns=True)
+        .withColumn("_block", floor_to("micros", block))
     )
-    halves = {}
+    halves, wholes = {}, []
     for name, total in totals.items():
         halves[f"_entered_{name}"] = Total(total.kind, f"_head_{name}", "before")
-        halves[f"_staying_{name}"] = Total(total.kind, f"_tail_{name}", "after")
-    scanned = running_totals(marks, [*keys, "_block"], ["micros", "_probe", "arrival_seq"], halves)
-    return scanned.where("_probe").select(
-        *probes.rows.columns,
-        *(
-            Total(total.kind, total.column).merge(f"_entered_{name}", f"_staying_{name}").alias(name)
-            for name, total in totals.items()
-        ),
+        halves[f"_staying_{name}"] = staying = Total(total.kind, f"_tail_{name}", "after")
+        wholes.append(staying.merge(f"_entered_{name}", f"_staying_{name}").alias(name))
+    copies = len(delays) + 1
+    scanned = running_totals(
+        Snapshot(marks, copies * events.count, copies * events.bytes),
+        [*keys, "_block"],
+        ["micros", "_probe", "arrival_seq"],
+        halves,
     )
+    return scanned.where("_probe").select(*events.rows.columns, *wholes)

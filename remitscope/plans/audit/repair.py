@@ -1,8 +1,9 @@
 """Find and mend what an unreliable writer did to an audit table: doubled and lost batches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from remitscope.functions.times import floor_to
 from remitscope.operators.payments import one_row_per_message, typed
 from remitscope.operators.running import Total, running_totals
 from remitscope.schema import AUDIT_SCHEMA, PAYMENT_FIELDS
@@ -10,6 +11,8 @@ from remitscope.sources import tables
 from remitscope.sources.scratch import scratch_folder, snapshot
 from remitscope.sources.storage import save_table
 
+_BLOCK_OFFSETS = 1024
+
 
 def compact(audit: DataFrame) -> DataFrame:
     """One row per message, with the number of its copies and whether their verdicts differed."""
@@ -32,14 +35,27 @@ def compact_audit_table(
 
 
 def find_lost_ranges(audit: DataFrame) -> DataFrame:
-    """The gaps between stored offsets, each with the batches on its two sides."""
-    offsets = audit.groupBy("arrival_seq").agg(
-        F.min("batch_id").alias("first_batch"),
-        F.struct("arrival_seq", F.max("batch_id").alias("last_batch")).alias("stored"),
+    """The gaps between stored offsets, each with the batches on its two sides.
+
+    Blocks of offsets are first reduced to the ends of their unbroken runs, each on its own.
+    """
+    block = Window.partitionBy(floor_to("arrival_seq", _BLOCK_OFFSETS)).orderBy("arrival_seq")
+    offset = F.col("arrival_seq")
+    run_ends = (
+        audit.groupBy("arrival_seq")
+        .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
+        .withColumns(
+            {
+                "preceded": F.lag(offset).over(block).eqNullSafe(offset - 1),
+                "followed": F.lead(offset).over(block).eqNullSafe(offset + 1),
+            }
+        )
+        .where("NOT (preceded AND followed)")
+        .withColumn("stored", F.struct("arrival_seq", "last_batch"))
     )
     previous = {"previous": Total("max", "stored")}
-    neighbours = running_totals(snapshot(offsets), [], ["arrival_seq"], previous)
-    return neighbours.where("previous.arrival_seq + 1 < arrival_seq").selectExpr(
+    neighbours = running_totals(snapshot(run_ends), [], ["arrival_seq"], previous)
+    return neighbours.where("NOT preceded AND previous.arrival_seq + 1 < arrival_seq").selectExpr(
         "previous.arrival_seq + 1 AS first_missing",
         "arrival_seq - 1 AS last_missing",
         "arrival_seq - previous.arrival_seq - 1 AS missing_rows",

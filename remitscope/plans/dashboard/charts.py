@@ -7,7 +7,7 @@ from remitscope.functions.draws import uniform_draw
 from remitscope.functions.times import utc_hour
 from remitscope.functions.verdicts import is_flagged, verdict_class
 from remitscope.operators.ordered import top_rows_per_group
-from remitscope.operators.payments import one_row_per_message, typed
+from remitscope.operators.payments import one_row_per_message, timed, typed
 from remitscope.sources import tables
 from remitscope.sources.scratch import checkpoint
 
@@ -60,9 +60,9 @@ def thinned_points(audit: DataFrame, normal_per_day: int = 200, seed: int = 42)
     ``weight`` is the number of messages that a point stands for.
     """
     points = checkpoint(
-        typed(one_row_per_message(audit, ["amount", "tx_timestamp", "prediction_ml"]))
-        .where("event_time IS NOT NULL AND amount IS NOT NULL")
-        .drop("tx_timestamp")
+        timed(one_row_per_message(audit, ["amount", "tx_timestamp", "prediction_ml"]))
+        .where("amount IS NOT NULL")
+        .drop("tx_timestamp", "micros")
     )
     normal = points.where(~is_flagged())
     weights = normal.groupBy("event_date").agg(

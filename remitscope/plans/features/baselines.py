@@ -10,7 +10,7 @@ from remitscope.functions.verdicts import summed
 from remitscope.operators.clipping import clip_amounts
 from remitscope.operators.lookup import lookup
 from remitscope.operators.payments import typed
-from remitscope.operators.percentiles import percentiles, tally, value_at, with_ranks
+from remitscope.operators.percentiles import percentiles, tally_near, value_at, with_ranks
 from remitscope.sources import tables
 from remitscope.sources.scratch import snapshot
 
@@ -27,8 +27,8 @@ def _with_amount(payments: DataFrame) -> DataFrame:
 def pair_thresholds(payments: DataFrame, quantile: Fraction = Fraction(95, 100)) -> DataFrame:
     """Per pair the exact median and upper threshold, and the rows and frauds above the latter."""
     frauds = F.count_if("is_synthetic_fraud").alias("frauds")
-    amounts = tally(_with_amount(payments), "amount", _BY_PAIR, frauds)
     wanted = {"median_amount": Fraction(1, 2), "threshold": quantile}
+    amounts = tally_near(_with_amount(payments), "amount", wanted.values(), _BY_PAIR, frauds)
     cut_offs = snapshot(percentiles(amounts, "amount", wanted, _BY_PAIR))
     return (
         lookup(amounts.rows, cut_offs, _BY_PAIR)
@@ -65,7 +65,8 @@ def measure_drift(payments: DataFrame, history: DataFrame, bins: int = 10) -> Da
 
     Amounts are binned at the exact quantiles of ``history``.
     """
-    baseline = tally(_with_amount(history), "amount")
+    quantiles = [Fraction(k, bins) for k in range(1, bins)]
+    baseline = tally_near(_with_amount(history), "amount", quantiles)
     ranks = (f"({k} * value_rows + {bins - 1}) div {bins} - 1" for k in range(1, bins))
     edges = with_ranks(baseline, "amount").agg(*(value_at("amount", r) for r in ranks)).first()
     bin_no = sum((F.col("amount") > edge).cast("int") for edge in edges)
@@ -81,11 +82,11 @@ def measure_drift(payments: DataFrame, history: DataFrame, bins: int = 10) -> Da
             *(F.expr(f"count_if(bin_no = {no}) AS {name}") for no, name in enumerate(counts)),
         )
     )
-    known_pairs = history.select("currency_pair", F.lit(True).alias("known")).distinct()
+    known_pairs = snapshot(history.select("currency_pair", F.lit(True).alias("known")).distinct())
     unseen = "if(currency_pair IS NOT NULL AND known IS NULL, total_rows, 0)"
     index = _stability_index(counts, [expected.get(no, 0) for no in range(bins)])
     return (
-        by_pair.join(known_pairs, "currency_pair", "left")
+        lookup(by_pair, known_pairs, _BY_PAIR)
         .groupBy("event_date")
         .agg(*summed(["total_rows", *counts]), F.expr(f"sum({unseen}) AS unseen_pair_rows"))
         .select("event_date", "total_rows", index.alias("amount_psi"), "unseen_pair_rows")

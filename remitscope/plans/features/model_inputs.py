@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitscope.operators.contexts import RecordedBatches, context_summary, is_own_row
+from remitscope.operators.contexts import RecordedBatches
 from remitscope.operators.features import fit_scaler, pair_vocabulary, standardised, with_features
 from remitscope.operators.lookup import lookup
 from remitscope.operators.messages import decode_messages
@@ -19,18 +19,24 @@ _BY_CONTEXT = ["context_id"]
 
 def describe_contexts(payments: DataFrame, context_rows: int = CONTEXT_ROWS) -> DataFrame:
     """Per batch: its size, and the size, first row, batches and time span of its context."""
-    summary = context_summary()
     batches = RecordedBatches(typed(payments))
-    contexts = batches.contexts(context_rows, [*ARRIVAL_ORDER, "event_time"])
     return (
-        contexts.groupBy("context_id")
+        batches.contexts(context_rows, [*ARRIVAL_ORDER, "event_time"])
+        .groupBy("context_id", "batch_id")
         .agg(
-            F.count_if(is_own_row()).alias("batch_rows"),
-            summary["context_rows"].alias("context_rows"),
-            summary["context_first_seq"].alias("context_first_seq"),
-            F.count_distinct("batch_id").alias("context_batches"),
-            F.min("event_time").alias("context_start"),
-            F.max("event_time").alias("context_end"),
+            F.count("*").alias("members"),
+            F.min("arrival_seq").alias("first_seq"),
+            F.min("event_time").alias("start"),
+            F.max("event_time").alias("end"),
+        )
+        .groupBy("context_id")
+        .agg(
+            F.max_by("members", "batch_id").alias("batch_rows"),
+            F.sum("members").alias("context_rows"),
+            F.min_by("first_seq", "batch_id").alias("context_first_seq"),
+            F.count("*").alias("context_batches"),
+            F.min("start").alias("context_start"),
+            F.max("end").alias("context_end"),
         )
         .withColumnRenamed("context_id", "batch_id")
     )

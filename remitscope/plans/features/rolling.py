@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from remitscope.functions.amounts import filled, finite, z_score
 from remitscope.functions.times import DAY, HOUR
 from remitscope.operators.ordered import number_rows
-from remitscope.operators.payments import typed
+from remitscope.operators.payments import timed
 from remitscope.operators.trailing import Trailing, trailing_moments, trailing_totals
 from remitscope.policy import CONTEXT_ROWS
 from remitscope.schema import ARRIVAL_ORDER
@@ -61,17 +61,14 @@ def measure_velocity(payments: DataFrame) -> DataFrame:
 
     A massive sum that was split into ordinary payments shows up in ``volume_24h``.
     """
-    sent = snapshot(
-        typed(payments)
-        .where("sender_id IS NOT NULL AND event_time IS NOT NULL")
-        .selectExpr("arrival_seq", "sender_id", "unix_micros(event_time) AS micros", "amount")
-    )
+    sent = timed(payments.where("sender_id IS NOT NULL"))
+    sent = snapshot(sent.select("arrival_seq", "sender_id", "micros", "amount"))
     windows = {
         "payments_1h": Trailing("sum", "one", HOUR),
         "payments_24h": Trailing("sum", "one", DAY),
         "volume_24h": Trailing("sum", "amount", DAY),
     }
-    return trailing_totals(sent, sent.with_numbers(one="1"), ["sender_id"], windows).selectExpr(
+    return trailing_totals(sent.with_numbers(one="1"), ["sender_id"], windows).selectExpr(
         "arrival_seq", "sender_id", "timestamp_micros(micros) AS event_time", *windows
     )
 

@@ -9,7 +9,7 @@ from remitscope.functions.amounts import volume
 from remitscope.functions.times import SECOND, iso_text
 from remitscope.operators.lookup import lookup
 from remitscope.operators.ordered import number_rows
-from remitscope.operators.payments import typed
+from remitscope.operators.payments import timed, typed
 from remitscope.operators.running import Total, running_totals
 from remitscope.policy import CONTEXT_ROWS
 from remitscope.sources import tables
@@ -33,8 +33,8 @@ def profile_lateness(
 
     A row is late if it lies more than the allowance before the latest time of all earlier batches.
     """
-    timed = typed(payments).withColumn("micros", F.unix_micros("event_time"))
-    batches = snapshot(timed.groupBy("batch_id").agg(F.max("micros").alias("latest")))
+    payments = timed(payments)
+    batches = snapshot(payments.groupBy("batch_id").agg(F.max("micros").alias("latest")))
     marks = running_totals(batches, [], ["batch_id"], {"mark": Total("max", "latest")})
 
     def figures(seconds: int) -> Column:
@@ -47,7 +47,7 @@ def profile_lateness(
             volume(late).alias("late_volume"),
         )
 
-    marked = lookup(timed, snapshot(marks), ["batch_id"])
+    marked = lookup(payments, snapshot(marks), ["batch_id"])
     return marked.select(F.inline(F.array(*map(figures, allowances))))
 
 

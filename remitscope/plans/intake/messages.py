@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from remitscope.config import Settings
 from remitscope.functions.json_values import as_text, json_type, parse_members
-from remitscope.operators.messages import decode_messages, encode_payments
+from remitscope.functions.times import SECOND, utc_hour
+from remitscope.operators.messages import DEFECTS, decode_messages, encode_payments
+from remitscope.operators.payments import typed
 from remitscope.schema import JSON_KEYS, PAYMENT_FIELDS
 from remitscope.sources import tables
 from remitscope.sources.scratch import scratch_folder
@@ -63,3 +65,30 @@ def profile_fields(messages: DataFrame) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that occur in the topic."""
     return profile_fields(tables.messages(spark, data_dir))
+
+
+def measure_health(messages: DataFrame) -> DataFrame:
+    """Per UTC hour of sending: the load, the unreadable messages by defect, and the delay.
+
+    The delay runs from a payment's own time to its sending, so it shows a publisher that lags or
+    replays old payments. It is negative if the payment is dated ahead.
+    """
+    delay = F.expr(f"(unix_micros(sent_at) - unix_micros(event_time)) / {SECOND}")
+    return (
+        typed(decode_messages(messages))
+        .withColumn("delay", delay)
+        .groupBy(utc_hour("sent_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
+            *(F.count_if(F.col("defect") == each).alias(f"{each}_messages") for each in DEFECTS),
+            F.count("delay").alias("timed_messages"),
+            F.avg("delay").alias("mean_delay_seconds"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+    )
+
+
+def topic_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's load, defects and delays, hour by hour."""
+    return measure_health(tables.messages(spark, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import finite, volume
-from remitscope.functions.times import parse_instant
 from remitscope.functions.verdicts import is_flagged, summed
 from remitscope.operators.lookup import lookup
+from remitscope.operators.payments import typed
 from remitscope.operators.rules import apply_rules
 from remitscope.operators.running import Total, running_totals
 from remitscope.sources import tables
@@ -95,24 +95,27 @@ def alert_sender_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_risky_corridors(audit: DataFrame, currency_pairs: DataFrame) -> DataFrame:
     """Every sender and receiver with payments on a high-risk route, and how many went unflagged."""
-    risky = F.col("high_risk_route")
-    risky_time = F.when(risky, parse_instant("tx_timestamp"))
-    risky_pairs = F.collect_set(F.when(risky, F.col("currency_pair")))
-    return (
-        apply_rules(audit.dropna(subset=["sender_id", "receiver_id"]), currency_pairs)
-        .withColumn("risky_time", risky_time)
-        .groupBy("sender_id", "receiver_id")
+    corridor = ["sender_id", "receiver_id"]
+    between_companies = audit.dropna(subset=corridor)
+    risky = snapshot(
+        typed(apply_rules(between_companies, currency_pairs).where("high_risk_route"))
+        .groupBy(*corridor)
         .agg(
-            F.count("*").alias("total_rows"),
-            F.count_if(risky).alias("risky_rows"),
-            volume(risky).alias("risky_volume"),
-            F.count_if(risky & ~is_flagged()).alias("unflagged_rows"),
-            F.array_join(F.sort_array(risky_pairs), ",").alias("risky_pairs"),
-            F.min("risky_time").alias("first_time"),
-            F.max("risky_time").alias("last_time"),
+            F.count("*").alias("risky_rows"),
+            volume().alias("risky_volume"),
+            F.count_if(~is_flagged()).alias("unflagged_rows"),
+            F.array_join(F.sort_array(F.collect_set("currency_pair")), ",").alias("risky_pairs"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
         )
+    )
+    totals = (
+        lookup(between_companies, risky, corridor)
         .where("risky_rows > 0")
+        .groupBy(*corridor)
+        .agg(F.count("*").alias("total_rows"))
     )
+    return totals.join(risky.rows, corridor)
 
 
 def high_risk_corridors(spark: SparkSession, data_dir: str) -> DataFrame:

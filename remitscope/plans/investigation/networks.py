@@ -7,14 +7,15 @@ from remitscope.functions.amounts import volume
 from remitscope.functions.times import DAY, floor_to
 from remitscope.functions.verdicts import is_flagged
 from remitscope.operators.components import connected_components
-from remitscope.operators.lookup import lookup
-from remitscope.operators.payments import typed
+from remitscope.operators.lookup import lookup, matching
+from remitscope.operators.payments import timed
 from remitscope.operators.trailing import Trailing, trailing_totals
 from remitscope.policy import MASSIVE_AMOUNT
 from remitscope.sources import tables
 from remitscope.sources.scratch import checkpoint, scratch_table, snapshot
 
 _PARTIES = ["sender_id", "receiver_id"]
+_TRANSFER = ["arrival_seq", *_PARTIES, "micros"]
 
 
 def find_rings(audit: DataFrame) -> DataFrame:
@@ -64,23 +65,17 @@ def trace_funds(
     distance. A hop is a sliding minimum over a company's incoming payments, so incoming and
     outgoing payments are never paired up.
     """
-    is_origin = is_flagged() & (F.col("amount") >= origin_amount)
-    transfers = scratch_table(
-        typed(audit)
-        .dropna(subset=[*_PARTIES, "event_time"])
-        .groupBy("arrival_seq", *_PARTIES, F.unix_micros("event_time").alias("micros"))
-        .agg(F.bool_or(is_origin).alias("is_origin"))
-    )
-    identity = ["arrival_seq", *_PARTIES, "micros"]
-    reached = frontier = transfers.where("is_origin").selectExpr(
-        *identity, "arrival_seq AS origin_seq", "0 AS hops"
-    )
+    is_origin = (is_flagged() & (F.col("amount") >= origin_amount)).alias("is_origin")
+    transfers = scratch_table(timed(audit.dropna(subset=_PARTIES)).select(*_TRANSFER, is_origin))
+    origins = transfers.where("is_origin").selectExpr(*_TRANSFER, "arrival_seq AS origin_seq")
+    frontier = snapshot(origins.distinct())
+    reached = frontier.rows.withColumn("hops", F.lit(0))
     for hop in range(1, max_hops + 1):
-        followers = _followers(transfers.select(identity), frontier, max_delay)
-        frontier = scratch_table(followers.join(reached, identity, "anti"))
-        if frontier.isEmpty():
+        if frontier.count == 0:
             break
-        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hop)))
+        followers = _followers(transfers.select(_TRANSFER), frontier.rows, reached, max_delay)
+        frontier = snapshot(followers, scratch_table)
+        reached = reached.unionByName(frontier.rows.withColumn("hops", F.lit(hop)))
     return (
         reached.groupBy("arrival_seq")
         .agg(F.min(F.struct("hops", "origin_seq")).alias("nearest"))
@@ -88,22 +83,29 @@ def trace_funds(
     )
 
 
-def _followers(transfers: DataFrame, frontier: DataFrame, max_delay: int) -> DataFrame:
-    """The transfers that follow one of ``frontier``, each with the lowest origin among those."""
+def _followers(
+    transfers: DataFrame, frontier: DataFrame, reached: DataFrame, max_delay: int
+) -> DataFrame:
+    """The transfers not yet ``reached`` that follow one of ``frontier``, with the lowest origin."""
     # The receiver can spend the money from the next microsecond on.
     funds = frontier.selectExpr(
-        "arrival_seq", "receiver_id AS sender_id", "micros + 1 AS micros", "origin_seq AS origin"
+        "arrival_seq", "receiver_id AS sender_id", "micros + 1 AS micros", "origin_seq AS funded_by"
     )
     period = floor_to("micros", max_delay)
     periods = F.explode(F.array(period, period + max_delay)).alias("period")
-    funded = funds.select("sender_id", periods, F.lit(True).alias("funded")).distinct()
-    marked = lookup(
-        transfers.withColumn("period", period), snapshot(funded), ["sender_id", "period"]
+    candidates = (
+        matching(transfers.withColumn("period", period), funds.select("sender_id", periods))
+        .select(_TRANSFER)
+        .distinct()
+        .join(reached, _TRANSFER, "anti")
+    )
+    events = snapshot(candidates.unionByName(funds, allowMissingColumns=True))
+    lowest = {"origin_seq": Trailing("min", "funded_by", max_delay)}
+    return (
+        trailing_totals(events, ["sender_id"], lowest)
+        .where("funded_by IS NULL AND origin_seq IS NOT NULL")
+        .drop("funded_by")
     )
-    candidates = snapshot(marked.where("funded").select(transfers.columns))
-    lowest = {"origin_seq": Trailing("min", "origin", max_delay)}
-    followers = trailing_totals(candidates, snapshot(funds), ["sender_id"], lowest)
-    return followers.dropna(subset="origin_seq")
 
 
 def trace_flagged_funds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from remitscope.functions.verdicts import (
     summed,
 )
 from remitscope.operators.ordered import top_rows_per_group
-from remitscope.operators.payments import typed
+from remitscope.operators.payments import timed, typed
 from remitscope.operators.rules import apply_rules
 from remitscope.operators.running import Total, running_totals
 from remitscope.policy import ALERT_LIST_ROWS
@@ -104,20 +104,20 @@ def largest_missed_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_alarm_episodes(audit: DataFrame) -> DataFrame:
     """The maximal runs of consecutive clock hours whose flagged rate is above the alarm level."""
     hours = snapshot(
-        typed(audit)
-        .groupBy(floor_to(F.unix_micros("event_time"), HOUR).alias("hour"))
+        timed(audit)
+        .groupBy(floor_to("micros", HOUR).alias("hour"))
         .agg(
             F.count("*").alias("total_rows"),
             F.count_if(is_flagged()).alias("flagged_rows"),
             volume(is_flagged()).alias("flagged_volume"),
         )
-        .where(in_alarm() & F.isnotnull("hour"))
+        .where(in_alarm())
         .withColumn("length", F.lit(HOUR))
     )
     # Within an episode the clock and the time spent in alarm advance together.
-    timed = running_totals(hours, [], ["hour"], {"time_in_alarm": Total("sum", "length")})
+    clocked = running_totals(hours, [], ["hour"], {"time_in_alarm": Total("sum", "length")})
     return (
-        timed.groupBy(F.expr("hour - time_in_alarm AS episode"))
+        clocked.groupBy(F.expr("hour - time_in_alarm AS episode"))
         .agg(
             F.timestamp_micros(F.min("hour")).alias("episode_start"),
             F.timestamp_micros(F.max("hour") + HOUR).alias("episode_end"),

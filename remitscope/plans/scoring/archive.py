@@ -1,10 +1,10 @@
 """Judge stored payments: batch by batch as the live scorer would, or with long-lived models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from remitscope.config import Settings
 from remitscope.functions.amounts import finite
+from remitscope.operators.contexts import HISTORY_COLUMNS
 from remitscope.operators.detector import Detector, judge_batches, judge_groups, judge_table
 from remitscope.operators.forest import ForestParams
 from remitscope.operators.payments import one_row_per_message
@@ -59,9 +59,9 @@ def score_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_by_category(payments: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """Judge each payment against its own line of business; null is a category like any other."""
-    inputs = payments.select("arrival_seq", "merchant_category", "amount", "currency_pair")
-    judged = judge_groups(inputs, ["merchant_category"], params, {"group_rows": F.count("*")})
-    return judged.select("arrival_seq", "merchant_category", "group_rows", *_VERDICT)
+    category = "merchant_category"
+    judged = judge_groups(payments.select(*HISTORY_COLUMNS, category), [category], params)
+    return judged.selectExpr("arrival_seq", category, "context_rows AS group_rows", *_VERDICT)
 
 
 def score_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

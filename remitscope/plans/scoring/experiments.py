@@ -1,6 +1,6 @@
 """How much the detector's choices matter: contamination, context size, encoding and seed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -14,8 +14,8 @@ from remitscope.functions.verdicts import (
     label_counts,
     verdict,
 )
-from remitscope.operators.contexts import HISTORY_COLUMNS, RecordedBatches, is_own_row
-from remitscope.operators.detector import TrainingSet, judge_groups, judge_table
+from remitscope.operators.contexts import HISTORY_COLUMNS, RecordedBatches
+from remitscope.operators.detector import TrainingSet, judge_recorded, judge_table
 from remitscope.operators.forest import ForestParams, collect_leaves, score_column
 from remitscope.operators.percentiles import percentiles, tally
 from remitscope.operators.rules import plant_anomalies
@@ -35,7 +35,7 @@ def sweep_contamination(
     The share only moves the threshold, so rows are scored once and counted per distinct score.
     """
     training = TrainingSet.of(payments)
-    score = score_column(collect_leaves(training.grow(params)))
+    score = training.score(params)
     scores = tally(training.features.withColumn("score", score), "score", [], *label_counts())
     quantiles = {f"top_{percent}": 1 - Fraction(percent, 100) for percent in percents}
     thresholds = percentiles(scores, "score", quantiles).first()
@@ -74,19 +74,11 @@ def backtest_context_sizes(
 ) -> DataFrame:
     """Every payment's verdict under each context size; 0 judges each batch on its own."""
     batches = RecordedBatches(payments.select(*HISTORY_COLUMNS, "is_synthetic_fraud"))
-
-    def for_all_sizes(table: Callable[[int], DataFrame]) -> DataFrame:
-        parts = (table(size).withColumn("context_size", F.lit(size)) for size in sizes)
-        return reduce(DataFrame.unionByName, parts)
-
-    judged = judge_groups(
-        for_all_sizes(batches.contexts),
-        ["context_size", "context_id"],
-        params,
-        {"context_rows": F.count("*")},
-        for_all_sizes(batches.context_sizes),
+    judged = (
+        judge_recorded(batches, params, size).withColumn("context_size", F.lit(size))
+        for size in sizes
     )
-    return judged.where(is_own_row()).select(
+    return reduce(DataFrame.unionByName, judged).select(
         "context_size",
         "arrival_seq",
         "context_rows",
@@ -115,10 +107,7 @@ def compare_encodings(payments: DataFrame, params: ForestParams = ForestParams()
     A rank says nothing about rarity, so a rare pair between two common ones hides from the forest.
     """
     training = TrainingSet.of(payments)
-    scores = {
-        encoding: score_column(collect_leaves(training.grow(params, pair_feature=column)), column)
-        for encoding, column in (("code", "pair_code"), ("share", "pair_share"))
-    }
+    scores = {name: training.score(params, f"pair_{name}") for name in ("code", "share")}
     thresholds = training.thresholds(list(scores.values()), params)
     scored = training.features.withColumns({f"{name}_score": s for name, s in scores.items()})
     return scored.withColumns(

@@ -54,10 +54,9 @@ ARCHIVE_SCHEMA = StructType(
 
 AUDIT_SCHEMA = StructType([*ARCHIVE_SCHEMA, StructField("prediction_ml", IntegerType())])
 
-# An audit row together with the evidence behind its verdict.
-VERDICT_SCHEMA = StructType(
+# What a verdict rests on: the model's view of the payment, and the context it was fitted to.
+EVIDENCE_SCHEMA = StructType(
     [
-        *AUDIT_SCHEMA,
         StructField("pair_code", IntegerType()),
         StructField("score", DoubleType()),
         StructField("threshold", DoubleType()),
@@ -66,6 +65,7 @@ VERDICT_SCHEMA = StructType(
         StructField("context_mean_amount", DoubleType()),
     ]
 )
+VERDICT_SCHEMA = StructType([*AUDIT_SCHEMA, *EVIDENCE_SCHEMA])
 
 CURRENCY_PAIR_SCHEMA = StructType(
     [StructField("currency_pair", StringType()), StructField("is_high_risk", BooleanType())]

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from remitscope.operators.detector import Detector
 from remitscope.operators.features import fit_scaler, standardised, with_features
 from remitscope.operators.forest import NODE_DDL, ForestParams, collect_leaves
+from remitscope.session import concurrently
 from remitscope.sources.scratch import Snapshot, measured
-from remitscope.sources.storage import concurrently, save_table
+from remitscope.sources.storage import save_table
 
 _TABLES = {
     "vocabulary": "currency_pair string, pair_rows bigint, pair_code int",

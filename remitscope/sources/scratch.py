@@ -85,7 +85,7 @@ def _measures(schema: StructType) -> list[Column]:
 
 
 def _fields_bytes(schema: StructType, parent: str = "") -> str:
-    """SQL for the size of a row or struct in Spark's format: a word per field, then the contents."""
+    """SQL for the size of a row or struct in Spark's format: a word per field, plus contents."""
     contents = (_content_bytes(f"{parent}`{field.name}`", field.dataType) for field in schema)
     return " + ".join([str(8 + 8 * len(schema)), *(f"coalesce({c}, 0)" for c in contents if c)])
 

@@ -1,18 +1,13 @@
 """Folders and Parquet tables on any file system that Hadoop can reach."""
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TRIGGER_BYTES_PER_CORE = 256 * 2**20
 
-Result = TypeVar("Result")
-
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as that file system takes it."""
@@ -118,7 +113,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Follow a Parquet file or folder as a stream. An absent folder is created empty.
+    """Follow a Parquet file or folder as a stream.
 
     ``options`` go to Spark's file source. Unless they limit a trigger themselves, a backlog is
     worked off in triggers of ``TRIGGER_BYTES_PER_CORE``.
@@ -131,21 +126,9 @@ def stream_table(
     if file_system.isFile(location):
         # The file source takes only folders and patterns, so a file is named by a pattern.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
-    elif not file_system.exists(location):
-        file_system.mkdirs(location)
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions at once, so that none leaves the cluster idle.
-
-    All of them run to their end. The first error, if any, is raised then.
-    """
-    with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(each)) for each in actions]
-    return [each.result() for each in running]
-
-
 def remembered(spark: SparkSession, folder: str, name: str, decide: Callable[[], int]) -> int:
     """A number that is decided at a job's first start and holds for all its restarts.
 

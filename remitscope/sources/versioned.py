@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from remitscope.operators.lookup import matching
 from remitscope.sources.storage import OwnFolders, empty_table, is_complete, list_folder
 
 # After this many folders of changes the table is written whole again, to keep reads cheap.
@@ -39,12 +40,15 @@ class VersionedTable:
         """The newest version that was written completely, if any."""
         return max(self._live_folders(), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of its newest version, or of the newest one below ``before``."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of its newest version, or of the newest one below ``before``.
+
+        With ``keys``, only their rows are returned, and no others are merged.
+        """
         folders = self._live_folders(before)
         if not folders:
             return empty_table(self._spark, self._schema)
-        rows = self._scan(folders)
+        rows = self._scan(folders) if keys is None else matching(self._scan(folders), keys)
         return (self._newest_per_key(rows) if len(folders) > 1 else rows).drop("_version")
 
     def replace(self, rows: DataFrame, version: int) -> None:

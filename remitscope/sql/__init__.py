@@ -27,9 +27,14 @@ _INSTANT = r"""CASE WHEN regexp_full_match({0},
     THEN make_timestamp(epoch_us(try_cast({0} AS TIMESTAMPTZ))) END"""
 
 
+def sql_file(job: Callable) -> Path:
+    """Where the SQL of a job lies, if SQL can state its result."""
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+
+
 def sql_for(job: Callable) -> str:
     """The complete statement for a job, preceded by the shared views that it needs."""
-    body = _read(Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql"))
+    body = _read(sql_file(job))
     views: list[str] = []
     for name in reversed(_SHARED_VIEWS):
         if any(name in text for text in (body, *views)):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from remitscope.session import session_defaults
 from remitscope.sources.storage import read_table, save_partitions
 from remitscope.sources.versioned import VersionedTable
 
@@ -22,6 +23,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    spark_defaults: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,14 +44,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. With no trigger ``interval``, stop once the present input is done."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .start()
         )
+        with session_defaults(self.spark, self.spark_defaults):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the ``result``."""
@@ -91,10 +94,12 @@ class TriggerLog:
         stamped = rows.withColumn("trigger", F.lit(trigger)).to(self._schema)
         save_partitions(stamped, self._path, self._partition_by)
 
-    def read(self, trigger: int | None = None) -> DataFrame:
-        """All rows, or those of one trigger."""
+    def read(self, triggers: range | None = None) -> DataFrame:
+        """All rows, or those of a range of triggers."""
         rows = read_table(self._spark, self._path, self._schema)
-        return (rows if trigger is None else rows.where(f"trigger = {trigger}")).drop("trigger")
+        if triggers is not None:
+            rows = rows.where(F.col("trigger").between(triggers.start, triggers.stop - 1))
+        return rows.drop("trigger")
 
 
 @contextmanager

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from remitscope.config import Settings
 from remitscope.functions.verdicts import is_flagged
-from remitscope.operators.contexts import context_summary
 from remitscope.operators.detector import judge_batches
 from remitscope.sources import tables
 from remitscope.sources.scratch import scratch_folder
@@ -76,10 +75,11 @@ def run_drill(
 
 def summarise_batches(audit: DataFrame) -> DataFrame:
     """Per batch: its stored and distinct rows, the context it was judged in, and its alerts."""
+    context = ["context_rows", "context_first_seq", "context_mean_amount"]
     return audit.groupBy("batch_id").agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("arrival_seq").alias("distinct_rows"),
-        *(F.max(name).alias(name) for name in context_summary()),
+        *(F.max(name).alias(name) for name in context),
         F.count_if(is_flagged()).alias("flagged_rows"),
     )
 

@@ -17,6 +17,14 @@ class FirstDeliveries(UpsertJob):
     of arrival, and the retries of a hot transaction are combined before the shuffle.
     """
 
+    # No transaction is ever forgotten, so the state must be able to outgrow the executors' memory.
+    spark_defaults = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
     keys = ["transaction_id"]
     schema = (
         "transaction_id string, first_offset bigint, last_offset bigint, deliveries bigint, "

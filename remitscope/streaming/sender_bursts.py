@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import volume
 from remitscope.functions.times import MINUTE, floor_to
+from remitscope.functions.verdicts import summed
+from remitscope.operators.lookup import lookup, matching
 from remitscope.operators.messages import decode_messages
-from remitscope.operators.payments import typed
+from remitscope.operators.payments import timed
 from remitscope.sources import tables
-from remitscope.sources.scratch import scratch_folder
+from remitscope.sources.scratch import scratch_folder, snapshot
 from remitscope.streaming.job import TriggerLog, UpsertJob
 
 
@@ -42,11 +44,8 @@ class SenderBursts(UpsertJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            typed(decode_messages(stream))
-            .selectExpr("sender_id", "receiver_id", "amount", "unix_micros(event_time) AS micros")
-            .dropna(subset=["sender_id", "micros"])
-        )
+        sent = timed(decode_messages(stream)).where("sender_id IS NOT NULL")
+        return sent.select("sender_id", "receiver_id", "amount", "micros")
 
     def store(self, batch: DataFrame, trigger: int) -> None:
         slot = floor_to("micros", self.gap).alias("slot")
@@ -57,20 +56,27 @@ class SenderBursts(UpsertJob):
             volume().alias("volume"),
         )
         self.cells.append(cells, trigger)
-        active = self.cells.read(trigger).select("sender_id").distinct()
-        of_active = self.cells.read().join(active, "sender_id", "semi")
-        self.table.upsert(self._bursts(of_active), trigger)
+        cells = self.cells.read(range(trigger, trigger + 1))
+        if trigger > 0:
+            earlier = matching(self.cells.read(range(trigger)), cells.select("sender_id"))
+            cells = cells.union(earlier)
+        self.table.upsert(self._bursts(cells), trigger)
 
     def _bursts(self, cells: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("sender_id").orderBy("slot")
-        pause = F.min("first") - F.lag(F.max("last")).over(in_time)
-        sessions = (
+        session = Window.partitionBy("sender_id", "session")
+        burst_slots = snapshot(
             cells.groupBy("sender_id", "slot")
-            .agg((pause >= self.gap).alias("opens"))
-            .select("sender_id", "slot", F.count_if("opens").over(in_time).alias("session"))
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), *summed(["messages"]))
+            .withColumn("opens", F.col("first") - F.lag("last").over(in_time) >= self.gap)
+            .withColumn("session", F.count_if("opens").over(in_time))
+            .withColumn("session_messages", F.sum("messages").over(session))
+            .where(F.col("session_messages") >= self.min_messages)
+            .select("sender_id", "slot", "session")
         )
         return (
-            cells.join(sessions, ["sender_id", "slot"])
+            lookup(cells, burst_slots, ["sender_id", "slot"])
+            .where("session IS NOT NULL")
             .groupBy("sender_id", "session")
             .agg(
                 F.timestamp_micros(F.min("first")).alias("first_time"),
@@ -79,7 +85,6 @@ class SenderBursts(UpsertJob):
                 F.count_distinct("receiver_id").alias("receivers"),
                 F.sum("volume").alias("volume"),
             )
-            .where(F.col("messages") >= self.min_messages)
         )
 
 

@@ -1,40 +1,34 @@
 """A live baseline for every sender, from a restart-safe buffer of its latest payments."""
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import islice
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from remitscope.functions.amounts import filled
+from remitscope.functions.amounts import deviation, filled, mean
+from remitscope.functions.verdicts import summed
 from remitscope.operators.messages import decode_messages
+from remitscope.operators.ordered import top_rows_per_group
 from remitscope.policy import CONTEXT_ROWS
 from remitscope.sources import tables
 from remitscope.sources.scratch import scratch_folder
-from remitscope.streaming.job import UpsertJob
+from remitscope.streaming.job import UpsertJob, cached
 
 _BUFFERED = ["msg_offset", "amount", "currency_pair"]
-_STATE_DDL = "seen bigint, offsets array<bigint>, amounts array<double>, pairs array<string>"
-
-# Arrow batches that are thinned together: a million rows with Spark's default batch size.
-_BATCHES_PER_CHUNK = 100
 
 
 class SenderContexts(UpsertJob):
-    """Keeps each sender's latest messages in Spark's state store, and their statistics in a table.
+    """Keeps a row per sender with its latest messages in a ``buffer``, and their statistics.
 
-    Every input task first cuts its messages down to what could enter a buffer, so a hot sender
-    does not flood the one task that holds its state.
+    The stored table is the job's only state: a trigger joins its senders to their buffers and
+    writes new ones. That stays in the JVM, whereas a stateful Python function would be called once
+    per sender. Every input task first cuts a hot sender down to what could enter its buffer.
     """
 
+    output_mode = "append"
     keys = ["sender_id"]
     schema = (
         "sender_id string, seen_rows bigint, context_rows bigint, first_offset bigint, "
-        "last_offset bigint, mean_amount double, sd_amount double, distinct_pairs bigint"
+        "last_offset bigint, mean_amount double, sd_amount double, distinct_pairs bigint, "
+        "buffer array<struct<msg_offset: bigint, amount: double, currency_pair: string>>"
     )
 
     def __init__(self, spark: SparkSession, folder: str, size: int = CONTEXT_ROWS) -> None:
@@ -42,62 +36,39 @@ class SenderContexts(UpsertJob):
         self.size = size
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        sent = (
-            decode_messages(stream)
-            .where("sender_id IS NOT NULL")
-            .withColumns({"amount": filled(), "stands_for": F.lit(1).cast("long")})
-            .select("sender_id", "stands_for", *_BUFFERED)
-        )
-        return (
-            sent.mapInPandas(partial(_thin_out, self.size), sent.schema)
-            .groupBy("sender_id")
-            .applyInPandasWithState(
-                partial(_update_buffer, self.size),
-                self.schema,
-                _STATE_DDL,
-                self.output_mode,
-                GroupStateTimeout.NoTimeout,
+        sent = decode_messages(stream).where("sender_id IS NOT NULL")
+        return sent.withColumn("amount", filled()).select("sender_id", *_BUFFERED)
+
+    def store(self, batch: DataFrame, trigger: int) -> None:
+        with (
+            cached(batch) as sent,
+            cached(self.table.read(before=trigger, keys=sent.select(self.keys))) as stored,
+        ):
+            seen = (
+                stored.select("sender_id", "seen_rows")
+                .union(sent.select("sender_id", F.lit(1)))
+                .groupBy("sender_id")
+                .agg(*summed(["seen_rows"]))
             )
+            candidates = sent.union(stored.select("sender_id", F.inline("buffer")))
+            self.table.upsert(self._baselines(candidates).join(seen, "sender_id"), trigger)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("buffer")
+
+    def _baselines(self, messages: DataFrame) -> DataFrame:
+        latest = top_rows_per_group(messages, self.keys, [F.desc("msg_offset")], self.size, "age")
+        return latest.groupBy("sender_id").agg(
+            F.count("*").alias("context_rows"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            mean("amount").alias("mean_amount"),
+            deviation("amount").alias("sd_amount"),
+            F.size(F.collect_set("currency_pair")).alias("distinct_pairs"),
+            F.collect_list(F.struct(*_BUFFERED)).alias("buffer"),
         )
 
 
-def _thin_out(size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each sender's latest ``size`` messages; the newest also stands for those left out."""
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-        messages = pd.concat(chunk, ignore_index=True).sort_values("msg_offset", ascending=False)
-        by_sender = messages.groupby("sender_id", sort=False)["msg_offset"]
-        age = by_sender.cumcount()
-        messages["stands_for"] += (age == 0) * (by_sender.transform("size") - size).clip(lower=0)
-        yield messages[age < size]
-
-
-def _update_buffer(
-    size: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    seen, *stored = state.get if state.exists else (0, [], [], [])
-    buffer = [np.array(values, kind) for values, kind in zip(stored, (np.int64, float, object))]
-    for messages in batches:
-        seen += int(messages["stands_for"].to_numpy().sum())
-        buffer = [np.append(old, messages[name].to_numpy()) for old, name in zip(buffer, _BUFFERED)]
-        latest = buffer[0].argsort()[-size:]
-        buffer = [values[latest] for values in buffer]
-    state.update((seen, *(values.tolist() for values in buffer)))
-
-    offsets, amounts, pairs = buffer
-    constant = amounts.min() == amounts.max()
-    baseline = {
-        "sender_id": key[0],
-        "seen_rows": seen,
-        "context_rows": len(offsets),
-        "first_offset": offsets[0],
-        "last_offset": offsets[-1],
-        "mean_amount": amounts[0] if constant else amounts.mean(),
-        "sd_amount": 0.0 if constant else amounts.std(),
-        "distinct_pairs": len(set(pairs) - {None}),
-    }
-    yield pd.DataFrame(np.array([list(baseline.values())], object), columns=list(baseline))
-
-
 def stream_sender_contexts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

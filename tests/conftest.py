@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from remitscope.operators import detector, forest, lookup, running
+from remitscope.operators import detector, forest, lookup, running, trailing
 from tests.support import awkward
 
 
@@ -66,6 +66,7 @@ def shrink_limits(monkeypatch, session_conf):
 
     def shrink() -> None:
         monkeypatch.setattr(running, "MIN_SLICE_ROWS", 7)
+        monkeypatch.setattr(trailing, "BUSY_BLOCK_ROWS", 8)
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(lookup, "SHARD_ROWS", 40)
         monkeypatch.setattr(detector, "TASK_GROUP_ROWS", 1000)

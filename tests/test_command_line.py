@@ -75,3 +75,24 @@ def test_from_a_payments_table_to_the_dashboard(spark, awkward_dir, tmp_path, co
     overall = spark.read.parquet(f"{tmp_path}/report/figures").where("all_pairs").first()
     assert overall.total_rows == tables.payments(spark, awkward_dir).count()
     assert overall.flagged_pct == pytest.approx(20, abs=1) and overall.alarm
+
+
+def test_every_job_is_listed_and_described_in_the_readme(capsys):
+    main(["jobs"])
+    names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert "kpi_cube" in names
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
+def test_a_job_saves_its_result_and_keeps_its_own_tables(spark, awkward_dir, tmp_path):
+    options = ["--output-dir", str(tmp_path), "--save", f"{tmp_path}/result"]
+    main(["job", "alert_lines", awkward_dir, *options])
+    written = spark.read.text(f"{tmp_path}/alert_lines").count()
+    assert spark.read.parquet(f"{tmp_path}/result").count() == written > 0
+
+
+@pytest.mark.parametrize("arguments", [["nothing", "x"], ["kpi_cube", "x", "--output-dir", "y"]])
+def test_wrong_job_arguments_are_refused(arguments):
+    with pytest.raises(SystemExit):
+        main(["job", *arguments])

@@ -2,68 +2,11 @@
 
 import pytest
 
-from remitscope.plans.audit import current_state, database, repair
-from remitscope.plans.dashboard import charts, figures, listings, report
-from remitscope.plans.features import baselines, model_inputs, rolling
-from remitscope.plans.intake import arrivals, foreign_events, messages
-from remitscope.plans.investigation import companies, networks
-from remitscope.plans.quality import verdicts
-from remitscope.plans.rules import yardstick
-from remitscope.sql import sql_for
-from remitscope.streaming import monitors, retries, screening, sender_bursts, sender_contexts
+from remitscope.catalog import all_jobs
+from remitscope.sql import sql_file, sql_for
 from tests.support.compare import assert_same_rows, run_sql
 
-JOBS = [
-    arrivals.late_arrival_profile,
-    arrivals.normalize_event_times,
-    arrivals.plan_backfill_batches,
-    baselines.amount_thresholds_by_pair,
-    baselines.clipped_amount_baselines,
-    baselines.daily_feature_drift,
-    charts.chart_density_grid,
-    charts.chart_points,
-    companies.alert_sender_history,
-    companies.company_risk_ranking,
-    companies.high_risk_corridors,
-    current_state.upsert_resent_payments,
-    database.audit_database_roundtrip,
-    figures.kpi_cube,
-    figures.pair_filter_choices,
-    figures.pair_view_tiles,
-    foreign_events.events_as_payments,
-    listings.alert_lines,
-    listings.audit_newest_first,
-    listings.latest_alerts,
-    listings.latest_alerts_by_pair,
-    messages.parse_messages,
-    messages.payload_field_profile,
-    model_inputs.apply_saved_scaler,
-    model_inputs.context_pair_codes,
-    model_inputs.context_scaled_features,
-    model_inputs.micro_batch_contexts,
-    monitors.stream_alert_console,
-    monitors.stream_rate_alarm,
-    monitors.stream_running_kpis,
-    networks.alert_rings,
-    networks.trace_flagged_funds,
-    repair.audit_lost_ranges,
-    repair.compact_audit_table,
-    report.refresh_dashboard,
-    retries.stream_first_deliveries,
-    rolling.rolling_amount_zscores,
-    rolling.sender_rolling_zscores,
-    rolling.sender_velocity,
-    screening.land_message_stream,
-    screening.stream_rule_alerts,
-    sender_bursts.stream_sender_bursts,
-    sender_contexts.stream_sender_contexts,
-    verdicts.alarm_episodes,
-    verdicts.daily_detector_quality,
-    verdicts.detector_recall_by_rule,
-    verdicts.largest_missed_frauds,
-    yardstick.amount_limit_curve,
-    yardstick.rule_labels,
-]
+JOBS = [job for job in all_jobs().values() if sql_file(job).exists()]
 pytestmark = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from remitscope.operators.detector import judge_batches, judge_table
 from remitscope.operators.forest import ForestParams
 from remitscope.plans.rules import yardstick
-from remitscope.plans.scoring import archive, experiments, explanations, supervised
+from remitscope.plans.scoring import archive, experiments, explanations, ranking, supervised
 from remitscope.sources import tables
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records
@@ -140,6 +140,27 @@ def test_contamination_sweep(spark, awkward_dir, payments, whole):
         }
 
 
+def test_ranking_quality(spark, awkward_dir, payments, whole):
+    result = records(ranking.score_ranking_quality(spark, awkward_dir))
+    scored = [row | judged for row, judged in zip(payments, whole)]
+    labelled = [row for row in scored if row["is_synthetic_fraud"] is not None]
+    assert len(result) == len({*column(labelled, "currency_pair"), None})
+    for view in result:
+        rows = [row for row in labelled if view["currency_pair"] in (None, row["currency_pair"])]
+        scores, is_fraud = (np.array(column(rows, name)) for name in ("score", "is_synthetic_fraud"))
+        frauds, normals = scores[is_fraud], scores[~is_fraud]
+        wins = (1 + np.sign(frauds[:, None] - normals)) / 2
+        precisions = [is_fraud[scores >= score].mean() for score in frauds]
+        assert view == {
+            "all_pairs": view["currency_pair"] is None,
+            "currency_pair": view["currency_pair"],
+            "fraud_rows": len(frauds),
+            "normal_rows": len(normals),
+            "roc_auc": pytest.approx(wins.mean()) if wins.size else None,
+            "average_precision": pytest.approx(np.mean(precisions)) if precisions else None,
+        }
+
+
 def test_pair_encodings(spark, awkward_dir, payments, whole, tmp_path):
     result = experiments.pair_encoding_comparison(spark, awkward_dir, str(tmp_path))
     judged = records(result, "arrival_seq")
@@ -246,6 +267,7 @@ def test_a_history_of_one_class_predicts_that_class(spark, awkward_dir, label, p
         (experiments.verdict_stability, 0),
         (experiments.planted_anomaly_recall, 3),
         (explanations.explain_alerts, 0),
+        (ranking.score_ranking_quality, 0),
         (supervised.supervised_fraud_baseline, 0),
     ],
 )

@@ -68,7 +68,7 @@ def test_a_delivery_that_the_database_rejects_is_rolled_back(spark):
     assert stored(spark, audit) == [(1, 1, 3)]
 
 
-def test_rows_staged_twice_by_a_repeated_task_are_stored_once(spark, monkeypatch):
+def test_rows_loaded_twice_by_a_repeated_task_are_stored_once(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 
     def write_twice(*arguments):
@@ -82,6 +82,16 @@ def test_rows_staged_twice_by_a_repeated_task_are_stored_once(spark, monkeypatch
     assert stored(spark, audit) == [(1, 1, 3)]
 
 
+def test_a_load_of_new_batches_that_fails_halfway_is_taken_back(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+    audit = embedded_database(spark, AUDIT_SCHEMA)
+    audit.replace_batches(verdicts(spark, {1: 3}))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: (write(*arguments), 1 / 0))
+    with pytest.raises(ZeroDivisionError):
+        audit.replace_batches(verdicts(spark, {2: 3}))
+    assert stored(spark, audit) == [(1, 1, 3)]
+
+
 def test_upserts_fold_and_superseded_folders_go(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
     table, expected = VersionedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
