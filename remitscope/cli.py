@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name")
     job.add_argument("data_dir")
     job.add_argument("--output-dir", help="where the job keeps its own tables and checkpoints")
+    job.add_argument("--config", help="a TOML file, for a job that uses the audit database")
     job.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     job.set_defaults(action=_run_job)
     return parser
@@ -80,9 +81,13 @@ def _run_job(chosen: argparse.Namespace) -> None:
     job = all_jobs().get(chosen.name)
     if job is None:
         raise ConfigError(f"there is no job '{chosen.name}'; see 'remitscope jobs'")
-    options = {"output_dir": chosen.output_dir} if chosen.output_dir else {}
-    if options and "output_dir" not in inspect.signature(job).parameters:
-        raise ConfigError(f"{chosen.name} keeps no tables of its own; use --save")
+    options = {}
+    if chosen.output_dir:
+        options["output_dir"] = chosen.output_dir
+    if chosen.config:
+        options["settings"] = load_settings(chosen.config)
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise ConfigError(f"{chosen.name} takes no {' and no '.join(sorted(unknown))}")
     result = job(_session(chosen), chosen.data_dir, **options)
     if chosen.save:
         result.write.parquet(chosen.save)

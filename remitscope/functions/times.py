@@ -11,11 +11,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# ISO-8601 with a mandatory zone. Spark's cast alone would accept many looser spellings.
-_ISO_INSTANT = (
-    r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))\z"
-)
+# The shape of ISO-8601 with a mandatory zone. Spark's cast checks the calendar, the clock and the
+# offset, but on its own it would accept many looser spellings.
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def parse_instant(text: ColumnOrName) -> Column:

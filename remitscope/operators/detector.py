@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,21 +133,32 @@ def judge_batches(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every recorded batch against its own context, all batches in parallel."""
-    return judge_recorded(RecordedBatches(payments, history), params, context_rows)
+    (judged,) = judge_recorded(RecordedBatches(payments, history), params, [context_rows])
+    return judged
 
 
-def judge_recorded(batches: RecordedBatches, params: ForestParams, context_rows: int) -> DataFrame:
-    """``judge_batches`` for batches that are counted already."""
+def judge_recorded(
+    batches: RecordedBatches, params: ForestParams, context_sizes: Sequence[int]
+) -> list[DataFrame]:
+    """The verdicts on all batches, once for each of several context sizes."""
     columns = batches.own_rows.drop("context_id").columns
-    stretches = batches.stretches(context_rows, TASK_GROUP_ROWS)
-    judged = _verdicts(score_small_contexts(stretches, BY_STRETCH, params, context_rows), columns)
 
-    forests = _number_large_groups(batches.context_sizes(context_rows))
-    if forests.count == 0:
-        return judged
-    members = lookup(batches.contexts(context_rows), forests, ["context_id"])
-    in_large = _score_large_groups(members, params).where(is_own_row())
-    return judged.union(_verdicts(in_large, columns))
+    @cache
+    def in_large_contexts(size: int) -> DataFrame | None:
+        forests = _number_large_groups(batches.context_sizes(size))
+        if forests.count == 0:
+            return None
+        members = lookup(batches.contexts(size), forests, ["context_id"])
+        return _verdicts(_score_large_groups(members, params).where(is_own_row()), columns)
+
+    def judge(size: int) -> DataFrame:
+        stretches = batches.stretches(size, TASK_GROUP_ROWS)
+        small = _verdicts(score_small_contexts(stretches, BY_STRETCH, params, size), columns)
+        # As long as the size fits in a task, a context that does not is just its own batch.
+        large = in_large_contexts(size if size > TASK_GROUP_ROWS else 0)
+        return small if large is None else small.union(large)
+
+    return [judge(size) for size in context_sizes]
 
 
 def judge_groups(

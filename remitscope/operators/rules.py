@@ -1,12 +1,14 @@
 """The two kinds of fraud the business knows: how to spot them and how to plant them."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import finite
 from remitscope.functions.draws import uniform_draw
 from remitscope.operators.lookup import lookup
-from remitscope.operators.ordered import number_rows
+from remitscope.operators.running import Total, running_totals
 from remitscope.policy import (
     MASSIVE_AMOUNT,
     PLANTED_EXOTIC_AMOUNTS,
@@ -67,16 +69,18 @@ def plant_anomalies(
     ordinary, risky = currency_pairs.selectExpr(
         "count_if(NOT is_high_risk)", "count_if(is_high_risk)"
     ).first()
-    choices = number_rows(currency_pairs, ["is_high_risk", "currency_pair"]).selectExpr(
-        "position AS _choice", "currency_pair AS _planted_pair"
+    listed = measured(currency_pairs).with_numbers(one="1")
+    numbered = running_totals(
+        listed, [], ["is_high_risk", "currency_pair"], {"_choice": Total("sum", "one")}
     )
+    choices = replace(listed, rows=numbered.selectExpr("_choice", "currency_pair AS _planted_pair"))
     choice = by_kind(position_among(0, ordinary), position_among(ordinary, risky))
     kind = by_kind(F.lit("massive"), F.lit("exotic"))
     amount = by_kind(
         amount_between(*PLANTED_MASSIVE_AMOUNTS), amount_between(*PLANTED_EXOTIC_AMOUNTS)
     )
     return (
-        lookup(payments.withColumn("_choice", choice), measured(choices), ["_choice"])
+        lookup(payments.withColumn("_choice", choice), choices, ["_choice"])
         .withColumns(
             {
                 "planted_kind": F.coalesce(kind, F.lit("none")),

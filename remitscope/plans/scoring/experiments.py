@@ -75,8 +75,8 @@ def backtest_context_sizes(
     """Every payment's verdict under each context size; 0 judges each batch on its own."""
     batches = RecordedBatches(payments.select(*HISTORY_COLUMNS, "is_synthetic_fraud"))
     judged = (
-        judge_recorded(batches, params, size).withColumn("context_size", F.lit(size))
-        for size in sizes
+        verdicts.withColumn("context_size", F.lit(size))
+        for size, verdicts in zip(sizes, judge_recorded(batches, params, sizes))
     )
     return reduce(DataFrame.unionByName, judged).select(
         "context_size",

@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle has in this session, but at least one per core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

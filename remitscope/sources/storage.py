@@ -111,20 +111,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, schema: StructType, wait: bool = False, **options: str
 ) -> DataFrame:
-    """Follow a Parquet file or folder as a stream.
+    """Follow a Parquet file or folder as a stream. With ``wait`` it need not exist yet.
 
     ``options`` go to Spark's file source. Unless they limit a trigger themselves, a backlog is
     worked off in triggers of ``TRIGGER_BYTES_PER_CORE``.
     """
-    options = dict(options or {})
     if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
         cores = spark.sparkContext.defaultParallelism
         options["maxBytesPerTrigger"] = str(TRIGGER_BYTES_PER_CORE * cores)
     file_system, location = _locate(spark, path)
-    if file_system.isFile(location):
-        # The file source takes only folders and patterns, so a file is named by a pattern.
+    if file_system.isFile(location) or wait and not file_system.exists(location):
+        # The file source takes only existing folders and patterns, so the name becomes a pattern.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
     return spark.readStream.schema(schema).options(**options).parquet(path)
 

@@ -14,6 +14,7 @@ from remitscope.operators.detector import judge_batch
 from remitscope.operators.messages import decode_messages
 from remitscope.plans.dashboard.report import refresh_report
 from remitscope.schema import ARCHIVE_SCHEMA, PAYMENT_FIELDS
+from remitscope.session import concurrently
 from remitscope.sources import tables
 from remitscope.sources.audit import AuditFolder
 from remitscope.sources.scratch import scratch_folder
@@ -47,9 +48,13 @@ class Scorer(StreamJob):
             if rows == 0:
                 return
             history = self.history.read(before=trigger)
-            self.audit.append(self.judge(payments, rows, history), first_batch)
             seen = history.unionByName(payments.select(HISTORY_COLUMNS))
-            self.history.replace(latest_arrivals(seen, self.settings.context_rows), trigger)
+            latest = latest_arrivals(seen, self.settings.context_rows)
+            concurrently(
+                self.spark,
+                lambda: self.audit.append(self.judge(payments, rows, history), first_batch),
+                lambda: self.history.replace(latest, trigger),
+            )
 
     def with_batch_ids(self, batch: DataFrame, trigger: int) -> DataFrame:
         """Number the batch. A new checkpoint counts on from what the audit table already holds."""
@@ -72,7 +77,7 @@ class Scorer(StreamJob):
 def start_scorer(spark: SparkSession, settings: Settings, live: bool = True) -> StreamingQuery:
     """Start or resume scoring the configured topic. Unless ``live``, stop when it is caught up."""
     scorer = Scorer(spark, settings)
-    stream = settings.require("topic").stream(spark, scorer.folder)
+    stream = settings.require("topic").stream(spark, scorer.folder, wait=live)
     return scorer.start(stream, settings.trigger_interval if live else None)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from remitscope.operators import detector, forest, lookup, running, trailing
 from tests.support import awkward
 
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +18,13 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests run thousands of tiny jobs, so their time goes into planning and compiling.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         # Far from UTC and with daylight saving, so that any use of the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

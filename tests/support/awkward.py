@@ -27,7 +27,7 @@ SCHEMAS = {
     "payments": pa.schema(_ARCHIVE),
     "audited_payments": pa.schema([*_ARCHIVE, ("prediction_ml", pa.int32())]),
     "payment_messages": pa.schema(
-        [("msg_offset", pa.int64()), ("sent_at", pa.timestamp("us", "UTC")), ("payload", pa.binary())]
+        {"msg_offset": pa.int64(), "sent_at": pa.timestamp("us", "UTC"), "payload": pa.binary()}
     ),
     "currency_pairs": pa.schema([("currency_pair", pa.string()), ("is_high_risk", pa.bool_())]),
     "events": pa.schema(
@@ -42,7 +42,13 @@ SCHEMAS = {
     ),
 }
 
-LISTED_PAIRS = {"EUR/USD": False, "USD/JPY": False, "GBP/EUR": False, "USD/RUB": True, "EUR/TRY": True}
+LISTED_PAIRS = {
+    "EUR/USD": False,
+    "USD/JPY": False,
+    "GBP/EUR": False,
+    "USD/RUB": True,
+    "EUR/TRY": True,
+}
 
 # The days around a change to daylight saving time in the test session's zone.
 START = datetime(2025, 3, 7, 22, tzinfo=UTC)
@@ -60,9 +66,11 @@ _ODD_TIMES = [
     *("2025-03-08T10:00:00+18:01", "2025-03-08T10:00:00-18:00", "2025-03-08T10:00:00.1234567Z"),
     *("1969-12-31T23:59:59.5Z", "1582-10-10T00:10:00Z", "9999-12-20T01:00:00Z"),
     *("0000-01-01T00:00:00Z", "0001-01-09T12:00:00+00:00", "2025-03-09T02:30:00.000001Z"),
+    *("2025-03-08T10:60:00Z", "2025-03-08T10:00:00+05:60", "2025-13-01T10:00:00-19:00"),
 ]
 ODD_PAYLOADS = [
-    *(None, b"", b" \t\r\n", b"\x0c", b"heartbeat", b"42", b"null", b'"text"', b"\xff\x00\x9c", b"{}"),
+    *(None, b"", b" \t\r\n", b"\x0c", b"heartbeat", b"42", b"null", b'"text"'),
+    *(b"\xff\x00\x9c", b"{}"),
     *(b'[{"amount": 1}]', b'{"amount": 1', b'{"amount": 1} x', b'{"amount": 1}{"amount": 2}'),
     *(b"{'amount': 1}", b'{"amount": "12.5", "sender_id": "S"}', b'{"amount": "NaN"}'),
     *(b'{"amount": NaN}', b'{"amount": -Infinity}', b'{"amount": 7, "amount": "7"}'),
@@ -141,7 +149,8 @@ def audited_payments(draw: random.Random) -> list[dict]:
         if draw.random() < 0.05:
             rows.append(rows[-1])
         if draw.random() < 0.05:
-            other = draw.choice([each for each in (-1, 1, None) if each != rows[-1]["prediction_ml"]])
+            stored = rows[-1]["prediction_ml"]
+            other = draw.choice([each for each in (-1, 1, None) if each != stored])
             fields = payment(draw) if draw.random() < 0.5 else {}
             rows.append(row | fields | {"batch_id": draw.randrange(80), "prediction_ml": other})
     copied = next(
@@ -172,11 +181,12 @@ def payment_messages(draw: random.Random, audited: list[dict]) -> list[dict]:
 
 
 def events(draw: random.Random) -> list[dict]:
+    times = [None, datetime(2025, 3, 9, 2, 30), datetime(1969, 1, 1, 0, 0, 1, 20)]
     odd_props = [None, "", "{}", '{"k": "98"}', '{"k": 97.5}', '{"k": -7}', "[1]", '{"k": 98']
     return [
         {
             "event_id": draw.randrange(-50, 500),
-            "ts": draw.choice([None, datetime(2025, 3, 9, 2, 30), datetime(1969, 1, 1, 0, 0, 1, 20)]),
+            "ts": draw.choice(times),
             "user_id": draw.choice([None, -20_000, 7, 149, 2**63 - 1]),
             "event_type": draw.choice([None, "click", ""]),
             "value": draw.choice([None, math.nan, 1e308, 200.0, 0.000125, -0.000125, 49.63]),

@@ -7,7 +7,7 @@ import pytest
 from remitscope.cli import main
 from remitscope.config import ConfigError, load_settings
 from remitscope.sources import tables
-from remitscope.sources.audit import AuditDatabase, AuditFolder
+from remitscope.sources.audit import AuditDatabase, AuditFolder, embedded_database
 from remitscope.sources.topic import FolderTopic, KafkaTopic
 
 SERVER_SETTINGS = """
@@ -43,7 +43,12 @@ def test_credentials_come_from_the_environment_and_are_not_printed(tmp_path, mon
 
 @pytest.mark.parametrize(
     "text",
-    [SERVER_SETTINGS, "reports = 'x'", "[forest]\ntrees = 0", "[topic]\nfolder = 'x'\nstart = 'now'"],
+    [
+        SERVER_SETTINGS,
+        "reports = 'x'",
+        "[forest]\ntrees = 0",
+        "[topic]\nfolder = 'x'\nstart = 'now'",
+    ],
 )
 def test_wrong_settings_are_refused(tmp_path, monkeypatch, text):
     monkeypatch.delenv("AUDIT_DB_PASSWORD", raising=False)
@@ -96,3 +101,10 @@ def test_a_job_saves_its_result_and_keeps_its_own_tables(spark, awkward_dir, tmp
 def test_wrong_job_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(["job", *arguments])
+
+
+def test_a_job_takes_its_database_from_the_settings(spark, awkward_dir, tmp_path):
+    database = embedded_database(spark)
+    config = write(tmp_path, f'audit.url = "{database.url}"')
+    main(["job", "audit_database_roundtrip", awkward_dir, "--config", config])
+    assert database.read(spark).count() == tables.audit(spark, awkward_dir).count()

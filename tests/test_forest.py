@@ -78,7 +78,8 @@ def test_scores_match_an_independent_forest(payments, verdicts):
     scores = np.array([row["score"] for row in verdicts])
     assert [[row["amount_filled"], row["pair_code"]] for row in verdicts] == points.tolist()
     assert np.abs(scores - brute_force.forest_scores(points, points)).mean() < 0.02
-    assert len({(*point, score) for point, score in zip(points, scores)}) == len({*map(tuple, points)})
+    scored_points = {(*point, score) for point, score in zip(points, scores)}
+    assert len(scored_points) == len({*map(tuple, points)})
 
 
 def test_the_top_five_percent_are_flagged(verdicts):
@@ -105,7 +106,8 @@ def test_a_loaded_model_judges_like_the_trained_one(spark, awkward_dir, tmp_path
 
 def test_samples_of_a_table_larger_than_the_pool_are_uniform_and_independent(spark):
     rows = 60_000
-    payments = spark.range(rows).selectExpr("id arrival_seq", "double(id) amount", "'' currency_pair")
+    columns = ["id AS arrival_seq", "double(id) AS amount", "'' AS currency_pair"]
+    payments = spark.range(rows).selectExpr(*columns)
     drawn = Detector.train(payments).nodes.select(F.explode("members")).toArrow()[0].to_numpy()
     assert np.bincount(drawn * 10 // rows) == pytest.approx([2560] * 10, abs=250)
     times_drawn = Counter(Counter(drawn).values())
@@ -114,7 +116,7 @@ def test_samples_of_a_table_larger_than_the_pool_are_uniform_and_independent(spa
         assert times_drawn[times] == pytest.approx(rows * chance, abs=5 * math.sqrt(rows * chance))
 
 
-def test_explanations_are_the_shapley_values_of_the_stored_nodes(spark, awkward_dir, nodes, verdicts):
+def test_explanations_are_shapley_values_of_the_stored_nodes(spark, awkward_dir, nodes, verdicts):
     explained = records(explanations.explain_alerts(spark, awkward_dir), "arrival_seq")
     alerts = [row for row in verdicts if row["prediction_ml"] == -1]
     assert [row["arrival_seq"] for row in explained] == [row["arrival_seq"] for row in alerts]

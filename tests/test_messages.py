@@ -22,7 +22,8 @@ from tests.support.compare import assert_same_rows, records
 FRAGMENTS = [
     *(b'"', b"\\", b"{", b"}", b"[", b"]", b",", b":", b" ", b"\n", b"'", b"/", b"-", b"+", b"."),
     *(b"0", b"7", b"e", b"E+2", b"null", b"true", b"NaN", b"Infinity", b"INF", b"\\u00e9", b"\xff"),
-    *(b'\\"', b"\\/", b"\x00", b"\x0b", b',{"end":true}]}', b'"amount":1,', b"/*c*/", b"\xef\xbb\xbf"),
+    *(b'\\"', b"\\/", b"\x00", b"\x0b", b',{"end":true}]}', b'"amount":1,', b"/*c*/"),
+    b"\xef\xbb\xbf",
 ]
 
 
@@ -46,10 +47,12 @@ def payloads() -> list[bytes | None]:
     short += [b'{"sender_id": 12345678.50, "timestamp": [1e2, -0, {"\\"": NaN}], "amount": -0.5e1}']
     mutants = []
     for _ in range(40_000):
-        payload = draw.choice(short) if draw.random() < 0.7 else awkward.encode(awkward.payment(draw))
+        is_odd = draw.random() < 0.7
+        payload = draw.choice(short) if is_odd else awkward.encode(awkward.payment(draw))
         for _ in range(draw.randrange(3)):
             at = draw.randrange(len(payload) + 1)
-            payload = payload[:at] + draw.choice([*FRAGMENTS, b""]) + payload[at + draw.randrange(3) :]
+            fragment = draw.choice([*FRAGMENTS, b""])
+            payload = payload[:at] + fragment + payload[at + draw.randrange(3) :]
         mutants.append(payload)
     return [*awkward.ODD_PAYLOADS, b'{"memo": "' + b'\\"' * 200_000, *mutants]
 

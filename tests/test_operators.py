@@ -28,7 +28,7 @@ def like_huge_tables(shrink_limits):
 
 @pytest.fixture
 def skewed(spark):
-    """Half of the rows share a key, and half of those also a time. Some keys and values are null."""
+    """Half of the rows share a key, and half of those a time. Some keys and values are null."""
     return spark.range(1500, numPartitions=8).selectExpr(
         "id AS arrival_seq",
         "if(id % 2 = 0, 'hot', string(nullif(id % 301, 7))) AS key",
@@ -55,7 +55,8 @@ def test_running_totals_equal_plain_windows(skewed, groups):
     for row in rows[::7]:
         peers = [each for each in rows if not groups or each["key"] == row["key"]]
         at = peers.index(row)
-        for over, members in {"before": peers[:at], "after": peers[at + 1 :], "group": peers}.items():
+        frames = {"before": peers[:at], "after": peers[at + 1 :], "group": peers}
+        for over, members in frames.items():
             values = [each["value"] for each in members if each["value"] is not None]
             assert row[f"sum_{over}"] == sum(values)
             assert row[f"min_{over}"] == min(values, default=None)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -92,10 +93,11 @@ def test_the_thinned_chart_keeps_alerts_and_samples_the_rest_evenly(spark, reque
     assert len(shown) == sum(min(len(rows), 200) for rows in days.values())
     assert {point["verdict_class"] for point in shown.values()} == {"Normal"}
     for rows in days.values():
-        weights = [shown[row["arrival_seq"]]["weight"] for row in rows if row["arrival_seq"] in shown]
+        offsets = shown.keys() & {row["arrival_seq"] for row in rows}
+        weights = [shown[offset]["weight"] for offset in offsets]
         assert weights == [len(rows) / len(weights)] * min(len(rows), 200)
     for order in ("event_time", "amount"):
-        halves = (sorted(rows, key=lambda row: row[order])[: len(rows) // 2] for rows in days.values())
+        halves = (sorted(rows, key=itemgetter(order))[: len(rows) // 2] for rows in days.values())
         drawn = sum(row["arrival_seq"] in shown for half in halves for row in half)
         assert drawn == pytest.approx(len(shown) / 2, abs=2.5 * math.sqrt(len(shown)))
 
@@ -126,7 +128,8 @@ def test_distinct_estimates_are_within_five_percent(spark, busy_dir, busy_paymen
         if date := row["event_date"]:
             periods["day", date].append(row)
             periods["week", date - timedelta(date.weekday())].append(row)
-    for period, start, count, *found in estimates.approx_active_companies(spark, busy_dir).collect():
+    result = estimates.approx_active_companies(spark, busy_dir).collect()
+    for period, start, count, *found in result:
         rows = periods.pop((period, start))
         names = ("sender_id", "receiver_id", "transaction_id")
         exact = [len({row[name] for row in rows} - {None}) for name in names]
@@ -152,6 +155,7 @@ def test_dominant_companies_are_all_found(spark, busy_dir, busy_payments, shrink
 def test_empty_tables(spark, empty_dir):
     assert estimates.approx_amount_quantiles(spark, empty_dir).collect() == []
     assert estimates.approx_dominant_companies(spark, empty_dir).collect() == []
-    assert estimates.approx_active_companies(spark, empty_dir).collect() == [("all", None, 0, 0, 0, 0)]
+    active = estimates.approx_active_companies(spark, empty_dir)
+    assert active.collect() == [("all", None, 0, 0, 0, 0)]
     assert charts.chart_point_sample(spark, empty_dir).collect() == []
     assert yardstick.inject_anomalies(spark, empty_dir).collect() == []

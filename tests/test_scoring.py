@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from remitscope.operators.contexts import HISTORY_COLUMNS
 from remitscope.operators.detector import judge_batches, judge_table
 from remitscope.operators.forest import ForestParams
 from remitscope.plans.rules import yardstick
@@ -102,7 +103,8 @@ def test_every_category_is_judged_against_itself(spark, awkward_dir, payments):
 
 
 @pytest.mark.parametrize(
-    "job", [archive.replay_micro_batch_scoring, archive.score_per_category, archive.score_whole_table]
+    "job",
+    [archive.replay_micro_batch_scoring, archive.score_per_category, archive.score_whole_table],
 )
 def test_groups_too_large_for_a_task_get_the_same_verdicts(spark, awkward_dir, shrink_limits, job):
     in_one_task = job(spark, awkward_dir).toArrow()
@@ -110,6 +112,13 @@ def test_groups_too_large_for_a_task_get_the_same_verdicts(spark, awkward_dir, s
     assert_same_rows(job(spark, awkward_dir), in_one_task, exact=True)
 
 
+def test_contexts_longer_than_a_task_get_the_same_verdicts(spark, awkward_dir, shrink_limits):
+    payments = tables.payments(spark, awkward_dir).select(HISTORY_COLUMNS)
+    in_one_task = judge_batches(payments, context_rows=1200).drop("amount").toArrow()
+    shrink_limits()
+    assert_same_rows(judge_batches(payments, context_rows=1200).drop("amount"), in_one_task)
+
+
 def test_context_sizes(spark, awkward_dir, payments, replayed, tmp_path):
     result = experiments.context_size_backtest(spark, awkward_dir, str(tmp_path))
     matrices = records(spark.read.parquet(f"{tmp_path}/confusion_by_context_size"), "context_size")
@@ -117,7 +126,8 @@ def test_context_sizes(spark, awkward_dir, payments, replayed, tmp_path):
     for size, matrix in zip((0, 1000, 5000), matrices, strict=True):
         judged = records(result.where(f"context_size = {size}"), "arrival_seq")
         check_contexts(payments, judged, size)
-        assert matrix == {"context_size": size, **confusion(column(judged, "prediction_ml"), payments)}
+        cells = confusion(column(judged, "prediction_ml"), payments)
+        assert matrix == {"context_size": size, **cells}
         for row in judged:
             key = (row["arrival_seq"], row["context_rows"])
             assert scores.setdefault(key, row["score"]) == row["score"]
@@ -147,7 +157,8 @@ def test_ranking_quality(spark, awkward_dir, payments, whole):
     assert len(result) == len({*column(labelled, "currency_pair"), None})
     for view in result:
         rows = [row for row in labelled if view["currency_pair"] in (None, row["currency_pair"])]
-        scores, is_fraud = (np.array(column(rows, name)) for name in ("score", "is_synthetic_fraud"))
+        scores = np.array(column(rows, "score"))
+        is_fraud = np.array(column(rows, "is_synthetic_fraud"))
         frauds, normals = scores[is_fraud], scores[~is_fraud]
         wins = (1 + np.sign(frauds[:, None] - normals)) / 2
         precisions = [is_fraud[scores >= score].mean() for score in frauds]
@@ -176,9 +187,11 @@ def test_pair_encodings(spark, awkward_dir, payments, whole, tmp_path):
     assert np.abs(scores - brute_force.forest_scores(points, points)).mean() < 0.02
     assert column(judged, "share_prediction") == predictions
 
-    stored = records(spark.read.parquet(f"{tmp_path}/confusion_by_encoding").where("encoding = 'share'"))
+    matrices = spark.read.parquet(f"{tmp_path}/confusion_by_encoding")
+    stored = records(matrices.where("encoding = 'share'"))
     assert Counter(column(stored, "currency_pair")) == Counter(pair_rows.keys())
-    assert {cell: sum(column(stored, cell)) for cell in CELLS.values()} == confusion(predictions, payments)
+    cells = {cell: sum(column(stored, cell)) for cell in CELLS.values()}
+    assert cells == confusion(predictions, payments)
 
 
 def test_stability_summarises_five_separate_forests(spark, awkward_dir):
@@ -197,7 +210,8 @@ def test_stability_summarises_five_separate_forests(spark, awkward_dir):
 
 def test_rescoring_keeps_both_verdicts_and_can_be_rerun(spark, awkward_dir, tmp_path):
     kept = {}
-    for row in records(tables.audit(spark, awkward_dir).fillna({"prediction_ml": 9}), "prediction_ml"):
+    audit = tables.audit(spark, awkward_dir).fillna({"prediction_ml": 9})
+    for row in records(audit, "prediction_ml"):
         kept.setdefault(row["arrival_seq"], row)
     messages = [kept[offset] for offset in sorted(kept)]
     first, second = (
@@ -215,8 +229,10 @@ def test_rescoring_keeps_both_verdicts_and_can_be_rerun(spark, awkward_dir, tmp_
 
 
 def test_planted_massive_amounts_are_found(spark, sample_dir):
-    result = {row.planted_kind: row for row in experiments.planted_anomaly_recall(spark, sample_dir).collect()}
-    planted = dict(yardstick.inject_anomalies(spark, sample_dir).groupBy("planted_kind").count().collect())
+    recall = experiments.planted_anomaly_recall(spark, sample_dir)
+    result = {row.planted_kind: row for row in recall.collect()}
+    injected = yardstick.inject_anomalies(spark, sample_dir)
+    planted = dict(injected.groupBy("planted_kind").count().collect())
     assert {kind: row.total_rows for kind, row in result.items()} == planted
     assert sum(row.flagged_rows for row in result.values()) <= math.ceil(sum(planted.values()) / 20)
     assert result["massive"].flagged_pct >= 80 and result["none"].flagged_pct < 5

@@ -33,7 +33,8 @@ def verdicts(spark, batches: dict[int, int], prediction: int = 1):
 
 
 def stored(spark, audit) -> list[tuple]:
-    return sorted(map(tuple, audit.read(spark).groupBy("batch_id", "prediction_ml").count().collect()))
+    counts = audit.read(spark).groupBy("batch_id", "prediction_ml").count()
+    return sorted(map(tuple, counts.collect()))
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -97,7 +98,8 @@ def test_upserts_fold_and_superseded_folders_go(spark, tmp_path, monkeypatch):
     table, expected = VersionedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
     for version, key in enumerate([1, None, 1, 2, None, 3, 3, 1]):
         before = dict(expected)
-        table.upsert(spark.range(1).select(F.lit(key).alias("key"), F.lit(version).alias("value")), version)
+        changed = spark.range(1).select(F.lit(key).alias("key"), F.lit(version).alias("value"))
+        table.upsert(changed, version)
         expected[key] = version
         assert sorted(table.read().collect(), key=lambda row: row.value) == sorted(
             expected.items(), key=lambda item: item[1]
@@ -117,14 +119,16 @@ def test_folders_of_other_writers_are_never_removed(spark, tmp_path):
     assert len(set(tmp_path.iterdir()) - foreign) == 2 and foreign < set(tmp_path.iterdir())
 
 
-def test_merging_again_changes_nothing_and_a_failed_merge_harms_nothing(spark, awkward_dir, tmp_path):
+def test_a_repeated_or_failed_merge_changes_nothing(spark, awkward_dir, tmp_path):
     merged = current_state.upsert_resent_payments(spark, awkward_dir, str(tmp_path)).toArrow()
-    assert_same_rows(current_state.upsert_resent_payments(spark, awkward_dir, str(tmp_path)), merged)
+    again = current_state.upsert_resent_payments(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(again, merged)
 
     table = VersionedTable(spark, f"{tmp_path}/transactions", current_state.STATE_DDL)
     unreadable = F.raise_error("lost").cast("binary")
+    poisoned = tables.messages(spark, awkward_dir).withColumn("payload", unreadable)
     with pytest.raises(SPARK_ERRORS):
-        current_state.merge_into(table, tables.messages(spark, awkward_dir).withColumn("payload", unreadable))
+        current_state.merge_into(table, poisoned)
     assert_same_rows(table.read(), merged)
 
 
