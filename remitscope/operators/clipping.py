@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.operators.lookup import lookup
-from remitscope.operators.ordered import with_bucket
+from remitscope.operators.ordered import bucket
 from remitscope.sources.scratch import checkpoint, scratch_table, snapshot
 
 _CELLS_PER_E_FOLD = 64
@@ -57,7 +57,7 @@ def clip_amounts(amounts: DataFrame, group: str, deviations: float, iterations:
 def _with_nearest_limit(amounts: DataFrame, most_limits: int) -> DataFrame:
     below, above = "get(limits, passed - 1)", "get(limits, passed)"
     nearest = f"if({above} - amount < amount - {below}, {above}, coalesce({below}, {above}))"
-    placed = with_bucket(amounts, "passed", "amount", "limits", most_limits)
+    placed = amounts.withColumn("passed", bucket("amount", "limits", most_limits))
     return placed.withColumn("nearest", F.expr(nearest))
 
 

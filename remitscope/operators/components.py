@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,27 +46,30 @@ def _elect_leaders(links: DataFrame, step: int) -> DataFrame:
     return (
         links.select("a", "b")
         .withColumns(priorities)
-        .mapInPandas(_local_leaders, f"node {node_type}, leader {node_type}, priority bigint")
+        .mapInArrow(_local_leaders, f"node {node_type}, leader {node_type}, priority bigint")
         .groupBy("node")
         .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
     )
 
 
-def _local_leaders(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _local_leaders(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a chunk of links, the best node that these links alone connect it to."""
     for links in chunks:
-        ends, nodes = pd.factorize(pd.concat([links.a, links.b]))
-        priority = np.empty(len(nodes), np.int64)
-        priority[ends] = pd.concat([links.a_priority, links.b_priority])
+        encoded = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+        ends, priority = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        priority[ends] = np.append(links["a_priority"], links["b_priority"])
+        # Nodes are renumbered by priority, so that the best one has the lowest number.
         order = priority.argsort()
-        nodes, priority, ends = nodes[order], priority[order], order.argsort()[ends].reshape(2, -1)
+        nodes, priority = encoded.dictionary.take(order), priority[order]
+        ends = order.argsort()[ends].reshape(2, -1)
 
         leader = np.arange(len(nodes))
         while (leader[ends[0]] != leader[ends[1]]).any():
             np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
             while (leader != leader[leader]).any():
                 leader = leader[leader]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[leader], "priority": priority[leader]})
+        columns = {"node": nodes, "leader": nodes.take(leader), "priority": priority[leader]}
+        yield pa.record_batch(columns)
 
 
 def _follow(rows: DataFrame, column: str, leaders: Snapshot) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope.functions import ColumnOrName
@@ -37,16 +37,14 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return ranged.withColumn("position", start + F.expr(f"position & {2**_PLACE_BITS - 1}"))
 
 
-def with_bucket(rows: DataFrame, name: str, value: str, edges: str, most_edges: int) -> DataFrame:
-    """Add ``name``: how many items of the ascending array ``edges`` are at or below ``value``.
+def bucket(value: str, edges: ColumnOrName, most_edges: int) -> Column:
+    """How many items of the ascending array ``edges`` are at or below ``value``, by bisection."""
 
-    The binary search is a projection per step, because a lambda would leave generated code.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    for step in (2**power for power in reversed(range(most_edges.bit_length()))):
-        passed = f"get({edges}, {name} + {step - 1}) <= {value}"
-        rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {step}, 0)"))
-    return rows
+    def advance(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(edges, passed + step - 1) <= F.col(value), step).otherwise(0)
+
+    steps = [2**power for power in reversed(range(most_edges.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int, number: str) -> DataFrame:

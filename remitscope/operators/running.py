@@ -11,14 +11,13 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from remitscope.operators.lookup import left_join
-from remitscope.operators.ordered import with_bucket
+from remitscope.operators.ordered import bucket
 from remitscope.session import task_count
 from remitscope.sources.scratch import Snapshot
 
-MIN_SLICE_ROWS = 10_000
+MIN_SLICE_ROWS = 50_000
 
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 65_536
@@ -100,14 +99,19 @@ def _choose_cuts(places: DataFrame, row_count: int) -> list[Row]:
 
 
 def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to a row's place, and whether its group is ``_cut``."""
+    """Add whether a row's group is ``_cut``, and if so its ``_slice``: the cuts up to its place."""
     if not cuts:
         return placed.withColumn("_slice", F.lit(0))
-    text = f"[{','.join(cut.json for cut in cuts)}]"
-    edges = F.sort_array(F.from_json(F.lit(text), ArrayType(placed.schema["_place"].dataType)))
+    # With exactly the same type on both sides, no step of the search has to convert a place.
+    place_type = placed.schema["_place"].dataType.simpleString()
+    edges = F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), f"array<{place_type}>")
     cut_groups = ", ".join(f"{group}L" for group in sorted({cut.group for cut in cuts}))
-    marked = placed.withColumns({"_cuts": edges, "_cut": F.expr(f"_place.group IN ({cut_groups})")})
-    return with_bucket(marked, "_slice", "_place", "_cuts", len(cuts)).drop("_cuts")
+    passed = bucket("_place", F.sort_array(edges), len(cuts))
+    return (
+        placed.withColumn("_cut", F.expr(f"_place.group IN ({cut_groups})"))
+        .withColumn("_place", F.col("_place").cast(place_type))
+        .withColumn("_slice", F.when(F.col("_cut"), passed))
+    )
 
 
 def _carried_totals(

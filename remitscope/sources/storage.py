@@ -1,6 +1,6 @@
 """Folders and Parquet tables on any file system that Hadoop can reach."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder; 0 if there is neither."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends; fails if ``path`` is taken."""
     file_system, location = _locate(spark, path)
@@ -110,17 +118,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
+def trigger_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one trigger takes: enough for all cores, and little enough to cache."""
+    return TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, wait: bool = False, **options: str
 ) -> DataFrame:
     """Follow a Parquet file or folder as a stream. With ``wait`` it need not exist yet.
 
     ``options`` go to Spark's file source. Unless they limit a trigger themselves, a backlog is
-    worked off in triggers of ``TRIGGER_BYTES_PER_CORE``.
+    worked off in triggers of ``trigger_bytes``.
     """
     if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
-        cores = spark.sparkContext.defaultParallelism
-        options["maxBytesPerTrigger"] = str(TRIGGER_BYTES_PER_CORE * cores)
+        options["maxBytesPerTrigger"] = str(trigger_bytes(spark))
     file_system, location = _locate(spark, path)
     if file_system.isFile(location) or wait and not file_system.exists(location):
         # The file source takes only existing folders and patterns, so the name becomes a pattern.

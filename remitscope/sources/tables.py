@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitscope.schema import ARCHIVE_SCHEMA, AUDIT_SCHEMA, CURRENCY_PAIR_SCHEMA, MESSAGE_SCHEMA
 from remitscope.sources.storage import stream_table
+from remitscope.sources.topic import on_all_cores
 
 
 def path(data_dir: str, name: str) -> str:
@@ -18,12 +19,14 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages of the payment topic; ``msg_offset`` is unique."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path(data_dir, "payment_messages"))
+    location = path(data_dir, "payment_messages")
+    return on_all_cores(spark.read.schema(MESSAGE_SCHEMA).parquet(location), location)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of ``messages`` as a stream."""
-    return stream_table(spark, path(data_dir, "payment_messages"), MESSAGE_SCHEMA)
+    location = path(data_dir, "payment_messages")
+    return on_all_cores(stream_table(spark, location, MESSAGE_SCHEMA), location)
 
 
 def audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 from remitscope.operators.lookup import matching
 from remitscope.sources.storage import OwnFolders, empty_table, is_complete, list_folder
 
-# After this many folders of changes the table is written whole again, to keep reads cheap.
-MAX_CHANGE_FOLDERS = 16
+# So many folders of changes are merged into one, so many of those into one again, and so on. Reads
+# thus meet few folders, and a row is rewritten only a few times however long a stream runs.
+MERGED_FOLDERS = 8
 
-_FOLDER_NAME = re.compile(r"v(?P<version>\d+)-(?P<kind>whole|changes)-\w+")
+_FOLDER_NAME = re.compile(r"v(?P<last>\d+)-from(?P<first>\d+)-\w+")
+
+
+class _Folder(NamedTuple):
+    """The rows that the versions from ``first`` to ``last`` have changed."""
+
+    first: int
+    last: int
+    path: str
 
 
 class VersionedTable:
@@ -24,7 +34,7 @@ class VersionedTable:
     replayed trigger thus starts from the same state as the first attempt, and takes its place.
 
     Folders that neither a reader nor a replay can need are removed if this object wrote them. The
-    last few of an earlier process are superseded but stay, for the storage's retention rules.
+    last few of an earlier process stay; once a later folder covers their versions they are ignored.
     """
 
     def __init__(
@@ -38,7 +48,7 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The newest version that was written completely, if any."""
-        return max(self._live_folders(), default=None)
+        return max((folder.last for folder in self._live_folders()), default=None)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as of its newest version, or of the newest one below ``before``.
@@ -53,43 +63,43 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, version, "whole", self._live_folders(version))
+        self._write(self._stamp(rows, version), 0, version, self._live_folders(version))
 
     def upsert(self, changed: DataFrame, version: int) -> None:
         """Let ``changed`` take the place of all stored rows with the same keys."""
+        versions = 1
+        while (version + 1) % (versions * MERGED_FOLDERS) == 0:
+            versions *= MERGED_FOLDERS
         earlier = self._live_folders(version)
-        if len(earlier) <= MAX_CHANGE_FOLDERS:
-            self._write(changed, version, "changes", earlier)
-        else:
-            rows = self._stamp(changed, version).unionByName(self._scan(earlier))
-            self._write(self._newest_per_key(rows), version, "whole", earlier)
-
-    def _write(self, rows: DataFrame, version: int, kind: str, earlier: dict[int, str]) -> None:
-        folder = f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        self._own_folders.write(self._stamp(rows, version), folder)
-        self._own_folders.keep_only({folder, *earlier.values()})
-
-    def _live_folders(self, before: int | None = None) -> dict[int, str]:
-        """A complete folder per version, from the newest back to the last whole table."""
-        live = {}
+        merged = [folder for folder in earlier if folder.last > version - versions]
+        rows = self._stamp(changed, version)
+        if merged:
+            rows = self._newest_per_key(rows.unionByName(self._scan(merged)))
+        self._write(rows, merged[-1].first if merged else version, version, earlier)
+
+    def _write(self, rows: DataFrame, first: int, last: int, earlier: list[_Folder]) -> None:
+        path = f"{self.path}/v{last:012d}-from{first}-{uuid.uuid4().hex[:12]}"
+        self._own_folders.write(rows, path)
+        self._own_folders.keep_only({path, *(folder.path for folder in earlier)})
+
+    def _live_folders(self, before: int | None = None) -> list[_Folder]:
+        """Complete folders that cover every version below ``before`` once, the newest first."""
+        live = []
         for name in sorted(list_folder(self._spark, self.path), reverse=True):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match is None:
-                continue
-            version, folder = int(match["version"]), f"{self.path}/{name}"
-            wanted = version not in live and (before is None or version < before)
-            if wanted and is_complete(self._spark, folder):
-                live[version] = folder
-                if match["kind"] == "whole":
-                    break
+            if match := _FOLDER_NAME.fullmatch(name):
+                folder = _Folder(int(match["first"]), int(match["last"]), f"{self.path}/{name}")
+                wanted = before is None or folder.last < before
+                if wanted and is_complete(self._spark, folder.path):
+                    live.append(folder)
+                    before = folder.first
         return live
 
     def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.to(self._schema).withColumn("_version", F.lit(version).cast("long"))
 
-    def _scan(self, folders: dict[int, str]) -> DataFrame:
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = StructType([*self._schema, StructField("_version", LongType())])
-        return self._spark.read.schema(schema).parquet(*folders.values())
+        return self._spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         newest = F.max("_version").over(Window.partitionBy(*self._keys))

@@ -1,7 +1,7 @@
 """A drill that stops the scorer at its worst moment, to prove recovery on the storage in use."""
 
+import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from remitscope.functions.verdicts import is_flagged
 from remitscope.operators.detector import judge_batches
 from remitscope.sources import tables
 from remitscope.sources.scratch import scratch_folder
+from remitscope.sources.storage import stored_bytes, trigger_bytes
 from remitscope.streaming.scorer import Scorer, folder_deployment
 
 _STOP_MESSAGE = "planned stop of the restart drill"
@@ -42,19 +43,18 @@ class _StoppingScorer(ArchiveScorer):
 
 
 def _deliveries(payments: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Feed ``count`` ascending ranges of batches to a file stream, yielding it after each."""
+    """The payments as a file stream that sees one more of ``count`` ranges of batches each time."""
     spark = payments.sparkSession
     inbox = scratch_folder(spark, "inbox")
     low, high = (end or 0 for end in payments.agg(F.min("batch_id"), F.max("batch_id")).first())
-    starts = [low + (high - low + 1) * step // count for step in range(count + 1)]
-    for start, end in pairwise(starts):
-        payments.where(F.col("batch_id").between(start, end - 1)).write.parquet(inbox, "append")
-        yield spark.readStream.schema(payments.schema).parquet(inbox)
+    delivery = F.expr(f"(batch_id - ({low})) div {(high - low) // count + 1}")
+    payments.withColumn("delivery", delivery).write.parquet(inbox, "append", "delivery")
+    for delivered in range(1, count + 1):
+        visible = ",".join(map(str, range(delivered)))
+        yield spark.readStream.schema(payments.schema).parquet(f"{inbox}/delivery={{{visible}}}")
 
 
-def run_drill(
-    payments: DataFrame, settings: Settings, triggers: int = 2, stop_after: int = 1
-) -> DataFrame:
+def run_drill(payments: DataFrame, settings: Settings, triggers: int, stop_after: int) -> DataFrame:
     """Score ``payments`` as a stream with one unacknowledged write; returns the audit table.
 
     The scorer that takes over knows nothing but the checkpoint folder.
@@ -87,4 +87,7 @@ def summarise_batches(audit: DataFrame) -> DataFrame:
 def resume_scoring_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the scorer halfway through the archive, restart it, and account for every batch."""
     settings = folder_deployment(scratch_folder(spark, "drill"))
-    return summarise_batches(run_drill(tables.payments(spark, data_dir), settings))
+    size = stored_bytes(spark, tables.path(data_dir, "payments"))
+    half = max(math.ceil(size / 2 / trigger_bytes(spark)), 1)
+    payments = tables.payments(spark, data_dir)
+    return summarise_batches(run_drill(payments, settings, triggers=2 * half, stop_after=half))

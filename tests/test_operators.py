@@ -130,6 +130,11 @@ def test_a_long_chain_and_a_star_are_two_components(spark):
     assert len({component for component, _ in sizes}) == 2
 
 
+def test_nodes_that_differ_only_after_a_null_character_stay_apart(spark):
+    links = spark.createDataFrame([("a\0b", "x"), ("a\0c", "y")], "a string, b string").coalesce(1)
+    assert len({row["component"] for row in records(connected_components(links))}) == 2
+
+
 @pytest.mark.parametrize("size", [0, 2, 30, 80])
 def test_every_small_context_is_a_range_of_its_stretch(spark, size):
     draw, max_members = random.Random(size), 50

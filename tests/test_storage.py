@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -94,9 +95,9 @@ def test_a_load_of_new_batches_that_fails_halfway_is_taken_back(spark, monkeypat
 
 
 def test_upserts_fold_and_superseded_folders_go(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(versioned, "MERGED_FOLDERS", 2)
     table, expected = VersionedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
-    for version, key in enumerate([1, None, 1, 2, None, 3, 3, 1]):
+    for version, key in enumerate([1, None, 1, 2, None, 3, 3, 1, 2]):
         before = dict(expected)
         changed = spark.range(1).select(F.lit(key).alias("key"), F.lit(version).alias("value"))
         table.upsert(changed, version)
@@ -108,6 +109,18 @@ def test_upserts_fold_and_superseded_folders_go(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.iterdir())) == 2
 
 
+def test_merging_leaves_older_changes_alone_and_allows_for_skipped_versions(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "MERGED_FOLDERS", 2)
+    table = VersionedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for version in (0, 3, 4, 5):
+        table.upsert(spark.range(version, version + 2), version)
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 3, 4, 5, 6]
+    read = {Path(file).parent.name.rpartition("-")[0] for file in table.read().inputFiles()}
+    assert read == {"v000000000003-from0", "v000000000005-from4"}
+
+
 def test_folders_of_other_writers_are_never_removed(spark, tmp_path):
     (tmp_path / "notes").mkdir()
     VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), 0)

@@ -26,7 +26,7 @@ from tests.support.compare import assert_same_rows, run_sql
 def test_shuffled_input_with_a_crash_after_a_write(
     spark, awkward_dir, tmp_path, monkeypatch, job_class, read_input, replayed
 ):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 1)
+    monkeypatch.setattr(versioned, "MERGED_FOLDERS", 2)
     rows, inbox = read_input(spark, awkward_dir), f"{tmp_path}/inbox"
     extra = [tables.currency_pairs(spark, awkward_dir)] if job_class is screening.RuleAlerts else []
 
