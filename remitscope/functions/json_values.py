@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
 # Prefixes of a parsed value. Booleans, arrays and objects arrive as their JSON text.
 _STRING_TAG = '"/'
@@ -28,36 +28,31 @@ _ADD_TAG = r'"\\$1/$2$3"'
 _TAGGED_SCALAR = rf'"(?:\\("))?/({_STRING_BODY})"'
 _DROP_TAG = "$1$2$1"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# The spellings that ``from_json`` reads exactly, by the type of the field.
-_SPACE = r"[ \t\r\n]*"
-_PLAIN_CHARACTERS = r'[^"\\\x00-\x1f]*'
-_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
-_PLAIN_STRING = rf'"{_PLAIN_CHARACTERS}(?:{_ESCAPE}{_PLAIN_CHARACTERS})*+"'
-_PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,17})"
-_PLAIN_SCALARS = {
-    "bigint": _PLAIN_INTEGER,
-    "double": rf"{_PLAIN_INTEGER}(?:\.\d{{1,20}})?(?:[eE][+-]?\d\d?)?",
-    "boolean": "true|false",
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
 }
 
 
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` is null or nothing but JSON white space."""
+    return F.coalesce(~text.rlike(r"[^ \t\r\n]"), F.lit(True))
+
+
 def parse_plain(text: Column, schema: StructType) -> Column:
-    """``text`` as a struct if it is one flat object whose values have the declared types.
+    """``text`` as a struct with a further field ``error``, which is null if the values are exact.
 
-    Null for all other text, which only ``parse_object`` can judge.
+    The struct is null where ``from_json`` could go wrong without noticing: if anything follows the
+    first closing brace, or if a number or nested value, which it would spell anew, may stand in a
+    text field. Only ``parse_object`` can judge such text, and text with an error.
     """
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    scalars = {key: _PLAIN_SCALARS[kind] for key, kind in types.items() if kind != "string"}
-    any_other_key = "".join(f'(?!{key}")' for key in scalars) + r"\w*"
-    members = "|".join(
-        f'{key}"{_SPACE}:{_SPACE}(?:{value}|null)'
-        for key, value in {any_other_key: _PLAIN_STRING, **scalars}.items()
-    )
-    comma_or_end = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
-    plain = rf'\A{_SPACE}\{{{_SPACE}(?:"(?:{members}){comma_or_end})*+\}}{_SPACE}\z'
-    return F.when(text.rlike(plain), F.from_json(text, schema))
+    not_a_typed_key = "".join(f'(?<!"{f.name}")' for f in schema if f.dataType != StringType())
+    respelled = text.rlike(rf'"(?=\s*+:\s*+[^"tfn]){not_a_typed_key}')
+    brace_at = F.octet_length(F.substring_index(text, "}", 1)) + 1
+    ends_at_brace = is_blank(F.substr(text.cast("binary"), brace_at + 1).cast("string"))
+    with_error = StructType([*schema, StructField("error", StringType())])
+    return F.when(ends_at_brace & ~respelled, F.from_json(text, with_error, _OPTIONS))
 
 
 def _parse(text: Column, object_type: str) -> Column:
@@ -66,7 +61,7 @@ def _parse(text: Column, object_type: str) -> Column:
     document = F.from_json(
         F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}')),
         f"items array<{object_type}>, error string",
-        _STRICT | {"columnNameOfCorruptRecord": "error"},
+        _OPTIONS,
     )
 
     def is_whole(parsed: Column) -> Column:

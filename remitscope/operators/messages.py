@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from remitscope.functions.amounts import finite
-from remitscope.functions.json_values import as_type, member, parse_object, parse_plain
+from remitscope.functions.json_values import as_type, is_blank, member, parse_object, parse_plain
 from remitscope.schema import JSON_KEYS, PAYLOAD_SCHEMA
 
 DEFECTS = ("empty", "malformed", "wrong_type")
 
-_ONLY_JSON_SPACE = r"\A[ \t\r\n]*+\z"
-
 
 def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Add the fields of ``schema`` from the JSON object in ``text``, and a ``defect``.
@@ -22,8 +20,7 @@ def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataF
     """
     plain, strict = F.col("_plain"), F.col("_strict")
     unread = F.expr("_plain IS NULL AND _strict IS NULL")
-    blank = text.isNull() | text.rlike(_ONLY_JSON_SPACE)
-    fields, defect = {}, F.when(unread & blank, "empty").when(unread, "malformed")
+    fields, defect = {}, F.when(unread & is_blank(text), "empty").when(unread, "malformed")
     for field in schema:
         tagged = member(strict, field.name)
         value = as_type(tagged, field.dataType)
@@ -32,6 +29,7 @@ def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataF
             defect = defect.when(tagged.isNotNull() & value.isNull(), "wrong_type")
     return (
         rows.withColumn("_plain", parse_plain(text, schema))
+        .withColumn("_plain", F.when(plain["error"].isNull(), plain))
         .withColumn("_strict", parse_object(F.when(plain.isNull(), text), schema.names))
         .withColumns(fields | {"defect": defect})
         .drop("_plain", "_strict")

@@ -15,7 +15,7 @@ from remitscope.plans.audit import current_state, repair
 from remitscope.plans.dashboard import charts, figures, listings, report
 from remitscope.schema import AUDIT_SCHEMA
 from remitscope.sources import scratch, tables, versioned
-from remitscope.sources.audit import AuditFolder, embedded_database
+from remitscope.sources.audit import AuditDatabase, AuditFolder, embedded_database
 from remitscope.sources.topic import KafkaTopic
 from remitscope.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows
@@ -94,6 +94,12 @@ def test_a_load_of_new_batches_that_fails_halfway_is_taken_back(spark, monkeypat
     assert stored(spark, audit) == [(1, 1, 3)]
 
 
+@pytest.mark.parametrize(("database", "kept"), [("derby", "a\0b"), ("postgresql", "a\ufffdb")])
+def test_only_postgresql_replaces_null_characters(spark, database, kept):
+    rows = verdicts(spark, {1: 1}).withColumn("sender_id", F.lit("a\0b"))
+    assert AuditDatabase(f"jdbc:{database}:audit").storable(rows).first().sender_id == kept
+
+
 def test_upserts_fold_and_superseded_folders_go(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MERGED_FOLDERS", 2)
     table, expected = VersionedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
