@@ -19,4 +19,4 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
                 parameters = list(inspect.signature(function).parameters)
                 if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
                     jobs[name] = function
-    return jobs
+    return dict(sorted(jobs.items()))

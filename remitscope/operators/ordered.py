@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope.functions import ColumnOrName
+from remitscope.session import has_many_tasks, task_bundle
 from remitscope.sources.scratch import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
@@ -64,14 +65,20 @@ def top_rows_per_group(
     """The first ``limit`` rows of every group, numbered from 1 in the column ``number``.
 
     Every input partition sends at most ``limit`` rows of a group, however hot it is. Spark sees to
-    that for small limits; larger ones get a pass of their own.
+    that for small limits; larger ones get a pass of their own. On a large cluster another pass
+    narrows these candidates down before they meet in one task.
     """
 
     def first_rows(candidates: DataFrame, *keys: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn(number, rank).where(F.col(number) <= limit)
 
+    def narrowed(candidates: DataFrame, source: Column) -> DataFrame:
+        by_source = candidates.withColumn("_source", source)
+        return first_rows(by_source, *groups, "_source").drop("_source", number)
+
     if limit > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
-        by_source = rows.withColumn("_source", F.spark_partition_id())
-        rows = first_rows(by_source, *groups, "_source").drop("_source", number)
+        rows = narrowed(rows, F.spark_partition_id())
+    if has_many_tasks(rows.sparkSession):
+        rows = narrowed(rows, task_bundle())
     return first_rows(rows, *groups)

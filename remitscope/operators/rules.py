@@ -1,7 +1,5 @@
 """The two kinds of fraud the business knows: how to spot them and how to plant them."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from remitscope.policy import (
     PLANTED_MASSIVE_AMOUNTS,
     PLANTED_SHARE,
 )
-from remitscope.sources.scratch import measured
+from remitscope.sources.scratch import measured, snapshot
 
 
 def apply_rules(
@@ -73,7 +71,7 @@ def plant_anomalies(
     numbered = running_totals(
         listed, [], ["is_high_risk", "currency_pair"], {"_choice": Total("sum", "one")}
     )
-    choices = replace(listed, rows=numbered.selectExpr("_choice", "currency_pair AS _planted_pair"))
+    choices = snapshot(numbered.selectExpr("_choice", "currency_pair AS _planted_pair"))
     choice = by_kind(position_among(0, ordinary), position_among(ordinary, risky))
     kind = by_kind(F.lit("massive"), F.lit("exotic"))
     amount = by_kind(

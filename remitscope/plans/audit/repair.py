@@ -65,5 +65,5 @@ def find_lost_ranges(audit: DataFrame) -> DataFrame:
 
 
 def audit_lost_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges that must be fetched and scored again."""
+    """The offset ranges that failed writes lost, which must be fetched and scored again."""
     return find_lost_ranges(tables.audit(spark, data_dir))

@@ -66,7 +66,7 @@ def filter_choices(audit: DataFrame) -> DataFrame:
 
 
 def pair_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The currency filter of the audit table."""
+    """The choices of the dashboard's currency filter, the most recently traded pair first."""
     return filter_choices(tables.audit(spark, data_dir))
 
 
@@ -117,5 +117,5 @@ def figure_cube(audit: DataFrame) -> DataFrame:
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The precomputed figures of the audit table."""
+    """The dashboard's figures for every pair, category and day, so that no drill-down scans."""
     return figure_cube(tables.audit(spark, data_dir))

@@ -80,5 +80,5 @@ def plan_batches(
 
 
 def plan_backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's messages cut into batches of 400."""
+    """The topic's backlog cut into batches of 400, which a backfill can read independently."""
     return plan_batches(tables.messages(spark, data_dir))

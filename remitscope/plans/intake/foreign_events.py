@@ -55,5 +55,5 @@ def map_events(
 
 
 def events_as_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table as payments."""
+    """The event table as payments, which the publisher and the scorer can then run on."""
     return map_events(tables.events(spark, data_dir))

@@ -63,7 +63,7 @@ def profile_fields(messages: DataFrame) -> DataFrame:
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that occur in the topic."""
+    """The keys and value types that publishers send, including those that the parser drops."""
     return profile_fields(tables.messages(spark, data_dir))
 
 

@@ -48,7 +48,7 @@ def find_rings(audit: DataFrame) -> DataFrame:
 
 
 def alert_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cases that the audit table's alerts form."""
+    """Group the companies that alerts connect, so that related alerts become one case."""
     return find_rings(tables.audit(spark, data_dir))
 
 

@@ -121,7 +121,7 @@ def compare_encodings(payments: DataFrame, params: ForestParams = ForestParams()
 def pair_encoding_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Both encodings on the archive; writes the confusion matrix per encoding and pair."""
+    """Judge the archive with pairs coded by rank and by rarity; writes the confusion matrices."""
     folder = output_dir or scratch_folder(spark, "encodings")
     inputs = ["currency_pair", "is_synthetic_fraud"]
     results = ["arrival_seq", "pair_code", "pair_share", "code_score", "share_score"]

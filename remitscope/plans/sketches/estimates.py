@@ -1,11 +1,17 @@
-"""Quantiles, distinct counts and heavy hitters, each from one scan with mergeable sketches."""
+"""Quantiles, distinct counts and heavy hitters, each from one scan with mergeable sketches.
+
+Every input task yields sketches of up to a few hundred KB. They are merged in bundles first, so
+that no single task receives those of the whole table.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitscope.functions.verdicts import summed
 from remitscope.operators.payments import typed
+from remitscope.session import task_bundle
 from remitscope.sources import tables
 from remitscope.sources.scratch import scratch_folder
 from remitscope.sources.storage import save_table
@@ -20,23 +26,31 @@ _DISTINCT_COUNTS = {
 # 2^15 HyperLogLog registers: at most 32 KB per sketch, with a standard error of 0.6%.
 _REGISTER_BITS = 15
 
+# Size of the KLL quantile sketch: about 200 KB, and 99% of ranks are off by under 0.04%.
+_QUANTILE_SKETCH_SIZE = 8192
+
 # Counters of the frequent-items sketch; a count is then off by under 0.04% of all rows.
 _TRACKED_COMPANIES = 10_000
 
 
-def estimate_quantiles(
-    payments: DataFrame, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.0002
-) -> DataFrame:
-    """Amount percentiles per day and overall, off by at most ``rank_error`` of the rows."""
-    quantiles = [percent / 100 for percent in percents]
+def estimate_quantiles(payments: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Amount percentiles per day and overall, within a thousandth of their true rank."""
+    quantiles = F.lit([percent / 100 for percent in percents])
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
     return (
         typed(payments)
         .where("amount IS NOT NULL")
+        .select("event_date", "amount", task_bundle().alias("bundle"))
+        .groupBy("event_date", "bundle")
+        .agg(
+            F.count("*").alias("amount_rows"),
+            F.kll_sketch_agg_double("amount", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .rollup("event_date")
         .agg(
             (F.grouping("event_date") == 1).alias("all_days"),
-            F.count("*").alias("amount_rows"),
-            F.percentile_approx("amount", quantiles, int(1 / rank_error)).alias("estimates"),
+            *summed(["amount_rows"]),
+            F.kll_sketch_get_quantile_double(merged, quantiles).alias("estimates"),
         )
         .select("*", F.posexplode("estimates").alias("index", "estimate"))
         .withColumn("percent", F.lit(list(percents))[F.col("index")])
@@ -45,7 +59,7 @@ def estimate_quantiles(
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's median, 95th and 99th percentile of amounts."""
+    """Estimate the archive's median, 95th and 99th percentile of amounts, daily and overall."""
     return estimate_quantiles(tables.payments(spark, data_dir))
 
 
@@ -57,7 +71,15 @@ def summarise_days(payments: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
 
     sketches = (sketch(column).alias(name) for name, column in _DISTINCT_COUNTS.items())
-    return typed(payments).groupBy("event_date").agg(F.count("*").alias("total_rows"), *sketches)
+    merged = (F.hll_union_agg(name).alias(name) for name in _DISTINCT_COUNTS)
+    return (
+        typed(payments)
+        .withColumn("bundle", task_bundle())
+        .groupBy("event_date", "bundle")
+        .agg(F.count("*").alias("total_rows"), *sketches)
+        .groupBy("event_date")
+        .agg(*summed(["total_rows"]), *merged)
+    )
 
 
 def combine_days(summaries: DataFrame) -> DataFrame:
@@ -80,7 +102,7 @@ def combine_days(summaries: DataFrame) -> DataFrame:
 def approx_active_companies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the archive's daily summaries, and derive all periods from them alone."""
+    """Estimate distinct companies and transactions per period, from stored daily summaries."""
     folder = output_dir or scratch_folder(spark, "summaries")
     summaries = summarise_days(tables.payments(spark, data_dir))
     return combine_days(save_table(summaries, folder, "daily_summaries"))
@@ -96,16 +118,20 @@ def find_dominant_companies(payments: DataFrame, share: float = 0.005) -> DataFr
     if cut * _TRACKED_COMPANIES < 2:
         raise ValueError("the share is too small for the sketch to resolve")
 
-    def role(name: str) -> Column:
-        leaders = f"approx_top_k({name}_id, {int(2 / cut)}, {_TRACKED_COMPANIES})"
-        return F.expr(
-            f"struct('{name}' AS company_role, count({name}_id) AS role_rows, {leaders} AS leaders)"
-        )
-
+    roles = "stack(2, 'sender', sender_id, 'receiver', receiver_id) AS (company_role, company_id)"
+    sketch = F.expr(f"approx_top_k_accumulate(company_id, {_TRACKED_COMPANIES}) AS sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_COMPANIES}) AS sketch")
+    leaders = f"inline(approx_top_k_estimate(sketch, {int(2 / cut)}))"
     return (
-        payments.select(F.inline(F.array(role("sender"), role("receiver"))))
-        .selectExpr("company_role", "inline(leaders) AS (company_id, estimated_rows)", "role_rows")
-        .where(F.isnotnull("company_id") & (F.col("estimated_rows") >= cut * F.col("role_rows")))
+        payments.withColumn("bundle", task_bundle())
+        .selectExpr("bundle", roles)
+        .where("company_id IS NOT NULL")
+        .groupBy("company_role", "bundle")
+        .agg(F.count("*").alias("role_rows"), sketch)
+        .groupBy("company_role")
+        .agg(*summed(["role_rows"]), merged)
+        .selectExpr("company_role", f"{leaders} AS (company_id, estimated_rows)", "role_rows")
+        .where(F.col("estimated_rows") >= cut * F.col("role_rows"))
     )
 
 

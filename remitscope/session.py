@@ -6,7 +6,11 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# One task combines the partial results of at most this many others.
+FAN_IN = 1000
 
 Result = TypeVar("Result")
 
@@ -22,6 +26,16 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def task_bundle() -> Column:
+    """A key that bundles ``FAN_IN`` input tasks, to combine large partial results in two steps."""
+    return F.expr(f"spark_partition_id() div {FAN_IN}")
+
+
+def has_many_tasks(spark: SparkSession) -> bool:
+    """Whether the session is sized for more tasks than one ``task_bundle`` holds."""
+    return task_count(spark) > FAN_IN
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that none leaves the cluster idle.
 

@@ -53,6 +53,6 @@ class FirstDeliveries(UpsertJob):
 def stream_first_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored transactions after streaming the archived topic."""
+    """Reduce the topic to one row per transaction, so that publisher retries count once."""
     job = FirstDeliveries(spark, output_dir or scratch_folder(spark, "first-deliveries"))
     return job.catch_up(tables.message_stream(spark, data_dir))

@@ -92,7 +92,7 @@ class RuleAlerts(StreamJob):
 def stream_rule_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """All rule alerts after streaming the archived topic."""
+    """Raise an alert for every message on the topic that breaks a business rule."""
     folder = output_dir or scratch_folder(spark, "rule-alerts")
     job = RuleAlerts(spark, folder, tables.currency_pairs(spark, data_dir))
     return job.catch_up(tables.message_stream(spark, data_dir))

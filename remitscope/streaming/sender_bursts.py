@@ -91,6 +91,6 @@ class SenderBursts(UpsertJob):
 def stream_sender_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored bursts after streaming the archived topic."""
+    """Find the senders on the topic with five or more payments less than five minutes apart."""
     job = SenderBursts(spark, output_dir or scratch_folder(spark, "sender-bursts"))
     return job.catch_up(tables.message_stream(spark, data_dir))

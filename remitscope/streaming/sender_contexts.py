@@ -72,6 +72,6 @@ class SenderContexts(UpsertJob):
 def stream_sender_contexts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored baselines after streaming the archived topic."""
+    """Keep each sender's last 1000 payments from the topic, as the baseline for judging it."""
     job = SenderContexts(spark, output_dir or scratch_folder(spark, "sender-contexts"))
     return job.catch_up(tables.message_stream(spark, data_dir))

@@ -75,6 +75,7 @@ def shrink_limits(monkeypatch, session_conf):
     def shrink() -> None:
         monkeypatch.setattr(running, "MIN_SLICE_ROWS", 7)
         monkeypatch.setattr(trailing, "BUSY_BLOCK_ROWS", 8)
+        monkeypatch.setattr("remitscope.session.FAN_IN", 3)
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(lookup, "SHARD_ROWS", 40)
         monkeypatch.setattr(detector, "TASK_GROUP_ROWS", 1000)

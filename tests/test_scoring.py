@@ -238,6 +238,16 @@ def test_planted_massive_amounts_are_found(spark, sample_dir):
     assert result["massive"].flagged_pct >= 80 and result["none"].flagged_pct < 5
 
 
+def test_planted_recall_counts_the_verdicts_on_the_injected_table(spark, awkward_dir):
+    judged = records(judge_table(yardstick.inject_anomalies(spark, awkward_dir)))
+    recall = experiments.planted_anomaly_recall(spark, awkward_dir).collect()
+    assert [row.planted_kind for row in recall] == ["massive", "exotic", "none"]
+    for kind, total, flagged, percent in recall:
+        verdicts = [row["prediction_ml"] for row in judged if row["planted_kind"] == kind]
+        assert (total, flagged) == (len(verdicts), verdicts.count(-1))
+        assert percent == pytest.approx(100 * flagged / total)
+
+
 def test_the_classifier_is_accurate_on_held_out_payments(spark, sample_dir, tmp_path):
     rows = records(supervised.supervised_fraud_baseline(spark, sample_dir, str(tmp_path)))
     frauds, normals = (
