@@ -2,17 +2,22 @@ WITH labelled AS (
     SELECT amount, is_synthetic_fraud AS fraud, coalesce(is_high_risk, false) AS risky
     FROM typed_payments LEFT JOIN currency_pairs USING (currency_pair)
     WHERE is_synthetic_fraud IS NOT NULL
+),
+flagged AS (
+    SELECT DISTINCT
+        amount AS amount_limit,
+        (SELECT count(*) FROM labelled WHERE fraud AND risky)
+            + (sum((fraud AND NOT risky)::INTEGER) OVER at_least)::BIGINT AS tp,
+        (SELECT count(*) FROM labelled WHERE NOT fraud AND risky)
+            + (sum((NOT fraud AND NOT risky)::INTEGER) OVER at_least)::BIGINT AS fp
+    FROM labelled
+    WHERE amount IS NOT NULL
+    WINDOW at_least AS (ORDER BY amount DESC)
 )
-SELECT DISTINCT
-    amount AS amount_limit,
-    count(*) FILTER (fraud AND risky) OVER ()
-        + count(*) FILTER (fraud AND NOT risky) OVER at_least AS tp,
-    count(*) FILTER (NOT fraud AND risky) OVER ()
-        + count(*) FILTER (NOT fraud AND NOT risky) OVER at_least AS fp,
-    count(*) FILTER (NOT fraud) OVER () - fp AS tn,
-    count(*) FILTER (fraud) OVER () - tp AS fn,
+SELECT
+    *,
+    (SELECT count(*) FROM labelled WHERE NOT fraud) - fp AS tn,
+    (SELECT count(*) FROM labelled WHERE fraud) - tp AS fn,
     tp / (tp + fp) AS precision_rate,
-    tp / nullif(tp + fn, 0) AS recall_rate
-FROM labelled
-WINDOW at_least AS (ORDER BY amount DESC NULLS LAST)
-QUALIFY amount IS NOT NULL
+    tp / (SELECT nullif(count(*), 0) FROM labelled WHERE fraud) AS recall_rate
+FROM flagged

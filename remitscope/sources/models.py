@@ -12,7 +12,7 @@ from remitscope.operators.features import fit_scaler, standardised, with_feature
 from remitscope.operators.forest import NODE_DDL, ForestParams, collect_leaves
 from remitscope.session import concurrently
 from remitscope.sources.scratch import Snapshot, measured
-from remitscope.sources.storage import save_table
+from remitscope.sources.storage import is_complete, save_table
 
 _TABLES = {
     "vocabulary": "currency_pair string, pair_rows bigint, pair_code int",
@@ -62,6 +62,10 @@ class ModelFolder:
             parameters=self._spark.range(1, numPartitions=1).select(columns),
         )
 
+    def has_detector(self) -> bool:
+        """Whether all tables of a detector are stored."""
+        return all(is_complete(self._spark, f"{self._folder}/{name}") for name in _TABLES)
+
     def load_detector(self) -> Detector:
         """The stored detector, ready to judge payments."""
         values = self.table("parameters").first().asDict()

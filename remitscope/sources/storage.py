@@ -47,7 +47,7 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether ``write_once`` or ``OwnFolders.write`` has finished writing ``folder``."""
+    """Whether ``folder``, written as a whole by this module, was written to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -90,7 +90,9 @@ def save_table(
 ) -> DataFrame:
     """Write the table ``name`` into ``folder`` in place of its predecessor, and read it back."""
     path = f"{folder}/{name}"
-    writer = clustered(rows, partition_by).write.option("partitionOverwriteMode", "static")
+    # Rebalancing gives few files for small partitions, and many writers for large ones.
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = _sealed_writer(arranged).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -101,11 +103,6 @@ def save_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows for writing: few files for small partitions, many writers for large ones."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer recognises as such."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

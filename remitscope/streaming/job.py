@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from remitscope.session import session_defaults
+from remitscope.session import is_local, session_defaults
 from remitscope.sources.storage import read_table, save_partitions
 from remitscope.sources.versioned import VersionedTable
 
@@ -51,7 +51,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
-        with session_defaults(self.spark, self.spark_defaults):
+        defaults = dict(self.spark_defaults)
+        if is_local(self.spark):
+            # State is never coalesced, and Spark's default of 200 stores overwhelms one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        with session_defaults(self.spark, defaults):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

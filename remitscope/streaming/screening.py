@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope.functions.times import utc_date
+from remitscope.operators.detector import Detector
 from remitscope.operators.messages import decode_messages
 from remitscope.operators.payments import typed
 from remitscope.operators.rules import apply_rules
-from remitscope.plans.scoring.archive import train_and_save
 from remitscope.schema import PAYMENT_DDL
 from remitscope.sources import tables
 from remitscope.sources.models import ModelFolder
@@ -124,9 +124,14 @@ class SavedModelScorer(StreamJob):
 def stream_score_with_saved_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and store a detector on the archived payments, then stream the topic through it."""
+    """Train and store a detector on the archived payments, then stream the topic through it.
+
+    A resumed run keeps the stored detector, even if the archive has changed since.
+    """
     folder = output_dir or scratch_folder(spark, "saved-forest")
-    model = train_and_save(tables.payments(spark, data_dir), f"{folder}/model")
+    model = ModelFolder(spark, f"{folder}/model")
+    if not model.has_detector():
+        model.save_detector(Detector.train(tables.payments(spark, data_dir)))
     job = SavedModelScorer(spark, folder, model)
     return job.catch_up(tables.message_stream(spark, data_dir)).select(
         "msg_offset", "amount_filled", "pair_code", "score", "threshold", "prediction_ml"

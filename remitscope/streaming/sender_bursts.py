@@ -23,7 +23,6 @@ class SenderBursts(UpsertJob):
     has no more of those than the calendar. Each trigger renews the bursts of the senders in it.
     """
 
-    output_mode = "append"
     keys = ["sender_id"]
     schema = (
         "sender_id string, first_time timestamp, last_time timestamp, messages bigint, "

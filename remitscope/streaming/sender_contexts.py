@@ -23,7 +23,6 @@ class SenderContexts(UpsertJob):
     per sender. Every input task first cuts a hot sender down to what could enter its buffer.
     """
 
-    output_mode = "append"
     keys = ["sender_id"]
     schema = (
         "sender_id string, seen_rows bigint, context_rows bigint, first_offset bigint, "

@@ -4,12 +4,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from remitscope.session import session_defaults
 from remitscope.sources import tables, versioned
 from remitscope.sql import sql_for
 from remitscope.streaming import monitors, retries, screening, sender_bursts, sender_contexts
 from tests.support.compare import assert_same_rows, run_sql
 
 
+def test_defaults_yield_to_the_session_and_are_taken_back(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.streaming.minBatchesToRetain"
+    with session_defaults(spark, {chosen: "3", unset: "3"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
 @pytest.mark.parametrize(
     ("job_class", "read_input", "replayed"),
     [
