@@ -62,6 +62,10 @@ class ForestParams:
         needed = self.trees * self.sample_rows
         return needed + 12 * math.sqrt(needed) + 150
 
+    def sample_places(self, population: int) -> np.ndarray:
+        """For each tree, the places of its sample among so many randomly ordered rows."""
+        return draw_samples(population, self.trees, self.sample_rows, self.seed)
+
 
 def grow_forests(
     features: DataFrame, params: ForestParams, pair_feature: str = "pair_code"
@@ -77,9 +81,10 @@ def grow_forests(
 
     def grow(rows: pa.Table) -> pa.Table:
         forest_id, seed, population = (rows[column][0] for column in range(3))
-        points, seeded = _points(rows, pair_feature), replace(params, seed=seed.as_py())
-        trees, drawn = fit_trees(points, rows["_draw"].to_numpy(), population.as_py(), seeded)
-        leaves = trees.leaf_numbers(points[:, drawn])
+        points = _points(rows, pair_feature)
+        places = replace(params, seed=seed.as_py()).sample_places(population.as_py())
+        trees, drawn = fit_trees(points, rows["_draw"].to_numpy(), places, seed.as_py())
+        leaves = trees.leaf_of(points[:, drawn])
         nodes = _to_nodes(trees, leaves, rows["arrival_seq"].to_numpy()[drawn], pair_feature)
         nodes = nodes.append_column("forest_id", pa.repeat(forest_id, len(nodes)))
         return nodes.append_column("population", pa.repeat(population, len(nodes)))
@@ -162,15 +167,14 @@ def sample_draw(seed: Column | int) -> Column:
 
 
 def fit_trees(
-    points: np.ndarray, draws: np.ndarray, population: int, params: ForestParams
+    points: np.ndarray, draws: np.ndarray, places: np.ndarray, seed: int
 ) -> tuple[Trees, np.ndarray]:
-    """Grow a forest from the points with the lowest draws; also returns each tree's indexes.
+    """Grow trees on the ``sample_places`` in the order of the draws; also returns their indexes.
 
-    The forest is the same whether a task holds the whole ``population`` or only its random pool.
+    The forest is the same whether a task holds the whole population or only its random pool.
     """
-    order = np.lexsort((*points, draws))
-    random = np.random.default_rng([params.seed, int(draws.min() * 2**53)])
-    drawn = order[draw_samples(population, params.trees, params.sample_rows, random)]
+    drawn = np.lexsort((*points, draws))[places]
+    random = np.random.default_rng([seed, int(draws.min() * 2**53)])
     return Trees.grow(points, drawn, random), drawn
 
 
@@ -179,35 +183,30 @@ def _points(rows: pa.Table, pair_feature: str) -> np.ndarray:
 
 
 def _to_nodes(trees: Trees, leaves: np.ndarray, ids: np.ndarray, pair_feature: str) -> pa.Table:
-    """The node table of a forest whose sample rows ``ids`` ended in the nodes ``leaves``."""
-    tree, node = np.nonzero(trees.rows)
-    rows, feature = trees.rows[tree, node], trees.feature[tree, node]
-    is_leaf, depth = feature == NO_SPLIT, np.log2(node).astype(np.int32)
+    """The node table of a forest whose sample rows ``ids`` ended in ``leaves``."""
+    is_leaf = trees.feature == NO_SPLIT
+    feature = np.where(trees.feature == AMOUNT, "amount", pair_feature)
     members = pa.ListArray.from_arrays(
-        pa.array(np.append(0, np.cumsum(rows * is_leaf)), pa.int32()),
-        np.take_along_axis(ids, np.lexsort((ids, leaves)), axis=1).ravel(),
+        pa.array(np.append(0, np.cumsum(trees.rows * is_leaf)), pa.int32()),
+        ids.ravel()[np.lexsort((ids.ravel(), leaves.ravel()))],
         mask=pa.array(~is_leaf),
     )
     return pa.table(
         {
-            "tree_no": tree.astype(np.int32),
-            "node_no": node.astype(np.int32),
-            "depth": depth,
-            "node_rows": rows,
-            "feature": pa.array(np.where(feature == AMOUNT, "amount", pair_feature), mask=is_leaf),
-            "split_value": pa.array(trees.split[tree, node], mask=is_leaf),
+            "tree_no": trees.tree.astype(np.int32),
+            "node_no": trees.node.astype(np.int32),
+            "depth": trees.depth.astype(np.int32),
+            "node_rows": trees.rows.astype(np.int32),
+            "feature": pa.array(feature, mask=is_leaf),
+            "split_value": pa.array(trees.split, mask=is_leaf),
             "members": members,
-            "path_length": pa.array(depth + expected_depth(rows), mask=~is_leaf),
+            "path_length": pa.array(trees.depth + expected_depth(trees.rows), mask=~is_leaf),
         }
     )
 
 
 def _to_trees(nodes: pa.Table) -> Trees:
-    tree, node, depth, rows, feature, split = (nodes[name].to_numpy() for name in _SHAPE_COLUMNS)
-    trees = Trees.blank(tree.max() + 1, depth.max())
-    trees.rows[tree, node] = rows
-    trees.split[tree, node] = split
-    trees.feature[tree, node] = np.select(
-        [np.isnan(split), feature == "amount"], [NO_SPLIT, AMOUNT], PAIR
-    )
-    return trees
+    nodes = nodes.sort_by([(name, "ascending") for name in ("depth", "tree_no", "node_no")])
+    tree, node, _, rows, name, split = (nodes[each].to_numpy() for each in _SHAPE_COLUMNS)
+    feature = np.select([np.isnan(split), name == "amount"], [NO_SPLIT, AMOUNT], PAIR)
+    return Trees(tree, node, rows, feature, split)

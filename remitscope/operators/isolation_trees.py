@@ -1,11 +1,11 @@
 """The array arithmetic of an isolation forest on two features, as run inside one task.
 
 The algorithm is that of Liu, Ting and Zhou, "Isolation Forest" (2008). Points are arrays of shape
-(2, n): amounts, then pair features. Trees are rows of arrays indexed by node number, where the
-root is 1 and node v has the children 2v and 2v + 1.
+(2, n): amounts, then pair features.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -25,16 +25,14 @@ def expected_depth(rows: np.ndarray) -> np.ndarray:
     return np.where(rows > 2, estimate, rows == 2)
 
 
-def draw_samples(
-    population: int, trees: int, sample_rows: int, random: np.random.Generator
-) -> np.ndarray:
+def draw_samples(population: int, trees: int, sample_rows: int, seed: int) -> np.ndarray:
     """For each tree, the places of its sample in a randomly ordered population.
 
     The samples are drawn independently from the whole population, then the places in use are
     renumbered from 0. Under a random order that changes no probability, and no more than the
     first ``trees * sample_rows`` rows are ever needed.
     """
-    size = min(sample_rows, population)
+    size, random = min(sample_rows, population), np.random.default_rng(seed)
     samples = [random.choice(population, size, replace=False, shuffle=False) for _ in range(trees)]
     places = np.stack(samples)
     if population > places.size:
@@ -59,91 +57,102 @@ def _draw_splits(
 
 @dataclass(frozen=True)
 class Trees:
-    """Per tree and node: its sample rows (0 if there is no such node), and how it splits them."""
+    """The nodes of a forest, with their sample rows and how they split them.
 
+    A root is node 1, and node v has the children 2v and 2v + 1. Nodes are listed by depth, tree and
+    number, so after the roots come the two children of each splitting node in turn.
+    """
+
+    tree: np.ndarray
+    node: np.ndarray
     rows: np.ndarray
     feature: np.ndarray
     split: np.ndarray
 
-    @classmethod
-    def blank(cls, trees: int, depth: int) -> "Trees":
-        """Room for trees that reach down to ``depth``."""
-        shape = (trees, 2 << depth)
-        feature = np.full(shape, NO_SPLIT, np.int8)
-        return cls(np.zeros(shape, np.int32), feature, np.full(shape, np.nan))
-
     @classmethod
     def grow(cls, points: np.ndarray, drawn: np.ndarray, random: np.random.Generator) -> "Trees":
         """Grow all trees together, level by level, each on the points in its row of ``drawn``.
 
-        Samples are sorted by pair and amount. A node then holds one run of neighbours per pair, so
-        a split only has to cut runs in two and never visits single points.
+        Every drawn point becomes an integer key that sorts by tree, pair and amount. A node then
+        holds one run of keys per pair, so a split only cuts runs in two and visits no single point.
         """
         count, size = drawn.shape
-        depth_limit = (size - 1).bit_length()
-        trees = cls.blank(count, depth_limit)
-        trees.rows[:, 1] = size
-
-        order = np.lexsort(points)
-        samples = points[:, order].take(np.sort(order.argsort()[drawn]).ravel(), axis=1)
-        opens_run = np.diff(samples[PAIR], prepend=np.nan) != 0
-        opens_run[::size] = True
-        # Complex numbers sort by their real part first: here by run, then by amount.
-        keys = opens_run.cumsum() + 1j * samples[AMOUNT]
-        start = np.flatnonzero(opens_run)
-        end, cell = np.append(start[1:], count * size), start // size
-
-        for width in (1 << depth for depth in range(depth_limit)):
-            low, high = (np.full((2, count * width), bound) for bound in (np.inf, -np.inf))
-            for axis in (AMOUNT, PAIR):
-                np.minimum.at(low[axis], cell, samples[axis][start])
-                np.maximum.at(high[axis], cell, samples[axis][end - 1])
+        (amounts, amount_no), (pairs, pair_no) = (np.unique(v, return_inverse=True) for v in points)
+        tree, node, rows = np.arange(count), np.ones(count, int), np.full(count, size)
+        keys = np.sort((pair_no * len(amounts) + amount_no)[drawn])
+        keys = (tree[:, None] * len(pairs) * len(amounts) + keys).ravel()
+        start = np.flatnonzero(np.diff(keys // len(amounts), prepend=-1))
+        end, owner = np.append(start[1:], len(keys)), start // size
+
+        levels = []
+        for _ in range((size - 1).bit_length()):
+            run = keys[start] // len(amounts)
+            base, pair = run * len(amounts), pairs[run % len(pairs)]
+            low, high = (np.full((2, len(rows)), bound) for bound in (np.inf, -np.inf))
+            for extreme, bounds, at in ((np.minimum, low, start), (np.maximum, high, end - 1)):
+                extreme.at(bounds[AMOUNT], owner, amounts[keys[at] - base])
+                extreme.at(bounds[PAIR], owner, pair)
             feature, split = _draw_splits(low, high, random)
-            trees.feature[:, width : 2 * width] = feature.reshape(count, width)
-            trees.split[:, width : 2 * width] = split.reshape(count, width)
-
-            descends = np.flatnonzero(feature[cell] != NO_SPLIT)
-            start, end, cell = start[descends], end[descends], cell[descends]
-            middle = np.where(samples[PAIR][start] > split[cell], start, end)
-            cut = np.flatnonzero(feature[cell] == AMOUNT)
-            middle[cut] = keys.searchsorted(keys[start[cut]].real + 1j * split[cell[cut]], "right")
-
-            halves = np.hstack([(start, middle, 2 * cell), (middle, end, 2 * cell + 1)])
-            start, end, cell = halves.compress(halves[0] < halves[1], axis=1)
-            children = np.bincount(cell, end - start, minlength=2 * count * width)
-            trees.rows[:, 2 * width : 4 * width] = children.reshape(count, 2 * width)
-        return trees
-
-    def leaf_numbers(self, samples: np.ndarray) -> np.ndarray:
-        """The leaf that each tree's own sample rows end in, of shape (trees, rows)."""
-        tree = np.arange(len(self.rows))[:, None]
-        node = np.ones(samples.shape[1:], int)
-        while (inner := self.feature[tree, node] != NO_SPLIT).any():
-            values = np.where(self.feature[tree, node] == PAIR, samples[PAIR], samples[AMOUNT])
-            node = np.where(inner, 2 * node + (values > self.split[tree, node]), node)
-        return node
+            levels.append((tree, node, rows, feature, split))
+
+            # Keys below the limit go left. A split on the pair sends a whole run to one side.
+            limit = amounts.searchsorted(split, "right")[owner]
+            limit = np.where(feature[owner] == AMOUNT, limit, (pair <= split[owner]) * len(amounts))
+            middle = keys.searchsorted(base + limit).clip(start, end)
+            inner = feature != NO_SPLIT
+            left, descends = 2 * (inner.cumsum() - 1)[owner], inner[owner].repeat(2)
+            start, end = _paired(start, middle), _paired(middle, end)
+            kept = np.flatnonzero(descends & (start < end))
+            start, end, owner = start[kept], end[kept], _paired(left, left + 1)[kept]
+            tree, node = tree[inner].repeat(2), _paired(2 * node[inner], 2 * node[inner] + 1)
+            rows = np.bincount(owner, end - start).astype(int)
+        levels.append((tree, node, rows, np.full(len(rows), NO_SPLIT), np.full(len(rows), np.nan)))
+        return cls(*map(np.concatenate, zip(*levels)))
+
+    @property
+    def depth(self) -> np.ndarray:
+        """The depth of each node, 0 for a root."""
+        return np.log2(self.node).astype(int)
+
+    def leaf_of(self, samples: np.ndarray) -> np.ndarray:
+        """The place in the list of the leaf that each tree's own ``samples`` end in."""
+        count, size = samples.shape[1:]
+        left = count + 2 * ((self.feature != NO_SPLIT).cumsum() - 1)
+        at = np.arange(count)[:, None].repeat(size, axis=1)
+        while (inner := self.feature[at] != NO_SPLIT).any():
+            values = np.where(self.feature[at] == PAIR, samples[PAIR], samples[AMOUNT])
+            at = np.where(inner, left[at] + (values > self.split[at]), at)
+        return at
 
     def leaves(self) -> "Leaves":
         """The leaves of all trees as rectangles of the feature plane."""
-        count = len(self.rows)
-        tree, node = np.arange(count), np.ones(count, int)
-        # Lower edge, upper edge and share of each node, per feature.
-        boxes = np.tile(np.array([-np.inf, np.inf, 1.0])[:, None, None], (1, 2, count))
-        found, lengths = [], []
-        while len(node):
-            rows, inner = self.rows[tree, node], self.feature[tree, node] != NO_SPLIT
-            lengths.append(len(found) + expected_depth(rows[~inner]))
-            found.append(boxes.compress(~inner, axis=2))
-
-            parent = np.repeat(np.flatnonzero(inner), 2)
-            child = np.arange(len(parent))
-            tree, node, boxes = tree[parent], node[parent], boxes.take(parent, axis=2)
-            feature, right = self.feature[tree, node], child & 1
-            boxes[1 - right, feature, child] = self.split[tree, node]
-            node = 2 * node + right
-            boxes[2, feature, child] *= self.rows[tree, node] / rows[parent]
-        ordinary_length = count * float(expected_depth(self.rows[0, 1]))
-        return Leaves(*np.concatenate(found, axis=2), np.concatenate(lengths), ordinary_length)
+        depth, is_leaf = self.depth, self.feature == NO_SPLIT
+        count, *level_ends = np.bincount(depth).cumsum()
+        child, parent = np.arange(count, len(depth)), np.flatnonzero(~is_leaf).repeat(2)
+        # Each node first gets what its parent's split alone says, then inherits all the rest.
+        lower, upper, share = (np.full((2, len(depth)), each) for each in (-np.inf, np.inf, 1.0))
+        on_axis = self.feature[parent] * len(depth) + child
+        upper.put(on_axis[::2], self.split[parent[::2]])
+        lower.put(on_axis[1::2], self.split[parent[1::2]])
+        share.put(on_axis, self.rows[child] / self.rows[parent])
+        for first, last in pairwise([count, *level_ends]):
+            above = parent[first - count : last - count]
+            for combine, values in ((np.maximum, lower), (np.minimum, upper), (np.multiply, share)):
+                values[:, first:last] = combine(values[:, first:last], values.take(above, axis=1))
+
+        leaf = np.flatnonzero(is_leaf)
+        return Leaves(
+            *(values.take(leaf, axis=1) for values in (lower, upper, share)),
+            path_length=depth[leaf] + expected_depth(self.rows[leaf]),
+            ordinary_length=count * float(expected_depth(self.rows[0])),
+        )
+
+
+def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The items of two arrays in turn."""
+    both = np.empty(2 * len(left), left.dtype)
+    both[::2], both[1::2] = left, right
+    return both
 
 
 @dataclass(frozen=True)
@@ -175,14 +184,14 @@ class Leaves:
         if self.ordinary_length == 0:
             return np.full(points.shape[1], 0.5)
         weight = np.rint(self.path_length * _FIXED_POINT).astype(np.int64)
-        order = np.lexsort(points)
-        amounts, pairs = points[AMOUNT][order], points[PAIR][order]
-        steps = np.zeros(len(order) + 1, np.int64)
-        for pair, start, count in zip(*np.unique(pairs, return_index=True, return_counts=True)):
-            run = amounts[start : start + count]
+        amounts, amount_no = np.unique(points[AMOUNT], return_inverse=True)
+        begins, ends = amounts.searchsorted([self.lower[AMOUNT], self.upper[AMOUNT]], "right")
+        lengths = np.empty(points.shape[1])
+        for pair in np.unique(points[PAIR]):
             hit = np.flatnonzero((self.lower[PAIR] < pair) & (pair <= self.upper[PAIR]))
-            for edges, sign in ((self.lower[AMOUNT], 1), (self.upper[AMOUNT], -1)):
-                np.add.at(steps, start + run.searchsorted(edges[hit], "right"), sign * weight[hit])
-        lengths = np.empty(len(order))
-        lengths[order] = steps[:-1].cumsum() / _FIXED_POINT
+            steps = np.zeros(len(amounts) + 1, np.int64)
+            np.add.at(steps, begins[hit], weight[hit])
+            np.subtract.at(steps, ends[hit], weight[hit])
+            own = np.flatnonzero(points[PAIR] == pair)
+            lengths[own] = steps.cumsum()[amount_no[own]] / _FIXED_POINT
         return np.exp2(-lengths / self.ordinary_length)

@@ -5,6 +5,7 @@ A forest is larger than a context of a thousand rows, so moving it would cost mo
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,12 @@ def score_small_contexts(
         own = rows["context_id"].is_valid()
         context_ids = rows["context_id"].drop_null().to_numpy()
         _, firsts, counts = np.unique(context_ids, return_index=True, return_counts=True)
+        # Most contexts are filled up to the same size, so their places are drawn only once.
+        places = cache(params.sample_places)
         found = [np.empty(0, _EVIDENCE)]
         for start, count in zip(np.flatnonzero(own)[firsts], counts):
-            first = max(min(start, start + count - context_rows), 0)
-            found.append(_score_context(rows[first : start + count], params)[-count:])
+            members = rows[max(min(start, start + count - context_rows), 0) : start + count]
+            found.append(_score_context(members, places(len(members)), params)[-count:])
         rows, evidence = rows.filter(own), np.concatenate(found)
         for name in _EVIDENCE.names:
             rows = rows.append_column(name, pa.array(evidence[name]))
@@ -57,12 +60,12 @@ def score_small_contexts(
     return inputs.groupBy(*groups).applyInArrow(score_group, schema).drop("_amount", "_draw")
 
 
-def _score_context(members: pa.Table, params: ForestParams) -> np.ndarray:
+def _score_context(members: pa.Table, places: np.ndarray, params: ForestParams) -> np.ndarray:
     pairs, amounts = members["currency_pair"], members["_amount"].to_numpy()
     ranks = pc.rank(pairs, null_placement="at_end", tiebreaker="dense").to_numpy().astype(int)
     codes = np.where(pairs.is_valid(), ranks - 1, NO_PAIR_CODE)
     points = np.array([amounts, codes], dtype=float)
-    trees, _ = fit_trees(points, members["_draw"].to_numpy(), len(members), params)
+    trees, _ = fit_trees(points, members["_draw"].to_numpy(), places, params.seed)
     scores = trees.leaves().scores(points)
     rank = params.quantile * (len(members) - 1)
     lower, upper = np.sort(scores)[[math.floor(rank), math.ceil(rank)]]

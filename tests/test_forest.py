@@ -147,10 +147,10 @@ _AMOUNTS = st.one_of(st.sampled_from([0.0, 5.0]), st.floats(allow_nan=False, all
 @given(st.lists(st.tuples(_AMOUNTS, st.integers(-1, 3)), min_size=2, max_size=40))
 def test_step_function_scores_equal_a_walk_down_the_trees(rows):
     points, random = np.array(rows, dtype=float).T, np.random.default_rng(0)
-    trees = Trees.grow(points, draw_samples(len(rows), 5, 16, random), random)
-    leaves = trees.leaf_numbers(np.repeat(points[:, None], 5, axis=1))
-    leaf_rows = np.take_along_axis(trees.rows, leaves, axis=1)
-    lengths = np.floor(np.log2(leaves)) + expected_depth(leaf_rows)
+    trees = Trees.grow(points, draw_samples(len(rows), 5, 16, seed=0), random)
+    leaves = trees.leaf_of(np.repeat(points[:, None], 5, axis=1))
+    leaf_rows = trees.rows[leaves]
+    lengths = trees.depth[leaves] + expected_depth(leaf_rows)
     expected = 2 ** (-lengths.mean(axis=0) / brute_force.average_path(min(16, len(rows))))
     assert leaf_rows.all()
     assert trees.leaves().scores(points) == pytest.approx(expected)
