@@ -84,9 +84,11 @@ def summarise_batches(audit: DataFrame) -> DataFrame:
     )
 
 
-def resume_scoring_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_scoring_after_stop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stop the scorer halfway through the archive, restart it, and account for every batch."""
-    settings = folder_deployment(scratch_folder(spark, "drill"))
+    settings = folder_deployment(output_dir or scratch_folder(spark, "drill"))
     size = stored_bytes(spark, tables.path(data_dir, "payments"))
     half = max(math.ceil(size / 2 / trigger_bytes(spark)), 1)
     payments = tables.payments(spark, data_dir)
