@@ -75,6 +75,7 @@ def _cells(amounts: DataFrame, group: str) -> DataFrame:
 
 def _clip_cells(cells: pd.DataFrame, deviations: float, iterations: int) -> dict:
     kept = cells[["rows", "centre", "variance", "low", "high"]].sort_values("low").to_numpy().T
+    lowest, highest = cells["low"].min(), cells["high"].max()
     limits, settled = [], True
     for done in range(iterations + 1):
         rows, centre, variance, low, high = kept
@@ -102,5 +103,5 @@ def _clip_cells(cells: pd.DataFrame, deviations: float, iterations: int) -> dict
         "kept_sd": spread,
         "kept_max": high.max(),
         "settled": settled,
-        "limits": sorted(limits),
+        "limits": sorted(limit for limit in limits if lowest <= limit <= highest),
     }

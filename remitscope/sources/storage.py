@@ -131,7 +131,7 @@ def stream_table(
     if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
         options["maxBytesPerTrigger"] = str(trigger_bytes(spark))
     file_system, location = _locate(spark, path)
-    if file_system.isFile(location) or wait and not file_system.exists(location):
+    if file_system.isFile(location) or (wait and not file_system.exists(location)):
         # The file source takes only existing folders and patterns, so the name becomes a pattern.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
     return spark.readStream.schema(schema).options(**options).parquet(path)
