@@ -16,8 +16,9 @@ from remitscope.operators.ordered import number_rows, top_rows_per_group
 from remitscope.operators.percentiles import percentiles, tally_near
 from remitscope.operators.running import Total, running_totals
 from remitscope.operators.trailing import Trailing, trailing_totals
+from remitscope.plans.dashboard import listings
 from remitscope.sources.scratch import snapshot
-from tests.support import brute_force
+from tests.support import awkward, brute_force
 from tests.support.compare import assert_same_rows, records
 
 
@@ -113,6 +114,14 @@ def test_rows_are_numbered_without_gaps_even_among_masses_of_ties(skewed):
     assert largest_share(numbered) < 1 / 3
 
 
+def test_copies_within_one_input_task_are_numbered_by_many(spark, tmp_path):
+    copies = [{"arrival_seq": 1, "batch_id": 1, "prediction_ml": -1}] * 480
+    data_dir = awkward.write_tables(tmp_path, {"audited_payments": copies})
+    numbered = listings.audit_newest_first(spark, data_dir)
+    assert [row["row_no"] for row in records(numbered, "row_no")] == list(range(1, 481))
+    assert largest_share(numbered) < 1 / 3
+
+
 @pytest.mark.parametrize("early_limit", [1000, 1])
 def test_top_rows_per_group(skewed, session_conf, early_limit):
     session_conf("spark.sql.optimizer.windowGroupLimitThreshold", early_limit)
