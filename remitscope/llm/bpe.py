@@ -79,7 +79,8 @@ class Merges:
     def _ranks(self, ids: np.ndarray, fragment: np.ndarray, at: np.ndarray) -> np.ndarray:
         after = np.minimum(at + 1, len(ids) - 1)
         ranks = self.pairs.get_indexer(ids[at] << 32 | ids[after])
-        return np.where((ranks >= 0) & (fragment[at] == fragment[after]) & (at < after), ranks, _NO_MERGE)
+        is_pair = (fragment[at] == fragment[after]) & (at < after)
+        return np.where(is_pair & (ranks >= 0), ranks, _NO_MERGE)
 
     def _due(self, ranks: np.ndarray, fragment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that no earlier merge can break up any more, and the fragments that have any.
@@ -151,7 +152,8 @@ class BytePairCodec:
         spellings = [None] * (max(tokenizer.get_vocab().values()) + 1)
         for token, number in tokenizer.get_vocab().items():
             plain = spec["decoder"] is None or token in special
-            spellings[number] = token.encode() if plain else token.translate(as_bytes).encode("latin-1")
+            spelled = token.encode() if plain else token.translate(as_bytes).encode("latin-1")
+            spellings[number] = spelled
         return cls(
             tokenizer.normalizer,
             tokenizer.pre_tokenizer,
@@ -192,7 +194,8 @@ class BytePairCodec:
         def decode_batch(lists: pa.Array) -> pa.Array:
             ids = lists.flatten().fill_null(-1).to_numpy()
             offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            tokens = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
+            unknown = (ids < 0) | (ids >= len(self.spellings))
+            tokens = self.spellings.take(pa.array(ids, mask=unknown))
             if tokens.null_count:
                 offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
             joined = pc.binary_join(as_lists(tokens.drop_null(), offsets), self.separator)

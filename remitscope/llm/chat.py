@@ -110,7 +110,7 @@ def format_conversations(
         F.when(~F.array_contains("problems", "missing_result"), answered),
     )
     called = linked.select(
-        "conv_id", "turn", "level", "call_id", "problems", F.array_compact(exchange).alias("messages")
+        *_CALL, "turn", "level", "problems", F.array_compact(exchange).alias("messages")
     )
     steps = spoken.unionByName(called, allowMissingColumns=True).selectExpr(
         "conv_id",
@@ -173,7 +173,8 @@ def _dependency_levels(calls: DataFrame) -> DataFrame:
             "coalesce(needed.turn < turn, needed.turn IS NOT NULL) AS met",
         )
     )
-    found = [needs.selectExpr(*_CALL, "0 AS level", "false AS cyclic", "NOT (waits OR met) AS unmet")]
+    unmet = "NOT (waits OR met) AS unmet"
+    found = [needs.selectExpr(*_CALL, "0 AS level", "false AS cyclic", unmet)]
     waiting = measured(needs.where("waits").select(*_CALL, "needs"))
     while waiting.count:
         blocked = waiting.rows.selectExpr("conv_id", "call_id AS needs")

@@ -52,8 +52,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
-    items = benchmark.select(F.xxhash64("text").alias("item"), "item_id", whole_text().alias("text"))
-    items = items.distinct()
+    items = benchmark.select(
+        F.xxhash64("text").alias("item"), "item_id", whole_text().alias("text")
+    ).distinct()
     test_seeds = stored(_seeds(items.drop("item_id")).withColumnRenamed("position", "offset"))
     hits = scratch_table(_seeds(texts, _seed_filter(test_seeds)))
     # All hits of one overlap lie on the same diagonal, so it is verified once.

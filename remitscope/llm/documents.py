@@ -61,7 +61,7 @@ def measure_texts(docs: DataFrame, measure: Callable[[pa.Array], Fields], schema
 
 
 def as_function(method: Callable) -> Callable:
-    """A bound method or partial as a function; ``applyInArrow`` miscounts the arguments of those."""
+    """A bound method or partial as a function; ``applyInArrow`` miscounts their arguments."""
 
     def function(*arguments):
         return method(*arguments)

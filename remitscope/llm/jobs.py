@@ -83,7 +83,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and of their decoded text."""
     codec = load_codec(tokenizer_dir)
     return codec.encode(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",

@@ -94,7 +94,8 @@ class LanguageModel:
             for team in [families[rival] if duel.family is None else [rival]]
             for lang in team
         ]
-        roles = docs.sparkSession.createDataFrame(roles, "lang string, duel int, side int, quota int")
+        schema = "lang string, duel int, side int, quota int"
+        roles = docs.sparkSession.createDataFrame(roles, schema)
         fitted = (
             examples.join(F.broadcast(roles), "lang")
             .where("rank <= quota")
@@ -112,7 +113,8 @@ class LanguageModel:
         learned. Ties go to the first label in order. Other columns pass through unless they are
         named like the new ones, and no rows give no rows.
         """
-        return measure_texts(docs, self._judge, "lang_pred string, score double, family_pred string")
+        schema = "lang_pred string, score double, family_pred string"
+        return measure_texts(docs, self._judge, schema)
 
     def _judge(self, texts: pa.Array) -> Fields:
         features = _features(texts)

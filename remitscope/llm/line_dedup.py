@@ -47,10 +47,11 @@ def drop_common_lines(
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    lines = F.posexplode(F.split("text", "\n")).alias("position", "line")
     return (
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
-        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .select("doc_id", "text_hash", lines)
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length("line") >= min_chars)
         .withColumn("line_hash", F.unhex(F.sha2(_lower_ascii(F.col("line")), 256).substr(1, 32)))

@@ -83,7 +83,7 @@ class Similarity:
         links = []
         for probe in np.flatnonzero(in_first & (sizes > 0)):
             in_second[probe] = False
-            alike = whole * np.minimum(sizes, sizes[probe]) >= part * np.maximum(sizes, sizes[probe])
+            alike = (whole * sizes >= part * sizes[probe]) & (whole * sizes[probe] >= part * sizes)
             others = np.flatnonzero(in_second & alike & (groups != groups[probe]))
             if not len(others):
                 continue
@@ -171,8 +171,8 @@ def _blocks(documents: Column, similarity: Similarity) -> Column:
 
 def _seats_within_blocks(circles: DataFrame, sizes: DataFrame) -> Snapshot:
     """Seat each member of a circle in one of its blocks, and the pivot in all of them."""
-    members = circles.selectExpr("pivot", "doc_id", "pmod(xxhash64(doc_id, pivot), blocks) AS block")
-    pivots = sizes.selectExpr("pivot", "pivot AS doc_id", "explode(sequence(0, blocks - 1)) AS block")
+    members = circles.selectExpr("pivot", "doc_id", "pmod(xxhash64(doc_id, pivot), blocks) block")
+    pivots = sizes.selectExpr("pivot", "pivot AS doc_id", "explode(sequence(0, blocks - 1)) block")
     seats = members.unionByName(pivots)
     return stored(seats.selectExpr("*", "doc_id AS component", "block AS first", "block AS second"))
 

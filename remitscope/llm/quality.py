@@ -169,7 +169,7 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()
 ) -> DataFrame:
-    """Calibrate on ``labels``, and give the rows that are kept, with all their columns unchanged."""
+    """Calibrate on ``labels``, and give the rows that are kept, with their columns unchanged."""
     name = spare_name()
     rows = docs.select("text", policy.stratum, F.struct("*").alias(name))
     judged = judge_quality(rows, calibrate(docs, labels, policy), policy)

@@ -31,7 +31,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     digests, and the page's title and links. Digests that the response declares are passed on,
     missing ones computed. The conversion block is the visible text in UTF-8. Both name the response
     in ``WARC-Refers-To`` and carry its address and date, and the metadata record names the
-    conversion in ``WARC-Concurrent-To``. Their ids follow from the response, so a rerun gives the same
+    conversion in ``WARC-Concurrent-To``. Ids follow from the response, so a rerun gives the same
     bytes, and a repeated response gives repeated records.
 
     Rows of other types or without a header give nothing. A null block is empty, a response without

@@ -1,4 +1,4 @@
-"""Take one captured HTTP response apart: status, headers, and the title, links and text of its page.
+"""Take a captured HTTP response apart: status, headers, and its page's title, links and text.
 
 No pattern here backtracks, so broken or hostile markup costs linear time.
 """
@@ -63,7 +63,8 @@ def read_response(block: bytes) -> Page:
     if body is None:
         return Page(code, headers, start, None, [], None)
     content = _decode(body, kind)
-    return Page(code, headers, start, *(read_html(content) if "html" in kind else (None, [], content)))
+    title, links, text = read_html(content) if "html" in kind else (None, [], content)
+    return Page(code, headers, start, title, links, text)
 
 
 def read_html(markup: str) -> tuple[str | None, list[str], str]:

@@ -24,7 +24,8 @@ ODD_TEXTS = [
 def words(seed: int, count: int) -> list[str]:
     """Words that no other seed gives in this order."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstu", k=draw.randint(3, 8))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstu"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(count)]
 
 
 def prose(seed: int, count: int) -> str:

@@ -20,11 +20,11 @@ def vocabulary(name: str) -> str:
 
 def hostile_texts() -> list[str | None]:
     draw = random.Random(0)
-    bits = [*"aaeths'  \n\t.!1Σİé\x85\xa0\x1f", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "'ll"]
+    bits = [*"aaeths'  \n\t.!1Σİé\x85\xa0\x1f\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "'ll"]
     mixed = ["".join(draw.choices(bits, k=draw.randint(1, 40))) for _ in range(400)]
     planes = (range(0x3000), range(0xE000, 0x20000))
     unicode = ["".join(map(chr, draw.choices(plane, k=30))) for plane in planes * 100]
-    repeats = [unit * count + "x" for unit in ("a", "!", "ha", "=-") for count in (2, 3, 63, 64, 301)]
+    repeats = [unit * n + "x" for unit in ("a", "!", "ha", "=-") for n in (2, 3, 63, 64, 301)]
     unbroken = ["".join(words(1, 8000)), "".join(draw.choices("ao", (9, 1), k=5000))]
     special = ["<|startoftext|>A<|endoftext|> b", "<|ENDOFTEXT|>", "<|endoftext"]
     return [*ODD_TEXTS, *mixed, *unicode, *repeats, *unbroken, *special]

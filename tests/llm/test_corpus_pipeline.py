@@ -37,7 +37,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path)
         for name, _ in corpus_pipeline.STAGES
     ]
     assert left == [[102, 103], [102, 103], [103], [], []]
-    assert [row.text for row in rows] == [TEXTS[0], *(prose(number, 80) for number in range(1, 100))]
+    assert [row.text for row in rows] == [TEXTS[0], *(prose(n, 80) for n in range(1, 100))]
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     for row in rows:
         assert row.token_ids == library.encode(row.text).ids

@@ -34,7 +34,8 @@ def overlaps(text, item):
     """Compare every window of the item with every window of the text."""
     size = min(len(item), WINDOW_TOKENS)
     return any(
-        sum(a != b for a, b in zip(text[at : at + size], item[start:])) <= allowed_substitutions(size)
+        sum(a != b for a, b in zip(text[at : at + size], item[start:]))
+        <= allowed_substitutions(size)
         for at in range(len(text) - size + 1)
         for start in range(len(item) - size + 1)
     )
@@ -56,7 +57,8 @@ def test_altered_items_agree_with_brute_force(spark, shrink_limits, huge):
     for number in range(150):
         # A made-up leak, with some of its words replaced on purpose.
         leak = [word if draw.random() > 0.18 else "other" for word in draw.choice(items)]
-        texts.append(words(1000 + number, number % 4) + leak[number % 5 // 4 :] + ["end"] * (number % 2))
+        before, after = words(1000 + number, number % 4), ["end"] * (number % 2)
+        texts.append(before + leak[number % 5 // 4 :] + after)
     docs = documents(spark, enumerate(map(" ".join, texts)))
     benchmark = documents(spark, enumerate(map(" ".join, items)), "item_id")
     expected = [
@@ -66,7 +68,8 @@ def test_altered_items_agree_with_brute_force(spark, shrink_limits, huge):
         if overlaps(text, item)
     ]
     assert 30 < len(expected) < 120
-    assert unordered(find_overlaps(docs, benchmark).select("doc_id", "item_id")) == unordered(expected)
+    found = find_overlaps(docs, benchmark).select("doc_id", "item_id")
+    assert unordered(found) == unordered(expected)
 
 
 def test_an_overlap_is_located_despite_case_and_punctuation(spark):
@@ -79,11 +82,14 @@ def test_an_overlap_is_located_despite_case_and_punctuation(spark):
 
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     item = prose(1, 20)
-    clean, leaking = [(1, text) for text in ODD_TEXTS], [(1, item), (2, item), (2, item), (None, item)]
+    clean = [(1, text) for text in ODD_TEXTS]
+    leaking = [(1, item), (2, item), (2, item), (None, item)]
     docs = with_clashes(documents(spark, clean + leaking), "item_id contaminated seed text_hash")
-    benchmark = documents(spark, [(4, item), (4, item), (3, item), (5, None), (None, "")], "item_id")
+    items = [(4, item), (4, item), (3, item), (5, None), (None, "")]
+    benchmark = documents(spark, items, "item_id")
     flagged = flag_contaminated(docs, benchmark)
-    assert unordered(flagged.select("doc_id", "text", "contaminated", "n_items", "item_id")) == unordered(
+    verdicts = flagged.select("doc_id", "text", "contaminated", "n_items", "item_id")
+    assert unordered(verdicts) == unordered(
         [*((*row, False, 0, None) for row in clean), *((*row, True, 2, 3) for row in leaking)]
     )
     assert unordered(drop_contaminated(docs, benchmark)) == unordered(

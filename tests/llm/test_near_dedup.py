@@ -9,7 +9,15 @@ from remitscope.llm import jobs
 from remitscope.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
 from remitscope.llm.similarity_sketch import sketch
 from remitscope.llm.texts import mix
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, unordered, with_clashes, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_texts,
+    unordered,
+    with_clashes,
+    words,
+)
 
 
 def by_brute_force(rows, size):
@@ -37,7 +45,8 @@ def test_sketches_fill_every_bin_and_ignore_their_neighbours():
 @pytest.mark.parametrize("size", [9, 900])
 def test_agreeing_bins_estimate_similarity_as_tightly_as_independent_hashes(size):
     pool = mix(np.arange(200 * size * 10 // 9)).reshape(200, -1)
-    first, second = (sketch(s.ravel(), np.full(200, size), 256) for s in (pool[:, :size], pool[:, -size:]))
+    sides = pool[:, :size], pool[:, -size:]
+    first, second = (sketch(side.ravel(), np.full(200, size), 256) for side in sides)
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.8, abs=0.005)
     assert estimates.std() < (0.8 * 0.2 / 256) ** 0.5
@@ -56,15 +65,18 @@ def test_crowds_around_the_threshold_agree_with_brute_force(spark, block_documen
     expected = by_brute_force(rows, 2)
     assert sum(size > 1 for size in Counter(row[2] for row in expected).values()) > 3
     similarity = Similarity(shingle_words=2, block_documents=block_documents)
-    assert unordered(group_near_duplicates(documents(spark, rows), similarity)) == unordered(expected)
+    found = group_near_duplicates(documents(spark, rows), similarity)
+    assert unordered(found) == unordered(expected)
 
 
 def test_odd_texts_and_the_exact_threshold_when_split_like_huge_tables(spark, shrink_limits):
     shrink_limits()
     texts = [*ODD_TEXTS, *ODD_TEXTS, "X", "a b", "A\tb", "b a", "É", "é"]
-    texts += [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83), prose(3, 40_000), prose(3, 39_000)]
+    texts += [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83)]
+    texts += [prose(3, 40_000), prose(3, 39_000)]
     rows = list(enumerate(texts))
-    assert unordered(group_near_duplicates(documents(spark, rows))) == unordered(by_brute_force(rows, 5))
+    found = group_near_duplicates(documents(spark, rows))
+    assert unordered(found) == unordered(by_brute_force(rows, 5))
 
 
 def test_missing_and_repeated_ids(spark):

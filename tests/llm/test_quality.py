@@ -54,7 +54,8 @@ def labelled(spark, *groups):
 
 def test_signals_agree_with_brute_force(spark):
     half = prose(1, 15)
-    texts = [*ODD_TEXTS, "a b\n \n \na b\na b \n<#>", "a b", "c a b", "c", "a a a a", prose(2, 60_000)]
+    texts = [*ODD_TEXTS, "a b\n \n \na b\na b \n<#>", "a b", "c a b", "c", "a a a a"]
+    texts += [prose(2, 60_000)]
     texts += [prose(3, 49), prose(3, 50), *(f"{half} {prose(4, n)} {half}" for n in (29, 30))]
     measured = measure_quality(with_clashes(documents(spark, enumerate(texts)), "n_words"))
     assert unordered(measured.select("doc_id", *SIGNALS[:5], "base_failed")) == unordered(
@@ -83,7 +84,8 @@ def test_each_stratum_gets_its_own_certified_cutoff(spark, shrink_limits, huge):
         ("rare", 0, [90]),
     )
     judged = judge_quality(docs, calibrate(docs, labels), RiskPolicy())
-    assert unordered(judged.select("lang", "n_symbols", "kept", "guarantee").distinct()) == unordered(
+    verdicts = judged.select("lang", "n_symbols", "kept", "guarantee").distinct()
+    assert unordered(verdicts) == unordered(
         [
             ("prose", 0, True, "stratum"),
             ("prose", 20, False, "stratum"),
@@ -116,7 +118,8 @@ def test_without_usable_labels_the_base_rules_decide(spark):
     docs = spark.createDataFrame([*good, *((1, text, "en") for text in ODD_TEXTS)], DOCS)
     docs = with_clashes(docs, "kept level stratum quality n_words")
     labels = spark.createDataFrame([(1, 0), (1, 1), (1, None), (None, 1)], LABELS)
-    assert unordered(drop_low_quality(docs, labels)) == unordered(row + ("mine",) * 5 for row in good)
+    expected = (row + ("mine",) * 5 for row in good)
+    assert unordered(drop_low_quality(docs, labels)) == unordered(expected)
     assert drop_low_quality(docs.limit(0), labels.limit(0)).collect() == []
 
 

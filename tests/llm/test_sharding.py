@@ -32,7 +32,8 @@ def test_shards_win_keys_in_proportion_to_their_weights(spark):
 )
 def test_changing_one_shard_moves_only_its_share(spark, after, end, shard, share):
     moves = plan_moves(spark.range(50_000), equal_shards(8), after, key="id")
-    assert dict(moves.groupBy(end).count().collect()) == pytest.approx({shard: 50_000 * share}, 0.05)
+    counts = dict(moves.groupBy(end).count().collect())
+    assert counts == pytest.approx({shard: 50_000 * share}, rel=0.05)
 
 
 def test_odd_rows_get_the_same_gapless_slots_however_they_are_split(spark, shrink_limits):

@@ -50,7 +50,10 @@ def by_brute_force(rows, length=50):
         spans, kept, start = [], b"", 0
         for gone, run in groupby(removed):
             end = start + len(list(run))
-            spans, kept = (spans + [(start, end)], kept) if gone else (spans, kept + text[start:end])
+            if gone:
+                spans.append((start, end))
+            else:
+                kept += text[start:end]
             start = end
         yield doc_id, len(text), spans, kept
 

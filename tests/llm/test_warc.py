@@ -13,7 +13,8 @@ from tests.llm.corpus import unordered, with_clashes
 
 PAGE = (
     "<!DOCTYPE html><title> Caf&eacute; </title><script>let t = '</p>';</script><!-- <p>no -->"
-    "<h1>One <b>two</b></h1><P class='a>b'>1 < 2 &amp;\n  <a data-x=1 href='/x?a&amp;b'>é</a><br>end"
+    "<h1>One <b>two</b></h1><P class='a>b'>1 < 2 &amp;\n"
+    "  <a data-x=1 href='/x?a&amp;b'>é</a><br>end"
 )
 TEXT = "One two\n1 < 2 & é\nend"
 RECORDS = "header string, block binary"
@@ -68,7 +69,8 @@ def test_records_survive_files_byte_for_byte(spark, tmp_path, compression):
 
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     whole = as_file(record("resource", b"content"))
-    (tmp_path / "a.warc").write_bytes(b"junk\nmore\nWARC/1.1\r\nA: b\r\n\r\nx\n" + whole + whole[:-6])
+    damaged = b"junk\nmore\nWARC/1.1\r\nA: b\r\n\r\nx\n" + whole + whole[:-6]
+    (tmp_path / "a.warc").write_bytes(damaged)
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(whole) * 2 + b"no gzip member")
     rows = sorted(read_warc(spark, str(tmp_path)).collect())
     defects = ["stray_bytes", "no_length", None, "truncated", None, None, "unreadable"]
