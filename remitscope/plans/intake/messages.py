@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from remitscope.config import Settings
 from remitscope.functions.json_values import as_text, json_type, parse_members
-from remitscope.functions.times import SECOND, utc_hour
+from remitscope.functions.times import HOUR, SECOND, utc_hour
 from remitscope.operators.messages import DEFECTS, decode_messages, encode_payments
 from remitscope.operators.payments import typed
 from remitscope.schema import JSON_KEYS, PAYMENT_FIELDS
 from remitscope.sources import tables
-from remitscope.sources.scratch import scratch_folder
+from remitscope.sources.scratch import checkpoint, scratch_folder
 from remitscope.sources.topic import FolderTopic
 
 
@@ -71,10 +71,11 @@ def measure_health(messages: DataFrame) -> DataFrame:
     """Per UTC hour of sending: the load, the unreadable messages by defect, and the delay.
 
     The delay runs from a payment's own time to its sending, so it shows a publisher that lags or
-    replays old payments. It is negative if the payment is dated ahead.
+    replays old payments. It is negative if the payment is dated ahead. A silent hour between the
+    first and the last message has zeros, so a dead publisher shows too.
     """
     delay = F.expr(f"(unix_micros(sent_at) - unix_micros(event_time)) / {SECOND}")
-    return (
+    occupied = checkpoint(
         typed(decode_messages(messages))
         .withColumn("delay", delay)
         .groupBy(utc_hour("sent_at").alias("hour_start"))
@@ -87,6 +88,13 @@ def measure_health(messages: DataFrame) -> DataFrame:
             F.max("delay").alias("max_delay_seconds"),
         )
     )
+    micros = F.unix_micros("hour_start")
+    first, last = occupied.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return occupied
+    hours = messages.sparkSession.range(first, last + 1, HOUR).select(F.timestamp_micros("id"))
+    counts = [name for name, kind in occupied.dtypes if kind == "bigint"]
+    return hours.toDF("hour_start").join(occupied, "hour_start", "full").fillna(0, counts)
 
 
 def topic_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,38 +5,58 @@ from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import finite
 from remitscope.functions.times import DAY
+from remitscope.operators.lookup import matching
 from remitscope.operators.payments import timed
 from remitscope.operators.trailing import Trailing, trailing_totals
 from remitscope.policy import MASSIVE_AMOUNT
+from remitscope.schema import ARRIVAL_ORDER
 from remitscope.sources import tables
-from remitscope.sources.scratch import snapshot
+from remitscope.sources.scratch import checkpoint, snapshot
 
 _CORRIDOR = ["sender_id", "receiver_id"]
 _SHOWN = ["arrival_seq", *_CORRIDOR, "timestamp_micros(micros) AS event_time", "amount"]
 
 
 def _transfers(payments: DataFrame) -> DataFrame:
-    """The payments of a positive amount between two different companies, at a known time."""
-    moved = payments.where((finite() > 0) & F.expr("sender_id != receiver_id"))
+    """The payments of a positive amount between two different companies, at a known time.
+
+    A resent transaction counts once, as it was last delivered. Payments without an id all count.
+    """
+    without_id = F.when(F.isnull("transaction_id"), F.col("arrival_seq"))
+    delivery = F.struct("arrival_seq", *_CORRIDOR, "amount", "tx_timestamp")
+    moved = (
+        payments.groupBy("transaction_id", without_id)
+        .agg(F.max_by(delivery, F.struct(*ARRIVAL_ORDER)).alias("last"))
+        .select("last.*")
+        .where((finite() > 0) & F.expr("sender_id != receiver_id"))
+    )
     return timed(moved).select("arrival_seq", *_CORRIDOR, "micros", "amount")
 
 
 def find_split_payments(
     payments: DataFrame, amount_limit: float = MASSIVE_AMOUNT, span: int = 7 * DAY
 ) -> DataFrame:
-    """The payments below ``amount_limit`` with which a sender's sum to one receiver reaches it.
+    """Every payment below ``amount_limit`` that is part of a sum which reaches it.
 
-    ``parts`` and ``split_volume`` cover the payments below the limit between the two companies in
-    the ``span`` microseconds up to this one. They are added in whole cents, so rounding never
-    decides whether the limit is reached.
+    A sum covers such payments from one sender to one receiver in less than ``span`` microseconds.
+    ``parts`` and ``split_volume`` describe the largest one that a payment is in. Amounts are added
+    in whole cents, so rounding never decides whether the limit is reached.
     """
     below_limit = snapshot(_transfers(payments).where(F.col("amount") < amount_limit))
     events = below_limit.with_numbers(one="1", cents="bigint(rint(amount * 100))")
     totals = {"parts": Trailing("sum", "one", span), "all_cents": Trailing("sum", "cents", span)}
+    limit_cents = round(amount_limit * 100)
+    reached = F.when(F.col("all_cents") >= limit_cents, F.struct("all_cents", "parts"))
+    ending = checkpoint(trailing_totals(events, _CORRIDOR, totals).withColumn("ends", reached))
+
+    # A payment is in the sums that end up to ``span`` after it: a trailing window in reversed time.
+    suspects = matching(ending, ending.where("ends IS NOT NULL").select(_CORRIDOR))
+    reversed_time = snapshot(suspects.withColumn("micros", -F.col("micros")))
     return (
-        trailing_totals(events, _CORRIDOR, totals)
-        .where(F.col("all_cents") >= round(amount_limit * 100))
-        .selectExpr(*_SHOWN, "parts", "all_cents / 100 AS split_volume")
+        trailing_totals(reversed_time, _CORRIDOR, {"largest": Trailing("max", "ends", span)})
+        .where("largest IS NOT NULL")
+        .withColumn("micros", -F.col("micros"))
+        .selectExpr(*_SHOWN, "largest.parts", "largest.all_cents / 100 AS split_volume")
     )
 
 

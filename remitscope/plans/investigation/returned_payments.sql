@@ -1,4 +1,4 @@
-WITH transfers AS (SELECT * FROM typed_payments WHERE sender_id != receiver_id AND amount > 0)
+WITH transfers AS (SELECT * FROM last_deliveries WHERE sender_id != receiver_id AND amount > 0)
 SELECT
     back.arrival_seq,
     back.sender_id,

@@ -16,6 +16,7 @@ _SHARED_VIEWS = (
     "message_fields",
     "typed_messages",
     "typed_payments",
+    "last_deliveries",
     "typed_audit",
     "context_members",
 )
