@@ -179,19 +179,28 @@ class Leaves:
         """The anomaly score of each point, in (0, 1].
 
         No tree is walked. For one pair the total path length is a step function of the amount, so
-        it is the running sum of the leaves that begin and end along the sorted amounts.
+        it is the running sum of the leaves that begin and end along the sorted amounts. From one
+        pair to the next, only the leaves that enter or leave in between change that function.
         """
         if self.ordinary_length == 0:
             return np.full(points.shape[1], 0.5)
         weight = np.rint(self.path_length * _FIXED_POINT).astype(np.int64)
         amounts, amount_no = np.unique(points[AMOUNT], return_inverse=True)
         begins, ends = amounts.searchsorted([self.lower[AMOUNT], self.upper[AMOUNT]], "right")
-        lengths = np.empty(points.shape[1])
-        for pair in np.unique(points[PAIR]):
-            hit = np.flatnonzero((self.lower[PAIR] < pair) & (pair <= self.upper[PAIR]))
-            steps = np.zeros(len(amounts) + 1, np.int64)
-            np.add.at(steps, begins[hit], weight[hit])
-            np.subtract.at(steps, ends[hit], weight[hit])
-            own = np.flatnonzero(points[PAIR] == pair)
-            lengths[own] = steps.cumsum()[amount_no[own]] / _FIXED_POINT
+        pairs, pair_no = np.unique(points[PAIR], return_inverse=True)
+        enters, exits = pairs.searchsorted([self.lower[PAIR], self.upper[PAIR]], "right")
+
+        def by_pair(numbers: np.ndarray) -> list[np.ndarray]:
+            order = numbers.astype(np.min_scalar_type(len(pairs))).argsort(kind="stable")
+            return np.split(order, np.bincount(numbers, minlength=len(pairs)).cumsum())
+
+        steps, lengths = np.zeros(len(amounts) + 1, np.int64), np.empty(points.shape[1])
+        for _, own, entering, leaving in zip(pairs, *map(by_pair, (pair_no, enters, exits))):
+            change = np.concatenate([weight[entering], weight[leaving]])
+            np.add.at(steps, np.concatenate([begins[entering], ends[leaving]]), change)
+            np.subtract.at(steps, np.concatenate([ends[entering], begins[leaving]]), change)
+            at = amount_no[own]
+            lowest = at.min()
+            total = steps[:lowest].sum() + steps[lowest : at.max() + 1].cumsum()[at - lowest]
+            lengths[own] = total / _FIXED_POINT
         return np.exp2(-lengths / self.ordinary_length)
