@@ -3,15 +3,21 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from remitscope.catalog import all_jobs
 from remitscope.config import ConfigError, Settings, load_settings
+from remitscope.plans.audit.repair import find_lost_records
+from remitscope.plans.dashboard import charts, figures, listings
+from remitscope.plans.dashboard.page import open_pages
 from remitscope.plans.dashboard.report import refresh_report
 from remitscope.plans.intake.messages import publish
-from remitscope.plans.scoring.archive import backfill
-from remitscope.streaming.monitors import start_monitors
+from remitscope.plans.scoring.archive import backfill, recover
+from remitscope.policy import ALL_PAIRS_CHOICE
+from remitscope.sources.versioned import obsolete_folders
+from remitscope.streaming.monitors import AuditMonitor
 from remitscope.streaming.scorer import score_and_report, start_scorer
 
 
@@ -22,8 +28,7 @@ def score(spark: SparkSession, settings: Settings) -> None:
 
 def monitor(spark: SparkSession, settings: Settings) -> None:
     """Keep the live figures, rate alarm and alert console current, until the process is stopped."""
-    start_monitors(spark, settings)
-    spark.streams.awaitAnyTermination()
+    AuditMonitor(spark, settings).run()
 
 
 # The commands that run a part of a deployment, each on a settings file.
@@ -32,8 +37,24 @@ SERVICES = {
     "score": score,
     "monitor": monitor,
     "report": refresh_report,
+    "page": open_pages,
     "run": score_and_report,
     "backfill": backfill,
+    "recover": recover,
+}
+
+# What ``show`` can make of the configured audit table, besides the tiles.
+VIEWS = {
+    "rows": listings.number_newest_first,
+    "alerts": listings.newest_alerts,
+    "alerts_by_pair": listings.newest_alerts_by_pair,
+    "figures": figures.headline_figures,
+    "filter_choices": figures.filter_choices,
+    "cube": figures.figure_cube,
+    "chart_points": charts.all_points,
+    "chart_grid": charts.density_grid,
+    "chart_sample": charts.thinned_points,
+    "lost_ranges": find_lost_records,
 }
 
 
@@ -42,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     chosen = parser.parse_args(arguments)
     try:
-        chosen.action(chosen)
+        chosen.action(chosen, load_settings(chosen.config) if chosen.config else Settings())
     except ConfigError as error:
         parser.error(str(error))
 
@@ -50,34 +71,60 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="remitscope", description="Payment anomalies on Spark.")
     parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
+    parser.set_defaults(config=None, pairs=None)
     commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, purpose: str, action: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(action=action)
+        return added
+
     for name, service in SERVICES.items():
-        command = commands.add_parser(name, help=_purpose(service))
-        command.add_argument("config", help="a TOML file")
-        command.set_defaults(action=_run_service)
+        command(name, _purpose(service), _run_service).add_argument("config", help="a TOML file")
+    commands.choices["page"].add_argument(
+        "--pair", dest="pairs", action="append", help="a currency pair; may be repeated"
+    )
+
+    show = command("show", "Show one view of the configured audit table.", _show)
+    show.add_argument("view", choices=["tiles", *VIEWS])
+    show.add_argument("config", help="a TOML file")
+    show.add_argument("--pair", default=ALL_PAIRS_CHOICE, help="only this currency pair")
 
-    commands.add_parser("jobs", help="List the jobs.").set_defaults(action=_list_jobs)
-    job = commands.add_parser("job", help="Run one job on the tables of a data folder.")
+    command("jobs", "List the jobs.", _list_jobs)
+    job = command("job", "Run one job on the tables of a data folder.", _run_job)
     job.add_argument("name")
     job.add_argument("data_dir")
     job.add_argument("--output-dir", help="where the job keeps its own tables and checkpoints")
     job.add_argument("--config", help="a TOML file, for a job that uses the audit database")
-    job.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
-    job.set_defaults(action=_run_job)
+    for each in (show, job):
+        each.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+
+    obsolete = command("obsolete", "List the superseded folders of earlier runs.", _list_obsolete)
+    obsolete.add_argument("folder", help="an audit, report, model or job folder")
     return parser
 
 
-def _run_service(chosen: argparse.Namespace) -> None:
-    settings = load_settings(chosen.config)
-    SERVICES[chosen.command](_session(chosen), settings)
+def _run_service(chosen: argparse.Namespace, settings: Settings) -> None:
+    settings = replace(settings, pairs=chosen.pairs or settings.pairs)
+    SERVICES[chosen.command](_session(chosen, settings), settings)
 
 
-def _list_jobs(chosen: argparse.Namespace) -> None:
+def _show(chosen: argparse.Namespace, settings: Settings) -> None:
+    if chosen.view == "lost_ranges" and chosen.pair != ALL_PAIRS_CHOICE:
+        raise ConfigError("lost messages have no known pair")
+    audit = settings.require("audit").read_with_origin(_session(chosen, settings))
+    if chosen.view == "tiles":
+        _deliver(figures.tiles(audit, chosen.pair), chosen)
+    else:
+        _deliver(VIEWS[chosen.view](figures.select_pair(audit, chosen.pair)), chosen)
+
+
+def _list_jobs(chosen: argparse.Namespace, settings: Settings) -> None:
     for name, job in all_jobs().items():
         print(f"{name:32}{_purpose(job)}")
 
 
-def _run_job(chosen: argparse.Namespace) -> None:
+def _run_job(chosen: argparse.Namespace, settings: Settings) -> None:
     job = all_jobs().get(chosen.name)
     if job is None:
         raise ConfigError(f"there is no job '{chosen.name}'; see 'remitscope jobs'")
@@ -85,21 +132,30 @@ def _run_job(chosen: argparse.Namespace) -> None:
     if chosen.output_dir:
         options["output_dir"] = chosen.output_dir
     if chosen.config:
-        options["settings"] = load_settings(chosen.config)
+        options["settings"] = settings
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise ConfigError(f"{chosen.name} takes no {' and no '.join(sorted(unknown))}")
-    result = job(_session(chosen), chosen.data_dir, **options)
+    _deliver(job(_session(chosen, settings), chosen.data_dir, **options), chosen)
+
+
+def _list_obsolete(chosen: argparse.Namespace, settings: Settings) -> None:
+    for path in obsolete_folders(_session(chosen, settings), chosen.folder):
+        print(path)
+
+
+def _deliver(result: DataFrame, chosen: argparse.Namespace) -> None:
     if chosen.save:
         result.write.parquet(chosen.save)
     else:
         result.show()
 
 
-def _session(chosen: argparse.Namespace) -> SparkSession:
+def _session(chosen: argparse.Namespace, settings: Settings) -> SparkSession:
     return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(f"remitscope {chosen.command}")
         .config("spark.ui.enabled", chosen.ui)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .config(map=settings.session_options())
         .getOrCreate()
     )
 

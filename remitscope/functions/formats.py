@@ -1,5 +1,8 @@
 """Numbers and payments as people read them. Rounding is to nearest, exact ties to even."""
 
+from fractions import Fraction
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +14,29 @@ _ID_CHARACTERS = 8
 _AMOUNT_WIDTH = 9
 
 
-def to_cents(amount: ColumnOrName) -> Column:
-    """A finite amount as an exact decimal with two places, for sums that must not drift."""
-    return F.replace(F.format_number(amount, 2), F.lit(",")).cast("decimal(38, 2)")
+def exact_cents(amount: ColumnOrName) -> tuple[Column, Column]:
+    """A finite amount, rounded to cents, as a ``power`` of two and its exact decimal ``units``.
+
+    The power is 0 unless the amount has 19 digits or more. Summed per power, no amount overflows.
+    """
+    amount = as_column(amount)
+    power = F.greatest(F.floor(F.log2(F.abs(amount))) - 60, F.lit(0))
+    whole = (amount / F.pow(F.lit(2.0), power)).cast("bigint").cast("decimal(38, 2)")
+    rounded = F.replace(F.format_number(amount, 2), F.lit(",")).cast("decimal(38, 2)")
+    return power, F.when(F.abs(amount) < 2.0**53, rounded).otherwise(whole)
+
+
+def money_text(terms: ColumnOrName) -> Column:
+    """The sum of a list of (``power``, ``units``) like ``$1,234.50``, however long it is."""
 
+    def spell(lists: pa.Array) -> pa.Array:
+        texts = []
+        for each in lists.to_pylist():
+            cents = sum(int(Fraction(term["units"] or 0) * 100) << term["power"] for term in each)
+            texts.append("${}{:,}.{:02d}".format("-" * (cents < 0), *divmod(abs(cents), 100)))
+        return pa.array(texts, pa.string())
 
-def money_text(amount: ColumnOrName) -> Column:
-    """An amount like ``$1,234.50``."""
-    return F.concat(F.lit("$"), F.format_number(amount, 2))
+    return F.arrow_udf(spell, "string")(terms)
 
 
 def percent_text(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -34,7 +34,7 @@ _MIN_STRETCH_ROWS = 4000
 class RecordedBatches:
     """The batches in which ``payments`` arrived, from which all contexts are built at once.
 
-    ``history`` holds payments of earlier batches; they fill contexts but get none. ``spans`` has a
+    ``history`` holds payments of other batches; they fill contexts but get none. ``spans`` has a
     row per batch with its ``batch_rows``, the ``rows_before`` it and the ``previous_id``. Who
     borrows from whom is worked out there, so the payments are never sorted as a whole.
     """
@@ -62,7 +62,7 @@ class RecordedBatches:
         if size <= 1:
             return self.own_rows
         tails = _tails(self._lenders.select(*borrowed_columns), size)
-        borrowed = tails.join(self._loans(size), "batch_id").where("age <= oldest")
+        borrowed = tails.join(self.loans(size), "batch_id").where("age <= oldest")
         return self.own_rows.unionByName(borrowed.drop("age", "oldest"), allowMissingColumns=True)
 
     def stretches(self, size: int, max_members: int) -> DataFrame:
@@ -91,7 +91,7 @@ class RecordedBatches:
             .repartitionById(parts, "part")
         )
 
-    def _loans(self, size: int) -> DataFrame:
+    def loans(self, size: int) -> DataFrame:
         """Which batch lends to which context, and the ``oldest`` row lent, counted from its end.
 
         A context borrows a range of fewer than ``size`` positions, which touches at most two blocks

@@ -1,7 +1,7 @@
 """From payments to verdicts, with one forest for a whole table or one for every group."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from remitscope.functions.verdicts import verdict
 from remitscope.operators.contexts import (
     BY_STRETCH,
+    HISTORY_COLUMNS,
     RecordedBatches,
     context_summary,
     is_own_row,
@@ -24,7 +25,7 @@ from remitscope.operators.forest import (
     score_column,
 )
 from remitscope.operators.isolation_trees import Leaves
-from remitscope.operators.lookup import lookup
+from remitscope.operators.lookup import lookup, matching
 from remitscope.operators.percentiles import percentiles, tally
 from remitscope.operators.small_contexts import score_small_contexts
 from remitscope.policy import CONTEXT_ROWS
@@ -120,9 +121,12 @@ def judge_batch(
         stretch = context.withColumn("stretch", F.lit(0))
         scored = score_small_contexts(stretch, ["stretch"], params, context_rows)
     else:
-        summary = context.agg(*context_summary()).first().asDict()
-        scored = Detector.train(context, params).judge(batch)
-        scored = scored.withColumns({name: F.lit(value) for name, value in summary.items()})
+        training = TrainingSet.of(context)
+        members = checkpoint(training.features.withColumn("score", training.score(params)))
+        (threshold,) = replace(training, features=members).thresholds([F.col("score")], params)
+        shared = context.agg(*context_summary()).first().asDict() | {"threshold": threshold}
+        scored = members.where(is_own_row())
+        scored = scored.withColumns({name: F.lit(value) for name, value in shared.items()})
     return _verdicts(scored, batch.columns)
 
 
@@ -137,6 +141,24 @@ def judge_batches(
     return judged
 
 
+def judge_chosen_batches(
+    payments: DataFrame,
+    chosen: DataFrame,
+    params: ForestParams = ForestParams(),
+    context_rows: int = CONTEXT_ROWS,
+) -> DataFrame:
+    """The verdicts of ``judge_batches`` for only each ``batch_id`` in ``chosen``.
+
+    Of the other batches just those are shuffled that lend rows to one of these contexts.
+    """
+    wanted = snapshot(chosen.select("batch_id", F.lit(True).alias("_chosen")).distinct())
+    marked = lookup(payments, wanted, ["batch_id"])
+    own = marked.where("_chosen").drop("_chosen")
+    others = marked.where("_chosen IS NULL").select(HISTORY_COLUMNS)
+    lenders = RecordedBatches(own, others).loans(max(context_rows, 1)).select("batch_id")
+    return judge_batches(own, params, context_rows, matching(others, lenders))
+
+
 def judge_recorded(
     batches: RecordedBatches, params: ForestParams, context_sizes: Sequence[int]
 ) -> list[DataFrame]:

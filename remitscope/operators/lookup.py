@@ -1,14 +1,16 @@
 """Attach the columns of a keyed table to rows, safely for any table size and any hot key."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.sources.scratch import Snapshot, checkpoint, snapshot
 
 BROADCAST_BYTES = 32 * 2**20
 SHARD_ROWS = 250_000
+PUSHED_VALUES = 256
 
 # Keys after this many each hold under 0.1% of the rows; adaptive execution splits those.
 _SALTED_KEYS = 1000
@@ -30,7 +32,10 @@ def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str]) -> DataFrame:
 
     hot_keys = F.broadcast(checkpoint(_hot_keys(rows, keys)))
     shards = F.coalesce("_shards", F.lit(1))
-    salted = left_join(rows, hot_keys, keys).withColumn("_salt", F.spark_partition_id() % shards)
+    # A row's content spreads a key within one input split, the split's number spreads copies.
+    content = (f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), shards).cast("int")
+    salted = left_join(rows, hot_keys, keys).withColumn("_salt", salt)
     copied = left_join(table.rows, hot_keys, keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), shards - 1))
     )
@@ -44,11 +49,27 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, distinct, wanted.columns).where("_wanted").drop("_wanted")
 
 
-def left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def scan_filter(wanted: DataFrame, condition: str) -> Column:
+    """A filter by which a scan can skip what concerns none of the integers in ``wanted``.
+
+    ``condition`` is SQL that tells whether a row concerns the range from ``{low}`` to ``{high}``.
+    Up to ``PUSHED_VALUES`` distinct values each become a range; more share the one that spans them.
+    """
+    values = wanted.toDF("value").dropna().distinct()
+    ranges = [(value, value) for (value,) in values.take(PUSHED_VALUES + 1)]
+    if len(ranges) > PUSHED_VALUES:
+        ranges = values.agg(F.min("value"), F.max("value")).collect()
+    alternatives = (f"({condition.format(low=f'{low}L', high=f'{high}L')})" for low, high in ranges)
+    return F.expr(" OR ".join(alternatives) or "false")
+
+
+def left_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """A plain left join on equal ``keys``, in which null keys match each other."""
     renamed = {key: f"_table_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def top_rows_per_group(
     """The first ``limit`` rows of every group, numbered from 1 in the column ``number``.
 
     Every input partition sends at most ``limit`` rows of a group, however hot it is. Spark sees to
-    that for small limits; larger ones get a pass of their own. On a large cluster another pass
+    that for small limits; larger ones get a pass of their own. For a large input another pass
     narrows these candidates down before they meet in one task.
     """
 
@@ -77,8 +77,9 @@ def top_rows_per_group(
         by_source = candidates.withColumn("_source", source)
         return first_rows(by_source, *groups, "_source").drop("_source", number)
 
+    many_tasks = has_many_tasks(rows)
     if limit > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
         rows = narrowed(rows, F.spark_partition_id())
-    if has_many_tasks(rows.sparkSession):
+    if many_tasks:
         rows = narrowed(rows, task_bundle())
     return first_rows(rows, *groups)

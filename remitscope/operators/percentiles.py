@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.operators.lookup import lookup
+from remitscope.operators.ordered import number_rows
 from remitscope.operators.running import Total, running_totals
 from remitscope.sources.scratch import Snapshot, snapshot
 
@@ -81,3 +82,13 @@ def percentiles(
         .groupBy(*groups)
         .agg(*(interpolated(quantile).alias(name) for name, quantile in quantiles.items()))
     )
+
+
+def equal_ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
+    """Conditions for ``count`` ascending ranges that share the distinct values of ``column``."""
+    values = number_rows(rows.select(column).distinct(), [column])
+    total = values.count()
+    places = [total * part // count for part in range(1, count)]
+    found = dict(values.where(F.col("position").isin(places)).select("position", column).collect())
+    reached = [F.lit(True), *(F.col(column) >= found.get(place) for place in places), F.lit(False)]
+    return [lower & ~upper for lower, upper in zip(reached, reached[1:])]

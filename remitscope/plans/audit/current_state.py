@@ -12,7 +12,7 @@ from remitscope.functions.verdicts import severity_order
 from remitscope.operators.messages import decode_messages
 from remitscope.schema import PAYMENT_DDL, PAYMENT_FIELDS
 from remitscope.sources import tables
-from remitscope.sources.scratch import scratch_folder
+from remitscope.sources.scratch import released_scratch, scratch_folder, scratch_table
 from remitscope.sources.versioned import VersionedTable
 
 STATE_DDL = f"{PAYMENT_DDL}, prediction_ml int, last_action string"
@@ -31,41 +31,38 @@ def initial_state(audit: DataFrame) -> DataFrame:
     )
 
 
-def merge_messages(state: DataFrame, messages: DataFrame) -> DataFrame:
-    """The state after the latest message of each transaction has been inserted or applied."""
-    details = F.struct(*_DETAILS)
-    sent = (
-        decode_messages(messages)
-        .where("transaction_id IS NOT NULL")
-        .groupBy("transaction_id")
-        .agg(F.max_by(details, "msg_offset").alias("sent"))
-    )
-    change = F.when(F.isnull("stored"), "inserted").when(F.expr("stored != sent"), "updated")
-    return (
-        state.select("transaction_id", details.alias("stored"), "prediction_ml", "last_action")
-        .join(sent, "transaction_id", "full")
-        .withColumn("current", F.coalesce("sent", "stored"))
-        .select(
-            "transaction_id",
-            "current.*",
-            F.when(change.isNull(), F.col("prediction_ml")).alias("prediction_ml"),
-            F.coalesce(change, "last_action").alias("last_action"),
-        )
-    )
+def state_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The stored state of all transactions."""
+    return VersionedTable(spark, f"{folder}/transactions", STATE_DDL, ["transaction_id"])
 
 
 def merge_into(table: VersionedTable, messages: DataFrame) -> None:
-    """Store the merged state as a new version. Until that is complete, readers see the old one."""
-    version = table.latest_version()
-    table.replace(merge_messages(table.read(), messages), 0 if version is None else version + 1)
+    """Insert or apply the latest message of each transaction.
+
+    Only the transactions that were sent are joined, and only those that changed are written, as a
+    new version. Until that is complete, readers see the old one.
+    """
+    details, version = F.struct(*_DETAILS), table.latest_version()
+    with released_scratch(messages.sparkSession):
+        sent = scratch_table(
+            decode_messages(messages)
+            .where("transaction_id IS NOT NULL")
+            .groupBy("transaction_id")
+            .agg(F.max_by(details, "msg_offset").alias("sent"))
+        )
+        known = table.read(keys=sent.select("transaction_id"))
+        known = known.select("transaction_id", details.alias("stored"))
+        action = "if(stored IS NULL, 'inserted', 'updated') AS last_action"
+        changed = sent.join(known, "transaction_id", "left").where("stored IS DISTINCT FROM sent")
+        changed = changed.selectExpr("transaction_id", "sent.*", "NULL AS prediction_ml", action)
+        table.upsert(changed, 0 if version is None else version + 1)
 
 
 def upsert_resent_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Start the table from the audited history unless it exists, then merge the topic into it."""
-    folder = output_dir or scratch_folder(spark, "upsert")
-    table = VersionedTable(spark, f"{folder}/transactions", STATE_DDL)
+    table = state_table(spark, output_dir or scratch_folder(spark, "upsert"))
     if table.latest_version() is None:
         table.replace(initial_state(tables.audit(spark, data_dir)), version=0)
     merge_into(table, tables.messages(spark, data_dir))

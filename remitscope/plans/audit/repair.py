@@ -1,5 +1,7 @@
 """Find and mend what an unreliable writer did to an audit table: doubled and lost batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +36,15 @@ def compact_audit_table(
     return save_table(compacted, folder, "compacted_audit", ["event_date"])
 
 
-def find_lost_ranges(audit: DataFrame) -> DataFrame:
-    """The gaps between stored offsets, each with the batches on its two sides.
+def find_lost_ranges(audit: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The gaps between the stored offsets of each group, with the batches on its two sides.
 
     Blocks of offsets are first reduced to the ends of their unbroken runs, each on its own.
     """
-    block = Window.partitionBy(floor_to("arrival_seq", _BLOCK_OFFSETS)).orderBy("arrival_seq")
     offset = F.col("arrival_seq")
+    block = Window.partitionBy(*groups, floor_to(offset, _BLOCK_OFFSETS)).orderBy(offset)
     run_ends = (
-        audit.groupBy("arrival_seq")
+        audit.groupBy(*groups, "arrival_seq")
         .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
         .withColumns(
             {
@@ -54,8 +56,9 @@ def find_lost_ranges(audit: DataFrame) -> DataFrame:
         .withColumn("stored", F.struct("arrival_seq", "last_batch"))
     )
     previous = {"previous": Total("max", "stored")}
-    neighbours = running_totals(snapshot(run_ends), [], ["arrival_seq"], previous)
+    neighbours = running_totals(snapshot(run_ends), groups, ["arrival_seq"], previous)
     return neighbours.where("NOT preceded AND previous.arrival_seq + 1 < arrival_seq").selectExpr(
+        *groups,
         "previous.arrival_seq + 1 AS first_missing",
         "arrival_seq - 1 AS last_missing",
         "arrival_seq - previous.arrival_seq - 1 AS missing_rows",
@@ -64,6 +67,12 @@ def find_lost_ranges(audit: DataFrame) -> DataFrame:
     )
 
 
+def find_lost_records(audit: DataFrame) -> DataFrame:
+    """The lost ranges of a deployment's audit table, by ``origin`` and topic partition."""
+    by_offset = audit.withColumn("arrival_seq", F.coalesce("partition_offset", "arrival_seq"))
+    return find_lost_ranges(by_offset, ["origin", "topic_partition"])
+
+
 def audit_lost_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that failed writes lost, which must be fetched and scored again."""
     return find_lost_ranges(tables.audit(spark, data_dir))

@@ -1,10 +1,10 @@
 """Headline figures of the audit table. Every stored row counts, replayed ones too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import finite
-from remitscope.functions.formats import money_text, percent_text, to_cents
+from remitscope.functions.formats import exact_cents, money_text, percent_text
 from remitscope.functions.verdicts import (
     CONFUSION_COLUMNS,
     LABEL_COLUMNS,
@@ -24,19 +24,37 @@ from remitscope.policy import ALL_PAIRS_CHOICE
 from remitscope.sources import tables
 from remitscope.sources.scratch import checkpoint
 
+_COUNTS = [*TRAFFIC_COLUMNS, *LABEL_COLUMNS, *CONFUSION_COLUMNS]
+
 
 def select_pair(audit: DataFrame, choice: str) -> DataFrame:
     """The rows that a choice of the currency filter shows; any report can run on them."""
     return audit if choice == ALL_PAIRS_CHOICE else audit.where(F.col("currency_pair") == choice)
 
 
+def _counts() -> list[Column]:
+    return [*traffic_counts(), *label_counts(), *confusion_counts()]
+
+
+def pair_summary(audit: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The counts of every pair and the place of its newest row, added to an ``earlier`` summary."""
+    first_seen = F.min(F.struct(*newest_first(), severity_order())).alias("first_seen")
+    summary = typed(audit).groupBy("currency_pair").agg(*_counts(), first_seen)
+    if earlier is None:
+        return summary
+    both = summary.union(earlier).groupBy("currency_pair")
+    return both.agg(*summed(_COUNTS), F.min("first_seen").alias("first_seen"))
+
+
 def headline_figures(audit: DataFrame) -> DataFrame:
     """Traffic, alarm and confusion matrix overall and for each non-null pair, in one scan."""
-    counts = [*TRAFFIC_COLUMNS, *LABEL_COLUMNS, *CONFUSION_COLUMNS]
-    by_pair = checkpoint(
-        audit.groupBy("currency_pair").agg(*traffic_counts(), *label_counts(), *confusion_counts())
-    )
-    overall = by_pair.agg(*summed(counts))
+    return figures_of(checkpoint(audit.groupBy("currency_pair").agg(*_counts())))
+
+
+def figures_of(summary: DataFrame) -> DataFrame:
+    """The ``headline_figures`` from a ``pair_summary``."""
+    by_pair = summary.select("currency_pair", *_COUNTS)
+    overall = by_pair.agg(*summed(_COUNTS))
     return (
         by_pair.where("currency_pair IS NOT NULL")
         .unionByName(overall, allowMissingColumns=True)
@@ -51,14 +69,12 @@ def headline_figures(audit: DataFrame) -> DataFrame:
 
 def filter_choices(audit: DataFrame) -> DataFrame:
     """The choices of the currency filter: no filter, then every pair by its newest row."""
-    pairs = (
-        typed(audit)
-        .groupBy(F.col("currency_pair").alias("choice"))
-        .agg(
-            F.min(F.struct(*newest_first(), severity_order())).alias("first_seen"),
-            F.count("*").alias("total_rows"),
-        )
-    )
+    return choices_of(pair_summary(audit))
+
+
+def choices_of(summary: DataFrame) -> DataFrame:
+    """The ``filter_choices`` from a ``pair_summary``."""
+    pairs = summary.selectExpr("currency_pair AS choice", "first_seen", "total_rows")
     numbered = number_rows(pairs, ["first_seen"]).selectExpr(
         "int(position + 1) AS choice_no", "choice", "total_rows"
     )
@@ -72,15 +88,17 @@ def pair_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiles(audit: DataFrame, choice: str) -> DataFrame:
     """One row with the three headline tiles as text, the volume exact to the cent."""
-    totals = select_pair(audit, choice).agg(
-        F.count("*").alias("total_rows"),
-        F.coalesce(F.sum(to_cents(finite())), F.lit(0)).alias("volume"),
-        F.count_if(is_flagged()).alias("flagged_rows"),
+    power, units = exact_cents(finite())
+    totals = (
+        select_pair(audit, choice)
+        .groupBy(power.alias("power"))
+        .agg(*traffic_counts(), F.sum(units).alias("units"))
+        .agg(*summed(TRAFFIC_COLUMNS), F.collect_list(F.struct("power", "units")).alias("terms"))
     )
     return totals.select(
         F.lit(choice).alias("choice"),
         F.format_number("total_rows", 0).alias("total_text"),
-        money_text("volume").alias("volume_text"),
+        money_text("terms").alias("volume_text"),
         percent_text("flagged_rows", "total_rows").alias("rate_text"),
         in_alarm().alias("alarm"),
     )

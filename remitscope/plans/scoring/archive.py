@@ -5,24 +5,60 @@ from pyspark.sql import DataFrame, SparkSession
 from remitscope.config import Settings
 from remitscope.functions.amounts import finite
 from remitscope.operators.contexts import HISTORY_COLUMNS
-from remitscope.operators.detector import Detector, judge_batches, judge_groups, judge_table
+from remitscope.operators.detector import (
+    Detector,
+    judge_batches,
+    judge_chosen_batches,
+    judge_groups,
+    judge_table,
+)
 from remitscope.operators.forest import ForestParams
+from remitscope.operators.lookup import matching
 from remitscope.operators.payments import one_row_per_message
-from remitscope.schema import ARCHIVE_SCHEMA, PAYMENT_FIELDS
+from remitscope.schema import ARCHIVE_SCHEMA, ARRIVAL_ORDER, PAYMENT_FIELDS
 from remitscope.sources import tables
 from remitscope.sources.audit import AuditFolder
 from remitscope.sources.models import ModelFolder
-from remitscope.sources.scratch import scratch_folder, scratch_table
+from remitscope.sources.scratch import released_scratch, scratch_folder, scratch_table, snapshot
 from remitscope.sources.storage import save_table
 
 _VERDICT = ["pair_code", "score", "threshold", "prediction_ml"]
 
 
-def backfill(spark: SparkSession, settings: Settings) -> None:
-    """Judge the recorded batches of the payments table, and replace them in the audit table."""
-    payments = spark.read.schema(ARCHIVE_SCHEMA).parquet(settings.require("payments_table"))
-    audit = settings.require("audit")
-    audit.replace_batches(judge_batches(payments, settings.forest, settings.context_rows))
+def _archive(spark: SparkSession, settings: Settings) -> DataFrame:
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(settings.require("payments_table"))
+
+
+def backfill(spark: SparkSession, settings: Settings, batches: DataFrame | None = None) -> None:
+    """Judge the recorded batches of the payments table, and replace them in the audit table.
+
+    With ``batches``, a table of ``batch_id``, only those are judged, each in its original context.
+    """
+    audit, payments = settings.require("audit"), _archive(spark, settings)
+    if batches is None:
+        verdicts = judge_batches(payments, settings.forest, settings.context_rows)
+    else:
+        verdicts = judge_chosen_batches(payments, batches, settings.forest, settings.context_rows)
+    audit.replace_batches(verdicts, settings.archive_origin)
+
+
+def recover(spark: SparkSession, settings: Settings) -> int:
+    """Add the verdicts on the archived payments that the audit table lacks; returns how many.
+
+    Offsets are compared with the rows of ``archive_origin``. Only batches with a loss are judged,
+    each in its original context, and the verdicts that they have kept stay as they are.
+    """
+    audit, payments = settings.require("audit"), _archive(spark, settings)
+    with released_scratch(spark):
+        stored = audit.read(spark, settings.archive_origin)
+        offsets = stored.select("arrival_seq").distinct()
+        lost = snapshot(payments.select(ARRIVAL_ORDER).join(offsets, "arrival_seq", "anti"))
+        if lost.count:
+            damaged = lost.rows.select("batch_id")
+            judged = judge_chosen_batches(payments, damaged, settings.forest, settings.context_rows)
+            added = audit.storable(judged.join(lost.rows, "arrival_seq", "semi"))
+            audit.replace_batches(added.union(matching(stored, damaged)), settings.archive_origin)
+    return lost.count
 
 
 def replay_micro_batch_scoring(

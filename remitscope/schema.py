@@ -45,6 +45,17 @@ MESSAGE_SCHEMA = StructType(
     ]
 )
 
+# A record of a partitioned topic, as Spark's Kafka connector names its parts.
+RECORD_SCHEMA = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampType()),
+        StructField("key", BinaryType()),
+        StructField("value", BinaryType()),
+    ]
+)
+
 # Archived payments arrived in the order of these two columns.
 ARRIVAL_ORDER = ["batch_id", "arrival_seq"]
 
@@ -67,6 +78,16 @@ EVIDENCE_SCHEMA = StructType(
 )
 VERDICT_SCHEMA = StructType([*AUDIT_SCHEMA, *EVIDENCE_SCHEMA])
 
+# Where a scored message lay in a partitioned topic, and its publisher's number; else null.
+PLACE_SCHEMA = StructType(
+    [
+        StructField("topic_partition", IntegerType()),
+        StructField("partition_offset", LongType()),
+        StructField("msg_offset", LongType()),
+    ]
+)
+STORED_SCHEMA = StructType([*VERDICT_SCHEMA, *PLACE_SCHEMA])
+
 CURRENCY_PAIR_SCHEMA = StructType(
     [StructField("currency_pair", StringType()), StructField("is_high_risk", BooleanType())]
 )

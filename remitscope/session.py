@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One task combines the partial results of at most this many others.
@@ -31,9 +32,14 @@ def task_bundle() -> Column:
     return F.expr(f"spark_partition_id() div {FAN_IN}")
 
 
-def has_many_tasks(spark: SparkSession) -> bool:
-    """Whether the session is sized for more tasks than one ``task_bundle`` holds."""
-    return task_count(spark) > FAN_IN
+def has_many_tasks(rows: DataFrame) -> bool:
+    """Whether ``rows`` may come from more input splits or shuffle tasks than one bundle holds."""
+    spark = rows.sparkSession
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    source_bytes = sum(int(str(size)) for size in sizes)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(task_count(spark), source_bytes // split_bytes) > FAN_IN
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
@@ -42,7 +48,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     All of them run to their end. The first error, if any, is raised then.
     """
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(each)) for each in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [threads.submit(copy_context().run, action) for action in inheriting]
     return [each.result() for each in running]
 
 

@@ -1,7 +1,6 @@
 """Trained models as plain Parquet tables in one folder, open to audit and to any later job."""
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,29 +8,26 @@ from pyspark.sql.types import StructType
 
 from remitscope.operators.detector import Detector
 from remitscope.operators.features import fit_scaler, standardised, with_features
-from remitscope.operators.forest import NODE_DDL, ForestParams, collect_leaves
-from remitscope.session import concurrently
+from remitscope.operators.forest import ForestParams, collect_leaves
 from remitscope.sources.scratch import Snapshot, measured
-from remitscope.sources.storage import is_complete, save_table
+from remitscope.sources.versioned import TableSet
 
-_TABLES = {
-    "vocabulary": "currency_pair string, pair_rows bigint, pair_code int",
-    "scaler": "amount_mean double, amount_sd double, pair_mean double, pair_sd double",
-    "nodes": NODE_DDL,
-    "parameters": "trees int, sample_rows int, contamination double, seed bigint, threshold double",
-}
+_PARAMETERS = "trees int, sample_rows int, contamination double, seed bigint, threshold double"
 
 
 class ModelFolder:
-    """Holds ``vocabulary`` and ``scaler``, and for a detector also ``nodes`` and ``parameters``."""
+    """Holds ``vocabulary`` and ``scaler``, and for a detector also ``nodes`` and ``parameters``.
+
+    A model is saved and loaded as a whole, so the tables of two models never mix.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self._tables = TableSet(spark, folder)
 
     def table(self, name: str) -> DataFrame:
         """One of the stored tables."""
-        return self._spark.read.schema(_TABLES[name]).parquet(f"{self._folder}/{name}")
+        return self._tables.read()[name]
 
     def save_encoding(self, vocabulary: Snapshot) -> None:
         """Store a vocabulary, and the scaler of the payments that it was built from."""
@@ -39,9 +35,10 @@ class ModelFolder:
 
     def encode(self, payments: DataFrame) -> DataFrame:
         """Add the features, their standardised forms and ``unseen_pair``, from stored values."""
-        scaler = self.table("scaler").first().asDict()
+        stored = self._tables.read()
+        scaler = stored["scaler"].first().asDict()
         return (
-            with_features(payments, measured(self.table("vocabulary")))
+            with_features(payments, measured(stored["vocabulary"]))
             .withColumns({name: F.lit(value).cast("double") for name, value in scaler.items()})
             .withColumn("unseen_pair", F.expr("currency_pair IS NOT NULL AND pair_rows IS NULL"))
             .select("*", *standardised())
@@ -53,7 +50,7 @@ class ModelFolder:
         values = asdict(detector.params) | {"threshold": detector.threshold}
         columns = [
             F.lit(values[field.name]).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(_TABLES["parameters"])
+            for field in StructType.fromDDL(_PARAMETERS)
         ]
         self._save(
             vocabulary=detector.vocabulary.rows,
@@ -63,16 +60,16 @@ class ModelFolder:
         )
 
     def has_detector(self) -> bool:
-        """Whether all tables of a detector are stored."""
-        return all(is_complete(self._spark, f"{self._folder}/{name}") for name in _TABLES)
+        """Whether a detector is stored."""
+        return "parameters" in self._tables.read()
 
     def load_detector(self) -> Detector:
         """The stored detector, ready to judge payments."""
-        values = self.table("parameters").first().asDict()
+        stored = self._tables.read()
+        values = stored["parameters"].first().asDict()
         threshold = values.pop("threshold")
-        nodes, vocabulary = self.table("nodes"), measured(self.table("vocabulary"))
+        nodes, vocabulary = stored["nodes"], measured(stored["vocabulary"])
         return Detector(ForestParams(**values), vocabulary, nodes, collect_leaves(nodes), threshold)
 
     def _save(self, **tables: DataFrame) -> None:
-        writes = (partial(save_table, rows, self._folder, name) for name, rows in tables.items())
-        concurrently(self._spark, *writes)
+        self._tables.publish(tables)

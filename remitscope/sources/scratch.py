@@ -3,9 +3,13 @@
 That folder is shared by all executors, so losing one of them loses nothing that is kept here.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from remitscope.session import is_local
-from remitscope.sources.storage import make_temporary_folder, save_table
+from remitscope.sources.storage import OwnFolders, make_temporary_folder, save_table
+
+_in_block: ContextVar[OwnFolders | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="remitscope-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -36,10 +43,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def released_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints and scratch tables that are made within the block when it ends."""
+    made = OwnFolders(spark)
+    outer = _in_block.set(made)
+    try:
+        yield
+    finally:
+        _in_block.reset(outer)
+        made.keep_only(set())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if made := _in_block.get():
+        made.record(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return kept
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -48,7 +70,10 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Long loops need this too: a checkpoint inherits its plan's size estimate, which every join
     multiplies until planning itself becomes slow.
     """
-    return save_table(rows, scratch_folder(rows.sparkSession, "table"), "rows")
+    folder = scratch_folder(rows.sparkSession, "table")
+    if made := _in_block.get():
+        made.record(folder)
+    return save_table(rows, folder, "rows")
 
 
 @dataclass(frozen=True)

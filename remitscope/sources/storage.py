@@ -1,17 +1,24 @@
 """Folders and Parquet tables on any file system that Hadoop can reach."""
 
+import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from py4j.java_gateway import JavaClass
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-TRIGGER_BYTES_PER_CORE = 256 * 2**20
+# How much of a backlog one micro-batch takes by default. Verdicts depend on the cuts, so this is a
+# fixed number and never derived from the cluster.
+TRIGGER_BYTES = 2 * 2**30
+
+_CUT_OFF = ("ChecksumException", "EOFException")
 
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = JavaClass("org.apache.hadoop.fs.Path", spark._jsc._gateway_client)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,60 +36,99 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends; fails if ``path`` is taken."""
+def _make_new_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends; fails if ``path`` is taken."""
+    _make_new_folder(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
+def list_folder(spark: SparkSession, path: str, folders_only: bool = False) -> list[str]:
     """The names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    entries = file_system.listStatus(location)
+    return [each.getPath().getName() for each in entries if not folders_only or each.isDirectory()]
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder``, written as a whole by this module, was written to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file this content."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
-def _sealed_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that marks its folder as complete at the end, whatever the cluster's default."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; empty if it is absent, or fails its checksum."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return b""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _CUT_OFF:
+            return b""
+        raise
+    finally:
+        stream.close()
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
-    """Write a Parquet folder unless an earlier attempt has completed it.
+def add_files(rows: DataFrame, folder: str, **options: object) -> None:
+    """Write Parquet files into a folder that is not complete until it gets its ``seal``."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.options(**options).parquet(folder, "append")
 
-    A replay then leaves the files as they are, so a stream that follows them sees no row twice.
-    """
-    if not is_complete(rows.sparkSession, folder):
-        _sealed_writer(rows).mode("overwrite").parquet(folder)
+
+def seal(spark: SparkSession, folder: str) -> None:
+    """Mark ``folder`` as written to its end."""
+    write_file(spark, f"{folder}/_SUCCESS", b"")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` has its ``seal``."""
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 class OwnFolders:
-    """Writes Parquet folders, and removes again only those that it created itself."""
+    """Folders that this run has made. It removes no others, and these only after a while unused."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, retention_seconds: float = 0) -> None:
         self._spark = spark
-        self._created: set[str] = set()
+        self._retention_seconds = retention_seconds
+        self._made: set[str] = set()
+        self._unused_since: dict[str, float] = {}
+
+    def create(self, folder: str) -> None:
+        """Make a new folder; fails if ``folder`` is taken."""
+        _make_new_folder(self._spark, folder)
+        self.record(folder)
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write ``rows`` to a new folder; fails if ``folder`` is taken."""
-        _sealed_writer(rows).mode("errorifexists").parquet(folder)
-        self._created.add(folder)
+    def record(self, folder: str) -> None:
+        """Note a folder that the caller has just made."""
+        self._made.add(folder)
 
     def keep_only(self, needed: set[str]) -> None:
-        """Remove the folders written through this object that are not in ``needed``."""
-        for folder in self._created - needed:
-            file_system, location = _locate(self._spark, folder)
-            file_system.delete(location, True)
-        self._created &= needed
+        """Remove the folders that have not been ``needed`` for the retention time."""
+        now = time.monotonic()
+        self._unused_since = {f: self._unused_since.get(f, now) for f in self._made - needed}
+        for folder, since in self._unused_since.items():
+            if now - since >= self._retention_seconds:
+                file_system, location = _locate(self._spark, folder)
+                file_system.cancelDeleteOnExit(location)
+                file_system.delete(location, True)
+                self._made.remove(folder)
 
 
 def save_table(
@@ -92,7 +138,7 @@ def save_table(
     path = f"{folder}/{name}"
     # Rebalancing gives few files for small partitions, and many writers for large ones.
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = _sealed_writer(arranged).option("partitionOverwriteMode", "static")
+    writer = arranged.write.option("partitionOverwriteMode", "static")
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -115,21 +161,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
-def trigger_bytes(spark: SparkSession) -> int:
-    """How much of a backlog one trigger takes: enough for all cores, and little enough to cache."""
-    return TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, wait: bool = False, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    wait: bool = False,
+    trigger_bytes: int | None = TRIGGER_BYTES,
+    **options: str,
 ) -> DataFrame:
     """Follow a Parquet file or folder as a stream. With ``wait`` it need not exist yet.
 
     ``options`` go to Spark's file source. Unless they limit a trigger themselves, a backlog is
-    worked off in triggers of ``trigger_bytes``.
+    worked off in triggers of ``trigger_bytes``, or in one if that is None.
     """
-    if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
-        options["maxBytesPerTrigger"] = str(trigger_bytes(spark))
+    limited = {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}
+    if trigger_bytes and not limited:
+        options["maxBytesPerTrigger"] = str(trigger_bytes)
     file_system, location = _locate(spark, path)
     if file_system.isFile(location) or (wait and not file_system.exists(location)):
         # The file source takes only existing folders and patterns, so the name becomes a pattern.
@@ -146,6 +193,5 @@ def remembered(spark: SparkSession, folder: str, name: str, decide: Callable[[],
         if entry.startswith(f"{name}="):
             return int(entry.removeprefix(f"{name}="))
     number = decide()
-    file_system, location = _locate(spark, f"{folder}/{name}={number}")
-    file_system.create(location).close()
+    write_file(spark, f"{folder}/{name}={number}", b"")
     return number

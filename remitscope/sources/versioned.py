@@ -1,106 +1,315 @@
-"""A Parquet table that changes by adding folders, so a failed write never harms its readers."""
+"""Parquet tables that change by adding folders, so a failed write never harms their readers.
 
+A folder named ``v<last>-from<first>-...`` stands for those versions, and counts once it is sealed.
+One process writes a table at a time. It removes the superseded folders that it wrote itself; those
+of earlier processes are ignored, and ``obsolete_folders`` lists them.
+"""
+
+import json
+import math
 import re
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from remitscope.operators.lookup import matching
-from remitscope.sources.storage import OwnFolders, empty_table, is_complete, list_folder
+from remitscope.operators.lookup import left_join, matching
+from remitscope.session import concurrently
+from remitscope.sources import storage
 
 # So many folders of changes are merged into one, so many of those into one again, and so on. Reads
 # thus meet few folders, and a row is rewritten only a few times however long a stream runs.
 MERGED_FOLDERS = 8
 
+# Rows that never change are not rewritten once their folder has this size.
+SETTLED_BYTES = 128 * 2**20
+
+# How long merged folders stay for those who began to read them before.
+RETENTION_SECONDS = 3600
+
+# Parquet skips whole pages by their extremes, so a sorted table is read in steps of this size.
+PAGE_ROWS = 500
+
 _FOLDER_NAME = re.compile(r"v(?P<last>\d+)-from(?P<first>\d+)-\w+")
+_VERSION = StructField("_version", LongType())
 
 
-class _Folder(NamedTuple):
-    """The rows that the versions from ``first`` to ``last`` have changed."""
+class Folder(NamedTuple):
+    """What the versions from ``first`` to ``last`` have written."""
 
     first: int
     last: int
     path: str
 
 
-class VersionedTable:
-    """Each version is one folder that holds either the whole table or the keys that changed.
+class Versions:
+    """The folders of one table."""
 
-    A stream uses its trigger number as the version and builds on ``read(before=version)``. A
-    replayed trigger thus starts from the same state as the first attempt, and takes its place.
+    def __init__(self, spark: SparkSession, path: str, retention_seconds: float = 0) -> None:
+        self._spark = spark
+        self._path = path
+        self._own = storage.OwnFolders(spark, retention_seconds)
+        self._sealed: set[str] = set()
 
-    Folders that neither a reader nor a replay can need are removed if this object wrote them. The
-    last few of an earlier process stay; once a later folder covers their versions they are ignored.
-    """
+    def listed(self) -> list[Folder]:
+        """All folders, the newest and then the widest first."""
+        names = map(_FOLDER_NAME.fullmatch, storage.list_folder(self._spark, self._path))
+        found = (
+            Folder(int(name["first"]), int(name["last"]), f"{self._path}/{name[0]}")
+            for name in filter(None, names)
+        )
+        return sorted(found, key=lambda folder: (-folder.last, folder))
+
+    def live(self, before: int | None = None) -> list[Folder]:
+        """Sealed folders that cover every version below ``before`` once, the newest first."""
+        live = []
+        for folder in self.listed():
+            if (before is None or folder.last < before) and self._is_sealed(folder):
+                live.append(folder)
+                before = folder.first
+        return live
+
+    def due(self, version: int) -> list[Folder]:
+        """The folders that ``version`` should take in when it is written."""
+        span = 1
+        while (version + 1) % (span * MERGED_FOLDERS) == 0:
+            span *= MERGED_FOLDERS
+        earlier = self.live(version) if span > 1 else []
+        return [folder for folder in earlier if folder.last > version - span]
+
+    def unsettled(self, folders: Sequence[Folder]) -> tuple[list[Folder], int]:
+        """The small ones that ``folders`` begin with, and how many files they would fill."""
+        small, total = [], 0
+        for folder in folders:
+            if (size := storage.stored_bytes(self._spark, folder.path)) >= SETTLED_BYTES:
+                break
+            small, total = [*small, folder], total + size
+        return small, max(math.ceil(total / SETTLED_BYTES), 1)
+
+    def write(self, first: int, last: int, fill: Callable[[str], Any]) -> None:
+        """Have ``fill`` write into a new folder, keep what it returns as the note, and seal it."""
+        path = f"{self._path}/v{last:012d}-from{first}-{uuid.uuid4().hex[:12]}"
+        self._own.create(path)
+        if (note := fill(path)) is not None:
+            storage.write_file(self._spark, f"{path}/_note.json", json.dumps(note).encode())
+        storage.seal(self._spark, path)
+
+    def note(self, folder: Folder) -> Any:
+        """What was noted when ``folder`` was written, or None."""
+        return json.loads(storage.read_file(self._spark, f"{folder.path}/_note.json") or "null")
+
+    def needed(self, with_previous: bool = True) -> set[str]:
+        """The folders of the newest version, and of the one before for its readers and replays."""
+        live = self.live()
+        previous = self.live(live[0].last) if live and with_previous else []
+        return {folder.path for folder in live + previous}
+
+    def release(self, keep_previous: bool = True) -> None:
+        """Let go of the folders written through this object that are not needed any more."""
+        self._sealed = self.needed(keep_previous)
+        self._own.keep_only(self._sealed)
+
+    def _is_sealed(self, folder: Folder) -> bool:
+        if folder.path not in self._sealed and storage.is_complete(self._spark, folder.path):
+            self._sealed.add(folder.path)
+        return folder.path in self._sealed
+
+
+def obsolete_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders below ``path`` that later versions have superseded, or that were never sealed."""
+    versions = Versions(spark, path)
+    listed, live, needed = versions.listed(), versions.live(), versions.needed()
+    yield from (f.path for f in listed if live and f.last < live[0].last and f.path not in needed)
+    for name in () if listed else storage.list_folder(spark, path, folders_only=True):
+        yield from obsolete_folders(spark, f"{path}/{name}")
+
+
+class _StampedRows:
+    """Rows that carry the version which wrote them, sorted by ``sort_by`` within each file."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        sort_by: str | None = None,
+        retention_seconds: float = 0,
     ) -> None:
-        self.path = path
+        self.versions = Versions(spark, path, retention_seconds)
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._keys = keys
-        self._own_folders = OwnFolders(spark)
+        self._sort_by = sort_by
 
     def latest_version(self) -> int | None:
         """The newest version that was written completely, if any."""
-        return max((folder.last for folder in self._live_folders()), default=None)
+        return max((folder.last for folder in self.versions.live()), default=None)
+
+    def scan(self, folders: Sequence[Folder]) -> DataFrame:
+        """All rows of some folders, with their ``_version``."""
+        schema = StructType([*self._schema, _VERSION])
+        if not folders:
+            return storage.empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+    def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.to(self._schema).withColumn("_version", F.lit(version).cast("long"))
+
+    def _fill(self, rows: DataFrame, path: str) -> None:
+        if self._sort_by is None:
+            storage.add_files(rows, path)
+        else:
+            pages = {"parquet.page.row.count.limit": PAGE_ROWS}
+            storage.add_files(rows.sortWithinPartitions(self._sort_by), path, **pages)
+
+
+class VersionedTable(_StampedRows):
+    """Each version holds either the whole table or the rows of the ``keys`` that changed.
+
+    A stream uses its trigger number as the version and builds on ``read(before=version)``. A
+    replayed trigger thus starts from the same state as the first attempt, and takes its place.
+    """
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        sort_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, sort_by)
+        self._keys = keys
+
+    def read(
+        self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table as of its newest version, or of the newest one below ``before``.
 
-        With ``keys``, only their rows are returned, and no others are merged.
+        With ``keys``, only their rows are returned. ``where`` is pushed into the scan, before
+        versions are merged: once it holds for a key, it must hold for that key's later rows too.
         """
-        folders = self._live_folders(before)
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        rows = self._scan(folders) if keys is None else matching(self._scan(folders), keys)
-        return (self._newest_per_key(rows) if len(folders) > 1 else rows).drop("_version")
+
+        def scan(folders: Sequence[Folder]) -> DataFrame:
+            return self.scan(folders) if where is None else self.scan(folders).where(where)
+
+        folders = self.versions.live(before)
+        if folders and keys is not None:
+            rows = matching(scan(folders), keys)
+            return (self._newest_per_key(rows) if len(folders) > 1 else rows).drop("_version")
+        rows = scan(folders[-1:])
+        if len(folders) > 1:
+            # The oldest folder is the largest, and need not be shuffled to take out a few keys.
+            changes = scan(folders[:-1])
+            unchanged = left_join(rows, changes.select(*self._keys), self._keys, "left_anti")
+            rows = unchanged.union(self._newest_per_key(changes))
+        return rows.drop("_version")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._stamp(rows, version), 0, version, self._live_folders(version))
+        self._write(self._stamp(rows, version), 0, version)
 
     def upsert(self, changed: DataFrame, version: int) -> None:
         """Let ``changed`` take the place of all stored rows with the same keys."""
-        versions = 1
-        while (version + 1) % (versions * MERGED_FOLDERS) == 0:
-            versions *= MERGED_FOLDERS
-        earlier = self._live_folders(version)
-        merged = [folder for folder in earlier if folder.last > version - versions]
-        rows = self._stamp(changed, version)
+        rows, merged = self._stamp(changed, version), self.versions.due(version)
         if merged:
-            rows = self._newest_per_key(rows.unionByName(self._scan(merged)))
-        self._write(rows, merged[-1].first if merged else version, version, earlier)
-
-    def _write(self, rows: DataFrame, first: int, last: int, earlier: list[_Folder]) -> None:
-        path = f"{self.path}/v{last:012d}-from{first}-{uuid.uuid4().hex[:12]}"
-        self._own_folders.write(rows, path)
-        self._own_folders.keep_only({path, *(folder.path for folder in earlier)})
-
-    def _live_folders(self, before: int | None = None) -> list[_Folder]:
-        """Complete folders that cover every version below ``before`` once, the newest first."""
-        live = []
-        for name in sorted(list_folder(self._spark, self.path), reverse=True):
-            if match := _FOLDER_NAME.fullmatch(name):
-                folder = _Folder(int(match["first"]), int(match["last"]), f"{self.path}/{name}")
-                wanted = before is None or folder.last < before
-                if wanted and is_complete(self._spark, folder.path):
-                    live.append(folder)
-                    before = folder.first
-        return live
+            rows = self._newest_per_key(rows.unionByName(self.scan(merged)))
+        self._write(rows, merged[-1].first if merged else version, version)
 
-    def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.to(self._schema).withColumn("_version", F.lit(version).cast("long"))
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        schema = StructType([*self._schema, StructField("_version", LongType())])
-        return self._spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        self.versions.write(first, last, partial(self._fill, rows))
+        self.versions.release()
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         newest = F.max("_version").over(Window.partitionBy(*self._keys))
         return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
+
+class AppendLog(_StampedRows):
+    """Each version adds rows. Small folders are merged on the way, so that they stay few."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the versions below ``before``."""
+        rows = self.scan(self.versions.live())
+        return (rows if before is None else rows.where(F.col("_version") < before)).drop("_version")
+
+    def append(self, rows: DataFrame, version: int, note: Callable[[], Any] = lambda: None) -> None:
+        """Add a version, unless an earlier attempt has. ``note`` is asked after the write."""
+        if (latest := self.latest_version()) is not None and latest >= version:
+            return
+        rows = self._stamp(rows, version)
+        merged, files = self.versions.unsettled(self.versions.due(version))
+        if merged:
+            rows = self.scan(merged).coalesce(files).union(rows)
+        self._write(rows, merged[-1].first if merged else version, version, note)
+
+    def consolidate(self) -> None:
+        """Merge the newest small folders into one now. No row and no version changes."""
+        merged, files = self.versions.unsettled(self.versions.live())
+        if len(merged) > 1:
+            note = partial(self.versions.note, merged[0])
+            self._write(self.scan(merged).coalesce(files), merged[-1].first, merged[0].last, note)
+
+    def _write(self, rows: DataFrame, first: int, last: int, note: Callable[[], Any]) -> None:
+        def fill(path: str) -> Any:
+            self._fill(rows, path)
+            return note()
+
+        self.versions.write(first, last, fill)
+        self.versions.release(keep_previous=False)
+
+
+class TableSet:
+    """Named tables that change together: a reader sees all of one version, and nothing of another.
+
+    Tables named in ``growing`` can be extended by a version, which then stores only their new rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, growing: Sequence[str] = ()) -> None:
+        self.spark = spark
+        self._versions = Versions(spark, path)
+        self._growing = growing
+
+    def read(self) -> dict[str, DataFrame]:
+        """The tables of the newest version; none if nothing was published yet."""
+        live = self._versions.live()
+        schemas = self._versions.note(live[0])["schemas"] if live else {}
+        return {
+            name: self._scan(live if name in self._growing else live[:1], name, schema)
+            for name, schema in schemas.items()
+        }
+
+    def progress(self) -> Any:
+        """What the newest version was published with, or None."""
+        live = self._versions.live()
+        return self._versions.note(live[0])["progress"] if live else None
+
+    def publish(
+        self, tables: Mapping[str, DataFrame], progress: Any = None, extend: bool = False
+    ) -> None:
+        """Write all tables side by side, and then switch to them and to ``progress`` at once."""
+        live, tables = self._versions.live(), dict(tables)
+        version = live[0].last + 1 if live else 0
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        first = 0
+        if extend and self._growing:
+            merged, files = self._versions.unsettled(self._versions.due(version))
+            first = merged[-1].first if merged else version
+            for name in self._growing if merged else ():
+                earlier = self._scan(merged, name, schemas[name]).coalesce(files)
+                tables[name] = earlier.union(tables[name])
+
+        def fill(path: str) -> dict:
+            writes = (partial(storage.add_files, tables[name], f"{path}/{name}") for name in tables)
+            concurrently(self.spark, *writes)
+            return {"schemas": schemas, "progress": progress}
+
+        self._versions.write(first, version, fill)
+        self._versions.release()
+
+    def _scan(self, folders: Sequence[Folder], name: str, schema: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*(f"{folder.path}/{name}" for folder in folders))

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from remitscope.session import is_local, session_defaults
+from remitscope.sources.scratch import released_scratch
 from remitscope.sources.storage import read_table, save_partitions
-from remitscope.sources.versioned import VersionedTable
+from remitscope.sources.versioned import RETENTION_SECONDS, AppendLog, VersionedTable
 
 
 class StreamJob(ABC):
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._run_trigger)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
@@ -64,6 +65,14 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def output_log(self, name: str, schema: str) -> AppendLog:
+        """A table in the job's folder that every trigger adds to, while others may be reading."""
+        return AppendLog(self.spark, f"{self.folder}/{name}", schema, None, RETENTION_SECONDS)
+
+    def _run_trigger(self, batch: DataFrame, trigger: int) -> None:
+        with released_scratch(self.spark):
+            self.store(batch, trigger)
+
 
 class UpsertJob(StreamJob):
     """A job whose triggers emit new rows for the ``keys`` that changed, kept in one table."""
@@ -71,10 +80,11 @@ class UpsertJob(StreamJob):
     output_mode = "update"
     keys: ClassVar[list[str]]
     schema: ClassVar[str]
+    sort_by: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = VersionedTable(spark, f"{folder}/table", self.schema, self.keys, self.sort_by)
 
     def store(self, batch: DataFrame, trigger: int) -> None:
         self.table.upsert(batch, trigger)
@@ -84,7 +94,7 @@ class UpsertJob(StreamJob):
 
 
 class TriggerLog:
-    """An append-only Parquet table with a partition per trigger, which a replay writes anew."""
+    """A plain partitioned table with a partition per trigger, which a replay writes anew."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
@@ -99,12 +109,9 @@ class TriggerLog:
         stamped = rows.withColumn("trigger", F.lit(trigger)).to(self._schema)
         save_partitions(stamped, self._path, self._partition_by)
 
-    def read(self, triggers: range | None = None) -> DataFrame:
-        """All rows, or those of a range of triggers."""
-        rows = read_table(self._spark, self._path, self._schema)
-        if triggers is not None:
-            rows = rows.where(F.col("trigger").between(triggers.start, triggers.stop - 1))
-        return rows.drop("trigger")
+    def read(self) -> DataFrame:
+        """All rows."""
+        return read_table(self._spark, self._path, self._schema).drop("trigger")
 
 
 @contextmanager

@@ -1,6 +1,5 @@
 """A drill that stops the scorer at its worst moment, to prove recovery on the storage in use."""
 
-import math
 from collections.abc import Iterator
 
 from pyspark.errors import StreamingQueryException
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 from remitscope.config import Settings
 from remitscope.functions.verdicts import is_flagged
 from remitscope.operators.detector import judge_batches
+from remitscope.operators.percentiles import equal_ranges
 from remitscope.sources import tables
 from remitscope.sources.scratch import scratch_folder
-from remitscope.sources.storage import stored_bytes, trigger_bytes
 from remitscope.streaming.scorer import Scorer, folder_deployment
 
 _STOP_MESSAGE = "planned stop of the restart drill"
@@ -46,12 +45,9 @@ def _deliveries(payments: DataFrame, count: int) -> Iterator[DataFrame]:
     """The payments as a file stream that sees one more of ``count`` ranges of batches each time."""
     spark = payments.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    low, high = (end or 0 for end in payments.agg(F.min("batch_id"), F.max("batch_id")).first())
-    delivery = F.expr(f"(batch_id - ({low})) div {(high - low) // count + 1}")
-    payments.withColumn("delivery", delivery).write.parquet(inbox, "append", "delivery")
-    for delivered in range(1, count + 1):
-        visible = ",".join(map(str, range(delivered)))
-        yield spark.readStream.schema(payments.schema).parquet(f"{inbox}/delivery={{{visible}}}")
+    for batches in equal_ranges(payments, "batch_id", count):
+        payments.where(batches).write.parquet(inbox, "append")
+        yield spark.readStream.schema(payments.schema).parquet(inbox)
 
 
 def run_drill(payments: DataFrame, settings: Settings, triggers: int, stop_after: int) -> DataFrame:
@@ -85,11 +81,12 @@ def summarise_batches(audit: DataFrame) -> DataFrame:
 
 
 def resume_scoring_after_stop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, triggers: int = 4
 ) -> DataFrame:
-    """Stop the scorer halfway through the archive, restart it, and account for every batch."""
+    """Stop the scorer halfway through the archive, restart it, and account for every batch.
+
+    With four ``triggers`` or more, the replayed one has to load a context that was saved earlier.
+    """
     settings = folder_deployment(output_dir or scratch_folder(spark, "drill"))
-    size = stored_bytes(spark, tables.path(data_dir, "payments"))
-    half = max(math.ceil(size / 2 / trigger_bytes(spark)), 1)
     payments = tables.payments(spark, data_dir)
-    return summarise_batches(run_drill(payments, settings, triggers=2 * half, stop_after=half))
+    return summarise_batches(run_drill(payments, settings, triggers, stop_after=triggers // 2))

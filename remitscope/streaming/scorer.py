@@ -1,5 +1,6 @@
 """The live scorer: judge each micro-batch against recent traffic and store every verdict once."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,18 @@ from remitscope.functions.verdicts import CONFUSION_COLUMNS, LABEL_COLUMNS
 from remitscope.operators.contexts import HISTORY_COLUMNS, latest_arrivals
 from remitscope.operators.detector import judge_batch
 from remitscope.operators.messages import decode_messages
-from remitscope.plans.dashboard.report import refresh_report
-from remitscope.schema import ARCHIVE_SCHEMA, PAYMENT_FIELDS
+from remitscope.plans.dashboard.page import open_pages
+from remitscope.plans.dashboard.report import Tables, refresh_report
+from remitscope.policy import ALL_PAIRS_CHOICE
+from remitscope.schema import ARCHIVE_SCHEMA, PAYMENT_FIELDS, PLACE_SCHEMA
 from remitscope.session import concurrently
 from remitscope.sources import tables
 from remitscope.sources.audit import AuditFolder
 from remitscope.sources.scratch import scratch_folder
+from remitscope.sources.state import TriggerState
 from remitscope.sources.storage import remembered
 from remitscope.sources.topic import FolderTopic
-from remitscope.sources.versioned import VersionedTable
+from remitscope.streaming.arrivals import ArrivalOrder
 from remitscope.streaming.job import StreamJob, cached
 
 _HISTORY_SCHEMA = StructType([ARCHIVE_SCHEMA[name] for name in HISTORY_COLUMNS])
@@ -30,16 +34,20 @@ class Scorer(StreamJob):
     """Fits a fresh forest to every micro-batch of messages and its context.
 
     The most recent payments are saved with every trigger, so a restart forgets nothing and a
-    replayed trigger sees the same context and gives the same verdicts.
+    replayed trigger sees the same context and gives the same verdicts. A message's ``arrival_seq``
+    is its offset, or its arrival number if the topic has partitions.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         super().__init__(spark, f"{settings.require('checkpoint_dir')}/scorer")
         self.settings = settings
         self.audit = settings.require("audit")
-        self.history = VersionedTable(spark, f"{self.folder}/context", _HISTORY_SCHEMA)
+        self.history = TriggerState(spark, f"{self.folder}/context", _HISTORY_SCHEMA)
+        self.order = ArrivalOrder(spark, f"{self.folder}/partitions")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        if "topic_partition" in stream.columns:
+            return decode_messages(stream).select(*PLACE_SCHEMA.names, "sent_at", *PAYMENT_FIELDS)
         return decode_messages(stream).selectExpr("msg_offset AS arrival_seq", *PAYMENT_FIELDS)
 
     def store(self, batch: DataFrame, trigger: int) -> None:
@@ -47,20 +55,24 @@ class Scorer(StreamJob):
             rows, first_batch = payments.agg(F.count("*"), F.min("batch_id")).first()
             if rows == 0:
                 return
-            history = self.history.read(before=trigger)
+            if "arrival_seq" not in payments.columns:
+                numbered = self.order.number(payments, trigger).drop("sent_at", "missing_before")
+                payments = numbered.withColumnRenamed("arrival_no", "arrival_seq")
+            history, origin = self.history.read(before=trigger), self.settings.live_origin
             seen = history.unionByName(payments.select(HISTORY_COLUMNS))
             latest = latest_arrivals(seen, self.settings.context_rows)
             concurrently(
                 self.spark,
-                lambda: self.audit.append(self.judge(payments, rows, history), first_batch),
-                lambda: self.history.replace(latest, trigger),
+                lambda: self.audit.append(self.judge(payments, rows, history), first_batch, origin),
+                lambda: self.history.save(latest, trigger),
             )
 
     def with_batch_ids(self, batch: DataFrame, trigger: int) -> DataFrame:
         """Number the batch. A new checkpoint counts on from what the audit table already holds."""
 
         def next_free_id() -> int:
-            return self.result().selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0]
+            head = self.audit.heads(self.spark).get(self.settings.live_origin)
+            return max(head.highest_batch + 1, 0) if head else 0
 
         first_id = remembered(self.spark, self.folder, "first_batch_id", next_free_id)
         return batch.withColumn("batch_id", F.lit(first_id + trigger).cast("long"))
@@ -71,7 +83,7 @@ class Scorer(StreamJob):
         return judge_batch(payments, rows, history, settings.forest, settings.context_rows)
 
     def result(self) -> DataFrame:
-        return self.audit.read(self.spark)
+        return self.audit.read(self.spark, self.settings.live_origin)
 
 
 def start_scorer(spark: SparkSession, settings: Settings, live: bool = True) -> StreamingQuery:
@@ -81,7 +93,7 @@ def start_scorer(spark: SparkSession, settings: Settings, live: bool = True) ->
     return scorer.start(stream, settings.trigger_interval if live else None)
 
 
-def score_and_report(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
+def score_and_report(spark: SparkSession, settings: Settings) -> Tables:
     """The whole system in one call: score all new messages, then rebuild the dashboard's tables."""
     start_scorer(spark, settings, live=False).awaitTermination()
     return refresh_report(spark, settings)
@@ -134,3 +146,21 @@ def topic_to_dashboard(
         "alarm",
         *CONFUSION_COLUMNS,
     )
+
+
+def browse_scored_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pairs: Sequence[str] = (ALL_PAIRS_CHOICE, "GBP/EUR", "USD/RUB"),
+) -> DataFrame:
+    """Score the archived topic, open the page of each pair on its verdicts, and list their rows."""
+    settings = _on_archived_topic(data_dir, output_dir or scratch_folder(spark, "pages"))
+    start_scorer(spark, settings, live=False).awaitTermination()
+    page = open_pages(spark, replace(settings, pairs=pairs))
+    # There are at most 20 alerts for each chosen pair.
+    alerts = F.broadcast(page["latest_alerts"].select("choice", "row_no", "alert_no"))
+    rows = page["rows"].join(alerts, ["choice", "row_no"], "left")
+    return rows.withColumnRenamed("arrival_seq", "msg_offset").drop(
+        "receiver_id", "tx_timestamp", "prediction_ml"
+    )

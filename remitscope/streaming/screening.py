@@ -29,9 +29,8 @@ class Landing(StreamJob):
             f"{envelope}, {PAYMENT_DDL}, event_time timestamp",
             partition_by=["sent_date"],
         )
-        self.quarantine = TriggerLog(
-            spark, f"{folder}/quarantine", f"{envelope}, reason string, payload binary"
-        )
+        rejected = f"{envelope}, reason string, payload binary"
+        self.quarantine = self.output_log("quarantine", rejected)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED_FIELDS))
@@ -71,9 +70,8 @@ class RuleAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, currency_pairs: DataFrame) -> None:
         super().__init__(spark, folder)
         self.currency_pairs = currency_pairs
-        self.alerts = TriggerLog(
-            spark,
-            f"{folder}/alerts",
+        self.alerts = self.output_log(
+            "alerts",
             "msg_offset bigint, rule_kind string, event_time timestamp, transaction_id string, "
             "sender_id string, amount double, currency_pair string",
         )
@@ -104,9 +102,8 @@ class SavedModelScorer(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: ModelFolder) -> None:
         super().__init__(spark, folder)
         self.detector = model.load_detector()
-        self.audit = TriggerLog(
-            spark,
-            f"{folder}/audit",
+        self.audit = self.output_log(
+            "audit",
             f"msg_offset bigint, {PAYMENT_DDL}, amount_filled double, pair_code int, "
             "score double, threshold double, prediction_ml int",
         )

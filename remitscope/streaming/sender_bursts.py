@@ -1,32 +1,42 @@
 """Senders that fire many payments in quick succession, by event time and however late they come."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import volume
-from remitscope.functions.times import MINUTE, floor_to
+from remitscope.functions.times import DAY, MINUTE, floor_to
 from remitscope.functions.verdicts import summed
-from remitscope.operators.lookup import lookup, matching
+from remitscope.operators.lookup import lookup, scan_filter
 from remitscope.operators.messages import decode_messages
 from remitscope.operators.payments import timed
+from remitscope.session import concurrently
 from remitscope.sources import tables
-from remitscope.sources.scratch import scratch_folder, snapshot
-from remitscope.streaming.job import TriggerLog, UpsertJob
+from remitscope.sources.scratch import Snapshot, checkpoint, scratch_folder, snapshot
+from remitscope.sources.versioned import AppendLog
+from remitscope.streaming.job import UpsertJob
+
+
+def _extent() -> list[Column]:
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    return [*ends, *summed(["messages", "volume"])]
 
 
 class SenderBursts(UpsertJob):
     """Sessions of at least ``min_messages``, where a pause of ``gap`` microseconds ends a session.
 
     Spark's session windows need a watermark, which drops late rows, and merge a sender in one task.
-    Instead, messages are condensed into cells per sender, receiver and time slot of length ``gap``.
-    A slot is never split between sessions, so sessions follow from the slots alone, and a sender
-    has no more of those than the calendar. Each trigger renews the bursts of the senders in it.
+    Here a trigger condenses its messages into time slots of length ``gap``, which no session can
+    split. It reads only the stored sessions on the days of those slots, and rewrites only the ones
+    that the slots extend or join. A session that was joined to another stays behind, empty.
     """
 
-    keys = ["sender_id"]
+    keys = ["sender_id", "session"]
+    sort_by = "last"
     schema = (
-        "sender_id string, first_time timestamp, last_time timestamp, messages bigint, "
-        "receivers bigint, volume double"
+        "sender_id string, session bigint, first bigint, last bigint, messages bigint, "
+        "volume double, receivers bigint"
     )
 
     def __init__(
@@ -35,12 +45,8 @@ class SenderBursts(UpsertJob):
         super().__init__(spark, folder)
         self.gap = gap
         self.min_messages = min_messages
-        self.cells = TriggerLog(
-            spark,
-            f"{folder}/cells",
-            "sender_id string, slot bigint, receiver_id string, first bigint, last bigint, "
-            "messages bigint, volume double",
-        )
+        paid = "sender_id string, session bigint, receiver_id string"
+        self.receivers = AppendLog(spark, f"{folder}/receivers", paid, sort_by="session")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sent = timed(decode_messages(stream)).where("sender_id IS NOT NULL")
@@ -48,44 +54,86 @@ class SenderBursts(UpsertJob):
 
     def store(self, batch: DataFrame, trigger: int) -> None:
         slot = floor_to("micros", self.gap).alias("slot")
-        cells = batch.groupBy("sender_id", slot, "receiver_id").agg(
-            F.min("micros").alias("first"),
-            F.max("micros").alias("last"),
-            F.count("*").alias("messages"),
-            volume().alias("volume"),
+        cells = checkpoint(
+            batch.groupBy("sender_id", slot, "receiver_id").agg(
+                F.min("micros").alias("first"),
+                F.max("micros").alias("last"),
+                F.count("*").alias("messages"),
+                volume().alias("volume"),
+            )
         )
-        self.cells.append(cells, trigger)
-        cells = self.cells.read(range(trigger, trigger + 1))
-        if trigger > 0:
-            earlier = matching(self.cells.read(range(trigger)), cells.select("sender_id"))
-            cells = cells.union(earlier)
-        self.table.upsert(self._bursts(cells), trigger)
-
-    def _bursts(self, cells: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("sender_id").orderBy("slot")
-        session = Window.partitionBy("sender_id", "session")
-        burst_slots = snapshot(
-            cells.groupBy("sender_id", "slot")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), *summed(["messages"]))
-            .withColumn("opens", F.col("first") - F.lag("last").over(in_time) >= self.gap)
-            .withColumn("session", F.count_if("opens").over(in_time))
-            .withColumn("session_messages", F.sum("messages").over(session))
-            .where(F.col("session_messages") >= self.min_messages)
-            .select("sender_id", "slot", "session")
+        slots = cells.groupBy("sender_id", "slot").agg(*_extent())
+        stored = self.sessions_near(cells, trigger)
+        pieces = snapshot(self._chain(slots.unionByName(stored, allowMissingColumns=True)))
+        paid = checkpoint(self._receivers_of(pieces, cells, trigger))
+        counts = paid.groupBy(self.keys).agg(F.count("receiver_id").alias("receivers"))
+        grown = pieces.rows.groupBy("sender_id", F.col("joined").alias("session")).agg(*_extent())
+        emptied = pieces.rows.where("session != joined").withColumn("messages", F.lit(0))
+        changed = grown.join(counts, self.keys).unionByName(emptied.drop("slot", "joined"))
+        concurrently(
+            self.spark,
+            lambda: self.table.upsert(changed, trigger),
+            lambda: self.receivers.append(paid.where("NOT known"), trigger),
         )
+
+    def result(self) -> DataFrame:
         return (
-            lookup(cells, burst_slots, ["sender_id", "slot"])
-            .where("session IS NOT NULL")
-            .groupBy("sender_id", "session")
-            .agg(
-                F.timestamp_micros(F.min("first")).alias("first_time"),
-                F.timestamp_micros(F.max("last")).alias("last_time"),
-                F.sum("messages").alias("messages"),
-                F.count_distinct("receiver_id").alias("receivers"),
-                F.sum("volume").alias("volume"),
+            self.table.read()
+            .where(F.col("messages") >= max(self.min_messages, 1))
+            .selectExpr(
+                "sender_id",
+                "timestamp_micros(first) AS first_time",
+                "timestamp_micros(last) AS last_time",
+                "messages",
+                "receivers",
+                "volume",
             )
         )
 
+    def sessions_near(self, cells: DataFrame, trigger: int) -> DataFrame:
+        """The stored sessions of these senders that come within ``gap`` of the slots' days."""
+        near = f"last > {{low}} - {self.gap} AND first < {{high}} + {DAY + 2 * self.gap}"
+        on_these_days = scan_filter(cells.select(floor_to("slot", DAY)), near)
+        sessions = self.table.read(trigger, keys=cells.select("sender_id"), where=on_these_days)
+        return sessions.where("messages > 0")
+
+    def _chain(self, pieces: DataFrame) -> DataFrame:
+        """Tell new slots, and the stored sessions that they touch, which session they ``joined``.
+
+        That is the stored one with the most receivers, so that few have to move. A new session is
+        named after its first instant.
+        """
+        in_time = Window.partitionBy("sender_id").orderBy("first", "slot")
+        reached = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        chain = Window.partitionBy("sender_id", "chain")
+        largest = F.max(F.struct("receivers", "session")).over(chain)["session"]
+        return (
+            pieces.withColumn("opens", F.col("first") - reached >= self.gap)
+            .withColumn("chain", F.count_if("opens").over(in_time))
+            .withColumn("joined", F.coalesce(largest, F.min("first").over(chain)))
+            .withColumn("new_slots", F.count("slot").over(chain))
+            .where("new_slots > 0")
+            .select(*pieces.columns, "joined")
+        )
+
+    def _receivers_of(self, pieces: Snapshot, cells: DataFrame, trigger: int) -> DataFrame:
+        """The distinct receivers of every joined session, and whether it has ``known`` them."""
+
+        def joined(rows: DataFrame, key: str) -> DataFrame:
+            targets = pieces.rows.where(F.col(key).isNotNull()).select("sender_id", key, "joined")
+            return lookup(rows, replace(pieces, rows=targets), ["sender_id", key])
+
+        days = pieces.rows.select(floor_to("session", DAY))
+        opened_then = scan_filter(days, f"session >= {{low}} AND session < {{high}} + {DAY}")
+        stored = joined(self.receivers.read(before=trigger).where(opened_then), "session")
+        return (
+            joined(cells.select("sender_id", "slot", "receiver_id"), "slot")
+            .unionByName(stored.where("joined IS NOT NULL"), allowMissingColumns=True)
+            .groupBy("sender_id", "joined", "receiver_id")
+            .agg(F.expr("bool_or(session <=> joined) AS known"))
+            .withColumnRenamed("joined", "session")
+        )
+
 
 def stream_sender_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from remitscope.functions.amounts import deviation, filled, mean
 from remitscope.functions.verdicts import summed
+from remitscope.operators.lookup import scan_filter
 from remitscope.operators.messages import decode_messages
 from remitscope.operators.ordered import top_rows_per_group
 from remitscope.policy import CONTEXT_ROWS
@@ -18,15 +19,18 @@ _BUFFERED = ["msg_offset", "amount", "currency_pair"]
 class SenderContexts(UpsertJob):
     """Keeps a row per sender with its latest messages in a ``buffer``, and their statistics.
 
-    The stored table is the job's only state: a trigger joins its senders to their buffers and
-    writes new ones. That stays in the JVM, whereas a stateful Python function would be called once
-    per sender. Every input task first cuts a hot sender down to what could enter its buffer.
+    The stored table, sorted by a hash of the sender, is the job's only state: a trigger looks up
+    the buffers of its senders and writes new ones. That stays in the JVM, whereas a stateful Python
+    function would be called once per sender. Every input task first cuts a hot sender down to what
+    could enter its buffer.
     """
 
     keys = ["sender_id"]
+    sort_by = "sender_hash"
     schema = (
         "sender_id string, seen_rows bigint, context_rows bigint, first_offset bigint, "
         "last_offset bigint, mean_amount double, sd_amount double, distinct_pairs bigint, "
+        "sender_hash bigint, "
         "buffer array<struct<msg_offset: bigint, amount: double, currency_pair: string>>"
     )
 
@@ -39,10 +43,7 @@ class SenderContexts(UpsertJob):
         return sent.withColumn("amount", filled()).select("sender_id", *_BUFFERED)
 
     def store(self, batch: DataFrame, trigger: int) -> None:
-        with (
-            cached(batch) as sent,
-            cached(self.table.read(before=trigger, keys=sent.select(self.keys))) as stored,
-        ):
+        with cached(batch) as sent, cached(self.buffers_of(sent, trigger)) as stored:
             seen = (
                 stored.select("sender_id", "seen_rows")
                 .union(sent.select("sender_id", F.lit(1)))
@@ -50,10 +51,17 @@ class SenderContexts(UpsertJob):
                 .agg(*summed(["seen_rows"]))
             )
             candidates = sent.union(stored.select("sender_id", F.inline("buffer")))
-            self.table.upsert(self._baselines(candidates).join(seen, "sender_id"), trigger)
+            renewed = self._baselines(candidates).join(seen, "sender_id")
+            self.table.upsert(renewed.withColumn("sender_hash", F.xxhash64("sender_id")), trigger)
+
+    def buffers_of(self, sent: DataFrame, trigger: int) -> DataFrame:
+        """The stored rows of these senders. The scan skips the pages that hold none of them."""
+        hashes = sent.select(F.xxhash64("sender_id"))
+        wanted = scan_filter(hashes, "sender_hash >= {low} AND sender_hash <= {high}")
+        return self.table.read(before=trigger, keys=sent.select(self.keys), where=wanted)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("buffer")
+        return self.table.read().drop("sender_hash", "buffer")
 
     def _baselines(self, messages: DataFrame) -> DataFrame:
         latest = top_rows_per_group(messages, self.keys, [F.desc("msg_offset")], self.size, "age")

@@ -4,13 +4,20 @@ from pathlib import Path
 
 import pytest
 
-from remitscope.cli import main
+from remitscope.cli import VIEWS, main
 from remitscope.config import ConfigError, load_settings
+from remitscope.plans.dashboard import figures
+from remitscope.plans.dashboard.report import report_tables
 from remitscope.sources import tables
-from remitscope.sources.audit import AuditDatabase, AuditFolder, embedded_database
+from remitscope.sources.audit import AuditFolder
+from remitscope.sources.database import AuditDatabase, embedded_database
 from remitscope.sources.topic import FolderTopic, KafkaTopic
+from remitscope.sources.versioned import TableSet
+from tests.support.compare import assert_same_rows
 
 SERVER_SETTINGS = """
+packages = ["org.example:kafka:1", "org.example:postgresql:2"]
+
 [topic]
 servers = "broker.example.com:9092"
 name = "payments"
@@ -39,6 +46,8 @@ def test_credentials_come_from_the_environment_and_are_not_printed(tmp_path, mon
     assert isinstance(settings.audit, AuditDatabase)
     assert settings.audit.properties["password"] == "not-a-real-password"
     assert "not-a-real-password" not in repr(settings)
+    packages = "org.example:kafka:1,org.example:postgresql:2"
+    assert settings.session_options() == {"spark.jars.packages": packages}
 
 
 @pytest.mark.parametrize(
@@ -46,6 +55,7 @@ def test_credentials_come_from_the_environment_and_are_not_printed(tmp_path, mon
     [
         SERVER_SETTINGS,
         "reports = 'x'",
+        "pairs = 'EUR/USD'",
         "[forest]\ntrees = 0",
         "[topic]\nfolder = 'x'\nstart = 'now'",
     ],
@@ -77,11 +87,25 @@ def test_from_a_payments_table_to_the_dashboard(spark, awkward_dir, tmp_path, co
     )
     for command in commands:
         main([command, config])
-    overall = spark.read.parquet(f"{tmp_path}/report/figures").where("all_pairs").first()
+    report = report_tables(spark, load_settings(config)).read()
+    overall = report["figures"].where("all_pairs").first()
     assert overall.total_rows == tables.payments(spark, awkward_dir).count()
     assert overall.flagged_pct == pytest.approx(20, abs=1) and overall.alarm
 
 
+def test_views_and_pages_take_a_pair_and_the_configured_audit_table(spark, awkward_dir, tmp_path):
+    config = write(tmp_path, f'report_dir = "{tmp_path}"\naudit.folder = "{tmp_path}/audit"')
+    load_settings(config).audit.replace_batches(tables.audit(spark, awkward_dir))
+    main(["show", "tiles", config, "--pair", "USD/RUB", "--save", f"{tmp_path}/tiles"])
+    main(["page", config, "--pair", "USD/RUB"])
+    expected = figures.pair_view_tiles(spark, awkward_dir, "USD/RUB")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/tiles"), expected)
+    assert_same_rows(TableSet(spark, f"{tmp_path}/pages").read()["tiles"], expected)
+    for view in VIEWS:
+        main(["show", view, config, "--save", f"{tmp_path}/{view}"])
+        assert not spark.read.parquet(f"{tmp_path}/{view}").isEmpty()
+
+
 def test_every_job_is_listed_and_described_in_the_readme(capsys):
     main(["jobs"])
     names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]

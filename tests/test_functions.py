@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from remitscope.functions.formats import money_text
+from remitscope.functions.formats import exact_cents, money_text
 from remitscope.functions.times import iso_text, parse_instant, utc_date
 from tests.support.compare import records
 
@@ -51,6 +51,9 @@ def test_times_are_read_strictly_and_written_in_utc(spark):
 def test_money_is_rounded_and_grouped_as_python_does(spark):
     draw = random.Random(6)
     amounts = [draw.randrange(-(10**9), 10**9) / draw.choice([8, 100, 1000]) for _ in range(5000)]
-    table = spark.createDataFrame(pa.table({"amount": [0.0, 0.005, 2.675, *amounts]}))
-    for row in records(table.withColumn("text", money_text("amount"))):
+    huge = [2.0**53, 2.0**61 - 256, 2.0**63, -1e37, 1.7976931348623157e308]
+    table = spark.createDataFrame(pa.table({"amount": [0.0, 0.005, 2.675, *huge, *amounts]}))
+    power, units = exact_cents("amount")
+    terms = F.array(F.struct(power.alias("power"), units.alias("units")))
+    for row in records(table.withColumn("text", money_text(terms))):
         assert row["text"] == f"${row['amount']:,.2f}"

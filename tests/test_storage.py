@@ -1,9 +1,9 @@
 """Audit tables, versioned tables and topics keep their promises under retries and failures."""
 
 from dataclasses import replace
-from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,16 +11,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from remitscope.config import Settings
+from remitscope.operators.detector import Detector
+from remitscope.operators.messages import encode_payments
 from remitscope.plans.audit import current_state, repair
 from remitscope.plans.dashboard import charts, figures, listings, report
-from remitscope.schema import AUDIT_SCHEMA
+from remitscope.schema import AUDIT_SCHEMA, STORED_SCHEMA
+from remitscope.session import concurrently
 from remitscope.sources import scratch, tables, versioned
-from remitscope.sources.audit import AuditDatabase, AuditFolder, embedded_database
-from remitscope.sources.topic import KafkaTopic
-from remitscope.sources.versioned import VersionedTable
+from remitscope.sources.audit import BACKFILL, LIVE, AuditFolder, LostVerdictError
+from remitscope.sources.database import AuditDatabase, embedded_database
+from remitscope.sources.models import ModelFolder
+from remitscope.sources.state import TriggerState
+from remitscope.sources.versioned import VersionedTable, obsolete_folders
+from remitscope.streaming.monitors import AuditMonitor
 from tests.support.compare import assert_same_rows
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
+FAILING = "boolean(raise_error('lost'))"
 
 
 def verdicts(spark, batches: dict[int, int], prediction: int = 1):
@@ -42,16 +50,92 @@ def stored(spark, audit) -> list[tuple]:
 def audit(request, spark, tmp_path):
     if request.param == "database":
         return embedded_database(spark, AUDIT_SCHEMA)
-    return AuditFolder(f"{tmp_path}/audit", batches_per_partition=4, schema=AUDIT_SCHEMA)
+    return AuditFolder(f"{tmp_path}/audit", retention_seconds=0, schema=AUDIT_SCHEMA)
 
 
 def test_a_delivered_batch_replaces_itself_and_nothing_else(spark, audit):
     assert stored(spark, audit) == []
     audit.replace_batches(verdicts(spark, {-1: 1, 1: 3, 2: 3, 9: 2}))
-    audit.append(verdicts(spark, {10: 5}), first_batch=10)
-    audit.replace_batches(verdicts(spark, {2: 1, 3: 2, 10: 4}, prediction=-1))
-    expected = [(-1, 1, 1), (1, 1, 3), (2, -1, 1), (3, -1, 2), (9, 1, 2), (10, -1, 4)]
+    audit.append(verdicts(spark, {10: 5}), 10, BACKFILL)
+    audit.append(verdicts(spark, {10: 5}), 10, BACKFILL)
+    audit.replace_batches(verdicts(spark, {2: 4, 3: 2, 10: 5}, prediction=-1))
+    expected = [(-1, 1, 1), (1, 1, 3), (2, -1, 4), (3, -1, 2), (9, 1, 2), (10, -1, 5)]
     assert stored(spark, audit) == expected
+    audit.consolidate(spark, BACKFILL)
+    assert stored(spark, audit) == expected
+
+
+def test_origins_that_share_batch_ids_and_offsets_keep_their_own_rows(spark, audit):
+    audit.append(verdicts(spark, {0: 2}), first_batch=0)
+    audit.replace_batches(verdicts(spark, {0: 3, 10_000: 1, 10_001: 2}, prediction=0))
+    audit.append(verdicts(spark, {10_000: 3}), first_batch=10_000)
+    audit.replace_batches(verdicts(spark, {0: 3}, prediction=-1))
+    expected = [(0, -1, 3), (0, 1, 2), (10_000, 0, 1), (10_000, 1, 3), (10_001, 0, 2)]
+    assert stored(spark, audit) == expected
+    assert audit.read(spark, LIVE).count() == 5
+
+
+def test_a_delivery_that_would_lose_a_stored_message_is_refused(spark, audit):
+    audit.replace_batches(verdicts(spark, {1: 3}))
+    with pytest.raises(LostVerdictError, match="message 102"):
+        audit.replace_batches(verdicts(spark, {1: 2, 2: 1}))
+    assert stored(spark, audit) == [(1, 1, 3)]
+
+
+def test_a_monitor_reads_only_new_commits_and_counts_each_row_once(
+    spark, audit, tmp_path, monkeypatch
+):
+    fetched, steady = [], type(audit).steady
+
+    def counting(table, rows):
+        fetched.append(rows.count())
+        return steady(table, rows)
+
+    def refresh() -> tuple:
+        with monkeypatch.context() as patch:
+            patch.setattr(type(audit), "steady", counting)
+            live = AuditMonitor(spark, Settings(audit=audit, report_dir=str(tmp_path))).refresh()
+        overall = live["pair_figures"].first()
+        return overall.batches, overall.total_rows, overall.newest_alerts
+
+    audit.append(verdicts(spark, {5: 2}, prediction=-1), first_batch=5)
+    assert refresh() == (1, 2, [501, 500])
+    audit.append(verdicts(spark, {6: 1}), first_batch=6)
+    audit.replace_batches(verdicts(spark, {1: 3, 5: 1}))
+    audit.consolidate(spark)
+    assert refresh() == (4, 7, [501, 500])
+    audit.replace_batches(verdicts(spark, {1: 3}))
+    assert refresh() == (4, 7, [501, 500]) and fetched == [2, 5]
+    audit.replace_batches(verdicts(spark, {5: 2}), LIVE)
+    assert refresh() == (4, 7, [])
+
+
+def test_many_commits_merge_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGED_FOLDERS", 3)
+    audit = AuditFolder(str(tmp_path), retention_seconds=0, schema=AUDIT_SCHEMA)
+    for batch in range(10):
+        audit.append(verdicts(spark, {batch: 1}).coalesce(1), batch)
+    assert len(list((tmp_path / "origin=live").iterdir())) == 2
+    assert stored(spark, audit) == [(batch, 1, 1) for batch in range(10)]
+
+
+def test_merged_folders_stay_for_a_reader_and_are_listed_as_obsolete(spark, tmp_path):
+    audit = AuditFolder(str(tmp_path), schema=AUDIT_SCHEMA)
+    audit.append(verdicts(spark, {0: 1}), 0)
+    audit.append(verdicts(spark, {1: 1}), 1)
+    begun, merged = audit.read(spark), set(map(str, tmp_path.glob("*/*")))
+    audit.consolidate(spark)
+    audit.append(verdicts(spark, {2: 1}), 2)
+    assert (begun.count(), audit.read(spark).count()) == (2, 3)
+    assert set(obsolete_folders(spark, str(tmp_path))) == merged
+
+
+def test_a_plain_table_is_read_but_never_written(spark, tmp_path):
+    verdicts(spark, {1: 3}).write.parquet(f"{tmp_path}/audit")
+    audit = AuditFolder(f"{tmp_path}/audit", schema=AUDIT_SCHEMA)
+    with pytest.raises(ValueError, match="plain table"):
+        audit.append(verdicts(spark, {2: 1}), 2)
+    assert stored(spark, audit) == [(1, 1, 3)]
 
 
 def test_a_failed_delivery_raises_and_keeps_the_old_rows(spark, audit):
@@ -66,7 +150,7 @@ def test_a_delivery_that_the_database_rejects_is_rolled_back(spark):
     audit = embedded_database(spark, AUDIT_SCHEMA)
     audit.replace_batches(verdicts(spark, {1: 3}))
     with pytest.raises(SPARK_ERRORS):
-        replace(audit, schema=AUDIT_SCHEMA[:-1]).replace_batches(verdicts(spark, {1: 1}))
+        replace(audit, schema=STORED_SCHEMA).append(verdicts(spark, {2: 1}), 2, BACKFILL)
     assert stored(spark, audit) == [(1, 1, 3)]
 
 
@@ -84,14 +168,17 @@ def test_rows_loaded_twice_by_a_repeated_task_are_stored_once(spark, monkeypatch
     assert stored(spark, audit) == [(1, 1, 3)]
 
 
-def test_a_load_of_new_batches_that_fails_halfway_is_taken_back(spark, monkeypatch):
+def test_a_load_that_fails_halfway_is_never_seen(spark, monkeypatch):
     write = DataFrameWriter.jdbc
     audit = embedded_database(spark, AUDIT_SCHEMA)
     audit.replace_batches(verdicts(spark, {1: 3}))
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: (write(*arguments), 1 / 0))
     with pytest.raises(ZeroDivisionError):
-        audit.replace_batches(verdicts(spark, {2: 3}))
+        audit.replace_batches(verdicts(spark, {1: 3, 2: 3}, prediction=-1))
     assert stored(spark, audit) == [(1, 1, 3)]
+    monkeypatch.undo()
+    audit.replace_batches(verdicts(spark, {3: 1}))
+    assert stored(spark, audit) == [(1, 1, 3), (3, 1, 1)]
 
 
 @pytest.mark.parametrize(("database", "kept"), [("derby", "a\0b"), ("postgresql", "a\ufffdb")])
@@ -143,13 +230,51 @@ def test_a_repeated_or_failed_merge_changes_nothing(spark, awkward_dir, tmp_path
     again = current_state.upsert_resent_payments(spark, awkward_dir, str(tmp_path))
     assert_same_rows(again, merged)
 
-    table = VersionedTable(spark, f"{tmp_path}/transactions", current_state.STATE_DDL)
+    table = current_state.state_table(spark, str(tmp_path))
     unreadable = F.raise_error("lost").cast("binary")
     poisoned = tables.messages(spark, awkward_dir).withColumn("payload", unreadable)
     with pytest.raises(SPARK_ERRORS):
         current_state.merge_into(table, poisoned)
     assert_same_rows(table.read(), merged)
 
+    resent = verdicts(spark, {1: 1}).withColumn("transaction_id", F.lit("tx-hot"))
+    current_state.merge_into(table, encode_payments(resent))
+    (written,) = table.scan(table.versions.live()[:1]).collect()
+    assert (written.last_action, table.read().count()) == ("updated", len(merged))
+
+
+def test_trigger_state_survives_a_replay_and_a_write_that_was_cut_off(spark, tmp_path):
+    def state() -> TriggerState:
+        return TriggerState(spark, str(tmp_path), "id bigint")
+
+    for trigger in (0, 2, 3, 3):
+        state().save(spark.range(trigger + 1), trigger)
+    assert [state().read(before).count() for before in (None, 3)] == [4, 3]
+    (tmp_path / "a.parquet").write_bytes((tmp_path / "a.parquet").read_bytes()[:50])
+    assert state().read().count() == 3
+    state().save(spark.range(4), 3)
+    assert [state().read(before).count() for before in (None, 3)] == [4, 3]
+
+
+def test_scratch_data_goes_with_the_block_that_made_it(spark):
+    shared = Path(urlparse(scratch.shared_folder(spark)).path)
+    outside, before = scratch.checkpoint(spark.range(5)), set(shared.rglob("*"))
+    with scratch.released_scratch(spark):
+        scratch.scratch_table(outside)
+        concurrently(spark, lambda: scratch.snapshot(outside))
+        assert set(shared.rglob("*")) > before
+    assert set(shared.rglob("*")) == before and outside.count() == 5
+
+
+def test_a_failed_save_leaves_the_previous_model_whole(spark, awkward_dir, tmp_path):
+    model, payments = ModelFolder(spark, str(tmp_path)), tables.payments(spark, awkward_dir)
+    first, second = (Detector.train(payments.where(f"batch_id < {end}")) for end in (3, 99))
+    model.save_detector(first)
+    with pytest.raises(SPARK_ERRORS):
+        model.save_detector(replace(second, nodes=second.nodes.where(FAILING)))
+    loaded = model.load_detector()
+    assert (loaded.threshold, loaded.vocabulary.count) == (first.threshold, first.vocabulary.count)
+
 
 def test_compaction_divides_by_date_and_can_be_rerun(spark, awkward_dir, tmp_path):
     first = repair.compact_audit_table(spark, awkward_dir, str(tmp_path)).toArrow()
@@ -158,16 +283,39 @@ def test_compaction_divides_by_date_and_can_be_rerun(spark, awkward_dir, tmp_pat
     assert len(partitions) == len(first["event_date"].unique())
 
 
-def test_a_refresh_replaces_the_whole_report(spark, sample_dir, awkward_dir, tmp_path):
-    for data_dir in (sample_dir, awkward_dir):
-        report.refresh_dashboard(spark, data_dir, str(tmp_path))
+def assert_report_of(spark, data_dir, report_dir):
+    stored = report.report_tables(spark, Settings(report_dir=str(report_dir))).read()
+    assert_same_rows(stored["figures"], figures.headline_figures(tables.audit(spark, data_dir)))
     for name, job in {
         "filter_choices": figures.pair_filter_choices,
         "chart_points": charts.chart_points,
         "latest_alerts": listings.latest_alerts,
         "latest_alerts_by_pair": listings.latest_alerts_by_pair,
     }.items():
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), job(spark, awkward_dir))
+        assert_same_rows(stored[name], job(spark, data_dir))
+
+
+def test_a_refresh_replaces_the_whole_report_or_none_of_it(
+    spark, sample_dir, awkward_dir, tmp_path, monkeypatch
+):
+    for data_dir in (sample_dir, awkward_dir):
+        report.refresh_dashboard(spark, data_dir, str(tmp_path))
+    monkeypatch.setattr(report, "all_points", lambda rows: rows.where(FAILING))
+    with pytest.raises(SPARK_ERRORS):
+        report.refresh_dashboard(spark, sample_dir, str(tmp_path))
+    assert_report_of(spark, awkward_dir, tmp_path)
+
+
+def test_a_report_grows_commit_by_commit(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGED_FOLDERS", 2)
+    settings = Settings(audit=AuditFolder(f"{tmp_path}/audit"), report_dir=str(tmp_path))
+    for part in range(3):
+        delivery = tables.audit(spark, awkward_dir).where(f"batch_id % 3 = {part}")
+        settings.audit.replace_batches(delivery)
+        report.refresh_report(spark, settings)
+    assert_report_of(spark, awkward_dir, tmp_path)
+    newest = max((tmp_path / "report").iterdir())
+    assert spark.read.parquet(str(newest / "chart_points")).count() == delivery.count()
 
 
 def test_an_alert_is_one_line_of_utf8_text(spark, tmp_path):
@@ -183,24 +331,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_kafka_records_map_to_messages_and_back(spark):
-    topic = KafkaTopic("broker.example.com:9092", "payments", options={"minPartitions": "9"})
-    sent_at = datetime(2025, 1, 1, tzinfo=UTC)
-    records = spark.createDataFrame(
-        [(0, 5, sent_at, b"a"), (1, 5, sent_at, None), (0, 6, sent_at, b"c")],
-        "partition int, offset bigint, timestamp timestamp, value binary",
-    )
-    assert topic.to_records(topic.to_messages(records)).collect() == [
-        ("5000", b"a"),
-        ("5001", None),
-        ("6000", b"c"),
-    ]
-    assert topic.connector_options(subscribe=topic.name) == {
-        "kafka.bootstrap.servers": "broker.example.com:9092",
-        "minPartitions": "9",
-        "subscribe": "payments",
-    }
-    with pytest.raises(SPARK_ERRORS, match="max_partitions"):
-        replace(topic, max_partitions=1).to_messages(records).collect()

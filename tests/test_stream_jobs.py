@@ -9,6 +9,7 @@ from remitscope.sources import tables, versioned
 from remitscope.sql import sql_for
 from remitscope.streaming import monitors, retries, screening, sender_bursts, sender_contexts
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.handmade import at, messages_of
 
 
 def test_defaults_yield_to_the_session_and_are_taken_back(spark):
@@ -54,3 +55,50 @@ def test_shuffled_input_with_a_crash_after_a_write(
 
     stored = job_class(spark, f"{tmp_path}/job", *extra).result()
     assert_same_rows(stored, run_sql(sql_for(replayed), awkward_dir))
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet scans of a plan hand on, after skipping files and pages."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    files = (scan for scan in scans if "parquet" in scan.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def feed(job, *triggers) -> None:
+    for number, payments in enumerate(triggers):
+        job.store(job.transform(messages_of(job.spark, payments)), number)
+
+
+def test_a_very_late_message_joins_two_sessions_and_reads_no_other_day(
+    spark, tmp_path, session_conf
+):
+    def paying(*receivers_at_minutes):
+        return [
+            {"sender_id": "S", "receiver_id": receiver, "tx_timestamp": at(minutes=minutes)}
+            for receiver, minutes in receivers_at_minutes
+        ]
+
+    job = sender_bursts.SenderBursts(spark, str(tmp_path))
+    around_midnight = paying(("A", -5), ("B", -4), ("B", 4), ("C", 5), ("D", 6), ("E", 11))
+    later_days = (paying(*(("A", (24 * day + n) * 60) for n in range(9))) for day in (3, 5, 7))
+    feed(job, around_midnight, *later_days, paying((None, 0)), paying(("A", 1)))
+    (burst,) = job.result().collect()
+    assert (burst.messages, burst.receivers) == (7, 4)
+    assert (burst.last_time - burst.first_time).seconds == 11 * 60
+
+    session_conf("spark.sql.adaptive.enabled", False)
+    slot = job.transform(messages_of(spark, paying(("A", 5 * 1440)))).selectExpr("*", "micros slot")
+    assert rows_scanned(job.sessions_near(slot, trigger=6)) == 9
+
+
+def test_a_trigger_reads_only_the_pages_that_hold_its_senders(
+    spark, tmp_path, session_conf, monkeypatch
+):
+    monkeypatch.setattr(versioned, "PAGE_ROWS", 100)
+    job = sender_contexts.SenderContexts(spark, str(tmp_path))
+    feed(job, *([{"sender_id": f"{part}-{n}"} for n in range(10_000)] for part in range(3)))
+    session_conf("spark.sql.adaptive.enabled", False)
+    stored = job.buffers_of(spark.sql("SELECT '1-77' AS sender_id"), trigger=3)
+    assert rows_scanned(stored) < 3000 and stored.count() == 1

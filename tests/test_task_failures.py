@@ -8,7 +8,7 @@ from remitscope.operators.detector import judge_batches, judge_table
 from remitscope.plans.features import rolling
 from remitscope.schema import AUDIT_SCHEMA
 from remitscope.sources import tables
-from remitscope.sources.audit import AuditFolder
+from remitscope.sources.audit import LIVE, AuditFolder
 from remitscope.sources.scratch import snapshot
 from tests.support.compare import assert_same_rows
 
@@ -39,5 +39,5 @@ def test_a_retried_write_stores_every_row_once(spark, awkward_dir, tmp_path):
     rows = tables.audit(spark, awkward_dir).withColumn("amount", finite())
     audit = AuditFolder(f"{tmp_path}/audit", schema=AUDIT_SCHEMA)
     audit.append(flaky(rows), first_batch=0)
-    audit.replace_batches(flaky(rows.where("batch_id % 2 = 0")))
+    audit.replace_batches(flaky(rows.where("batch_id % 2 = 0")), LIVE)
     assert_same_rows(audit.read(spark), rows, exact=True)
