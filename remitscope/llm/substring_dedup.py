@@ -52,13 +52,14 @@ _MARK = np.dtype([("start", "u4"), ("repeated", "<u4")])
 _ENTRY = np.dtype("u8")
 _ANCHOR, _FLAG, _COUNT = np.uint64(2**64 - 2**16), np.uint64(2**15), np.uint64(2**15 - 1)
 
+_LEAST_BLOCK_BYTES = 4 * 2**20
 _SCAN_BYTES = 2**15
 _ARRAY_BYTES = 2**20
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 * 2**20, crowded: int = 10_000
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int | None = None, crowded: int = 10_000
 ) -> DataFrame:
     """Cut out each byte that lies in ``min_bytes`` bytes which a smaller ``doc_id`` has too.
 
@@ -69,12 +70,16 @@ def remove_repeated_passages(
     A null text is empty. Rows that share an id do not count against each other, and a row without
     one neither loses nor claims anything. Other columns are ignored, and no rows give no rows.
     ``block_bytes`` and ``crowded``, the most segments that one anchor may bring to a shard, bound
-    the memory of a task and never change the result. A text longer than a block stays whole.
+    the memory of a task and never change the result. By default blocks have 4 MB, rising to 57 MB
+    for a corpus of 100 TB. A text longer than a block stays whole.
     """
     if min_bytes < 8 or crowded >= _COUNT:
         raise ValueError(f"min_bytes must be at least 8, and crowded below {_COUNT}")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     total_bytes = texts.agg(F.expr("sum(coalesce(length(text), 0) + 16)")).first()[0] or 1
+    # A passage that every block has brings one record from each of them to a shard. Blocks grow
+    # with the root of a huge corpus, so that those records stay as few as a shard has anyway.
+    block_bytes = block_bytes or max(_LEAST_BLOCK_BYTES, math.isqrt(32 * total_bytes))
     steps = _Steps(min_bytes, math.ceil(total_bytes / block_bytes), crowded)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.shards)).cast("int")
     blocks = texts.withColumn("block", block).groupBy("block")
