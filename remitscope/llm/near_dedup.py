@@ -4,10 +4,11 @@
    alone goes on, so masses of copies cost one row each.
 2. Documents that agree in a whole band of their sketches share a bucket. The smallest id in a
    bucket is its *pivot*, and all documents in a pivot's buckets are its *circle*.
-3. A circle is cut into blocks. A task compares the full sets of one block and the pivot, skips
-   documents that it has connected already, and gives just enough links to connect the others.
-4. In circles of several blocks, documents that are still apart from the pivot meet all the other
-   blocks. So no candidate is lost, while a mass of near copies takes only linear work.
+3. A circle is cut into blocks. A task compares the full sets of one block and the pivot, and gives
+   just enough links to connect the similar ones. A mass of near copies ends here, in linear time.
+4. In circles of several blocks, the *strays* that are still apart from the pivot meet all other
+   blocks, so no candidate is lost. Only those are spared that provably have too many shingles to
+   themselves, as pages with a common template do.
 5. The connected components of all links are the groups.
 """
 
@@ -15,7 +16,6 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,15 @@ from remitscope.llm.documents import (
     stored,
     whole_text,
 )
+from remitscope.llm.set_overlap import connecting_links
 from remitscope.llm.similarity_sketch import band_keys, shingle_sets, sketch
-from remitscope.llm.texts import as_binaries, as_lists, mix, offsets_of, pieces, ranges
+from remitscope.llm.texts import as_binaries, as_lists, mix, offsets_of, pieces
 from remitscope.operators.components import connected_components
-from remitscope.operators.lookup import lookup
-from remitscope.sources.scratch import Snapshot, scratch_table
+from remitscope.operators.lookup import lookup, matching
+from remitscope.sources.scratch import Snapshot, measured, scratch_table
+
+# Short texts count as this many shingles, which bounds the documents in a block as well.
+LEAST_WEIGHT = 256
 
 
 @dataclass(frozen=True)
@@ -40,20 +44,30 @@ class Similarity:
     """Sets of ``shingle_words``-word shingles are linked from a Jaccard ``threshold`` on.
 
     Every link is confirmed on the full sets. The bands only find candidates, and miss a pair with
-    about ``miss_chance``. ``block_documents`` bounds the work of a task and changes no result.
+    about ``miss_chance``. ``block_shingles`` bounds the work of a task and changes no result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 64
     band_bins: int = 7
-    block_documents: int = 128
+    block_shingles: int = 2**19
+
+    def __post_init__(self) -> None:
+        counts = self.shingle_words, self.bands, self.band_bins, self.block_shingles
+        if min(counts) < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("counts must be positive, and the threshold above 0 and at most 1")
 
     @property
     def miss_chance(self) -> float:
         """The chance that a pair right at the threshold shares no band; 3e-7 by default."""
         return (1 - self.threshold**self.band_bins) ** self.bands
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that rounding never decides a link."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def describe(self, texts: pa.Array) -> Fields:
         """The size, a 128-bit digest and the buckets of each text's set."""
         shingles, sizes = shingle_sets(texts, self.shingle_words)
@@ -68,37 +82,28 @@ class Similarity:
             "buckets": as_lists(keys.view(np.int64).ravel(), self.bands * rows),
         }
 
+    def list_shingles(self, texts: pa.Array) -> Fields:
+        """The set of each text."""
+        shingles, sizes = shingle_sets(texts, self.shingle_words)
+        return {"shingles": as_lists(shingles.view(np.int64), offsets_of(sizes))}
+
     def confirm(self, key: tuple, rows: pa.Table) -> pa.Table:
         """Links that connect every similar pair with one document in each of a task's blocks."""
         rows = rows.sort_by("doc_id")
-        ids, blocks, texts = (rows[name].combine_chunks() for name in ("doc_id", "block", "text"))
+        ids, texts = (rows[name].combine_chunks() for name in ("doc_id", "text"))
         sets = (shingle_sets(texts[piece], self.shingle_words) for piece in pieces(texts))
-        shingles, sizes = map(np.concatenate, zip(*sets))
-        codes, distinct = pd.factorize(shingles)
-        offsets, marked = offsets_of(sizes), np.zeros(len(distinct), np.int32)
-        part, whole = Fraction(str(self.threshold)).limit_denominator(10**6).as_integer_ratio()
-        groups = rows["component"].to_numpy().copy()
-        in_first, in_second = (blocks.to_numpy() == block.as_py() for block in key[1:])
-
-        links = []
-        for probe in np.flatnonzero(in_first & (sizes > 0)):
-            in_second[probe] = False
-            alike = (whole * sizes >= part * sizes[probe]) & (whole * sizes[probe] >= part * sizes)
-            others = np.flatnonzero(in_second & alike & (groups != groups[probe]))
-            if not len(others):
-                continue
-            own = codes[offsets[probe] : offsets[probe + 1]]
-            marked[own] = 1
-            hits = marked[codes[ranges(offsets[others], sizes[others])]]
-            marked[own] = 0
-            common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
-            for other in others[whole * common >= part * (sizes[others] + sizes[probe] - common)]:
-                if groups[other] != groups[probe]:
-                    groups[groups == groups[other]] = groups[probe]
-                    links.append((probe, other))
-        ends = np.array(links, np.int64).reshape(-1, 2)
+        sides = (rows["block"].to_numpy() == block.as_py() for block in key[1:])
+        links = connecting_links(
+            *map(np.concatenate, zip(*sets)), rows["component"].to_numpy(), *sides, self.ratio
+        )
+        ends = np.array(list(links), np.int64).reshape(-1, 2)
         return pa.table({"a": ids.take(ends[:, 0]), "b": ids.take(ends[:, 1])})
 
+    def blocks(self, condition: str = "true") -> Column:
+        """Aggregate: how many blocks the documents that meet ``condition`` need."""
+        weight = f"if({condition}, greatest(n_shingles, {LEAST_WEIGHT}), 0)"
+        return F.expr(f"least(ceil(sum({weight}) / {self.block_shingles}), count_if({condition}))")
+
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -106,30 +111,28 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``. A text
     that is null or has no word is linked with nothing. So is a row without an id, which has no
     component and is kept. Rows that share an id are one document with the links of all of them.
-    Other columns are ignored, and no rows give no rows.
+    Texts of any length count whole. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     schema = "n_shingles bigint, digest binary, buckets array<bigint>"
     sketches = scratch_table(measure_texts(texts, similarity.describe, schema).drop("text"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = stored(_first_of_several(linkable, "digest"))
-    linkable = lookup(linkable, originals, ["digest"])
+    linkable = lookup(linkable, stored(_first_of_several(linkable, "digest")), ["digest"])
     copies = linkable.where("doc_id != pivot").selectExpr("pivot AS a", "doc_id AS b")
     circles = _circles(linkable.where("pivot IS NULL OR doc_id = pivot"))
 
-    sizes = circles.groupBy("pivot").agg(_blocks(F.count("*"), similarity).alias("blocks"))
-    sizes = stored(sizes)
+    sizes = stored(circles.groupBy("pivot").agg(similarity.blocks().alias("blocks")))
     circles = lookup(circles, sizes, ["pivot"])
     links = _confirm(texts, _seats_within_blocks(circles, sizes.rows), similarity)
-    links = scratch_table(links.unionByName(copies))
-    components = connected_components(links)
+    components = connected_components(scratch_table(links.unionByName(copies)))
 
-    seats = _seats_across_blocks(circles.where("blocks > 1"), components, similarity)
-    if seats.count:
-        further = stored(_confirm(texts, seats, similarity))
-        if further.count:
-            known = components.toDF("a", "b")
-            components = connected_components(known.unionByName(further.rows))
+    if not sizes.rows.where("blocks > 1").isEmpty():
+        members = _with_strays(circles.where("blocks > 1"), components)
+        if members.count:
+            hopeful = _not_too_singular(members.rows, texts, similarity)
+            further = stored(_confirm(texts, _seats_across_blocks(hopeful, similarity), similarity))
+            if further.count:
+                components = connected_components(components.toDF("a", "b").union(further.rows))
 
     smallest = stored(components.groupBy("component").agg(F.min("node").alias("smallest")))
     named = lookup(components, smallest, ["component"]).selectExpr("node AS doc_id", "smallest")
@@ -159,16 +162,12 @@ def _first_of_several(rows: DataFrame, key: str) -> DataFrame:
 
 def _circles(sketches: DataFrame) -> DataFrame:
     """Each ``doc_id`` with every other document that is the ``pivot`` of one of its buckets."""
-    bands = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    bands = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     pivots = lookup(bands, stored(_first_of_several(bands, "bucket")), ["bucket"])
-    members = pivots.selectExpr("coalesce(pivot, doc_id) AS pivot", "doc_id")
+    members = pivots.selectExpr("coalesce(pivot, doc_id) AS pivot", "doc_id", "n_shingles")
     return scratch_table(members.where("pivot != doc_id").distinct())
 
 
-def _blocks(documents: Column, similarity: Similarity) -> Column:
-    return F.ceil(documents / similarity.block_documents)
-
-
 def _seats_within_blocks(circles: DataFrame, sizes: DataFrame) -> Snapshot:
     """Seat each member of a circle in one of its blocks, and the pivot in all of them."""
     members = circles.selectExpr("pivot", "doc_id", "pmod(xxhash64(doc_id, pivot), blocks) block")
@@ -177,19 +176,48 @@ def _seats_within_blocks(circles: DataFrame, sizes: DataFrame) -> Snapshot:
     return stored(seats.selectExpr("*", "doc_id AS component", "block AS first", "block AS second"))
 
 
-def _seats_across_blocks(
-    circles: DataFrame, components: DataFrame, similarity: Similarity
-) -> Snapshot:
-    """Let each block of strays, who are not connected to their pivot, meet every other block."""
+def _with_strays(circles: DataFrame, components: DataFrame) -> Snapshot:
+    """The members of the circles that have a ``stray``, each with its ``component`` so far."""
     members = scratch_table(
         circles.join(components.toDF("doc_id", "own"), "doc_id", "left")
-        .join(components.toDF("pivot", "led"), "pivot", "left")
+        .transform(lookup, measured(components.toDF("pivot", "led")), ["pivot"])
         .selectExpr("pivot", "doc_id", "coalesce(own, doc_id) AS component", "led")
         .withColumn("stray", F.expr("component != coalesce(led, pivot)"))
     )
+    return stored(matching(members, members.where("stray").select("pivot")))
+
+
+def _not_too_singular(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with all the others together to be like one of them.
+
+    Similar sets of sizes m and n have ``t * max(m, n)`` and ``t / (1 + t) * (m + n)`` in common.
+    """
+    chosen = texts.join(join_side(stored(members.select("doc_id").distinct())), "doc_id")
+    sets = measure_texts(chosen, similarity.list_shingles, "shingles array<bigint>")
+    sets = scratch_table(sets.selectExpr("doc_id", "shingles", "bigint(size(shingles)) AS size"))
+    singular = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first = last")
+        .groupBy(F.col("first").alias("doc_id"))
+        .agg(F.count("*").alias("singular"))
+    )
+    sizes = sets.groupBy("doc_id").agg(F.sum("size").alias("n_shingles"), F.min("size").alias("n"))
+    sized = scratch_table(members.join(sizes.join(singular, "doc_id", "left"), "doc_id"))
+    smallest = stored(sized.groupBy("pivot").agg(F.min("n").alias("m")))
+    part, whole = similarity.ratio.as_integer_ratio()
+    return (
+        lookup(sized, smallest, ["pivot"])
+        .withColumn("shared", F.expr("n_shingles - coalesce(singular, 0)"))
+        .where(f"{whole} * shared >= {part} * n AND {whole + part} * shared >= {part} * (m + n)")
+    )
+
+
+def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> Snapshot:
+    """Let each block of strays meet every block of its circle."""
     sizes = members.groupBy("pivot").agg(
-        _blocks(F.expr("count_if(stray)"), similarity).alias("strays"),
-        _blocks(F.expr("count_if(NOT stray)"), similarity).alias("rest"),
+        similarity.blocks("stray").alias("strays"), similarity.blocks("NOT stray").alias("rest")
     )
     block = "if(stray, 0, strays) + pmod(xxhash64(doc_id), if(stray, strays, rest))"
     return stored(

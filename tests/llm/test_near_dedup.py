@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from remitscope.llm import jobs
+from remitscope.llm import jobs, near_dedup
 from remitscope.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
 from remitscope.llm.similarity_sketch import sketch
 from remitscope.llm.texts import mix
@@ -64,11 +64,26 @@ def test_crowds_around_the_threshold_agree_with_brute_force(spark, block_documen
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
     expected = by_brute_force(rows, 2)
     assert sum(size > 1 for size in Counter(row[2] for row in expected).values()) > 3
-    similarity = Similarity(shingle_words=2, block_documents=block_documents)
+    similarity = Similarity(2, block_shingles=block_documents * near_dedup.LEAST_WEIGHT)
     found = group_near_duplicates(documents(spark, rows), similarity)
     assert unordered(found) == unordered(expected)
 
 
+def test_pages_with_a_common_template_are_not_compared_block_against_block(spark, monkeypatch):
+    seated, confirm = [], near_dedup._confirm
+
+    def counting(texts, seats, similarity):
+        seated.append({row.doc_id for row in seats.rows.collect()})
+        return confirm(texts, seats, similarity)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counting)
+    rows = [(number, f"{prose(0, 85)} {prose(number, 15)}") for number in range(1, 200)]
+    rows.append((200, f"{rows[-1][1]} and more"))
+    found = group_near_duplicates(documents(spark, rows), Similarity(block_shingles=2000))
+    assert unordered(found) == unordered(by_brute_force(rows, 5))
+    assert len(seated[0]) == 200 and seated[1] == {199, 200}
+
+
 def test_odd_texts_and_the_exact_threshold_when_split_like_huge_tables(spark, shrink_limits):
     shrink_limits()
     texts = [*ODD_TEXTS, *ODD_TEXTS, "X", "a b", "A\tb", "b a", "É", "é"]
