@@ -23,7 +23,7 @@ def fits_broadcast(table: Snapshot) -> bool:
 
 
 def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``table``, which has at most one row per key. Null keys match each other.
+    """Left-join ``table``, which has one or a few rows per key. Null keys match each other.
 
     A small table is broadcast. A large one is joined by shuffle, with the hot keys salted.
     """

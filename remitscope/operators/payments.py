@@ -45,7 +45,9 @@ def newest_first() -> list[Column]:
 def one_row_per_message(audit: DataFrame, columns: list[str], *more: Column) -> DataFrame:
     """``arrival_seq`` with ``columns`` of one stored copy, and ``more`` aggregates over all copies.
 
-    The copy with the lowest verdict is kept, so an alert is never lost.
+    The copy with the lowest verdict is kept, so an alert is never lost. Messages of different
+    origins are never copies of each other.
     """
     kept = F.min_by(F.struct(*columns), severity_order()).alias("_kept")
-    return audit.groupBy("arrival_seq").agg(kept, *more).select("*", "_kept.*").drop("_kept")
+    message = [name for name in ("origin", "arrival_seq") if name in audit.columns]
+    return audit.groupBy(message).agg(kept, *more).select("*", "_kept.*").drop("_kept")

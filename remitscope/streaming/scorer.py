@@ -56,8 +56,7 @@ class Scorer(StreamJob):
             if rows == 0:
                 return
             if "arrival_seq" not in payments.columns:
-                numbered = self.order.number(payments, trigger).drop("sent_at", "missing_before")
-                payments = numbered.withColumnRenamed("arrival_no", "arrival_seq")
+                payments = self.with_arrival_numbers(payments, trigger)
             history, origin = self.history.read(before=trigger), self.settings.live_origin
             seen = history.unionByName(payments.select(HISTORY_COLUMNS))
             latest = latest_arrivals(seen, self.settings.context_rows)
@@ -77,6 +76,16 @@ class Scorer(StreamJob):
         first_id = remembered(self.spark, self.folder, "first_batch_id", next_free_id)
         return batch.withColumn("batch_id", F.lit(first_id + trigger).cast("long"))
 
+    def with_arrival_numbers(self, records: DataFrame, trigger: int) -> DataFrame:
+        """Number the records of a partitioned topic. A new checkpoint counts on here too."""
+
+        def last_number() -> int:
+            return self.result().selectExpr("coalesce(max(arrival_seq), 0)").first()[0]
+
+        taken = remembered(self.spark, self.folder, "numbers_taken", last_number)
+        numbered = self.order.number(records, trigger)
+        return numbered.selectExpr(*records.columns, f"arrival_no + {taken} AS arrival_seq")
+
     def judge(self, payments: DataFrame, rows: int, history: DataFrame) -> DataFrame:
         """The verdicts on the ``rows`` payments of one trigger."""
         settings = self.settings
