@@ -44,9 +44,11 @@ RESULT_SCHEMA = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
 
-# A segment's windows are marked by the bits of one 32-bit number.
+# A segment's windows are marked by the bits of one 32-bit number. A segment that is ``like``
+# another in its block needs no suffix array: its windows go wherever those at that position do.
 _SEGMENT_WINDOWS = 32
-_MARK = np.dtype([("start", "u4"), ("repeated", "<u4")])
+_MARK = np.dtype([("start", "u4"), ("like", "u4"), ("repeated", "u4")])
+_UNDECIDED, _CERTAIN = np.uint32(2**32 - 1), np.uint32(2**32 - 2)
 
 # An anchor takes the upper 48 bits of a census entry, which leaves room for a flag and a count.
 _ENTRY = np.dtype("u8")
@@ -113,10 +115,18 @@ def _group_equal(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _settle_copies(segments: np.ndarray) -> np.ndarray:
-    """Flag the segments that equal one of a smaller document, and blank their needless bytes."""
+    """Leave one of all equal segments undecided, and blank the needless bytes of the others.
+
+    Those of a later document are certain to go; those of the same document are like that one.
+    """
     numbers, first = _group_equal(segments)
-    segments["is_copy"] = segments["doc_id"] > first[numbers]
-    segments["content"]["bytes"][segments["is_copy"]] = 0
+    in_first = segments["doc_id"] == first[numbers]
+    chosen = np.empty(len(first), np.uint32)
+    chosen[numbers[in_first]] = segments["start"][in_first]
+    like = np.where(in_first, chosen[numbers], _CERTAIN)
+    settled = like != segments["start"]
+    segments["like"] = np.where(settled, like, _UNDECIDED)
+    segments["content"]["bytes"][settled] = 0
     return segments
 
 
@@ -157,7 +167,7 @@ class _Steps:
         sent = entry >= 0
         segments = _settle_copies(self._copy_out(ids, texts, starts[sent], windows[sent]))
 
-        apart = (shared[entry[sent]] & _FLAG > 0) & ~segments["is_copy"]
+        apart = (shared[entry[sent]] & _FLAG > 0) & (segments["like"] == _UNDECIDED)
         single_starts = ranges(starts[sent][apart], windows[sent][apart])
         singles = self._copy_out(ids, texts, single_starts, np.ones_like(single_starts))
         window_hashes, ahead = np.zeros(len(singles), np.uint64), eight_bytes(texts.data)
@@ -167,9 +177,9 @@ class _Steps:
         segments = np.concatenate([segments[~apart], _settle_copies(singles)])
         routes = np.concatenate([anchors[sent][~apart], window_hashes])
         segments["lane"] = routes >> 56
-        # Known copies only pass through a shard, so they take one that spreads them evenly.
-        block = key[0].as_py()
-        return pack(segments, np.where(segments["is_copy"], block, self._shard_of(routes)), block)
+        # Settled segments only pass through a shard, so they take one that spreads them evenly.
+        block, settled = key[0].as_py(), segments["like"] != _UNDECIDED
+        return pack(segments, np.where(settled, block, self._shard_of(routes)), block)
 
     def mark_repeats(self, key: tuple, parcels: pa.Table) -> pa.Table:
         """Tell blocks which windows of their segments a smaller document has too."""
@@ -177,8 +187,9 @@ class _Steps:
         windows = segments["content"]["windows"].astype(np.int64)
         marks = np.empty(len(segments), _MARK)
         marks["start"], marks["repeated"] = segments["start"], (1 << windows) - 1
+        marks["like"] = np.minimum(segments["like"], _CERTAIN)
 
-        unknown = np.flatnonzero(~segments["is_copy"])
+        unknown = np.flatnonzero(segments["like"] == _UNDECIDED)
         numbers, first = _group_equal(segments[unknown])
         unknown = unknown[segments["doc_id"][unknown] == first[numbers]]
         arrays = math.ceil((windows[unknown] + self.min_bytes).sum() / _ARRAY_BYTES)
@@ -194,8 +205,14 @@ class _Steps:
         ids, texts = _open_block(rows)
         marks, _ = unpack(parcels, _MARK)
         removed = np.zeros(len(texts.data), bool)
+        certain, echoes = marks[marks["like"] == _CERTAIN], marks[marks["like"] != _CERTAIN]
         for bit in range(_SEGMENT_WINDOWS):
-            removed[marks["start"][marks["repeated"] >> bit & 1 > 0] + bit] = True
+            removed[certain["start"][certain["repeated"] >> bit & 1 > 0] + bit] = True
+        windows = np.bitwise_count(echoes["repeated"])
+        own, like = ranges(echoes["start"], windows), ranges(echoes["like"], windows)
+        # Twice, as a segment can be like one that was taken apart into windows like yet others.
+        for _ in range(2):
+            removed[own] = removed[like]
         _, after_last = runs(removed)
         removed[ranges(after_last, np.full(len(after_last), self.min_bytes - 1))] = True
 
@@ -220,7 +237,7 @@ class _Steps:
     def _segment_type(self) -> np.dtype:
         content = [("windows", "u1"), ("bytes", "u1", self.min_bytes + _SEGMENT_WINDOWS - 1)]
         place = [("doc_id", "i8"), ("start", "u4"), ("lane", "u1")]
-        return np.dtype([*place, ("is_copy", "?"), ("content", content)])
+        return np.dtype([*place, ("like", "u4"), ("content", content)])
 
     def _anchors(self, ahead: np.ndarray) -> np.ndarray:
         """The anchor of every window that lies wholly within these overlapping 8-byte words."""

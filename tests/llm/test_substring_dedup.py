@@ -77,6 +77,15 @@ def test_odd_rows_agree_with_brute_force(spark, options):
     assert cut(docs, **options) == unordered(by_brute_force(rows, options.get("min_bytes", 50)))
 
 
+def test_megabytes_of_one_repeated_unit_are_sorted_only_once(spark):
+    rows = [(1, "ab" * 40), (2, "a" * 2_000_000 + "ab" * 500_000), (3, "a" * 60 + "!")]
+    assert cut(documents(spark, rows)) == [
+        (1, 80, [], b"ab" * 40),
+        (2, 3_000_000, [(2_000_000, 3_000_000)], b"a" * 2_000_000),
+        (3, 61, [(0, 60)], b"!"),
+    ]
+
+
 def test_repeats_need_another_document_and_never_span_two(spark):
     left, right, twice = prose(3, 30)[:40], prose(4, 30)[:40], prose(5, 30)
     rows = [(1, left), (2, right), (3, f"{left}\n{right}"), (4, left + right), (5, twice * 2)]
