@@ -77,9 +77,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add whether a document is ``contaminated``, and by how many items (``n_items``).
 
     ``item_id`` and ``matched_tokens`` describe its longest overlap; a tie goes to the smaller item.
-    Each row is judged by its own text, whatever its id. Null and empty texts overlap nothing, and
-    an empty benchmark flags nothing. Items with the same id, null included, count once. Other
-    columns pass through unless they are named like the new ones, and no rows give no rows.
+    Each row is judged by its own whole text, however long, even if its id is null or repeated. Null
+    and empty texts overlap nothing, and an empty benchmark flags nothing. Items with the same id,
+    null included, count once. Other columns pass through unless they are named like the new ones,
+    and no rows give no rows.
     """
     name = spare_name()
     found = F.col(name)

@@ -110,8 +110,8 @@ class LanguageModel:
 
         The score grows with the winner's narrowest margins; it is no calibrated probability. A
         text that is null or has no letter is ``und`` with score 0, as is every text if nothing was
-        learned. Ties go to the first label in order. Other columns pass through unless they are
-        named like the new ones, and no rows give no rows.
+        learned. Ties go to the first label in order, and repeated rows get equal answers. Other
+        columns pass through unless they are named like the new ones, and no rows give no rows.
         """
         schema = "lang_pred string, score double, family_pred string"
         return measure_texts(docs, self._judge, schema)

@@ -27,7 +27,8 @@ def drop_common_lines(
 
     Every row stays, and so do its other columns unless they are named like the two new ones. A
     null text is one empty line and stays null. Rows that share an id count as one document, a row
-    without an id neither loses nor claims a line, and no rows give no rows.
+    without an id neither loses nor claims a line, and no rows give no rows. A text of any length is
+    handled whole, in time that grows linearly with its lines.
     """
     lines = scratch_table(_hashed_lines(docs, min_chars))
     common = (

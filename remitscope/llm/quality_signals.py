@@ -34,8 +34,9 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     counts the words inside three consecutive words that the text has more than once. Words and
     lines are compared by 64-bit hashes.
 
-    A null text counts 0 throughout. Other columns pass through unless they are named like the new
-    ones, and no rows give no rows.
+    Every row is measured on its own and in full, however long. A null or empty text counts 0
+    throughout. Other columns pass through unless they are named like the new ones, and no rows give
+    no rows.
     """
     measured = measure_texts(docs, _count, ", ".join(f"{name} bigint" for name in SIGNALS))
     failed = f"n_words < {FEWEST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words"
