@@ -9,9 +9,9 @@ library, whose Unicode tables decide there.
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +32,7 @@ from remitscope.llm.texts import (
     as_lists,
     changes,
     offsets_of,
+    pieces,
     ranges,
 )
 
@@ -39,7 +40,8 @@ from remitscope.llm.texts import (
 MOST_FILE_BYTES = 64 * 2**20
 
 _NO_MERGE = np.iinfo(np.int32).max
-_REMEMBERED_CHUNKS = 2**17
+_STEP_BYTES = 2 * 2**20
+_REMEMBERED_CHUNKS, _REMEMBERED_BYTES = 2**17, 32
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -171,18 +173,9 @@ class BytePairCodec:
         A null text is empty and has no ids. Special tokens in a text get their own ids. Other
         columns pass through unless they are named ``token_ids``, and no rows give no rows.
         """
-
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spell = lru_cache(_REMEMBERED_CHUNKS)(self._speller())
-            for texts in batches:
-                chunks, offsets = _chunks(texts)
-                distinct = chunks.dictionary_encode()
-                spelled = list(map(spell, distinct.dictionary.to_numpy(zero_copy_only=False)))
-                yield _concatenate(self._encode_spelled(spelled).take(distinct.indices), offsets)
-
         bound_batches(docs.sparkSession)
         # Spark would run a deterministic function a second time for a filter on its result.
-        function = F.arrow_udf(encode_batches, "array<int>").asNondeterministic()
+        function = F.arrow_udf(self._encode, "array<int>").asNondeterministic()
         return docs.withColumn("token_ids", function(whole_text()))
 
     def decode(self, token_ids: Column) -> Column:
@@ -190,20 +183,39 @@ class BytePairCodec:
 
         Unknown ids are skipped. A vocabulary without a decoder gives its tokens joined by spaces.
         """
-
-        def decode_batch(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            unknown = (ids < 0) | (ids >= len(self.spellings))
-            tokens = self.spellings.take(pa.array(ids, mask=unknown))
-            if tokens.null_count:
-                offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-            joined = pc.binary_join(as_lists(tokens.drop_null(), offsets), self.separator)
-            return pc.if_else(lists.is_valid(), joined, None)
-
-        return F.make_valid_utf8(F.arrow_udf(decode_batch, "binary")(token_ids).cast("string"))
-
-    def _speller(self):
+        return F.make_valid_utf8(F.arrow_udf(self._decode, "binary")(token_ids).cast("string"))
+
+    def round_trip(self) -> Column:
+        """The ``token_ids`` of ``text`` and their ``decoded`` text, from one Python process."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            decoded = self._decode(ids).cast(pa.string())
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        return F.arrow_udf(both, "token_ids array<int>, decoded string")(whole_text())
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encoded = []
+        for piece in pieces(texts, _STEP_BYTES):
+            chunks, offsets = _chunks(texts[piece])
+            distinct = chunks.dictionary_encode()
+            spelled = list(map(self._spell, distinct.dictionary.to_numpy(zero_copy_only=False)))
+            ids = self._encode_spelled(spelled).take(distinct.indices)
+            encoded.append(_concatenate(ids, offsets))
+        return pa.concat_arrays(encoded)
+
+    def _decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        tokens = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
+        if tokens.null_count:
+            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        joined = pc.binary_join(as_lists(tokens.drop_null(), offsets), self.separator)
+        return pc.if_else(lists.is_valid(), joined, None) if lists.null_count else joined
+
+    @cached_property
+    def _spell(self) -> Callable[[bytes], str]:
         """A function that spells a chunk's words in the byte alphabet, each followed by a space."""
         marks = {token: chr(512 + place) for place, token in enumerate(self.special_tokens)}
         longest_first = "|".join(map(re.escape, sorted(marks, key=len, reverse=True)))
@@ -220,7 +232,8 @@ class BytePairCodec:
                     words += [word for word, _ in split_words(normalize(part))]
             return " ".join([*words, ""])
 
-        return spell
+        remembered = lru_cache(_REMEMBERED_CHUNKS)(spell)
+        return lambda chunk: remembered(chunk) if len(chunk) <= _REMEMBERED_BYTES else spell(chunk)
 
     def _encode_spelled(self, spelled: list[str]) -> pa.ListArray:
         letters = np.frombuffer("".join(spelled).encode("utf-32-le"), "<u4")

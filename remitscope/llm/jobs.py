@@ -1,17 +1,17 @@
 """The operators applied to the whole tables of a data folder, with digests in place of texts."""
 
-import hashlib
 import os
+from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from remitscope.llm.bpe import BytePairCodec
 from remitscope.llm.decontamination import flag_contaminated
-from remitscope.llm.documents import whole_text
+from remitscope.llm.documents import bound_batches, whole_text, with_fields
 from remitscope.llm.language_id import LanguageModel
 from remitscope.llm.line_dedup import drop_common_lines
 from remitscope.llm.near_dedup import Similarity, group_near_duplicates
@@ -35,6 +35,29 @@ def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec.load(os.path.join(folder, VOCABULARY_FILE))
 
 
+def with_tokens(docs: DataFrame, codec: BytePairCodec, columns: str) -> DataFrame:
+    """Encode and decode each text, and add the declared ``columns`` about the outcome.
+
+    There are ``token_ids``, ``n_tokens``, and the digests ``ids_sha256`` and ``decoded_sha256``.
+    Spark chains this step to the codec, so what is not asked for never leaves the Python process.
+    """
+    wanted = StructType.fromDDL(columns).names
+
+    def summarise(trips: pa.Array) -> pa.Array:
+        lists, decoded = trips.field("token_ids"), trips.field("decoded")
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        found = {
+            "token_ids": lists,
+            "n_tokens": pc.list_value_length(lists).cast(pa.int64()),
+            "ids_sha256": [sha256(ids).hexdigest() for ids in packed],
+            "decoded_sha256": [sha256(text.as_buffer()).hexdigest() for text in decoded],
+        }
+        return pa.record_batch(found).select(wanted).to_struct_array()
+
+    bound_batches(docs.sparkSession)
+    return with_fields(docs, F.arrow_udf(summarise, columns)(codec.round_trip()))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages of 50 bytes that an earlier one has too."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
@@ -84,13 +107,9 @@ def document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    codec = load_codec(tokenizer_dir)
-    return codec.encode(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return with_tokens(docs, load_codec(tokenizer_dir), columns).drop("text")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +133,3 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by 80% of equal word pairs."""
     docs = read_table(spark, data_dir, "documents")
     return group_near_duplicates(docs, Similarity(shingle_words=2))
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ends = np.cumsum(pc.list_value_length(lists).to_numpy())
-    each = np.split(lists.flatten().to_numpy().astype("<u4"), ends[:-1])
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in each], pa.string())

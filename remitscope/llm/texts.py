@@ -81,11 +81,11 @@ def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def pieces(texts: pa.Array) -> Iterator[slice]:
+def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut texts into short runs of whole texts."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     weight = np.cumsum(np.maximum(sizes, PIECE_BYTES // PIECE_ROWS))
-    starts = np.flatnonzero(changes(weight // PIECE_BYTES)).tolist()
+    starts = np.flatnonzero(changes(weight // piece_bytes)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
