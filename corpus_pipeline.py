@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope.llm.decontamination import drop_contaminated
-from remitscope.llm.jobs import load_codec, read_table
+from remitscope.llm.jobs import load_codec, read_table, with_tokens
 from remitscope.llm.line_dedup import drop_common_lines
 from remitscope.llm.near_dedup import drop_near_duplicates
 from remitscope.llm.quality import drop_low_quality
-from remitscope.sources.scratch import scratch_folder
+from remitscope.sources.scratch import released_scratch, scratch_folder
 from remitscope.sources.storage import save_table
 
 
@@ -43,12 +43,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and the digest of the decoded ids. A null text has no ids."""
-    codec = load_codec()
-    summary = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "decoded_sha256": F.sha2(codec.decode(F.col("token_ids")), 256),
-    }
-    return codec.encode(docs).withColumns(summary)
+    columns = "token_ids array<int>, n_tokens bigint, decoded_sha256 string"
+    return with_tokens(docs, load_codec(), columns)
 
 
 STAGES = [
@@ -65,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, sf_dir), folder, name)
+        with released_scratch(spark):
+            docs = save_table(stage(spark, docs, sf_dir), folder, name)
     return docs
