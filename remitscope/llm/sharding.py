@@ -43,8 +43,8 @@ def assign_shards(rows: DataFrame, weights: Mapping[int, float], key: str = "doc
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in the order of ``key``.
 
     A shard is numbered in slices, never by one task. Rows with the same key, null included, get
-    consecutive slots in an order that their values decide. Other columns pass through, be they null,
-    empty or very long, except those named like the two new ones. No rows give no rows.
+    consecutive slots in an order that their values decide. Other columns pass through, be they
+    null, empty or very long, except those named like the two new ones. No rows give no rows.
     """
     rows = rows.drop("slot").withColumn("shard", shard_of(F.col(key), weights))
     whole = F.struct("*")

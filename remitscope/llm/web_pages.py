@@ -86,7 +86,7 @@ def read_html(markup: str) -> tuple[str | None, list[str], str]:
 
 
 def _unescape(text: str) -> str:
-    # Python refuses to read a numeric reference of thousands of digits.
+    # Python refuses to read a numeric entity of thousands of digits.
     with suppress(ValueError):
         return html.unescape(text)
     return text
