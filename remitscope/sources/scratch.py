@@ -19,7 +19,21 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from remitscope.session import is_local
 from remitscope.sources.storage import OwnFolders, make_temporary_folder, save_table
 
-_in_block: ContextVar[OwnFolders | None] = ContextVar("scratch", default=None)
+
+class _Block:
+    """Holds what the innermost ``released_scratch`` block has made.
+
+    Task code travels with all that it mentions, and a context variable cannot. Tasks get a new one.
+    """
+
+    def __init__(self) -> None:
+        self.made: ContextVar[OwnFolders | None] = ContextVar("scratch", default=None)
+
+    def __reduce__(self) -> tuple:
+        return _Block, ()
+
+
+_block = _Block()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,11 +61,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def released_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the checkpoints and scratch tables that are made within the block when it ends."""
     made = OwnFolders(spark)
-    outer = _in_block.set(made)
+    outer = _block.made.set(made)
     try:
         yield
     finally:
-        _in_block.reset(outer)
+        _block.made.reset(outer)
         made.keep_only(set())
 
 
@@ -59,7 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
     kept = rows.checkpoint()
-    if made := _in_block.get():
+    if made := _block.made.get():
         made.record(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return kept
 
@@ -71,7 +85,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     multiplies until planning itself becomes slow.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    if made := _in_block.get():
+    if made := _block.made.get():
         made.record(folder)
     return save_table(rows, folder, "rows")
 
