@@ -38,6 +38,10 @@ from remitscope.sources.scratch import Snapshot, measured, scratch_table
 # Short texts count as this many shingles, which bounds the documents in a block as well.
 LEAST_WEIGHT = 256
 
+# Blocks that meet only their pivot are small, to spread evenly. Those that meet each other are
+# large, so that there are few pairs of them.
+_FIRST_BLOCKS_PER_BLOCK = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -99,11 +103,6 @@ class Similarity:
         ends = np.array(list(links), np.int64).reshape(-1, 2)
         return pa.table({"a": ids.take(ends[:, 0]), "b": ids.take(ends[:, 1])})
 
-    def blocks(self, condition: str = "true") -> Column:
-        """Aggregate: how many blocks the documents that meet ``condition`` need."""
-        weight = f"if({condition}, greatest(n_shingles, {LEAST_WEIGHT}), 0)"
-        return F.expr(f"least(ceil(sum({weight}) / {self.block_shingles}), count_if({condition}))")
-
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -121,7 +120,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     copies = linkable.where("doc_id != pivot").selectExpr("pivot AS a", "doc_id AS b")
     circles = _circles(linkable.where("pivot IS NULL OR doc_id = pivot"))
 
-    sizes = stored(circles.groupBy("pivot").agg(similarity.blocks().alias("blocks")))
+    blocks = _blocks(similarity.block_shingles / _FIRST_BLOCKS_PER_BLOCK)
+    sizes = stored(circles.groupBy("pivot").agg(blocks.alias("blocks")))
     circles = lookup(circles, sizes, ["pivot"])
     links = _confirm(texts, _seats_within_blocks(circles, sizes.rows), similarity)
     components = connected_components(scratch_table(links.unionByName(copies)))
@@ -168,6 +168,12 @@ def _circles(sketches: DataFrame) -> DataFrame:
     return scratch_table(members.where("pivot != doc_id").distinct())
 
 
+def _blocks(shingles: float, condition: str = "true") -> Column:
+    """Aggregate: how many blocks of so many ``shingles`` the documents with ``condition`` need."""
+    weight = f"if({condition}, greatest(n_shingles, {LEAST_WEIGHT}), 0)"
+    return F.expr(f"least(ceil(sum({weight}) / {shingles}D), count_if({condition}))")
+
+
 def _seats_within_blocks(circles: DataFrame, sizes: DataFrame) -> Snapshot:
     """Seat each member of a circle in one of its blocks, and the pivot in all of them."""
     members = circles.selectExpr("pivot", "doc_id", "pmod(xxhash64(doc_id, pivot), blocks) block")
@@ -217,7 +223,8 @@ def _not_too_singular(members: DataFrame, texts: DataFrame, similarity: Similari
 def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> Snapshot:
     """Let each block of strays meet every block of its circle."""
     sizes = members.groupBy("pivot").agg(
-        similarity.blocks("stray").alias("strays"), similarity.blocks("NOT stray").alias("rest")
+        _blocks(similarity.block_shingles, "stray").alias("strays"),
+        _blocks(similarity.block_shingles, "NOT stray").alias("rest"),
     )
     block = "if(stray, 0, strays) + pmod(xxhash64(doc_id), if(stray, strays, rest))"
     return stored(

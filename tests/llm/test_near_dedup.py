@@ -52,7 +52,7 @@ def test_agreeing_bins_estimate_similarity_as_tightly_as_independent_hashes(size
     assert estimates.std() < (0.8 * 0.2 / 256) ** 0.5
 
 
-@pytest.mark.parametrize("block_documents", [128, 6])
+@pytest.mark.parametrize("block_documents", [2048, 6])
 def test_crowds_around_the_threshold_agree_with_brute_force(spark, block_documents):
     draw, texts = random.Random(0), [words(1, 100)]
     for number in range(90):
