@@ -7,7 +7,7 @@ from remitscope.functions.amounts import volume
 from remitscope.functions.times import DAY, floor_to
 from remitscope.functions.verdicts import is_flagged
 from remitscope.operators.components import connected_components
-from remitscope.operators.lookup import lookup, matching
+from remitscope.operators.lookup import lookup, matching, scan_filter
 from remitscope.operators.payments import timed
 from remitscope.operators.trailing import Trailing, trailing_totals
 from remitscope.policy import MASSIVE_AMOUNT
@@ -66,7 +66,9 @@ def trace_funds(
     outgoing payments are never paired up.
     """
     is_origin = (is_flagged() & (F.col("amount") >= origin_amount)).alias("is_origin")
-    transfers = scratch_table(timed(audit.dropna(subset=_PARTIES)).select(*_TRANSFER, is_origin))
+    transfers = timed(audit.dropna(subset=_PARTIES)).select(*_TRANSFER, is_origin)
+    # In time order, a hop can skip the stretches in which none of its money moves.
+    transfers = scratch_table(transfers.sortWithinPartitions("micros"))
     origins = transfers.where("is_origin").selectExpr(*_TRANSFER, "arrival_seq AS origin_seq")
     frontier = snapshot(origins.distinct())
     reached = frontier.rows.withColumn("hops", F.lit(0))
@@ -93,8 +95,10 @@ def _followers(
     )
     period = floor_to("micros", max_delay)
     periods = F.explode(F.array(period, period + max_delay)).alias("period")
+    within = f"micros >= {{low}} AND micros < {{high}} + {max_delay}"
+    in_time = transfers.where(scan_filter(funds.select(periods), within))
     candidates = (
-        matching(transfers.withColumn("period", period), funds.select("sender_id", periods))
+        matching(in_time.withColumn("period", period), funds.select("sender_id", periods))
         .select(_TRANSFER)
         .distinct()
         .join(reached, _TRANSFER, "anti")
