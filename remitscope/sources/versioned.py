@@ -236,15 +236,16 @@ class AppendLog(_StampedRows):
         rows = self.scan(self.versions.live())
         return (rows if before is None else rows.where(F.col("_version") < before)).drop("_version")
 
-    def append(self, rows: DataFrame, version: int, note: Callable[[], Any] = lambda: None) -> None:
-        """Add a version, unless an earlier attempt has. ``note`` is asked after the write."""
+    def append(self, rows: DataFrame, version: int, note: Callable[[], Any] = lambda: None) -> bool:
+        """Add a version; false if an earlier attempt has. ``note`` is asked before the seal."""
         if (latest := self.latest_version()) is not None and latest >= version:
-            return
+            return False
         rows = self._stamp(rows, version)
         merged, files = self.versions.unsettled(self.versions.due(version))
         if merged:
             rows = self.scan(merged).coalesce(files).union(rows)
         self._write(rows, merged[-1].first if merged else version, version, note)
+        return True
 
     def consolidate(self) -> None:
         """Merge the newest small folders into one now. No row and no version changes."""

@@ -19,7 +19,13 @@ from remitscope.plans.dashboard import charts, figures, listings, report
 from remitscope.schema import AUDIT_SCHEMA, STORED_SCHEMA
 from remitscope.session import concurrently
 from remitscope.sources import scratch, tables, versioned
-from remitscope.sources.audit import BACKFILL, LIVE, AuditFolder, LostVerdictError
+from remitscope.sources.audit import (
+    BACKFILL,
+    LIVE,
+    AuditFolder,
+    LostVerdictError,
+    SecondWriterError,
+)
 from remitscope.sources.database import AuditDatabase, embedded_database
 from remitscope.sources.models import ModelFolder
 from remitscope.sources.state import TriggerState
@@ -82,6 +88,20 @@ def test_a_delivery_that_would_lose_a_stored_message_is_refused(spark, audit):
     assert stored(spark, audit) == [(1, 1, 3)]
 
 
+def test_a_second_writer_of_an_origin_fails_instead_of_losing_rows(spark, audit, monkeypatch):
+    commit = type(audit)._commit
+
+    def overtaken(table, *delivery):
+        monkeypatch.undo()
+        replace(audit).replace_batches(verdicts(spark, {2: 1}))
+        commit(table, *delivery)
+
+    monkeypatch.setattr(type(audit), "_commit", overtaken)
+    with pytest.raises(SecondWriterError):
+        audit.replace_batches(verdicts(spark, {1: 3}))
+    assert stored(spark, audit) == [(2, 1, 1)]
+
+
 def test_a_monitor_reads_only_new_commits_and_counts_each_row_once(
     spark, audit, tmp_path, monkeypatch
 ):
