@@ -83,8 +83,8 @@ class Scorer(StreamJob):
             return self.result().selectExpr("coalesce(max(arrival_seq), 0)").first()[0]
 
         taken = remembered(self.spark, self.folder, "numbers_taken", last_number)
-        numbered = self.order.number(records, trigger)
-        return numbered.selectExpr(*records.columns, f"arrival_no + {taken} AS arrival_seq")
+        numbered, stored = self.order.number(records, trigger), records.drop("sent_at").columns
+        return numbered.selectExpr(*stored, f"arrival_no + {taken} AS arrival_seq")
 
     def judge(self, payments: DataFrame, rows: int, history: DataFrame) -> DataFrame:
         """The verdicts on the ``rows`` payments of one trigger."""
