@@ -10,8 +10,8 @@ library, whose Unicode tables decide there.
 import json
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from dataclasses import dataclass, field
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -40,7 +40,6 @@ from remitscope.llm.texts import (
 MOST_FILE_BYTES = 64 * 2**20
 
 _NO_MERGE = np.iinfo(np.int32).max
-_STEP_BYTES = 2 * 2**20
 _REMEMBERED_CHUNKS, _REMEMBERED_BYTES = 2**17, 32
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -122,6 +121,7 @@ class BytePairCodec:
     merges: Merges
     spellings: pa.Array
     separator: bytes
+    _remembered: dict[bytes, bytes] = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, path: str) -> "BytePairCodec":
@@ -197,14 +197,27 @@ class BytePairCodec:
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         encoded = []
-        for piece in pieces(texts, _STEP_BYTES):
+        for piece in pieces(texts):
             chunks, offsets = _chunks(texts[piece])
             distinct = chunks.dictionary_encode()
-            spelled = list(map(self._spell, distinct.dictionary.to_numpy(zero_copy_only=False)))
-            ids = self._encode_spelled(spelled).take(distinct.indices)
-            encoded.append(_concatenate(ids, offsets))
+            ids = self._encode_chunks(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+            encoded.append(_concatenate(ids.take(distinct.indices), offsets))
         return pa.concat_arrays(encoded)
 
+    def _encode_chunks(self, chunks: list[bytes]) -> pa.ListArray:
+        """A task remembers the first short chunks that it meets, and so all the frequent ones."""
+        packed = list(map(self._remembered.get, chunks))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        lists = self._encode_spelled([self._spell(chunks[place]) for place in new])
+        fresh = as_binaries(lists.values.to_numpy(), 4 * lists.offsets.to_numpy())
+        has_room = len(self._remembered) < _REMEMBERED_CHUNKS
+        for place, ids in zip(new, fresh.to_numpy(zero_copy_only=False)):
+            packed[place] = ids
+            if has_room and len(chunks[place]) <= _REMEMBERED_BYTES:
+                self._remembered[chunks[place]] = ids
+        offsets = offsets_of(list(map(len, packed))) // 4
+        return as_lists(np.frombuffer(b"".join(packed), np.int32), offsets)
+
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
@@ -232,8 +245,7 @@ class BytePairCodec:
                     words += [word for word, _ in split_words(normalize(part))]
             return " ".join([*words, ""])
 
-        remembered = lru_cache(_REMEMBERED_CHUNKS)(spell)
-        return lambda chunk: remembered(chunk) if len(chunk) <= _REMEMBERED_BYTES else spell(chunk)
+        return spell
 
     def _encode_spelled(self, spelled: list[str]) -> pa.ListArray:
         letters = np.frombuffer("".join(spelled).encode("utf-32-le"), "<u4")

@@ -13,7 +13,7 @@ from remitscope.llm.texts import pieces
 from remitscope.operators.lookup import fits_broadcast
 from remitscope.sources.scratch import Snapshot, scratch_table, snapshot
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
