@@ -17,7 +17,7 @@ def pack(records: np.ndarray, destinations: np.ndarray, sender: int) -> pa.Table
     records, destinations = records[order], destinations[order]
     starts = np.flatnonzero(changes(destinations))
     counts = np.diff(starts, append=len(records))
-    codec = pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 6)
     raw = (records[start : start + count].tobytes() for start, count in zip(starts, counts))
     contents = [
         codec.compress(content, asbytes=True) if len(content) >= _COMPRESSED_FROM_BYTES else content
