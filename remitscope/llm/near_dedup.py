@@ -12,8 +12,10 @@
 5. The connected components of all links are the groups.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,10 @@ from remitscope.llm.documents import (
     stored,
     whole_text,
 )
+from remitscope.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from remitscope.llm.set_overlap import connecting_links
 from remitscope.llm.similarity_sketch import band_keys, shingle_sets, sketch
-from remitscope.llm.texts import as_binaries, as_lists, mix, offsets_of, pieces
+from remitscope.llm.texts import as_binaries, as_lists, changes, mix, offsets_of, pieces
 from remitscope.operators.components import connected_components
 from remitscope.operators.lookup import lookup, matching
 from remitscope.sources.scratch import Snapshot, measured, scratch_table
@@ -42,6 +45,8 @@ LEAST_WEIGHT = 256
 # large, so that there are few pairs of them.
 _FIRST_BLOCKS_PER_BLOCK = 16
 
+_OWNERS = np.dtype([("shingle", "u8"), ("first", "i8"), ("last", "i8")])
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -86,10 +91,15 @@ class Similarity:
             "buckets": as_lists(keys.view(np.int64).ravel(), self.bands * rows),
         }
 
-    def list_shingles(self, texts: pa.Array) -> Fields:
-        """The set of each text."""
-        shingles, sizes = shingle_sets(texts, self.shingle_words)
-        return {"shingles": as_lists(shingles.view(np.int64), offsets_of(sizes))}
+    def list_owners(
+        self, shards: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Parcels with each distinct shingle of a batch, and the first and last id that has it."""
+        for batch in batches:
+            shingles, sizes = shingle_sets(batch["text"], self.shingle_words)
+            ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
+            owners = _merge_owners(np.rec.fromarrays([shingles, ids, ids], dtype=_OWNERS))
+            yield from pack(owners, owners["shingle"] % shards, 0).to_batches()
 
     def confirm(self, key: tuple, rows: pa.Table) -> pa.Table:
         """Links that connect every similar pair with one document in each of a task's blocks."""
@@ -129,7 +139,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     if not sizes.rows.where("blocks > 1").isEmpty():
         members = _with_strays(circles.where("blocks > 1"), components)
         if members.count:
-            hopeful = _not_too_singular(members.rows, texts, similarity)
+            hopeful = _not_too_singular(members.rows, texts, sketches, similarity)
             further = stored(_confirm(texts, _seats_across_blocks(hopeful, similarity), similarity))
             if further.count:
                 components = connected_components(components.toDF("a", "b").union(further.rows))
@@ -193,24 +203,44 @@ def _with_strays(circles: DataFrame, components: DataFrame) -> Snapshot:
     return stored(matching(members, members.where("stray").select("pivot")))
 
 
-def _not_too_singular(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _merge_owners(owners: np.ndarray) -> np.ndarray:
+    owners = owners[owners["shingle"].argsort()]
+    starts = np.flatnonzero(changes(owners["shingle"]))
+    merged = owners[starts]
+    merged["first"] = np.minimum.reduceat(owners["first"], starts)
+    merged["last"] = np.maximum.reduceat(owners["last"], starts)
+    return merged
+
+
+def _count_singular(parcels: pa.Table) -> pa.Table:
+    owners = _merge_owners(unpack(parcels, _OWNERS)[0])
+    ids, counts = np.unique(owners["first"][owners["first"] == owners["last"]], return_counts=True)
+    return pa.table({"doc_id": ids, "singular": counts})
+
+
+def _not_too_singular(
+    members: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The members that share enough shingles with all the others together to be like one of them.
 
     Similar sets of sizes m and n have ``t * max(m, n)`` and ``t / (1 + t) * (m + n)`` in common.
     """
-    chosen = texts.join(join_side(stored(members.select("doc_id").distinct())), "doc_id")
-    sets = measure_texts(chosen, similarity.list_shingles, "shingles array<bigint>")
-    sets = scratch_table(sets.selectExpr("doc_id", "shingles", "bigint(size(shingles)) AS size"))
+    sizes = stored(
+        sketches.join(members, "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.sum("n_shingles").alias("n_shingles"), F.min("n_shingles").alias("n"))
+    )
+    shards = sizes.rows.agg(_blocks(similarity.block_shingles)).first()[0]
     singular = (
-        sets.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first = last")
-        .groupBy(F.col("first").alias("doc_id"))
-        .agg(F.count("*").alias("singular"))
+        texts.join(join_side(sizes), "doc_id", "semi")
+        .withColumn("text", whole_text())
+        .mapInArrow(partial(similarity.list_owners, shards), PARCEL_SCHEMA)
+        .groupBy("destination")
+        .applyInArrow(_count_singular, "doc_id bigint, singular bigint")
+        .groupBy("doc_id")
+        .agg(F.sum("singular").alias("singular"))
     )
-    sizes = sets.groupBy("doc_id").agg(F.sum("size").alias("n_shingles"), F.min("size").alias("n"))
-    sized = scratch_table(members.join(sizes.join(singular, "doc_id", "left"), "doc_id"))
+    sized = scratch_table(members.join(sizes.rows.join(singular, "doc_id", "left"), "doc_id"))
     smallest = stored(sized.groupBy("pivot").agg(F.min("n").alias("m")))
     part, whole = similarity.ratio.as_integer_ratio()
     return (
