@@ -10,8 +10,8 @@ from remitscope.operators.payments import one_row_per_message, typed
 from remitscope.operators.running import Total, running_totals
 from remitscope.schema import AUDIT_SCHEMA, PAYMENT_FIELDS
 from remitscope.sources import tables
+from remitscope.sources.results import save_table
 from remitscope.sources.scratch import scratch_folder, snapshot
-from remitscope.sources.storage import save_table
 
 _BLOCK_OFFSETS = 1024
 

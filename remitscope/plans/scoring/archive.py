@@ -19,8 +19,8 @@ from remitscope.schema import ARCHIVE_SCHEMA, ARRIVAL_ORDER, PAYMENT_FIELDS
 from remitscope.sources import tables
 from remitscope.sources.audit import AuditFolder
 from remitscope.sources.models import ModelFolder
+from remitscope.sources.results import save_table
 from remitscope.sources.scratch import released_scratch, scratch_folder, scratch_table, snapshot
-from remitscope.sources.storage import save_table
 
 _VERDICT = ["pair_code", "score", "threshold", "prediction_ml"]
 

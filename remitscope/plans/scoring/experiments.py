@@ -21,8 +21,8 @@ from remitscope.operators.percentiles import percentiles, tally
 from remitscope.operators.rules import plant_anomalies
 from remitscope.policy import CONTEXT_ROWS
 from remitscope.sources import tables
+from remitscope.sources.results import save_table
 from remitscope.sources.scratch import checkpoint, scratch_folder
-from remitscope.sources.storage import save_table
 
 
 def sweep_contamination(

@@ -9,8 +9,8 @@ from remitscope.functions.amounts import filled
 from remitscope.functions.verdicts import confusion_counts, verdict
 from remitscope.operators.lookup import lookup
 from remitscope.sources import tables
+from remitscope.sources.results import save_table
 from remitscope.sources.scratch import checkpoint, scratch_folder, snapshot
-from remitscope.sources.storage import save_table
 
 _BANDS_PER_DOUBLING = 8
 

@@ -13,8 +13,8 @@ from remitscope.functions.verdicts import summed
 from remitscope.operators.payments import typed
 from remitscope.session import task_bundle
 from remitscope.sources import tables
+from remitscope.sources.results import save_table
 from remitscope.sources.scratch import scratch_folder
-from remitscope.sources.storage import save_table
 
 # Estimate -> the column whose distinct values it counts.
 _DISTINCT_COUNTS = {

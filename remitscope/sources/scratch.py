@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from remitscope.session import is_local
-from remitscope.sources.storage import OwnFolders, make_temporary_folder, save_table
+from remitscope.sources.storage import OwnFolders, add_files, make_temporary_folder, read_table
 
 
 class _Block:
@@ -87,7 +87,8 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
     if made := _block.made.get():
         made.record(folder)
-    return save_table(rows, folder, "rows")
+    add_files(rows, folder)
+    return read_table(rows.sparkSession, folder, rows.schema)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Folders and Parquet tables on any file system that Hadoop can reach."""
 
+import secrets
 import time
 from collections.abc import Callable, Sequence
 
@@ -85,10 +86,26 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def add_files(rows: DataFrame, folder: str, **options: object) -> None:
-    """Write Parquet files into a folder that is not complete until it gets its ``seal``."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.options(**options).parquet(folder, "append")
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name; fails if that one is taken."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location):
+        raise FileExistsError(new_path)
+    if not file_system.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def add_files(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: object
+) -> None:
+    """Add Parquet files to a folder, without giving it its ``seal``."""
+    committer = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        # Jobs with the same number would commit the finished tasks of a killed one as their own.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    rows.write.options(**committer, **options).partitionBy(*partition_by).parquet(folder, "append")
 
 
 def seal(spark: SparkSession, folder: str) -> None:
@@ -131,24 +148,6 @@ class OwnFolders:
                 self._made.remove(folder)
 
 
-def save_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write the table ``name`` into ``folder`` in place of its predecessor, and read it back."""
-    path = f"{folder}/{name}"
-    # Rebalancing gives few files for small partitions, and many writers for large ones.
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = arranged.write.option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
-
-
-def save_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write the partitions that ``rows`` has and leave all others, so a retry adds nothing."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer recognises as such."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

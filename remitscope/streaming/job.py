@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from remitscope.session import is_local, session_defaults
 from remitscope.sources.scratch import released_scratch
-from remitscope.sources.storage import read_table, save_partitions
+from remitscope.sources.storage import add_files, read_file, read_table, write_file
 from remitscope.sources.versioned import RETENTION_SECONDS, AppendLog, VersionedTable
 
 
@@ -20,7 +20,7 @@ class StreamJob(ABC):
     """A checkpointed query whose triggers are stored idempotently.
 
     After a failure Spark repeats the last trigger with the same number and the same rows. Every
-    ``store`` replaces what that trigger wrote before, so nothing is lost or doubled.
+    ``store`` replaces or completes what that trigger wrote before, so nothing is lost or doubled.
     """
 
     output_mode = "append"
@@ -94,7 +94,7 @@ class UpsertJob(StreamJob):
 
 
 class TriggerLog:
-    """A plain partitioned table with a partition per trigger, which a replay writes anew."""
+    """A plain partitioned table with a partition per trigger, which a replay completes."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
@@ -105,13 +105,22 @@ class TriggerLog:
         self._partition_by = [*partition_by, "trigger"]
 
     def append(self, rows: DataFrame, trigger: int) -> None:
-        """Store the rows of one trigger."""
+        """Store those rows of a trigger that no earlier attempt at it has stored."""
         stamped = rows.withColumn("trigger", F.lit(trigger)).to(self._schema)
-        save_partitions(stamped, self._path, self._partition_by)
+        marker = f"{self._path}/_last_begun"
+        if read_file(self._spark, marker) != b"%d\n" % (trigger - 1):
+            stored = self._scan().where(F.col("trigger") == trigger)
+            if not stored.isEmpty():
+                stamped = stamped.exceptAll(stored)
+        write_file(self._spark, marker, b"%d\n" % trigger)
+        add_files(stamped, self._path, self._partition_by)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return read_table(self._spark, self._path, self._schema).drop("trigger")
+        return self._scan().drop("trigger")
+
+    def _scan(self) -> DataFrame:
+        return read_table(self._spark, self._path, self._schema)
 
 
 @contextmanager

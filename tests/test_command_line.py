@@ -11,6 +11,7 @@ from remitscope.plans.dashboard.report import report_tables
 from remitscope.sources import tables
 from remitscope.sources.audit import AuditFolder
 from remitscope.sources.database import AuditDatabase, embedded_database
+from remitscope.sources.results import latest_result
 from remitscope.sources.topic import FolderTopic, KafkaTopic
 from remitscope.sources.versioned import TableSet
 from tests.support.compare import assert_same_rows
@@ -117,7 +118,7 @@ def test_every_job_is_listed_and_described_in_the_readme(capsys):
 def test_a_job_saves_its_result_and_keeps_its_own_tables(spark, awkward_dir, tmp_path):
     options = ["--output-dir", str(tmp_path), "--save", f"{tmp_path}/result"]
     main(["job", "alert_lines", awkward_dir, *options])
-    written = spark.read.text(f"{tmp_path}/alert_lines").count()
+    written = spark.read.text(latest_result(spark, str(tmp_path), "alert_lines")).count()
     assert spark.read.parquet(f"{tmp_path}/result").count() == written > 0
 
 

@@ -13,6 +13,7 @@ from remitscope.operators.forest import ForestParams
 from remitscope.plans.rules import yardstick
 from remitscope.plans.scoring import archive, experiments, explanations, ranking, supervised
 from remitscope.sources import tables
+from remitscope.sources.results import latest_result
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records
 
@@ -38,6 +39,10 @@ def column(rows: list[dict], name: str) -> list:
     return [row[name] for row in rows]
 
 
+def saved(spark, folder, name):
+    return spark.read.parquet(latest_result(spark, str(folder), name))
+
+
 def confusion(predictions: list[int], payments: list[dict]) -> dict[str, int]:
     counts = Counter(zip(predictions, column(payments, "is_synthetic_fraud")))
     return {name: counts[cell] for cell, name in CELLS.items()}
@@ -121,7 +126,7 @@ def test_contexts_longer_than_a_task_get_the_same_verdicts(spark, awkward_dir, s
 
 def test_context_sizes(spark, awkward_dir, payments, replayed, tmp_path):
     result = experiments.context_size_backtest(spark, awkward_dir, str(tmp_path))
-    matrices = records(spark.read.parquet(f"{tmp_path}/confusion_by_context_size"), "context_size")
+    matrices = records(saved(spark, tmp_path, "confusion_by_context_size"), "context_size")
     scores = {}
     for size, matrix in zip((0, 1000, 5000), matrices, strict=True):
         judged = records(result.where(f"context_size = {size}"), "arrival_seq")
@@ -187,7 +192,7 @@ def test_pair_encodings(spark, awkward_dir, payments, whole, tmp_path):
     assert np.abs(scores - brute_force.forest_scores(points, points)).mean() < 0.02
     assert column(judged, "share_prediction") == predictions
 
-    matrices = spark.read.parquet(f"{tmp_path}/confusion_by_encoding")
+    matrices = saved(spark, tmp_path, "confusion_by_encoding")
     stored = records(matrices.where("encoding = 'share'"))
     assert Counter(column(stored, "currency_pair")) == Counter(pair_rows.keys())
     cells = {cell: sum(column(stored, cell)) for cell in CELLS.values()}
@@ -258,7 +263,7 @@ def test_the_classifier_is_accurate_on_held_out_payments(spark, sample_dir, tmp_
     assert len(rows) == tables.payments(spark, sample_dir).count()
     assert area_under_curve >= 0.9
     assert np.mean(np.append(1 - frauds, normals) ** 2) <= 0.02
-    stored = records(spark.read.parquet(f"{tmp_path}/supervised_confusion"))
+    stored = records(saved(spark, tmp_path, "supervised_confusion"))
     assert stored == [confusion(column(rows, "prediction_ml"), rows)]
 
 

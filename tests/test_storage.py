@@ -28,6 +28,7 @@ from remitscope.sources.audit import (
 )
 from remitscope.sources.database import AuditDatabase, embedded_database
 from remitscope.sources.models import ModelFolder
+from remitscope.sources.results import latest_result
 from remitscope.sources.state import TriggerState
 from remitscope.sources.versioned import VersionedTable, obsolete_folders
 from remitscope.streaming.monitors import AuditMonitor
@@ -299,7 +300,8 @@ def test_a_failed_save_leaves_the_previous_model_whole(spark, awkward_dir, tmp_p
 def test_compaction_divides_by_date_and_can_be_rerun(spark, awkward_dir, tmp_path):
     first = repair.compact_audit_table(spark, awkward_dir, str(tmp_path)).toArrow()
     assert_same_rows(repair.compact_audit_table(spark, awkward_dir, str(tmp_path)), first)
-    partitions = list((tmp_path / "compacted_audit").glob("event_date=*"))
+    newest = Path(latest_result(spark, str(tmp_path), "compacted_audit"))
+    partitions = list(newest.glob("event_date=*"))
     assert len(partitions) == len(first["event_date"].unique())
 
 
@@ -343,7 +345,8 @@ def test_an_alert_is_one_line_of_utf8_text(spark, tmp_path):
         {"sender_id": F.lit("two\nlines"), "amount": F.lit(-0.125)}
     )
     listings.export_alert_lines(alert.union(alert), str(tmp_path))
-    text = "".join(part.read_text("utf-8") for part in (tmp_path / "alert_lines").glob("part-*"))
+    parts = Path(latest_result(spark, str(tmp_path), "alert_lines")).glob("part-*")
+    text = "".join(part.read_text("utf-8") for part in parts)
     assert text == "TX: None | Envío: two\\nlines | Monto:     -0.12 | Par: None\n"
 
 
