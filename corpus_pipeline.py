@@ -12,8 +12,8 @@ from remitscope.llm.jobs import load_codec, read_table, with_tokens
 from remitscope.llm.line_dedup import drop_common_lines
 from remitscope.llm.near_dedup import drop_near_duplicates
 from remitscope.llm.quality import drop_low_quality
+from remitscope.sources.results import save_table
 from remitscope.sources.scratch import released_scratch, scratch_folder
-from remitscope.sources.storage import save_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take ``documents`` through all stages, each stored as a Parquet table under its name."""
+    """Take ``documents`` through all stages, each stored as a Parquet table under its name.
+
+    A rerun into the same ``output_dir`` adds a version of each; ``latest_result`` finds the newest.
+    """
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
