@@ -5,6 +5,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from remitscope.llm.jobs import VOCABULARY_FILE
+from remitscope.sources.results import latest_result
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -32,10 +33,9 @@ def data_dir(spark, tmp_path_factory):
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     rows = sorted(corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect())
-    left = [
-        sorted(row.doc_id for row in spark.read.parquet(str(tmp_path / name)).collect())[100:]
-        for name, _ in corpus_pipeline.STAGES
-    ]
+    paths = (latest_result(spark, str(tmp_path), name) for name, _ in corpus_pipeline.STAGES)
+    stages = (spark.read.parquet(path).collect() for path in paths)
+    left = [sorted(row.doc_id for row in stage)[100:] for stage in stages]
     assert left == [[102, 103], [102, 103], [103], [], []]
     assert [row.text for row in rows] == [TEXTS[0], *(prose(n, 80) for n in range(1, 100))]
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
