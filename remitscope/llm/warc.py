@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope.llm.documents import BATCH_BYTES, bound_batches
+from remitscope.sources.storage import list_folder, rename
 
 CRLF = "\r\n"
 
@@ -28,6 +29,7 @@ _RECORD = pa.schema(
         "defect": pa.string(),
     }
 )
+_SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
 
@@ -70,14 +72,39 @@ def write_warc(
 ) -> None:
     """Write WARC files of at most ``file_records`` records into the new ``folder``.
 
-    Files are compressed as a whole, or not at all with ``"none"``. They go through Spark's text
-    writer, which commits each task once and also names them. Rows without a header are no records
+    With ``"gzip"`` they end in ``.warc.gz`` and each record is a gzip member of its own, so that an
+    index can point at it. With ``"none"`` they end in ``.warc``. Spark's text writer commits each
+    task once, and only then do the files get these endings. Rows without a header are no records
     and are left out; a null block is empty.
     """
+    if compression not in _SUFFIXES:
+        raise ValueError(f"compression must be one of {', '.join(_SUFFIXES)}")
+    spark = records.sparkSession
     head = F.concat("header", F.lit(2 * CRLF)).cast("binary")
-    content = F.concat(head, F.coalesce("block", F.lit(b""))).cast("string")
-    writer = records.where("header IS NOT NULL").select(content).write
-    writer.option("maxRecordsPerFile", file_records).text(folder, compression, lineSep=2 * CRLF)
+    content, separator = F.concat(head, F.coalesce("block", F.lit(b""))), 2 * CRLF
+    if compression == "gzip":
+        bound_batches(spark)
+        content, separator = F.arrow_udf(_open_members, "binary")(content), "\0"
+    writer = records.where("header IS NOT NULL").select(content.cast("string")).write
+    writer.option("maxRecordsPerFile", file_records).text(folder, "none", lineSep=separator)
+    for name in list_folder(spark, folder):
+        if name.endswith(".txt"):
+            path = f"{folder}/{name}"
+            rename(spark, path, path.removesuffix(".txt") + _SUFFIXES[compression])
+
+
+def _open_members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member without its closing zero byte, which the text writer adds.
+
+    That byte is the highest of the record's size. From 16 MB on, an empty member supplies it.
+    """
+    ending, members = (2 * CRLF).encode(), []
+    for record in records:
+        member = gzip.compress(record.as_py() + ending, compresslevel=6, mtime=0)
+        if member[-1]:
+            member += gzip.compress(b"", mtime=0)
+        members.append(member[:-1])
+    return pa.array(members, pa.binary())
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from remitscope.llm.warc import read_warc, write_warc
 from remitscope.llm.warc_derivatives import build_derivatives
@@ -67,6 +69,28 @@ def test_records_survive_files_byte_for_byte(spark, tmp_path, compression):
     assert not any(row.defect for row in read)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [record("resource", block) for block in (b"", bytes(2**24), bytes(range(256)))]
+    write_warc(spark.createDataFrame(records, RECORDS).coalesce(1), f"{tmp_path}/archive")
+    (file,) = (tmp_path / "archive").glob("*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(wbits=31)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == [as_file(each) for each in records]
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_an_archive_may_be_empty_but_is_never_written_over(spark, tmp_path, compression):
+    folder, nothing = f"{tmp_path}/archive", spark.createDataFrame([], RECORDS)
+    write_warc(nothing, folder, compression)
+    assert read_warc(spark, folder).collect() == []
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_warc(nothing, folder, compression)
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     whole = as_file(record("resource", b"content"))
     damaged = b"junk\nmore\nWARC/1.1\r\nA: b\r\n\r\nx\n" + whole + whole[:-6]
