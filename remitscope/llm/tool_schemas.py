@@ -1,15 +1,16 @@
 """Check JSON values against the JSON schemas of tools, in Spark's own functions."""
 
 import json
-from collections.abc import Iterator, Mapping
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial, reduce
+from operator import add, and_, or_
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Schema = Mapping[str, Any] | bool
+_Check = Callable[[Column, Schema], Column]
 
 # How the compact JSON text of each type begins.
 _OPENINGS = {
@@ -23,30 +24,65 @@ _OPENINGS = {
 _CHECKED = {
     "type",
     "enum",
+    "const",
     "minimum",
     "maximum",
+    "exclusiveMinimum",
+    "exclusiveMaximum",
     "minLength",
     "maxLength",
     "pattern",
     "items",
     "minItems",
     "maxItems",
+    "uniqueItems",
     "properties",
     "required",
     "additionalProperties",
+    "minProperties",
+    "maxProperties",
+    "allOf",
+    "anyOf",
+    "oneOf",
+    "not",
+    "$ref",
 }
-_REMARKS = {"$schema", "title", "description", "default", "examples", "format"}
+_REMARKS = {"$schema", "$comment", "title", "description", "default", "examples", "format"}
+_DEFINITIONS = {"$defs", "definitions"}
 
 
 def conforms(value: Column, schema: Schema) -> Column:
-    """Whether the variant ``value`` meets ``schema``. A keyword that is not checked is an error."""
+    """Whether the variant ``value`` meets ``schema``.
+
+    ``$ref`` may name any of the schema's own top-level definitions. Any other reference, a circular
+    one, and a keyword that is not checked are errors, so that nothing passes unchecked.
+    """
+    definitions = {
+        f"#/{section}/{name}": inner
+        for section in (() if isinstance(schema, bool) else _DEFINITIONS)
+        for name, inner in schema.get(section, {}).items()
+    }
+    return _conforms(definitions, value, schema)
+
+
+def _conforms(definitions: Mapping[str, Schema], value: Column, schema: Schema) -> Column:
     if isinstance(schema, bool):
         return F.lit(schema)
-    if unknown := set(schema) - _CHECKED - _REMARKS:
+    if unknown := set(schema) - _CHECKED - _REMARKS - _DEFINITIONS:
         raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+    meets = partial(_conforms, definitions)
+    conditions = [*_conditions(value, schema, meets), *_combinations(value, schema, meets)]
+    if "$ref" in schema:
+        unvisited = dict(definitions)
+        if (target := unvisited.pop(schema["$ref"], None)) is None:
+            raise ValueError(f"unknown or circular schema reference: {schema['$ref']}")
+        conditions.append(_conforms(unvisited, value, target))
     # A keyword says nothing about values of other types, for which its condition is null.
-    conditions = (F.coalesce(condition, F.lit(True)) for condition in _conditions(value, schema))
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, (F.coalesce(each, F.lit(True)) for each in conditions), F.lit(True))
+
+
+def _is_among(value: Column, choices: list[Any]) -> Column:
+    return F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(c)))) for c in choices])
 
 
 def _has_type(value: Column, name: str) -> Column:
@@ -59,7 +95,24 @@ def _read(value: Column, name: str, sql_type: str) -> Column:
     return F.when(_has_type(value, name), value.try_cast(sql_type))
 
 
-def _conditions(value: Column, schema: Mapping[str, Any]) -> Iterator[Column]:
+def _combinations(value: Column, schema: Mapping[str, Any], meets: _Check) -> Iterator[Column]:
+    def count_met(keyword: str) -> Column:
+        if not schema[keyword]:
+            raise ValueError(f"{keyword} needs at least one schema")
+        return reduce(add, (meets(value, inner).cast("int") for inner in schema[keyword]), F.lit(0))
+
+    if "allOf" in schema:
+        yield count_met("allOf") == len(schema["allOf"])
+    if "anyOf" in schema:
+        yield count_met("anyOf") > 0
+    if "oneOf" in schema:
+        yield count_met("oneOf") == 1
+    if "not" in schema:
+        yield ~meets(value, schema["not"])
+
+
+def _conditions(value: Column, schema: Mapping[str, Any], meets: _Check) -> Iterator[Column]:
+    number = _read(value, "number", "double")
     text = _read(value, "string", "string")
     items = _read(value, "array", "array<variant>")
     members = _read(value, "object", "map<string, variant>")
@@ -67,12 +120,18 @@ def _conditions(value: Column, schema: Mapping[str, Any]) -> Iterator[Column]:
         names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield reduce(or_, (_has_type(value, name) for name in names))
     if "enum" in schema:
-        choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
-        yield F.to_json(value).isin(choices)
+        yield _is_among(value, schema["enum"])
+    if "const" in schema:
+        yield _is_among(value, [schema["const"]])
+    if "exclusiveMinimum" in schema:
+        yield number > schema["exclusiveMinimum"]
+    if "exclusiveMaximum" in schema:
+        yield number < schema["exclusiveMaximum"]
     for least, most, size in (
-        ("minimum", "maximum", _read(value, "number", "double")),
+        ("minimum", "maximum", number),
         ("minLength", "maxLength", F.length(text)),
         ("minItems", "maxItems", F.array_size(items)),
+        ("minProperties", "maxProperties", F.array_size(F.map_keys(members))),
     ):
         if least in schema:
             yield size >= schema[least]
@@ -81,12 +140,15 @@ def _conditions(value: Column, schema: Mapping[str, Any]) -> Iterator[Column]:
     if "pattern" in schema:
         yield text.rlike(schema["pattern"])
     if "items" in schema:
-        yield F.forall(items, lambda item: conforms(item, schema["items"]))
+        yield F.forall(items, lambda item: meets(item, schema["items"]))
+    if schema.get("uniqueItems"):
+        spellings = F.transform(items, lambda item: F.to_json(item))
+        yield F.array_size(F.array_distinct(spellings)) == F.array_size(items)
     for name in schema.get("required", ()):
         yield F.map_contains_key(members, name)
     declared = schema.get("properties", {})
     for name, inner in declared.items():
-        yield ~F.map_contains_key(members, name) | conforms(members[name], inner)
+        yield ~F.map_contains_key(members, name) | meets(members[name], inner)
     if "additionalProperties" in schema:
         others = F.map_values(F.map_filter(members, lambda name, _: ~name.isin(list(declared))))
-        yield F.forall(others, lambda other: conforms(other, schema["additionalProperties"]))
+        yield F.forall(others, lambda other: meets(other, schema["additionalProperties"]))
