@@ -17,12 +17,8 @@ def pack(records: np.ndarray, destinations: np.ndarray, sender: int) -> pa.Table
     records, destinations = records[order], destinations[order]
     starts = np.flatnonzero(changes(destinations))
     counts = np.diff(starts, append=len(records))
-    codec = pa.Codec("zstd", 6)
-    raw = (records[start : start + count].tobytes() for start, count in zip(starts, counts))
-    contents = [
-        codec.compress(content, asbytes=True) if len(content) >= _COMPRESSED_FROM_BYTES else content
-        for content in raw
-    ]
+    codec = pa.Codec("zstd", 2)
+    contents = [_wrap(records[start : start + size], codec) for start, size in zip(starts, counts)]
     return pa.table(
         {
             "destination": destinations[starts].astype(np.int32),
@@ -38,7 +34,27 @@ def unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     counts, codec = parcels["records"].to_numpy(), pa.Codec("zstd")
     contents = bytearray()
     for count, content in zip(counts.tolist(), parcels["content"].to_pylist()):
-        size = count * kind.itemsize
-        compressed = size >= _COMPRESSED_FROM_BYTES
-        contents += codec.decompress(content, size, asbytes=True) if compressed else content
+        contents += _unwrap(content, count, kind, codec)
     return np.frombuffer(contents, kind), np.repeat(parcels["sender"].to_numpy(), counts)
+
+
+def _fields(records: np.ndarray) -> list[np.ndarray]:
+    return [records[name] for name in records.dtype.names or ()] or [records]
+
+
+def _wrap(records: np.ndarray, codec: pa.Codec) -> bytes:
+    """Field after field compresses better and faster than record after record."""
+    if records.nbytes < _COMPRESSED_FROM_BYTES:
+        return records.tobytes()
+    return codec.compress(b"".join(field.tobytes() for field in _fields(records)), asbytes=True)
+
+
+def _unwrap(content: bytes, count: int, kind: np.dtype, codec: pa.Codec) -> bytes:
+    if count * kind.itemsize < _COMPRESSED_FROM_BYTES:
+        return content
+    records, offset = np.empty(count, kind), 0
+    content = codec.decompress(content, records.nbytes)
+    for field in _fields(records):
+        field[:] = np.frombuffer(content, field.dtype, count, offset)
+        offset += field.nbytes
+    return records.tobytes()
