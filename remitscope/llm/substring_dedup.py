@@ -9,8 +9,9 @@ anchor and travel together as one *segment*.
 2. A census finds the anchors that several documents have. No other window can be a repeat.
 3. Blocks send the segments of those anchors to the shards, each distinct segment once. Segments of
    a crowded anchor are taken apart and spread by the hash of each whole window.
-4. Shards sort their suffixes. Neighbours with a common prefix of ``min_bytes`` are equal windows,
-   and all but those of the smallest ``doc_id`` are marked.
+4. Shards sort the suffixes of the segments whose anchor several documents still have. Neighbours
+   with a common prefix of ``min_bytes`` are equal windows, and all but those of the smallest
+   ``doc_id`` are marked.
 5. Blocks cut the marked windows out of their texts.
 """
 
@@ -103,6 +104,14 @@ def _open_block(rows: pa.Table) -> tuple[pa.Array, Texts]:
     return rows["doc_id"].combine_chunks(), Texts.of(rows["text"].combine_chunks())
 
 
+def _has_several(owners: np.ndarray, numbers: np.ndarray, groups: int) -> np.ndarray:
+    """For each of the numbered groups, whether its members have more than one owner."""
+    some_owner, several = np.empty(groups, np.int64), np.zeros(groups, bool)
+    some_owner[numbers] = owners
+    several[numbers[owners != some_owner[numbers]]] = True
+    return several
+
+
 def _group_equal(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number equal segments alike, and give the smallest document of each number."""
     content = np.ascontiguousarray(segments["content"])
@@ -144,10 +153,8 @@ class _Steps:
         starts, _, anchors = self._find_segments(ids, texts)
         numbers, distinct = pd.factorize(anchors)
         text_of = np.searchsorted(texts.offsets, starts, "right")
-        some_text = np.empty(len(distinct), np.int64)
-        some_text[numbers] = text_of
         entries = distinct | np.minimum(np.bincount(numbers).astype(np.uint64), _COUNT)
-        entries[numbers[text_of != some_text[numbers]]] |= _FLAG
+        entries[_has_several(text_of, numbers, len(distinct))] |= _FLAG
         return pack(entries, self._shard_of(entries), key[0].as_py())
 
     def find_shared(self, key: tuple, parcels: pa.Table) -> pa.Table:
@@ -192,6 +199,8 @@ class _Steps:
         unknown = np.flatnonzero(segments["like"] == _UNDECIDED)
         numbers, first = _group_equal(segments[unknown])
         unknown = unknown[segments["doc_id"][unknown] == first[numbers]]
+        marks["repeated"][unknown] = 0
+        unknown = unknown[self._contested(segments[unknown])]
         arrays = math.ceil((windows[unknown] + self.min_bytes).sum() / _ARRAY_BYTES)
         array_of = segments["lane"][unknown].astype(np.int64) * arrays >> 8
         for number in np.unique(array_of):
@@ -290,6 +299,19 @@ class _Steps:
         width = self.min_bytes + _SEGMENT_WINDOWS - 1
         return np.tri(_SEGMENT_WINDOWS + 1, width, self.min_bytes - 2, bool)[windows]
 
+    def _contested(self, segments: np.ndarray) -> np.ndarray:
+        """Which segments share their anchor with one of another document; no others can overlap.
+
+        The original of a copied text is mostly alone here, once its copies are settled.
+        """
+        first_windows = segments["content"]["bytes"][:, : self.min_bytes]
+        anchors, step = np.empty(len(segments), np.uint64), -(-_SCAN_BYTES // self.min_bytes)
+        for start in range(0, len(segments), step):
+            ahead = eight_bytes(first_windows[start : start + step].ravel())[:-8]
+            anchors[start : start + step] = self._anchors(ahead)[:: self.min_bytes]
+        numbers, distinct = pd.factorize(anchors)
+        return _has_several(segments["doc_id"], numbers, len(distinct))[numbers]
+
     def _repeated_windows(self, segments: np.ndarray) -> np.ndarray:
         """For each segment, one bit per window that a segment of a smaller document has too."""
         windows = segments["content"]["windows"].astype(np.int64)

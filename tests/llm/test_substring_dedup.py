@@ -86,6 +86,16 @@ def test_megabytes_of_one_repeated_unit_are_sorted_only_once(spark):
     ]
 
 
+@pytest.mark.parametrize("length", [8, 50, 200])
+def test_a_copied_original_still_claims_its_excerpts(spark, length):
+    source = prose(7, 4000)
+    rows = [(5, source), (6, source), (9, source[:7000] + "?" + source[7001:])]
+    rows += [(1, f"<{source[900 : 900 + length]}>"), (2, f"<{source[3000 : 2999 + length]}>")]
+    rows += [(20 + at, f"<{source[at : at + length]}>") for at in range(5000, 25_000, 997)]
+    result = cut(documents(spark, rows), min_bytes=length, block_bytes=50_000)
+    assert result == unordered(by_brute_force(rows, length))
+
+
 def test_repeats_need_another_document_and_never_span_two(spark):
     left, right, twice = prose(3, 30)[:40], prose(4, 30)[:40], prose(5, 30)
     rows = [(1, left), (2, right), (3, f"{left}\n{right}"), (4, left + right), (5, twice * 2)]
