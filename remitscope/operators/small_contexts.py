@@ -5,7 +5,6 @@ A forest is larger than a context of a thousand rows, so moving it would cost mo
 
 import math
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +37,21 @@ def score_small_contexts(
     The rows of a group that share a ``context_id`` are scored together, filled up to
     ``context_rows`` with those that arrived just before. Rows without that id only fill contexts.
     """
+    kept_places = {}
+
+    def places(size: int) -> np.ndarray:
+        # Most contexts are filled up to the same size, so a task draws their places only once.
+        if size != context_rows:
+            return params.sample_places(size)
+        if size not in kept_places:
+            kept_places[size] = params.sample_places(size)
+        return kept_places[size]
 
     def score_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
         own = rows["context_id"].is_valid()
         context_ids = rows["context_id"].drop_null().to_numpy()
         _, firsts, counts = np.unique(context_ids, return_index=True, return_counts=True)
-        # Most contexts are filled up to the same size, so their places are drawn only once.
-        places = cache(params.sample_places)
         found = [np.empty(0, _EVIDENCE)]
         for start, count in zip(np.flatnonzero(own)[firsts], counts):
             members = rows[max(min(start, start + count - context_rows), 0) : start + count]
@@ -66,7 +72,7 @@ def _score_context(members: pa.Table, places: np.ndarray, params: ForestParams)
     codes = np.where(pairs.is_valid(), ranks - 1, NO_PAIR_CODE)
     points = np.array([amounts, codes], dtype=float)
     trees, _ = fit_trees(points, members["_draw"].to_numpy(), places, params.seed)
-    scores = trees.leaves().scores(points)
+    scores = trees.scores(points)
     rank = params.quantile * (len(members) - 1)
     lower, upper = np.sort(scores)[[math.floor(rank), math.ceil(rank)]]
 

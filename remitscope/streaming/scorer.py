@@ -38,6 +38,13 @@ class Scorer(StreamJob):
     is its offset, or its arrival number if the topic has partitions.
     """
 
+    spark_defaults = {
+        # Ids and times hardly compress, and trying takes longer than reading the trigger does.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        # A task holds its contexts whole anyway. Any lower limit is checked anew after every row.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    }
+
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         super().__init__(spark, f"{settings.require('checkpoint_dir')}/scorer")
         self.settings = settings

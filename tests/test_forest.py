@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from remitscope.operators import isolation_trees
 from remitscope.operators.detector import Detector, judge_table
 from remitscope.operators.forest import ForestParams
 from remitscope.operators.isolation_trees import Trees, draw_samples, expected_depth
@@ -156,6 +157,18 @@ def test_step_function_scores_equal_a_walk_down_the_trees(rows):
     assert trees.leaves().scores(points) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("rows", "pairs"), [(1, 1), (2, 1), (1000, 12), (1000, 400)])
+def test_every_way_to_add_up_the_paths_gives_the_very_same_scores(monkeypatch, rows, pairs):
+    random = np.random.default_rng(0)
+    points = np.array([random.lognormal(5, 2, rows).round(), random.integers(-1, pairs, rows)])
+    trees = Trees.grow(points, draw_samples(rows, 100, 256, seed=0), random)
+    with_unseen, found = np.hstack([points, points * 1.5 - 2]), set()
+    for cells in (0, math.inf):
+        monkeypatch.setattr(isolation_trees, "_GRID_CELLS", cells)
+        found |= {tuple(forest.scores(with_unseen)) for forest in (trees, trees.leaves())}
+    assert len(found) == 1
+
+
 @pytest.mark.parametrize("rows", [1, 2, 300])
 def test_equal_rows_are_ordinary(spark, rows):
     payments = spark.range(rows).selectExpr("id arrival_seq", "0.1D amount", "'A/B' currency_pair")

@@ -72,6 +72,18 @@ def test_a_delivered_batch_replaces_itself_and_nothing_else(spark, audit):
     assert stored(spark, audit) == expected
 
 
+def test_a_moved_null_or_the_sign_of_a_zero_makes_a_batch_a_changed_one(spark, tmp_path):
+    def delivery(sender: str | None, receiver: str | None, amount: float):
+        rows = [(1, 1, None, sender, receiver, None), (2, 2, None, None, None, amount)]
+        return spark.createDataFrame([(*row, *[None] * 4, 1) for row in rows], AUDIT_SCHEMA)
+
+    audit = AuditFolder(f"{tmp_path}/audit", schema=AUDIT_SCHEMA)
+    audit.replace_batches(delivery("a", None, 0.0))
+    audit.replace_batches(delivery(None, "a", -0.0))
+    moved, signed = audit.read(spark).orderBy("batch_id").collect()
+    assert (moved.sender_id, moved.receiver_id, str(signed.amount)) == (None, "a", "-0.0")
+
+
 def test_origins_that_share_batch_ids_and_offsets_keep_their_own_rows(spark, audit):
     audit.append(verdicts(spark, {0: 2}), first_batch=0)
     audit.replace_batches(verdicts(spark, {0: 3, 10_000: 1, 10_001: 2}, prediction=0))
