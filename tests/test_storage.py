@@ -15,6 +15,7 @@ from remitscope.config import Settings
 from remitscope.operators.detector import Detector
 from remitscope.operators.messages import encode_payments
 from remitscope.plans.audit import current_state, repair
+from remitscope.plans.audit.database import audit_database_roundtrip
 from remitscope.plans.dashboard import charts, figures, listings, report
 from remitscope.schema import AUDIT_SCHEMA, STORED_SCHEMA
 from remitscope.session import concurrently
@@ -179,6 +180,19 @@ def test_a_failed_delivery_raises_and_keeps_the_old_rows(spark, audit):
     assert stored(spark, audit) == [(1, 1, 3)]
 
 
+@pytest.mark.parametrize("master", ["local", "local[4]", "local[*, 2]"])
+def test_a_session_in_one_process_gets_an_embedded_database(spark, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    assert embedded_database(spark).heads(spark) == {}
+
+
+@pytest.mark.parametrize("master", ["local-cluster[2,1,1024]", "yarn"])
+def test_loading_on_separate_executors_asks_for_a_database(spark, empty_dir, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(ValueError, match="configure a database that all executors can reach"):
+        audit_database_roundtrip(spark, empty_dir)
+
+
 def test_a_delivery_that_the_database_rejects_is_rolled_back(spark):
     audit = embedded_database(spark, AUDIT_SCHEMA)
     audit.replace_batches(verdicts(spark, {1: 3}))
