upsert_resent_payments: skip passes over ids that are already unique

Symptom: A large merge read the stored table three times and shuffled six times the size of its input.
Evidence: On 0.08 GB it read 6,321,462 rows in 9 Parquet scans and 18 stages. Although each id occurs once, 776,025 stored rows were scanned for hot keys, the sent ids were deduplicated again (22 MB), and a single folder of changes was shuffled to find its newest rows (58 MB).
Fix: The merge tells VersionedTable.read that its ids are unique, which spares the hot-key scan and the deduplication. A single folder of changes is read as it is.
Effect: at 1 GB of input CPU 1143 -> 393 s, shuffle 4.95 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.10 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2368 -> 1501 s, shuffle 30.07 -> 25.01 GB, spill 0.00 -> 0.00 GB, read 20.46 -> 18.88 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 435 -> 388 s, shuffle 4.94 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.09 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -22,13 +22,17 @@ def fits_broadcast(table: Snapshot) -> bool:
     return table.bytes <= BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str], skewed: bool = True) -> DataFrame:
     """Left-join ``table``, which has one or a few rows per key. Null keys match each other.
 
-    A small table is broadcast. A large one is joined by shuffle, with the hot keys salted.
+    A small table is broadcast. A large one is joined by shuffle, with the hot keys salted. Finding
+    those takes a scan of ``rows``, which is spared if they cannot be ``skewed``.
     """
     if fits_broadcast(table):
         return left_join(rows, F.broadcast(table.rows), keys)
+    if not skewed:
+        # The table was measured as too large to broadcast, whatever Spark estimates.
+        return left_join(rows, table.rows.hint("merge"), keys)
 
     hot_keys = F.broadcast(checkpoint(_hot_keys(rows, keys)))
     shards = F.coalesce("_shards", F.lit(1))
@@ -43,10 +47,13 @@ def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str]) -> DataFrame:
     return joined.drop("_salt")
 
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose keys occur in ``wanted``, a table of just the key columns."""
-    distinct = snapshot(wanted.distinct().withColumn("_wanted", F.lit(True)))
-    return lookup(rows, distinct, wanted.columns).where("_wanted").drop("_wanted")
+def matching(rows: DataFrame, wanted: DataFrame, unique: bool = False) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, a table of just the key columns.
+
+    ``unique`` promises that ``wanted`` has every key once, and ``rows`` at most a few times.
+    """
+    keys = snapshot((wanted if unique else wanted.distinct()).withColumn("_wanted", F.lit(True)))
+    return lookup(rows, keys, wanted.columns, skewed=not unique).where("_wanted").drop("_wanted")
 
 
 def scan_filter(wanted: DataFrame, condition: str) -> Column:

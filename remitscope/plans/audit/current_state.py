@@ -50,7 +50,7 @@ def merge_into(table: VersionedTable, messages: DataFrame) -> None:
             .groupBy("transaction_id")
             .agg(F.max_by(details, "msg_offset").alias("sent"))
         )
-        known = table.read(keys=sent.select("transaction_id"))
+        known = table.read(keys=sent.select("transaction_id"), unique=True)
         known = known.select("transaction_id", details.alias("stored"))
         action = "if(stored IS NULL, 'inserted', 'updated') AS last_action"
         changed = sent.join(known, "transaction_id", "left").where("stored IS DISTINCT FROM sent")

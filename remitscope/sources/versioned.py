@@ -185,12 +185,17 @@ class VersionedTable(_StampedRows):
         self._keys = keys
 
     def read(
-        self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None
+        self,
+        before: int | None = None,
+        keys: DataFrame | None = None,
+        where: Column | None = None,
+        unique: bool = False,
     ) -> DataFrame:
         """The table as of its newest version, or of the newest one below ``before``.
 
         With ``keys``, only their rows are returned. ``where`` is pushed into the scan, before
         versions are merged: once it holds for a key, it must hold for that key's later rows too.
+        ``unique`` promises that neither ``keys`` nor any one version has a key twice.
         """
 
         def scan(folders: Sequence[Folder]) -> DataFrame:
@@ -198,14 +203,14 @@ class VersionedTable(_StampedRows):
 
         folders = self.versions.live(before)
         if folders and keys is not None:
-            rows = matching(scan(folders), keys)
+            rows = matching(scan(folders), keys, unique)
             return (self._newest_per_key(rows) if len(folders) > 1 else rows).drop("_version")
         rows = scan(folders[-1:])
         if len(folders) > 1:
             # The oldest folder is the largest, and need not be shuffled to take out a few keys.
             changes = scan(folders[:-1])
             unchanged = left_join(rows, changes.select(*self._keys), self._keys, "left_anti")
-            rows = unchanged.union(self._newest_per_key(changes))
+            rows = unchanged.union(self._newest_per_key(changes) if len(folders) > 2 else changes)
         return rows.drop("_version")
 
     def replace(self, rows: DataFrame, version: int) -> None:
