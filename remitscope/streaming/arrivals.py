@@ -1,6 +1,6 @@
 """One arrival order for a topic with several partitions, and the offsets that each one skips."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitscope.operators.lookup import left_join
@@ -8,10 +8,15 @@ from remitscope.operators.messages import decode_messages
 from remitscope.operators.ordered import number_rows
 from remitscope.operators.running import Total, running_totals
 from remitscope.schema import PAYMENT_DDL
-from remitscope.sources.scratch import measured
+from remitscope.sources.scratch import checkpoint, measured
 from remitscope.sources.state import TriggerState
 from remitscope.streaming.job import StreamJob, cached
 
+# Gaps are sought in blocks of so many offsets, which spreads a busy partition over many tasks.
+BLOCK_OFFSETS = 4096
+
+_BLOCK = ["topic_partition", "block"]
+
 
 class ArrivalOrder:
     """Numbers the records of every trigger. Its state is one row for each partition."""
@@ -28,24 +33,43 @@ class ArrivalOrder:
         """
         seen = self._partitions.read(before=trigger)
         numbered = number_rows(records, ["sent_at", "topic_partition", "partition_offset"])
+        numbered = numbered.withColumn("block", F.expr(f"partition_offset div {BLOCK_OFFSETS}"))
+        blocks = checkpoint(
+            numbered.groupBy(*_BLOCK).agg(
+                F.max("partition_offset").alias("highest"), F.count("*").alias("records")
+            )
+        )
         self._partitions.save(
-            seen.union(numbered.select("topic_partition", "partition_offset", F.lit(1)))
+            seen.union(blocks.drop("block"))
             .groupBy("topic_partition")
             .agg(F.max("last_offset").alias("last_offset"), F.sum("records").alias("records")),
             trigger,
         )
         earlier = sum(partition.records for partition in seen.collect())
-        previous = {"previous": Total("max", "partition_offset")}
-        chained = running_totals(
-            measured(numbered), ["topic_partition"], ["partition_offset"], previous
-        )
-        return left_join(chained, F.broadcast(seen), ["topic_partition"]).selectExpr(
+        return _with_previous_offset(numbered, blocks, seen).selectExpr(
             *records.columns,
             f"{earlier} + position + 1 AS arrival_no",
-            "coalesce(partition_offset - coalesce(previous, last_offset) - 1, 0) AS missing_before",
+            "coalesce(partition_offset - previous - 1, 0) AS missing_before",
         )
 
 
+def _with_previous_offset(numbered: DataFrame, blocks: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add the ``previous`` offset in each record's partition, of this trigger or an earlier one."""
+    before = {"before": Total("max", "highest")}
+    chained = running_totals(measured(blocks), ["topic_partition"], ["block"], before)
+    # Every block is led by a row without a position, which holds the last offset before the block.
+    leads = left_join(chained, F.broadcast(seen), ["topic_partition"]).selectExpr(
+        *_BLOCK, "coalesce(before, last_offset) AS partition_offset"
+    )
+    is_record = F.isnotnull("position")
+    in_block = Window.partitionBy(*_BLOCK).orderBy(is_record, "partition_offset", "position")
+    return (
+        numbered.unionByName(leads, allowMissingColumns=True)
+        .withColumn("previous", F.lag("partition_offset").over(in_block))
+        .where(is_record)
+    )
+
+
 class ArrivalLog(StreamJob):
     """Appends the parsed payments of all partitions to one log, in arrival order."""
 
