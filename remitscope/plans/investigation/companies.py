alert_sender_history: shuffle the history once and join only alerts

Symptom: The query shuffled 70 MB for 36 MB of input.
Evidence: Folding replays took a shuffle of 23 MB but only cut 806,087 rows to 786,530, and the running totals shuffled those again (24 MB). Then 396,445 first contacts were shuffled a second time (8 MB) to meet 42,187 alerts.
Fix: The running totals take the stored rows directly, ordered so that an alert does not see its own copies. Only first contacts that are alerts go on to the join, which is never a broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 196 -> 175 s, shuffle 0.75 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 562 -> 399 s, shuffle 4.58 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 212 -> 171 s, shuffle 0.73 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -12,6 +12,9 @@ from remitscope.operators.running import Total, running_totals
 from remitscope.sources import tables
 from remitscope.sources.scratch import checkpoint, snapshot
 
+# The age of a row without an offset, which counts as history for all others.
+_OLDEST = 2**63 - 1
+
 
 def rank_companies(audit: DataFrame) -> DataFrame:
     """Every company with its traffic, the alerts it has a role in, and its rank by those alerts."""
@@ -49,37 +52,49 @@ def company_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_sender_history(audit: DataFrame) -> DataFrame:
     """Every flagged message with what was stored about its sender at lower offsets."""
-    alert = F.when(is_flagged(), F.struct("receiver_id", "amount"))
-    messages = snapshot(
-        audit.withColumn("amount", finite())
-        .groupBy("sender_id", "arrival_seq")
+    stored = snapshot(
+        audit.where(F.isnotnull("sender_id") | is_flagged()).select(
+            "sender_id",
+            F.coalesce(-1 - F.col("arrival_seq"), F.lit(_OLDEST)).alias("age"),
+            F.when(is_flagged(), F.struct("arrival_seq", "receiver_id")).alias("alert"),
+            finite().alias("amount"),
+            F.spark_partition_id().alias("source"),
+        )
+    ).with_numbers(rows="1", alerts="int(alert IS NOT NULL)", amounts="int(amount IS NOT NULL)")
+
+    # Newest first, and a message's alert behind its other copies: what comes after it is then just
+    # its history. The input partition breaks ties, so that masses of copies still spread out.
+    order = ["age", "alert", "amount", "source"]
+    history = {
+        "earlier_rows": Total("sum", "rows", "after"),
+        "earlier_alerts": Total("sum", "alerts", "after"),
+        "earlier_amounts": Total("sum", "amounts", "after"),
+        "earlier_volume": Total("sum", "amount", "after"),
+        "earlier_largest": Total("max", "amount", "after"),
+        "next_age": Total("min", "age", "after"),
+    }
+    alerts = running_totals(stored, ["sender_id"], order, history)
+
+    # An alert has a new receiver if it is the first message between the two companies. Such alerts
+    # grow with the table, so they are never broadcast.
+    first_contacts = (
+        audit.groupBy("sender_id", "receiver_id")
         .agg(
-            F.count("sender_id").alias("rows"),
-            F.count_if(is_flagged()).alias("alerts"),
-            F.count("amount").alias("amounts"),
-            F.sum("amount").alias("volume"),
-            F.max("amount").alias("largest"),
-            F.max(alert).alias("alert"),
+            F.min("arrival_seq").alias("first"),
+            F.min(F.when(is_flagged(), F.col("arrival_seq"))).alias("arrival_seq"),
         )
-    )
-    sums = ("rows", "alerts", "amounts", "volume")
-    history = {f"earlier_{name}": Total("sum", name) for name in sums}
-    history["earlier_largest"] = Total("max", "largest")
-    alerts = running_totals(messages, ["sender_id"], ["arrival_seq"], history)
-
-    # An alert has a new receiver if it is the first message between the two companies.
-    first_contacts = audit.groupBy("sender_id", "receiver_id").agg(
-        F.min("arrival_seq").alias("arrival_seq"), F.lit(True).alias("first")
+        .where("arrival_seq = first")
+        .hint("merge")
     )
     return (
-        alerts.where("alert IS NOT NULL")
+        alerts.where("alert IS NOT NULL AND next_age IS DISTINCT FROM age")
         .select("*", "alert.*", F.isnotnull("sender_id").alias("known"))
         .join(first_contacts, ["sender_id", "receiver_id", "arrival_seq"], "left")
         .selectExpr(
             "arrival_seq",
             "sender_id",
             "amount",
-            "earlier_rows",
+            "if(known, earlier_rows, 0) AS earlier_rows",
             "if(known, earlier_alerts, 0) AS earlier_alerts",
             "if(known, try_divide(earlier_volume, earlier_amounts), NULL) AS earlier_mean_amount",
             "if(known, earlier_largest, NULL) AS earlier_max_amount",
